@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from triplesift.sources.tables import SCHEMAS
 
 TRIPLES = "s string, p string, o string"
+CHANGES = SCHEMAS["triple_changes"]
+MARCH = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
@@ -36,6 +38,14 @@ def triples_of(words: str) -> list[tuple[str, ...]]:
     return [tuple(map(iri, word)) for word in words.split()]
 
 
+def edit(change_id: int, minute: int | None, op: str | None, word: str, delay: int = 0) -> tuple:
+    """A ``triple_changes`` row, made ``minute`` minutes into March and logged ``delay`` later."""
+    changed_at = MARCH + timedelta(minutes=minute or 0)
+    logged_at = changed_at + timedelta(minutes=delay)
+    terms = (None if letter == "?" else iri(letter) for letter in word)
+    return (change_id, logged_at, None if minute is None else changed_at, op, *terms, None)
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

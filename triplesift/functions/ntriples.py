@@ -69,7 +69,7 @@ def canonical_terms(written: Column) -> Column:
 
 def without_string_datatype(term: Column) -> Column:
     """The term without an explicit string datatype, which a plain literal has anyway."""
-    plain = F.regexp_replace(term, r'"\^\^<[^>]*+>\z', '"')
+    plain = F.regexp_replace(term, r'"\^\^<[^">]*+>\z', '"')
     return F.when(term.endswith(_STRING_DATATYPE_END), plain).otherwise(term)
 
 

@@ -1,13 +1,11 @@
 """The strongest directions of a sparse matrix, by randomised subspace iteration.
 
 A block of vectors is pushed through the matrix and its transpose in turn and made orthonormal after
-each product. The block stays a table; only its small Gram matrix is ever in one place.
+each product. The block stays a table; only a small triangular factor of it is ever in one place.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +17,8 @@ from triplesift.plans.skew import HotKeys
 
 # Spare vectors in the block make the wanted ones settle sooner.
 OVERSAMPLING = 11
+# A direction that has outgrown the weakest vector by this factor is all but sure to show.
+_SURFACING = 10
 
 
 def strongest_directions(
@@ -30,35 +30,43 @@ def strongest_directions(
     ``tolerance`` is the relative error aimed at for the singular values.
     """
     matrix = materialize(matrix.select("i", "j", "val"))
-    columns = matrix.groupBy(F.col("j").alias("i")).agg(
-        F.sqrt(F.sum(F.col("val") * F.col("val"))).alias("length")
-    )
-    # Long columns are where strong directions lie, so the random start leans towards them.
     width = k + OVERSAMPLING
-    start = F.transform(random_row("i", width, seed), lambda value: value * F.col("length"))
-    block = columns.select("i", start.alias("vals"))
+    columns = matrix.select(F.col("j").alias("i")).distinct()
+    block = columns.withColumn("vals", random_row("i", width, seed))
 
     sides = [(side, HotKeys.from_sample(side, "j")) for side in (matrix, sparse.transpose(matrix))]
-    for sweep in count(1):
-        estimates = []
+    history = []
+    while not _has_settled(history, k, tolerance):
         for side, hot in sides:
             product = materialize(dense.multiply_sparse(side, block, width, hot))
             block, strengths = dense.orthonormalize(product, width)
+            history.append(strengths)
             width = len(strengths)
             if width == 0:
                 return _components(block.limit(0), [0.0])
-            estimates.append(strengths)
-        k = min(k, width)
-        gain = np.max(1 - estimates[0][:k] / estimates[1][:k])
-        # Even on a flat spectrum the error falls like 1 / products, which bounds what is left.
-        if sweep > 1 and gain * len(sides) * sweep <= tolerance:
-            break
 
+    k = min(k, width)
     image = dense.multiply_sparse(matrix, block, k, hot=sides[0][1])
     lengths = image.agg(*(F.sqrt(F.sum(F.col("vals")[c] ** 2)) for c in range(k))).first()
     return _components(block, list(lengths))
 
 
+def _has_settled(history: list[np.ndarray], k: int, tolerance: float) -> bool:
+    """Judge by the singular values of each product so far whether the top ``k`` are found."""
+    if len(history) < 3:
+        return False
+    k = min(k, len(history[-1]))
+    # At worst the error falls like 1 / products, so this bounds what is still to be gained.
+    if len(history) * np.max(1 - history[-2][:k] / history[-1][:k]) > tolerance:
+        return False
+    if len(history[-1]) < k + OVERSAMPLING:
+        return True
+    # The values also stand still while a stronger direction is drowned by many weaker ones. It
+    # gains on the block's weakest vector with every product, and must have had time to surface.
+    stronger = history[-1][k - 1] * (1 + tolerance)
+    return sum(np.log(stronger / strengths[-1]) for strengths in history) >= np.log(_SURFACING)
+
+
 def _components(block: DataFrame, singular_values: list[float]) -> DataFrame:
     cells = sparse.transpose(dense.to_cells(block)).where(F.col("i") < len(singular_values))
     number = F.col("i").cast("int")

@@ -31,7 +31,7 @@ def rank_per_group(
     """
     tag = F.coalesce(F.hex(F.col(group).cast("string")), F.lit(_NULL_TAG))
     graph = Graph.of(triples.withColumns({name: F.concat_ws(" ", tag, name) for name in SPO}))
-    lane = Lane("score", settings.damping, F.col("jump"))
+    lane = Lane("score", settings.damping, "jump")
     state, finished = _start(graph), []
     with Walk(graph.network()) as walk:
         for step in range(1, settings.max_steps + 1):

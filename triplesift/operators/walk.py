@@ -4,6 +4,8 @@ The links are partitioned by their source once and cached. A step then ships onl
 the links, adds up what each target receives on the map side, and shuffles those partial sums. A
 hub's links are salted over many partitions, and its score is copied to each. The scores are
 checkpointed after every step, and one number per walk comes back to decide whether to go on.
+
+Steps are written as SQL expressions. Built from columns, one step takes some 500 calls into the JVM.
 """
 
 from __future__ import annotations
@@ -62,13 +64,13 @@ class Network:
 class Lane:
     """One of the walks that cross a network together, each in a score column of its own.
 
-    ``jump`` is a node's share of the score that restarts. ``stranded`` is the score now on nodes
-    without a way out, which restarts as well.
+    ``jump`` is a node's share of the score that restarts: a number, or the name of a column.
+    ``stranded`` is the score now on nodes without a way out, which restarts as well.
     """
 
     column: str
     damping: float
-    jump: Column | float
+    jump: float | str
     stranded: float = 0.0
 
     @property
@@ -78,7 +80,13 @@ class Lane:
 
     def distance(self) -> Column:
         """The aggregate that gives the Euclidean change of a step."""
-        return F.sqrt(F.zeroifnull(F.sum(F.col(self.change) * F.col(self.change))))
+        return F.expr(f"sqrt(coalesce(sum({self.change} * {self.change}), 0))")
+
+    def stepped(self) -> str:
+        """The SQL for a node's next score, given its ``<column>_moved``."""
+        jump = self.jump if isinstance(self.jump, str) else _double(self.jump)
+        restarting = 1 - self.damping + self.damping * self.stranded
+        return f"{_double(self.damping)} * {self.column}_moved + {_double(restarting)} * {jump}"
 
 
 @dataclass(frozen=True)
@@ -116,47 +124,56 @@ class Walk:
     def __exit__(self, *error: object) -> None:
         self._links.unpersist()
 
-    def move(self, state: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``<column>_moved`` for each column: its values after one undamped move."""
-        shares = (F.try_divide(name, "out_weight").alias(name) for name in columns)
-        outgoing = self._network.hubs.replicate(state.select(F.col("id").alias("i"), *shares), "i")
-        incoming = self._links.join(outgoing.hint("shuffle_hash"), self._keys).select(
-            F.col("j").alias("id"),
-            *((F.col("val") * F.col(name)).alias(f"{name}_moved") for name in columns),
+    def move(
+        self, state: DataFrame, columns: Sequence[str], carry: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Add ``<column>_moved`` for each column: its values after one undamped move.
+
+        ``carry`` names the state's columns to keep, by default all of them.
+        """
+        shares = (f"try_divide({name}, out_weight) AS {name}" for name in columns)
+        outgoing = self._network.hubs.replicate(state.selectExpr("id AS i", *shares), "i")
+        incoming = self._links.join(outgoing.hint("shuffle_hash"), self._keys).selectExpr(
+            "j AS id", *(f"val * {name} AS {name}_moved" for name in columns)
         )
-        kept = {f"{name}_moved": F.col(name) * self._network.stay for name in columns}
         # A node's own row joins the sum as one more term, which spares a join afterwards.
-        terms = incoming.unionByName(state.withColumns(kept), allowMissingColumns=True)
-        carried = (F.max(name).alias(name) for name in state.columns if name != "id")
-        return terms.groupBy("id").agg(*carried, *(F.sum(name).alias(name) for name in kept))
+        stay = self._network.stay
+        kept = (f"{_double(stay)} * {name if stay else 0} AS {name}_moved" for name in columns)
+        own = state.selectExpr("*", *kept)
+        fields = [f"max({name}) AS {name}" for name in carry or state.columns if name != "id"]
+        fields += [f"sum({name}_moved) AS {name}_moved" for name in columns]
+        nodes = incoming.unionByName(own, allowMissingColumns=True).groupBy("id")
+        return nodes.agg(F.expr(f"struct({', '.join(fields)}) AS node")).selectExpr("id", "node.*")
 
     def step(self, state: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
         """The state after one damped step of each lane, with the lanes' changes added."""
-        updates = {}
+        columns = {name: name for name in state.columns}
         for lane in lanes:
-            restarting = 1 - lane.damping + lane.damping * lane.stranded
-            score = F.col(f"{lane.column}_moved") * lane.damping + lane.jump * restarting
-            updates[lane.column] = score
-            updates[lane.change] = score - F.col(lane.column)
+            columns[lane.column] = lane.stepped()
+            columns[lane.change] = f"{lane.stepped()} - {lane.column}"
         moved = self.move(state, [lane.column for lane in lanes])
-        return moved.withColumns(updates).select(*state.columns, *(lane.change for lane in lanes))
+        return moved.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
     def settle(self, state: DataFrame, lanes: Sequence[Lane], settings: WalkSettings) -> Settled:
         """Step each lane until it meets the stop rule. Lanes that have stopped stay as they are."""
-        columns = state.columns
-        dead_end = F.col("out_weight") == 0
-        steps = {}
+        columns, steps = state.columns, {}
         for step in range(1, settings.max_steps + 1):
-            metrics = {lane.change: lane.distance() for lane in lanes}
-            metrics |= {lane.column: F.sum(F.when(dead_end, F.col(lane.column))) for lane in lanes}
+            metrics = {}
+            for lane in lanes:
+                steps[lane.column] = step
+                metrics[lane.change] = lane.distance()
+                metrics[lane.column] = F.expr(f"sum(if(out_weight = 0, {lane.column}, 0))")
             stepped, seen = measure(checkpoint, self.step(state, lanes), **metrics)
-            state = stepped.select(columns)
-            steps |= {lane.column: step for lane in lanes}
+            state = stepped.selectExpr(*columns)
             lanes = [
-                replace(lane, stranded=seen[lane.column] or 0.0)
+                replace(lane, stranded=seen[lane.column])
                 for lane in lanes
                 if seen[lane.change] > settings.tolerance
             ]
             if not lanes:
                 break
         return Settled(state, steps, converged=not lanes)
+
+
+def _double(number: float) -> str:
+    return f"{float(number)!r}D"

@@ -69,21 +69,19 @@ class HotKeys:
         """
         if not self:
             return rows
-        piece = F.pmod(F.xxhash64(*rows.columns), F.lit(self.salts)).cast("int")
-        return rows.withColumn(salt, F.when(self._is_hot(keys), piece).otherwise(0))
+        piece = f"CAST(pmod({_hash_of(rows.columns)}, {self.salts}) AS INT)"
+        return rows.selectExpr("*", f"if({self._is_hot(keys)}, {piece}, 0) AS {salt}")
 
     def replicate(self, rows: DataFrame, *keys: str, salt: str = SALT) -> DataFrame:
         """Copy each row of a hot key to all of its pieces."""
         if not self:
             return rows
-        last = F.when(self._is_hot(keys), self.salts - 1).otherwise(0)
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+        pieces = f"if({self._is_hot(keys)}, sequence(0, {self.salts - 1}), array(0))"
+        return rows.selectExpr("*", f"explode({pieces}) AS {salt}")
 
-    def _is_hot(self, keys: Sequence[str]) -> Column:
-        # One SQL string reaches the JVM in a single call; ``isin`` takes one call per value.
-        columns = ", ".join(f"`{key}`" for key in keys)
-        hashes = ", ".join(f"{value}L" for value in sorted(self.hashes))
-        return F.expr(f"xxhash64({columns}) IN ({hashes})")
+    def _is_hot(self, keys: Sequence[str]) -> str:
+        # One SQL string reaches the JVM in a single call; ``isin`` takes several per value.
+        return f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in sorted(self.hashes))})"
 
 
 def lookup(
@@ -121,3 +119,7 @@ def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     right = hot_left.replicate(hot_right.spread(right, *keys, salt=right_salt), *keys)
     salted_keys = hot_right.join_keys(*hot_left.join_keys(*keys), salt=right_salt)
     return left.join(right, salted_keys).drop(SALT, right_salt)
+
+
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in columns)})"
