@@ -25,7 +25,9 @@ _LABEL_START = (
 _LABEL_REST = _LABEL_START + r"\-\xB7\x{300}-\x{36F}\x{203F}-\x{2040}"
 _BLANK_NODE = rf"_:[{_LABEL_START}](?:[.{_LABEL_REST}]*[{_LABEL_REST}])?"
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
-_IRI_CHARACTER = r'[^\x00-\x20<>"{}|^`\\]'
+# Java tests a list of single characters with one table lookup, twice as fast as with a range.
+_UP_TO_SPACE = "".join(rf"\x{code:02X}" for code in range(ord(" ") + 1))
+_IRI_CHARACTER = rf'[^{_UP_TO_SPACE}<>"{{}}|^`\\]'
 _DECODED_IRI = rf"<{_SCHEME}{_IRI_CHARACTER}*+>"
 # An escape may hide the scheme, so such an IRI is let through and checked again once decoded.
 _WRITTEN_IRI = rf"<(?={_SCHEME}|[^>\\]*+\\)(?:{_IRI_CHARACTER}++|{_NUMERIC_ESCAPE})*+>"

@@ -21,7 +21,7 @@ from triplesift.operators.triples import term_roles
 from triplesift.plans.lineage import checkpoint
 from triplesift.plans.ordering import running_total
 from triplesift.plans.sizing import with_true_size
-from triplesift.plans.skew import lookup
+from triplesift.plans.skew import lookup, lookup_distinct
 
 
 class FilterMode(Enum):
@@ -101,7 +101,7 @@ def mark_terms(triples: DataFrame, terms: DataFrame) -> DataFrame:
 
 def triples_touching(triples: DataFrame, topic_terms: DataFrame) -> DataFrame:
     """For each ``topic``, the distinct triples that hold one of its terms, and in what role."""
-    matches = lookup(term_roles(triples, keep=SPO), topic_terms.distinct(), "term")
+    matches = lookup_distinct(term_roles(triples, keep=SPO), topic_terms.distinct(), "term")
     return matches.groupBy("topic", *SPO).agg(
         F.bool_or("is_p").alias("by_predicate"),
         F.bool_or(F.col("is_s") | F.col("is_o")).alias("by_non_predicate"),

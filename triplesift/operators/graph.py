@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from triplesift.functions.numeric import exceeds
 from triplesift.functions.terms import SPO
 from triplesift.operators.term_index import TermIndex
+from triplesift.operators.transitions import STAY
 from triplesift.operators.triples import copies_of, term_degrees
 from triplesift.operators.walk import Network
 from triplesift.plans.lineage import checkpoint, counted, materialize
@@ -59,10 +60,7 @@ class Graph:
         return cls(index, encoded, entities, n_triples, n_entities, hubs)
 
     def network(self) -> Network:
-        """The walk from an entity to one of its occurrences and on to a term of that triple.
-
-        A third of each score comes straight back through the position it left by.
-        """
+        """The walk from an entity to one of its occurrences and on to a term of that triple."""
         ways = F.stack(F.lit(len(_WAYS)), *chain.from_iterable(_WAYS)).alias("i", "j")
         out_weight = (F.col("degree") * float(len(IDS))).alias("out_weight")
         return Network(
@@ -71,7 +69,7 @@ class Graph:
             n_nodes=self.n_entities,
             n_links=len(_WAYS) * self.n_triples,
             hubs=self.hubs,
-            stay=1 / len(IDS),
+            stay=STAY,
         )
 
     def entity_transitions(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from triplesift.functions.terms import SPO
 from triplesift.operators import sparse
 from triplesift.operators.graph import Graph
-from triplesift.operators.transitions import entity_paths
+from triplesift.operators.transitions import STAY, entity_paths
 from triplesift.operators.walk import DEFAULT_SETTINGS, Lane, Network, Walk, WalkSettings
 from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import checkpoint, measure
@@ -73,19 +73,22 @@ def network_of_transitions(w: DataFrame, f: DataFrame) -> tuple[Network, int]:
     Entities and triples are counted rather than taken from the largest id, so ids may have gaps.
     """
     rows = f.groupBy(F.col("i").alias("id")).agg(F.count("*").alias("cells"))
-    (rows, sizes), n_triples = together(
+    # The cells of a triple cover three positions, which counts the triples without a shuffle.
+    positions = F.rint(F.col("val") * len(SPO)).cast("long")
+    (rows, sizes), (n_positions,) = together(
         f.sparkSession,
         lambda: measure(checkpoint, rows, nodes=F.count("*"), cells=F.zeroifnull(F.sum("cells"))),
-        w.select("i").distinct().count,
+        w.agg(F.zeroifnull(F.sum(positions))).first,
     )
     network = Network(
         nodes=rows.select("id", F.lit(1.0).alias("out_weight")),
-        links=entity_paths(f, w),
+        links=entity_paths(f, w, STAY),
         n_nodes=sizes["nodes"],
-        n_links=sizes["cells"] * len(SPO),
+        n_links=sizes["cells"] * (len(SPO) - 1),
         hubs=HotKeys.from_counts(rows, "id", "cells"),
+        stay=STAY,
     )
-    return network, n_triples
+    return network, n_positions // len(SPO)
 
 
 def rank_transitions(

@@ -59,7 +59,8 @@ def hub_terms(triples: DataFrame, share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
         F.count("*").alias("positions"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty graph, where there is nothing to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("positions").alias("positions"),
     )

@@ -19,6 +19,9 @@ from triplesift.functions.terms import SPO
 from triplesift.operators.triples import term_roles
 from triplesift.plans.skew import HotKeys, lookup
 
+# This share of an entity's score comes straight back through the position that it left by.
+STAY = 1 / len(SPO)
+
 
 def incidence(triples: DataFrame, entities: DataFrame) -> DataFrame:
     """Link the two dictionaries: one row per triple and distinct entity in it.
@@ -49,16 +52,17 @@ def entity_to_triple(incidences: DataFrame) -> DataFrame:
     return incidences.select("entity_id", "triple_id", share).toDF("i", "j", "val")
 
 
-def entity_paths(f: DataFrame, w: DataFrame) -> DataFrame:
+def entity_paths(f: DataFrame, w: DataFrame, stay: float = 0.0) -> DataFrame:
     """One ``(i, j, val)`` row per way from an entity through a triple to an entity.
 
-    They add up to ``P``. A triple has at most three cells in each matrix, so this join can
-    neither be skewed nor grow beyond nine rows per triple.
+    They add up to ``P``, less ``stay`` on its diagonal. A triple has at most three cells in each
+    matrix, so this join can neither be skewed nor grow beyond nine rows per triple.
     """
     into = f.select("i", F.col("j").alias("triple_id"), F.col("val").alias("into"))
     onward = w.select(F.col("i").alias("triple_id"), "j", F.col("val").alias("onward"))
-    share = (F.col("into") * F.col("onward")).alias("val")
-    return into.join(onward, "triple_id").select("i", "j", share)
+    share = F.col("onward") - F.when(F.col("i") == F.col("j"), stay).otherwise(0.0)
+    paths = into.join(onward, "triple_id").where(share != 0)
+    return paths.select("i", "j", (F.col("into") * share).alias("val"))
 
 
 def decode_matrices(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplesift.plans.lineage import counted, materialize, measure
-from triplesift.plans.skew import join_many, lookup
+from triplesift.plans.skew import join_many, lookup, lookup_distinct
 
 
 def neighbourhoods(links: DataFrame, starts: DataFrame, max_hops: int) -> DataFrame:
@@ -19,11 +19,12 @@ def neighbourhoods(links: DataFrame, starts: DataFrame, max_hops: int) -> DataFr
     """
     links = links.toDF("term", "target")
     ends = links.select(F.explode(F.array("term", "target")).alias("term"))
-    linked = lookup(ends, starts.select("topic", "term").distinct(), "term")
+    linked = lookup_distinct(ends, starts.select("topic", "term").distinct(), "term")
     frontier = materialize(linked.select("topic", "term").distinct())
     rings = [frontier]
     for _ in range(max_hops):
-        reached = lookup(links, frontier, "term").select("topic", F.col("target").alias("term"))
+        followed = lookup_distinct(links, frontier, "term")
+        reached = followed.select("topic", F.col("target").alias("term"))
         seen = reduce(DataFrame.union, rings)
         frontier, size = counted(materialize, reached.distinct().join(seen, seen.columns, "anti"))
         if size == 0:

@@ -114,7 +114,10 @@ class Walk:
             MIN_LINKS_PER_PARTITION,
             MAX_LINKS_PER_PARTITION,
         )
-        self._links = network.hubs.spread(network.links, "i").repartition(partitions, *self._keys)
+        # The salt hashes the target but not the value, so parallel links meet and can be merged.
+        spread = network.hubs.spread(network.links, "i", by=["j"])
+        merged = spread.repartition(partitions, *self._keys).groupBy(*self._keys, "j")
+        self._links = merged.agg(F.sum("val").alias("val")).sortWithinPartitions("i")
 
     def __enter__(self) -> Walk:
         # The planner relies on a cache's partitioning only once the cache is filled.

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from triplesift.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Save = Callable[[DataFrame], DataFrame]
@@ -40,17 +43,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, by default in the shared folder.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which is removed when the application ends.
 
     Readers of a table skip the columns they don't need, and the planner sees its true size. A
     checkpoint keeps the size guessed for its plan instead, and in a loop that joins a result
     with itself that guess is squared on every pass until planning stalls.
     """
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "table")
+    own_folder = scratch_path(rows.sparkSession, "table")
+    table = store(rows, own_folder)
+    system, location = files.resolve(rows.sparkSession, own_folder)
+    system.deleteOnExit(location)
+    return table
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """A scratch table that lasts for one ``with`` block, for applications that never end."""
+    own_folder = scratch_path(reader, "table")
+    rows.write.parquet(own_folder)
+    try:
+        yield reader.read.schema(rows.schema).parquet(own_folder)
+    finally:
+        system, location = files.resolve(reader, own_folder)
+        system.delete(location, True)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table that stays, and return that table."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measure(save: Save, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -19,8 +19,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark broadcasts such a join side by itself, so the library needs no broadcast hints.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def hashed_if_it_fits(table: DataFrame) -> DataFrame:
+    """Ask for a shuffled hash join if a partition of ``table`` is no larger than a broadcast.
+
+    That spares sorting the other side by long strings. A larger table gets Spark's sort-merge
+    join, which can spill.
+    """
+    limit = _broadcast_limit(table.sparkSession)
+    fits = limit < estimated_bytes(table) <= limit * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if fits else table
 
 
 def with_true_size(rows: DataFrame) -> DataFrame:
@@ -36,3 +46,12 @@ def partitions_for(spark: SparkSession, size: int, smallest: int, largest: int)
     """One partition per core, or as near to it as keeps each between the two given sizes."""
     per_core = min(spark.sparkContext.defaultParallelism, size // smallest)
     return max(1, per_core, math.ceil(size / largest))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

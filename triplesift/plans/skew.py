@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplesift.plans.sizing import fits_broadcast
+from triplesift.plans.sizing import fits_broadcast, hashed_if_it_fits, shuffle_partitions
 
 SALT = "_salt"
 
@@ -31,8 +31,7 @@ class HotKeys:
 
     def __init__(self, sizes: DataFrame) -> None:
         self._sizes = sizes.toDF("hash", "size")
-        partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.salts = SALTS_PER_PARTITION * partitions
+        self.salts = SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, size: Column | str) -> HotKeys:
@@ -61,15 +60,17 @@ class HotKeys:
         """The columns on which a spread side meets a replicated side."""
         return [*keys, salt] if self else list(keys)
 
-    def spread(self, rows: DataFrame, *keys: str, salt: str = SALT) -> DataFrame:
+    def spread(
+        self, rows: DataFrame, *keys: str, by: Sequence[str] = (), salt: str = SALT
+    ) -> DataFrame:
         """Send each row of a hot key to one of its pieces.
 
-        The piece is a hash of the whole row, so a task that runs again makes the same choice.
-        Equal rows go to the same piece: count repeats before joining.
+        The piece is a hash of the ``by`` columns, or of the whole row, so a task that runs again
+        makes the same choice. Equal rows go to the same piece: count repeats before joining.
         """
         if not self:
             return rows
-        piece = f"CAST(pmod({_hash_of(rows.columns)}, {self.salts}) AS INT)"
+        piece = f"CAST(pmod({_hash_of(by or rows.columns)}, {self.salts}) AS INT)"
         return rows.selectExpr("*", f"if({self._is_hot(keys)}, {piece}, 0) AS {salt}")
 
     def replicate(self, rows: DataFrame, *keys: str, salt: str = SALT) -> DataFrame:
@@ -103,8 +104,16 @@ def lookup(
         return rows.join(table, list(keys), how)
     if hot is None:
         hot = HotKeys.from_sample(rows, *keys)
-    salted = hot.spread(rows, *keys).join(hot.replicate(table, *keys), hot.join_keys(*keys), how)
-    return salted.drop(SALT)
+    table = hashed_if_it_fits(hot.replicate(table, *keys))
+    return hot.spread(rows, *keys).join(table, hot.join_keys(*keys), how).drop(SALT)
+
+
+def lookup_distinct(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """A :func:`lookup` for callers that drop repeated matches afterwards.
+
+    Salting cannot part copies of one row, so they are removed first if the rows must be shuffled.
+    """
+    return lookup(rows if fits_broadcast(table) else rows.distinct(), table, *keys)
 
 
 def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:

@@ -12,7 +12,7 @@ from triplesift.operators import dictionaries, sparse, transitions, triples
 from triplesift.operators.filters import FilterMode
 from triplesift.operators.graph import Graph
 from triplesift.plans.concurrency import together
-from triplesift.plans.lineage import checkpoint, materialize, measure, scratch_path
+from triplesift.plans.lineage import checkpoint, measure, scratch_path, store
 from triplesift.queries import sql
 from triplesift.queries.common import new_run
 from triplesift.sources.run_folder import Stage
@@ -151,7 +151,7 @@ def dictionary_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Store the graph as integers whose order is that of the terms, the same on every run."""
     rows, run = read_table(spark, tables, "triples"), new_run(spark)
     entities = run.build(Stage.ENTITIES, lambda: dictionaries.entity_dictionary(rows))
-    return materialize(dictionaries.encode_triples(rows, entities), run.path("entities/encoded"))
+    return store(dictionaries.encode_triples(rows, entities), run.path("entities/encoded"))
 
 
 DICTIONARY_ENCODE_SQL = sql.statement(

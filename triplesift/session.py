@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Lets Spark hash instead of sort once it has seen that a join's partitions are small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loops run the same few plans over and over, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A ranking leaves one checkpoint per step; Spark drops those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows down plans that are built in a loop.

@@ -17,7 +17,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
@@ -28,7 +28,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that Spark does not treat as hidden."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -51,7 +51,7 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file that appears either whole or not at all."""
     draft = _hidden_sibling(path, "draft")
-    system, location = _resolve(spark, draft)
+    system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -62,7 +62,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a short text file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -70,7 +70,8 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -81,6 +82,6 @@ def _hidden_sibling(path: str, label: str) -> str:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
+    system, location = resolve(spark, source)
+    if not system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

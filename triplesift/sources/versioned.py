@@ -111,8 +111,8 @@ class UpsertTable(BatchTable):
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The newest row of each key, optionally as the table stood ``before`` a batch.
 
-        ``matching`` keeps only the rows that agree with one of its own in the key columns it has.
-        The oldest part, which holds the bulk of the rows, is filtered but never aggregated.
+        ``matching`` keeps only the rows whose keys it holds too. The oldest part, which has the
+        bulk of the rows, is filtered but never aggregated.
         """
         oldest, *newer = self._parts(before) or [self._empty]
         rows = oldest
@@ -125,7 +125,7 @@ class UpsertTable(BatchTable):
             )
             rows = oldest.join(updates, self.keys, "anti").unionByName(newest)
         if matching is not None:
-            rows = rows.join(matching, [k for k in self.keys if k in matching.columns], "semi")
+            rows = rows.join(matching.select(self.keys).distinct(), self.keys, "semi")
         return rows.select(self._empty.columns)
 
     def history(self) -> DataFrame:

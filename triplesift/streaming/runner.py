@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from triplesift.plans.lineage import scratch_path
+from triplesift.plans.lineage import materialized_briefly
 from triplesift.sources.ntriples import read_lines
 from triplesift.sources.tables import SCHEMAS
 from triplesift.sources.versioned import BatchTable
@@ -65,12 +65,10 @@ def for_each_batch(
     The rows are stored first. The handler can then read them several times without running the
     stream's stateful steps again, and its joins are planned with their true size.
     """
-    spark = stream.sparkSession
 
     def store_and_handle(rows: DataFrame, batch: int) -> None:
-        path = scratch_path(spark, "batch")
-        rows.write.parquet(path)
-        handle(spark.read.schema(rows.schema).parquet(path), batch + 1)
+        with materialized_briefly(rows, reader=stream.sparkSession) as stored:
+            handle(stored, batch + 1)
 
     return _start(stream, store_and_handle, root, every)
 
