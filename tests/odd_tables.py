@@ -16,6 +16,7 @@ IRIS = [iri(name) for name in ("a", "A", "Aa", "BB", "p", *range(12), "ｚ", "
 NODES = [*IRIS, *(f"_:b{number}" for number in range(6))]
 PREDICATES = [TYPE, TYPE, LABEL, LABEL, SUB_CLASS_OF, iri("p"), iri("q"), iri("a")]
 LITERALS = ['""', '" "', '" Name "@en', '"name"', '"NAME"^^<urn:t>', '"a\t\\"b\\" ."', '"Ünï"@de']
+FILE_NAMES = ["a.nt", "A.nt", "_x/y z.gz", ""]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -60,7 +61,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     ragged = [None, [], [1.0], [1.0] * 17, [None] + [1.0] * 15]
     indices = [0, 1, 2, 3, 5, 8]
     return {
-        "dump_lines": [(pick(["a.nt", "A.nt", "_x/y z.gz", ""]), *row) for row in enumerate(lines, 1)],
+        "dump_lines": [(pick(FILE_NAMES), *row) for row in enumerate(lines, 1)],
         "triples": [(*row, pick([None, "", "one", "One"])) for row in graph + graph[:20]],
         "triple_changes": changes + changes[:15],
         "stored_triples": [(number, *row) for number, row in zip(triple_ids, stored)],

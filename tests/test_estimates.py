@@ -36,10 +36,13 @@ def test_hub_terms_of_the_tables(spark, medium_tables):
 
 def test_hubs_are_found_among_more_terms_than_a_sketch_holds(spark):
     triples = spark.range(1, 60_000, numPartitions=6).selectExpr(
-        "concat('s', id) AS s", "concat('p', floor(log(1.3, id))) AS p", "concat('o', id % 9000) AS o"
+        "concat('s', id) AS s",
+        "concat('p', floor(log(1.3, id))) AS p",
+        "concat('o', id % 9000) AS o",
     )
     terms = triples.selectExpr("explode(array(s, p, o)) AS term")
-    assert_hubs(sketches.hub_terms(triples, 0.01), dict(rows_of(terms.groupBy("term").count())), 0.01)
+    degrees = dict(rows_of(terms.groupBy("term").count()))
+    assert_hubs(sketches.hub_terms(triples, 0.01), degrees, 0.01)
 
 
 @pytest.fixture(scope="module")

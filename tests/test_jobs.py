@@ -138,8 +138,10 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, source, tmp_
 
     folders = reduce_files(spark, source, root, ["PREDICATES"], FEW_STEPS)
     assert finished.items() <= snapshot(root).items()
-    assert_rows(entity_scores(RunFolder(spark, root)), DenseGraph(GRAPH).rank(max_steps=4)[0].items())
-    assert_rows(read_ntriples(spark, folders[FilterMode.PREDICATES]), triples_of(KEPT["predicates"]))
+    scores, _ = DenseGraph(GRAPH).rank(max_steps=4)
+    assert_rows(entity_scores(RunFolder(spark, root)), scores.items())
+    kept = read_ntriples(spark, folders[FilterMode.PREDICATES])
+    assert_rows(kept, triples_of(KEPT["predicates"]))
     assert len(list(tmp_path.rglob("*unfinished*/part-0.parquet"))) == 2
 
 

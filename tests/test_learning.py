@@ -47,12 +47,12 @@ def test_estimated_scores_beat_the_mean_and_ignore_held_out_ones(spark, medium_t
     assert np.mean((truth - guess) ** 2) <= np.mean((truth - mean) ** 2) / 2
 
     hidden = {entity_id for entity_id, held, *_ in rows if held}
+
+    def rescore(row: dict) -> dict:
+        return row | {"score": 9.0} if row["entity_id"] in hidden else row
+
     tampered = copy_tables(
-        medium_tables,
-        tmp_path,
-        "stored_triples",
-        "stored_entities",
-        stored_entity_scores=lambda row: row | {"score": 9.0} if row["entity_id"] in hidden else row,
+        medium_tables, tmp_path, "stored_triples", "stored_entities", stored_entity_scores=rescore
     )
     again = estimates.learn_entity_scores(spark, tampered).select("entity_id", "predicted")
     assert_rows(again, [(row[0], row[3]) for row in rows])
@@ -154,7 +154,8 @@ def test_strongest_directions_of_the_tables(spark, medium_tables):
     ids=["low rank", "steep spectrum", "flat spectrum"],
 )
 def test_strongest_directions_of_awkward_matrices(spark, cells, rank):
-    assert_strongest(low_rank.strongest_directions(frame(spark, cells, MATRIX_SCHEMA), 5), cells, rank)
+    found = low_rank.strongest_directions(frame(spark, cells, MATRIX_SCHEMA), 5)
+    assert_strongest(found, cells, rank)
 
 
 def test_communities_of_the_tables_are_dense(spark, medium_tables):

@@ -49,7 +49,8 @@ def test_products_with_hot_rows_and_columns_match_numpy(matrix):
     a[:, 3], b[4, :] = 1.5, 2.5
     left, right = matrix(cells_of(a)), matrix(cells_of(b))
     assert_rows(sparse.multiply(left, right), cells_of(a @ b))
-    assert_rows(sparse.multiply(sparse.transpose(right), sparse.transpose(left)), cells_of((a @ b).T))
+    swapped = sparse.multiply(sparse.transpose(right), sparse.transpose(left))
+    assert_rows(swapped, cells_of((a @ b).T))
 
 
 def test_sums(matrix):

@@ -30,7 +30,8 @@ def largest_partition_share(rows) -> float:
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
-    rows = skewed(spark, 300).union(frame(spark, [(None, 1)] * 40 + [(7, 2)] * 40, "k long, r long"))
+    repeats = frame(spark, [(None, 1)] * 40 + [(7, 2)] * 40, "key long, row long")
+    rows = skewed(spark, 300).union(repeats)
     table = spark.range(0, 400, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     assert_rows(lookup(rows, table, "key", how=how), rows_of(rows.join(table, "key", how)))
 

@@ -19,7 +19,7 @@ FEW_STEPS = WalkSettings(max_steps=3)
 
 
 def random_triples(seed: int, size: int = 120) -> list[tuple]:
-    """Triples with repeats, self-loops, predicates as subjects, and a subject in a third of them."""
+    """Triples with repeats, self-loops, predicates as subjects, and one hot subject."""
     pick = random.Random(seed).randrange
     return [(iri(pick(40) if n % 3 else 0), iri(pick(4)), iri(pick(40))) for n in range(size)]
 
@@ -67,8 +67,8 @@ def test_terms_with_equal_hashes_stay_apart(spark, monkeypatch):
 
 
 def test_counted_rows_rank_like_repeated_ones_unless_distinct(spark):
-    counted = frame(spark, [(*triples_of("apb")[0], 4), (*triples_of("bqc")[0], 2)], f"{TRIPLES}, copies long")
     weighted, plain = triples_of("apb apb bqc"), triples_of("apb bqc")
+    counted = frame(spark, [(*plain[0], 4), (*plain[1], 2)], f"{TRIPLES}, copies long")
     assert_rows(ranking.rank_terms(counted, FEW_STEPS), expected_rows(weighted, max_steps=3))
     as_set = ranking.rank_terms(counted, FEW_STEPS, distinct=True)
     assert_rows(as_set, expected_rows(plain, max_steps=3))
@@ -113,7 +113,7 @@ def test_each_group_is_ranked_as_if_alone(spark, monkeypatch, max_listed):
 def test_topics_beyond_one_walk_get_the_same_scores(spark, monkeypatch):
     graph = Graph.of(frame(spark, triples_of("apb bqc xry")))
     lists = [("one", "a"), ("one", "a"), ("one", "c"), ("two", "x"), ("three", "q"), ("none", "?")]
-    topics = frame(spark, [(topic, iri(term)) for topic, term in lists], "topic string, term string")
+    topics = frame(spark, [(name, iri(term)) for name, term in lists], "topic string, term string")
     at_once = rows_of(rank_variants.rank_by_topic(graph, topics, FEW_STEPS))
     monkeypatch.setattr(rank_variants, "TOPICS_PER_WALK", 2)
     assert_rows(rank_variants.rank_by_topic(graph, topics, FEW_STEPS), at_once)

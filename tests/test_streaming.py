@@ -10,7 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import CHANGES, MARCH, arrow_table, assert_rows, edit, frame, iri, rows_of, triples_of
+from tests.support import (
+    CHANGES,
+    MARCH,
+    arrow_table,
+    assert_rows,
+    edit,
+    frame,
+    iri,
+    rows_of,
+    triples_of,
+)
 from triplesift.operators.filters import FilterMode
 from triplesift.operators.walk import WalkSettings
 from triplesift.streaming import edits, live_graph
@@ -56,9 +66,10 @@ def survive(monkeypatch, configure):
             write(batch, rows)
             raise RuntimeError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(table, "write", write_and_die)
-            finish(start())
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                finish(start())
         finish(start())
 
     return run
@@ -86,8 +97,14 @@ def at(minute: int):
 def test_triple_states(spark, root, follow):
     job = edits.TripleStates(spark, root)
     follow(job, job.states)
-    states = [(True, 1, at(70), 1), (False, 2, at(50), 2), (True, 4, at(60), 2), (True, 6, at(59), 1)]
-    assert_rows(job.read(), map(tuple.__add__, triples_of("apb bqc xpx xpy"), states))
+    apb, bqc, xpx, xpy = triples_of("apb bqc xpx xpy")
+    states = [
+        (*apb, True, 1, at(70), 1),
+        (*bqc, False, 2, at(50), 2),
+        (*xpx, True, 4, at(60), 2),
+        (*xpy, True, 6, at(59), 1),
+    ]
+    assert_rows(job.read(), states)
     assert_rows(job.rejected.read().select("change_id"), [(7,)])
 
 

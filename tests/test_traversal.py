@@ -11,6 +11,7 @@ from tests.support import assert_rows, frame
 from triplesift.operators import components, traversal
 
 LINKS = "a string, b string"
+NODES = "node string"
 
 
 def random_links(seed: int, nodes: int, links: int) -> list[tuple[str, str]]:
@@ -55,7 +56,7 @@ def test_literals_connect_nothing(spark):
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     passes = count_calls(monkeypatch, traversal, "_relax_and_skip")
     links, starts = [*chain(200), ("c200", "c0")], ["c3", "c150"]
-    found = traversal.shortest_hops(frame(spark, links, LINKS), frame(spark, zip(starts), "n string"))
+    found = traversal.shortest_hops(frame(spark, links, LINKS), frame(spark, zip(starts), NODES))
     assert_rows(found, brute_force.hops_from(links, starts).items())
     assert len(passes) <= 10
 
@@ -67,7 +68,7 @@ def test_shortcuts_keep_the_shortest_distances(spark):
         for a, b in random_links(seed, 30, 30 + 2 * seed)
     ]
     starts = [f"{seed}n{n}" for seed in range(20) for n in (0, 1, 1)] + ["unlinked"]
-    found = traversal.shortest_hops(frame(spark, links, LINKS), frame(spark, zip(starts), "n string"))
+    found = traversal.shortest_hops(frame(spark, links, LINKS), frame(spark, zip(starts), NODES))
     assert_rows(found, brute_force.hops_from(links, starts).items())
 
 

@@ -13,12 +13,7 @@ from triplesift.functions.terms import SPO
 from triplesift.jobs.graph_table import EDITED_TRIPLES_SCHEMA
 from triplesift.operators import transitions
 from triplesift.operators.changes import degree_shifts, last_changes, supersede
-from triplesift.operators.dictionaries import (
-    entity_dictionary,
-    fill_ids,
-    next_id,
-    triple_dictionary,
-)
+from triplesift.operators.dictionaries import entity_dictionary, fill_ids, triple_dictionary
 from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import checkpoint
 from triplesift.plans.skew import lookup
@@ -68,12 +63,8 @@ class TransitionTables:
         batch = self._triples.next_batch()
         if self._finished_batches() < batch:
             self._follow_triples(batch - 1)
-        edited, first_id = together(
-            self.spark,
-            lambda: checkpoint(supersede(self._triples.read(matching=changes), last_changes(changes))),
-            lambda: next_id(self._triples.history(), "triple_id"),
-        )
-        self._triples.write(batch, fill_ids(edited, "triple_id", first_id))
+        edited = supersede(self._triples.read(matching=changes), last_changes(changes))
+        self._triples.write(batch, fill_ids(edited, self._triples.history(), "triple_id"))
         self._follow_triples(batch)
 
     def read(self) -> dict[Stage, DataFrame]:
@@ -106,14 +97,8 @@ class TransitionTables:
         shifts = degree_shifts(edited)
         entities = shifts.join(self._entities.read(batch, matching=shifts), "term", "left")
         previous = F.zeroifnull("degree")
-        entities, first_id = together(
-            self.spark,
-            lambda: checkpoint(
-                entities.withColumns({"previous_degree": previous, "degree": previous + F.col("shift")})
-            ),
-            lambda: next_id(self._entities.history(), "entity_id"),
-        )
-        return fill_ids(entities, "entity_id", first_id)
+        degrees = {"previous_degree": previous, "degree": previous + F.col("shift")}
+        return fill_ids(entities.withColumns(degrees), self._entities.history(), "entity_id")
 
     def _rescaled(self, batch: int, edited: DataFrame, entities: DataFrame) -> DataFrame:
         """The cells of ``F`` whose triple stays as it is while their entity's degree changes."""

@@ -48,13 +48,17 @@ class ClassModel:
             total=F.sum("size"),
             commonest=F.min_by("class_term", F.struct(-F.col("size"), "class_term")),
         )
-        counts = materialize(join_many(usage.dropna(), members, "s").groupBy("p", "class_term").count())
+        uses = join_many(usage.dropna(), members, "s")
+        counts = materialize(uses.groupBy("p", "class_term").count())
         counts = lookup(counts, counts.groupBy("p").agg(F.sum("count").alias("users")), "p")
         share, prior = F.col("count") / F.col("users"), F.col("size") / (seen["total"] or 1)
         smoothed = (F.col("count") + SMOOTHING * prior) / (F.col("users") + SMOOTHING)
-        evidence = lookup(counts.where(share >= MIN_SHARE), sizes, "class_term").where(share > prior)
-        evidence = evidence.select(
-            "p", "class_term", F.log(smoothed / prior).alias("weight"), F.log(prior).alias("log_prior")
+        common = lookup(counts.where(share >= MIN_SHARE), sizes, "class_term")
+        evidence = common.where(share > prior).select(
+            "p",
+            "class_term",
+            F.log(smoothed / prior).alias("weight"),
+            F.log(prior).alias("log_prior"),
         )
         return cls(materialize(evidence), seen["commonest"])
 

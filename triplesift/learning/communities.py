@@ -40,14 +40,15 @@ def find_communities(
         for turn in range(passes):
             nodes = materialize(_move(edges, nodes, hubs, total, seed=level * passes + turn))
         groups = nodes.select("id", "community")
-        edges = materialize(_contract(edges, groups, hubs))
+        edges = materialize(_coarsen(edges, groups, hubs))
         nodes, _, reached = _singletons(edges)
         gain, modularity = reached - modularity, reached
         if gain > 0:
             members = lookup(members, groups, "id").select("term", F.col("community").alias("id"))
         if gain < min_gain:
             break
-    return name_groups(members.toDF("term", "group")).select("term", "name").toDF("term", "community")
+    named = name_groups(members.toDF("term", "group"))
+    return named.select("term", F.col("name").alias("community"))
 
 
 def _singletons(edges: DataFrame) -> tuple[DataFrame, float, float]:
@@ -73,7 +74,8 @@ def _move(edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, seed:
         nodes.select("id", "community", F.lit(0.0))
     )
     options = options.groupBy("id", "community").agg(F.sum("weight").alias("weight"))
-    options = lookup(options, volumes, "community", hot=HotKeys.from_counts(volumes, "community", "volume"))
+    giants = HotKeys.from_counts(volumes, "community", "volume")
+    options = lookup(options, volumes, "community", hot=giants)
     options = lookup(options, nodes.withColumnRenamed("community", "home"), "id", hot=hubs)
 
     degree, at_home = F.col("degree"), F.col("community") == F.col("home")
@@ -85,7 +87,7 @@ def _move(edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, seed:
     return allowed.groupBy("id", "degree").agg(F.max_by("community", gain).alias("community"))
 
 
-def _contract(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
+def _coarsen(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, groups.toDF(end, f"{end}_group"), end, hot=hubs)
     return edges.groupBy("a_group", "b_group").agg(F.sum("weight")).toDF("a", "b", "weight")

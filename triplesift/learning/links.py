@@ -51,7 +51,8 @@ def _link_counts(known: DataFrame) -> DataFrame:
     """``(id, out, popularity)``: how many links leave and reach each node."""
     ends = known.select(F.posexplode(F.array("s", "o")).alias("end", "id"))
     return ends.groupBy("id").agg(
-        F.count_if(F.col("end") == 0).alias("out"), F.count_if(F.col("end") == 1).alias("popularity")
+        F.count_if(F.col("end") == 0).alias("out"),
+        F.count_if(F.col("end") == 1).alias("popularity"),
     )
 
 

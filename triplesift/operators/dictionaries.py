@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from triplesift.functions.terms import SPO
 from triplesift.operators.triples import count_triples, term_degrees
+from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import checkpoint
 from triplesift.plans.ordering import number_rows
 from triplesift.plans.skew import HotKeys, lookup
@@ -64,8 +65,10 @@ def new_entries(
     return number_rows(unknown, id_column, start=next_id(dictionary, id_column))
 
 
-def fill_ids(rows: DataFrame, id_column: str, start: int) -> DataFrame:
-    """Number the rows whose id is null from ``start``, and leave the others as they are."""
+def fill_ids(rows: DataFrame, dictionary: DataFrame, id_column: str) -> DataFrame:
+    """Number the rows whose id is null on from the dictionary's largest. The others keep theirs."""
+    saved, start = together(
+        rows.sparkSession, lambda: checkpoint(rows), lambda: next_id(dictionary, id_column)
+    )
     missing = F.col(id_column).isNull()
-    numbered = number_rows(rows.where(missing), id_column, start=start)
-    return rows.where(~missing).unionByName(numbered)
+    return saved.where(~missing).union(number_rows(saved.where(missing), id_column, start=start))

@@ -92,7 +92,7 @@ def triples_holding(triples: DataFrame, terms: DataFrame, positions: Sequence[st
 
 
 def mark_terms(triples: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add ``s_marked``, ``p_marked`` and ``o_marked``: is that term among the distinct ``terms``?"""
+    """Add ``s_marked``, ``p_marked`` and ``o_marked``: whether that term is in ``terms``."""
     for position in SPO:
         marks = terms.select(F.col("term").alias(position), F.lit(True).alias(f"{position}_marked"))
         triples = lookup(triples, marks, position, how="left")

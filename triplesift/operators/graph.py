@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from triplesift.functions.numeric import exceeds
 from triplesift.functions.terms import SPO
+from triplesift.operators.sparse import stored_cells
 from triplesift.operators.term_index import TermIndex
 from triplesift.operators.transitions import STAY
 from triplesift.operators.triples import copies_of, term_degrees
@@ -75,8 +76,7 @@ class Graph:
     def entity_transitions(self) -> DataFrame:
         """The ``probability`` of moving from ``from_term`` to ``to_term`` in one move."""
         network = self.network()
-        staying = network.nodes.select("id", "id", F.col("out_weight") * network.stay)
-        weights = network.links.union(staying).groupBy("i", "j").agg(F.sum("val").alias("val"))
+        weights = stored_cells(network.all_links())
         cells = lookup(weights, network.nodes.withColumnRenamed("id", "i"), "i", hot=self.hubs)
         probability = (F.col("val") / F.col("out_weight")).alias("probability")
         decoded = self.index.decode_columns(cells, i="from_term", j="to_term")

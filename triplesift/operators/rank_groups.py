@@ -6,6 +6,7 @@ work is then partitioned by entity, so groups of very different sizes share the
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from triplesift.functions.terms import SPO
 from triplesift.operators.graph import Graph
 from triplesift.operators.walk import DEFAULT_SETTINGS, Lane, Walk, WalkSettings
-from triplesift.plans.lineage import checkpoint, materialize
+from triplesift.plans.lineage import checkpoint, counted, materialize
 from triplesift.plans.skew import lookup
 
 # Up to this many unfinished groups are named in a filter. More are joined as a table.
@@ -32,17 +33,18 @@ def rank_per_group(
     tag = F.coalesce(F.hex(F.col(group).cast("string")), F.lit(_NULL_TAG))
     graph = Graph.of(triples.withColumns({name: F.concat_ws(" ", tag, name) for name in SPO}))
     lane = Lane("score", settings.damping, "jump")
-    state, finished = _start(graph), []
-    with Walk(graph.network()) as walk:
+    (state, n_moving), finished = _start(graph), []
+    with Walk(graph.network(), width=3) as walk:
         for step in range(1, settings.max_steps + 1):
             stepped = checkpoint(walk.step(state, [lane]))
-            tolerance = settings.tolerance if step < settings.max_steps else float("inf")
-            marked, any_moving = _mark_moving(stepped, lane, tolerance)
-            stopped = marked.where(~F.col("moving"))
-            finished.append(stopped.select("id", "score", F.lit(step).alias("iterations")))
-            state = marked.where("moving").select(state.columns)
-            if not any_moving:
+            tolerance = settings.tolerance if step < settings.max_steps else math.inf
+            marked, still_moving = _mark_moving(stepped, lane, tolerance)
+            if still_moving < n_moving or still_moving == 0:
+                stopped = marked.where("NOT moving")
+                finished.append(stopped.selectExpr("id", "score", f"{step} AS iterations"))
+            if still_moving == 0:
                 break
+            state, n_moving = marked.where("moving").drop("moving", lane.change), still_moving
 
     parts = F.split("term", " ", 2)
     name = F.when(parts[0] != _NULL_TAG, F.unhex(parts[0]).cast("string"))
@@ -54,8 +56,8 @@ def rank_per_group(
     )
 
 
-def _start(graph: Graph) -> DataFrame:
-    """The nodes with their ``island``, which is its smallest id, its ``jump`` and its ``score``."""
+def _start(graph: Graph) -> tuple[DataFrame, int]:
+    """The nodes with their ``island``, ``jump`` and ``score``, and the number of islands."""
     stated = graph.triples.groupBy(F.col("s_id").alias("id")).agg(F.count("*").alias("stated"))
     tags = graph.index.terms.select("id", F.substring_index("term", " ", 1).alias("tag"))
     n_triples, n_entities = F.sum("stated"), F.count("*")
@@ -64,16 +66,17 @@ def _start(graph: Graph) -> DataFrame:
         (1 / n_entities).alias("jump"),
         (n_triples / (n_triples + n_entities) / n_entities).alias("score"),
     )
-    members = lookup(tags, materialize(islands), "tag").drop("tag")
-    return checkpoint(graph.network().nodes.join(members, "id"))
+    islands, n_islands = counted(materialize, islands)
+    members = lookup(tags, islands, "tag").drop("tag")
+    return checkpoint(graph.network().nodes.join(members, "id")), n_islands
 
 
-def _mark_moving(stepped: DataFrame, lane: Lane, tolerance: float) -> tuple[DataFrame, bool]:
-    """Add whether each node's island is still ``moving``, and say whether any is."""
+def _mark_moving(stepped: DataFrame, lane: Lane, tolerance: float) -> tuple[DataFrame, int]:
+    """Add whether each node's island is still ``moving``, and count those islands."""
     distances = stepped.groupBy("island").agg((lane.distance() > tolerance).alias("moving"))
     moving = distances.where("moving")
     listed = [row.island for row in moving.take(MAX_LISTED_GROUPS + 1)]
     if len(listed) <= MAX_LISTED_GROUPS:
-        return stepped.withColumn("moving", F.col("island").isin(listed)), bool(listed)
-    marked = lookup(stepped, materialize(moving), "island", how="left")
-    return marked.fillna(False, "moving"), True
+        return stepped.withColumn("moving", F.col("island").isin(listed)), len(listed)
+    moving, n_moving = counted(materialize, moving)
+    return lookup(stepped, moving, "island", how="left").fillna(False, "moving"), n_moving

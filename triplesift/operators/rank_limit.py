@@ -34,7 +34,7 @@ def rank_to_limit(
     start = damping * by_degree + (1 - damping) * lane.jump
     state = network.nodes.withColumn("score", start).withColumn("earlier", score)
 
-    with Walk(network) as walk:
+    with Walk(network, width=2) as walk:
         for step, momentum in enumerate(islice(_chebyshev_weights(damping), settings.max_steps), 1):
             stepped, seen = measure(
                 checkpoint,

@@ -76,7 +76,8 @@ def class_importance(
     members = direct.groupBy("term").agg(F.count("*").alias("n_classes"))
     members = members.join(scored.select("term", "score"), "term", "left")
     alone = F.col("n_classes") > 1
-    party = F.struct(alone.alias("alone"), F.when(alone, F.col("term")).otherwise(F.col("class_term")))
+    name = F.when(alone, F.col("term")).otherwise(F.col("class_term"))
+    party = F.struct(alone.alias("alone"), name.alias("name"))
     parties = materialize(
         lookup(direct, members, "term")
         .groupBy(party.alias("party"), "class_term")
@@ -88,7 +89,7 @@ def class_importance(
         inherited.select("party", "target", "size", "score", F.lit(0))
     )
     once = arrivals.groupBy("party", "class_term").agg(
-        *(F.max(name).alias(name) for name in ("direct", "size", "score"))
+        *(F.max(figure).alias(figure) for figure in ("direct", "size", "score"))
     )
     return once.groupBy("class_term").agg(
         F.sum("direct").alias("n_direct"),
@@ -113,11 +114,8 @@ def best_entity_per_label(triples: DataFrame, scored: DataFrame, label_predicate
 
 def score_degree_correlation(triples: DataFrame, scored: DataFrame) -> DataFrame:
     """Spearman's correlation of entity score and degree, per kind of term and for ``'all'``."""
-    entities = materialize(
-        scored.join(term_degrees(triples.select(*SPO)), "term", "left").select(
-            "entity_id", "score", F.zeroifnull("degree").alias("degree"), term_kind("term").alias("kind")
-        )
-    )
+    entities = scored.join(term_degrees(triples.select(*SPO)), "term", "left").fillna(0, "degree")
+    entities = materialize(entities.withColumn("kind", term_kind("term")).drop("term"))
     entities = entities.withColumn("kind", F.explode(F.array("kind", F.lit("all"))))
     by_score, by_degree = together(
         triples.sparkSession,

@@ -70,7 +70,8 @@ def _candidates(facts: DataFrame, threshold: float) -> DataFrame:
     sizes = F.col("small_size") + F.col("large_size")
     in_order = F.struct("small_size", "small") < F.struct("large_size", "large")
     possible = F.least("small_rest", "large_rest") >= needed * sizes
-    return pairs.where(in_order & possible).select("small", "large", sizes.alias("sizes")).distinct()
+    promising = pairs.where(in_order & possible)
+    return promising.select("small", "large", sizes.alias("sizes")).distinct()
 
 
 def _buckets(facts: DataFrame, threshold: float) -> DataFrame:
@@ -95,7 +96,8 @@ def _buckets(facts: DataFrame, threshold: float) -> DataFrame:
         return buckets
     affected = lookup(facts, rarest.where(crowded).select("s").distinct(), "s", how="semi")
     banded = lookup(rarest.where(crowded), _minhash_bands(affected, threshold), "s")
-    return materialize(buckets.union(banded.select(F.xxhash64("fact", "band"), "s", "size", "rest")))
+    split = banded.select(F.xxhash64("fact", "band"), "s", "size", "rest")
+    return materialize(buckets.union(split))
 
 
 def _minhash_bands(facts: DataFrame, threshold: float) -> DataFrame:

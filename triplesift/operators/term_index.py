@@ -35,7 +35,7 @@ class TermIndex:
         terms, size = counted(checkpoint, term_degrees(rows, columns))
         hashed = terms.withColumn("id", _hash("term"))
         shared = hashed.groupBy("id").count().where(F.col("count") > 1)
-        if shared.count() == 0:
+        if shared.isEmpty():
             return cls(hashed, size)
         numbered = number_rows(hashed.join(shared, "id", "semi"), "number", ["term"])
         clashes = materialize(numbered.select("term", (-1 - F.col("number")).alias("id")))

@@ -94,7 +94,8 @@ def _relax_and_skip(paths: DataFrame) -> DataFrame:
         F.when(ways_in == 1, F.col("parent")).otherwise(source),
         F.when(ways_in == 1, F.col("parent_length") + length).when(ways_in > 1, length),
     )
-    derived = links.select("target", F.stack(F.lit(2), *relaxed, *skipped).alias("source", "length"))
+    both = F.stack(F.lit(2), *relaxed, *skipped).alias("source", "length")
+    derived = links.select("target", both)
     derived = derived.where(length.isNotNull() & ~source.eqNullSafe(F.col("target")))
     merged = paths.where(source.isNull()).unionByName(derived)
     return merged.groupBy("source", "target").agg(F.min("length").alias("length"))

@@ -1,11 +1,14 @@
 """The damped random walk that all rankings share.
 
-The links are partitioned by their source once and cached. A step then ships only the scores to
-the links, adds up what each target receives on the map side, and shuffles those partial sums. A
-hub's links are salted over many partitions, and its score is copied to each. The scores are
-checkpointed after every step, and one number per walk comes back to decide whether to go on.
+The links are partitioned once and cached, and a step ships only the scores to them:
 
-Steps are written as SQL expressions. Built from columns, one step takes some 500 calls into the JVM.
+* A large graph's links are partitioned by source, with a hub's links salted over many partitions.
+  What each target receives is added up on the map side, and only those partial sums are shuffled.
+* If the scores fit a broadcast and the links are few, the links are partitioned by target, and a
+  step needs no shuffle at all.
+
+The scores are checkpointed after every step, and one number per walk comes back to decide whether
+to go on. Steps are written in SQL, which takes far fewer calls into the JVM than columns do.
 """
 
 from __future__ import annotations
@@ -16,14 +19,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplesift.operators.sparse import stored_cells
 from triplesift.plans.lineage import checkpoint, measure
-from triplesift.plans.sizing import partitions_for
+from triplesift.plans.sizing import broadcast_limit, partitions_for
 from triplesift.plans.skew import HotKeys
 
 # The upper bound also bounds the hash table of scores that each partition builds in a step.
 MIN_LINKS_PER_PARTITION = 30_000
 MAX_LINKS_PER_PARTITION = 4_000_000
 
+_NODE_BYTES = 24
+_COLUMN_BYTES = 8
+
 
 @dataclass(frozen=True)
 class WalkSettings:
@@ -49,7 +56,7 @@ class Network:
 
     ``nodes`` has ``(id, out_weight)`` and ``links`` has ``(i, j, val)``, perhaps several for one
     pair. A link carries ``val / out_weight`` of its source's score. Every node also keeps the
-    share ``stay``, which saves storing a link from each node to itself.
+    share ``stay``.
     """
 
     nodes: DataFrame
@@ -59,6 +66,11 @@ class Network:
     hubs: HotKeys
     stay: float = 0.0
 
+    def all_links(self) -> DataFrame:
+        """The links, and one from every node to itself for the share that stays."""
+        staying = self.nodes.select("id", "id", F.col("out_weight") * self.stay)
+        return self.links.union(staying)
+
 
 @dataclass(frozen=True)
 class Lane:
@@ -101,23 +113,25 @@ class Settled:
 class Walk:
     """A network with its links cached for stepping. Use it in a ``with`` block.
 
-    A state is the network's ``nodes`` with more numeric columns. Columns that a step doesn't
-    touch are carried along.
+    A state is the network's ``nodes`` with up to ``width`` more numeric columns. Columns that a
+    step doesn't touch are carried along.
     """
 
-    def __init__(self, network: Network) -> None:
-        self._network = network
-        self._keys = network.hubs.join_keys("i")
+    def __init__(self, network: Network, width: int = 1) -> None:
+        spark = network.links.sparkSession
+        state_bytes = network.n_nodes * (_NODE_BYTES + _COLUMN_BYTES * width)
+        self._broadcast = (
+            state_bytes <= broadcast_limit(spark) and network.n_links <= MAX_LINKS_PER_PARTITION
+        )
+        self._hubs = network.hubs
+        links, keys = network.all_links(), ["j"]
+        if not self._broadcast:
+            links, keys = self._hubs.spread(links, "i", by=["j"]), self._hubs.join_keys("i")
         partitions = partitions_for(
-            network.links.sparkSession,
-            network.n_links,
-            MIN_LINKS_PER_PARTITION,
-            MAX_LINKS_PER_PARTITION,
+            spark, network.n_links, MIN_LINKS_PER_PARTITION, MAX_LINKS_PER_PARTITION
         )
-        # The salt hashes the target but not the value, so parallel links meet and can be merged.
-        spread = network.hubs.spread(network.links, "i", by=["j"])
-        merged = spread.repartition(partitions, *self._keys).groupBy(*self._keys, "j")
-        self._links = merged.agg(F.sum("val").alias("val")).sortWithinPartitions("i")
+        merged = stored_cells(links.repartition(partitions, *keys))
+        self._links = merged.sortWithinPartitions(keys[0])
 
     def __enter__(self) -> Walk:
         # The planner relies on a cache's partitioning only once the cache is filled.
@@ -134,19 +148,19 @@ class Walk:
 
         ``carry`` names the state's columns to keep, by default all of them.
         """
-        shares = (f"try_divide({name}, out_weight) AS {name}" for name in columns)
-        outgoing = self._network.hubs.replicate(state.selectExpr("id AS i", *shares), "i")
-        incoming = self._links.join(outgoing.hint("shuffle_hash"), self._keys).selectExpr(
-            "j AS id", *(f"val * {name} AS {name}_moved" for name in columns)
-        )
-        # A node's own row joins the sum as one more term, which spares a join afterwards.
-        stay = self._network.stay
-        kept = (f"{_double(stay)} * {name if stay else 0} AS {name}_moved" for name in columns)
-        own = state.selectExpr("*", *kept)
-        fields = [f"max({name}) AS {name}" for name in carry or state.columns if name != "id"]
-        fields += [f"sum({name}_moved) AS {name}_moved" for name in columns]
-        nodes = incoming.unionByName(own, allowMissingColumns=True).groupBy("id")
-        return nodes.agg(F.expr(f"struct({', '.join(fields)}) AS node")).selectExpr("id", "node.*")
+        sources = state.withColumnRenamed("id", "i")
+        if self._broadcast:
+            joined = self._links.join(F.broadcast(sources), "i")
+        else:
+            sources = self._hubs.replicate(sources, "i").hint("shuffle_hash")
+            joined = self._links.join(sources, self._hubs.join_keys("i"))
+        # A node's own columns ride on its link to itself, which spares a second join.
+        carried = (name for name in carry or state.columns if name != "id")
+        fields = [f"max(if(i = j, {name}, NULL)) AS {name}" for name in carried]
+        share = "if(val = 0, 0, val / out_weight)"
+        fields += [f"sum({share} * {name}) AS {name}_moved" for name in columns]
+        nodes = joined.groupBy("j").agg(F.expr(f"struct({', '.join(fields)}) AS node"))
+        return nodes.selectExpr("j AS id", "node.*")
 
     def step(self, state: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
         """The state after one damped step of each lane, with the lanes' changes added."""

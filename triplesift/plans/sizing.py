@@ -15,11 +15,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark broadcasts such a join side by itself, so the library needs no broadcast hints.
-    """
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def hashed_if_it_fits(table: DataFrame) -> DataFrame:
@@ -28,7 +25,7 @@ def hashed_if_it_fits(table: DataFrame) -> DataFrame:
     That spares sorting the other side by long strings. A larger table gets Spark's sort-merge
     join, which can spill.
     """
-    limit = _broadcast_limit(table.sparkSession)
+    limit = broadcast_limit(table.sparkSession)
     fits = limit < estimated_bytes(table) <= limit * shuffle_partitions(table.sparkSession)
     return table.hint("shuffle_hash") if fits else table
 
@@ -53,5 +50,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -101,7 +101,7 @@ def lookup(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     if fits_broadcast(table):
-        return rows.join(table, list(keys), how)
+        return rows.join(F.broadcast(table), list(keys), how)
     if hot is None:
         hot = HotKeys.from_sample(rows, *keys)
     table = hashed_if_it_fits(hot.replicate(table, *keys))

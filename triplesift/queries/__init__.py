@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of the tables in :mod:`triplesift.sources.tables`.
 
 Each query is a function of ``(spark, tables)`` that returns a DataFrame. Whatever it writes goes to
-a new folder under ``spark.checkpoint.dir``. Where SQL can state a query's result, a DuckDB statement
-stands next to it under the same name in capitals, and the tests hold the two to each other.
+a new folder under ``spark.checkpoint.dir``. Where SQL can state a query's result, a DuckDB
+statement stands next to it under the same name in capitals, and the tests compare the two.
 """

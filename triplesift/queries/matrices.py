@@ -291,7 +291,8 @@ SPARSE_DENSE_MULTIPLY_SQL = sql.statement(
     _COMPLETE_ROWS,
     """
     SELECT i, list(val ORDER BY j) AS vals
-    FROM (SELECT a.i, x.j, sum(a.val * x.val) AS val FROM a JOIN complete x ON a.j = x.i GROUP BY ALL)
+    FROM (SELECT a.i, x.j, sum(a.val * x.val) AS val
+          FROM a JOIN complete x ON a.j = x.i GROUP BY ALL)
     GROUP BY i
     """,
 )

@@ -57,7 +57,8 @@ TOP_ENTITIES_PER_CLASS_SQL = sql.statement(
     sql.SCORED_ENTITIES,
     f"""
     SELECT o AS class_term,
-      row_number() OVER (PARTITION BY o ORDER BY score DESC, entity_id)::INTEGER AS place, term, score
+      row_number() OVER (PARTITION BY o ORDER BY score DESC, entity_id)::INTEGER AS place,
+      term, score
     FROM stored_triples JOIN scored_entities ON term = s WHERE p = '{TYPE}' QUALIFY place <= 10
     """,
 )

@@ -41,7 +41,8 @@ pieces AS (
       WHEN piece[1] <> '\' THEN piece
       WHEN length(piece) = 2
         THEN translate(piece[2], 'tbnrf', chr(9) || chr(8) || chr(10) || chr(13) || chr(12))
-      WHEN ('0x' || piece[3:])::BIGINT < 55296 OR ('0x' || piece[3:])::BIGINT BETWEEN 57344 AND 1114111
+      WHEN ('0x' || piece[3:])::BIGINT < 55296
+        OR ('0x' || piece[3:])::BIGINT BETWEEN 57344 AND 1114111
         THEN chr(('0x' || piece[3:])::INTEGER) END)) AS parts
   FROM matched),
 decoded AS (
@@ -50,7 +51,8 @@ decoded AS (
 lines AS MATERIALIZED (
   SELECT file_name, line_no, d[1] AS s, d[2] AS p,
     CASE WHEN d[3] <> '' THEN d[3] ELSE '"'
-      || replace(replace(replace(replace(d[5], '\', '\\'), '"', '\"'), chr(10), '\n'), chr(13), '\r')
+      || replace(replace(replace(replace(d[5], '\', '\\'), '"', '\"'),
+           chr(10), '\n'), chr(13), '\r')
       || '"' || m.tag || if(d[4] = '' OR ends_with(d[4], '/XMLSchema#string>'), '', '^^' || d[4])
     END AS o,
     CASE
@@ -69,7 +71,7 @@ CASE WHEN term[1] = '<' THEN 'iri' WHEN term[:2] = '_:' THEN 'blank' ELSE 'liter
 
 OCCURRENCES = "occurrences AS (SELECT *, unnest([s, p, o]) AS term FROM triples)"
 
-# The sorted dictionaries of triples, and incidence(triple_id, entity_id, positions, copies, degree).
+# The two sorted dictionaries, and incidence(triple_id, entity_id, positions, copies, degree).
 DICTIONARIES = f"""
 {OCCURRENCES},
 triple_ids AS (
@@ -202,7 +204,8 @@ smallest(term, component) USING KEY (term) AS (
   SELECT DISTINCT a, a FROM both_ways
   UNION ALL
   SELECT b, min(smallest.component)
-  FROM smallest JOIN both_ways ON a = smallest.term JOIN recurring.smallest AS known ON known.term = b
+  FROM smallest JOIN both_ways ON a = smallest.term
+  JOIN recurring.smallest AS known ON known.term = b
   WHERE smallest.component < known.component GROUP BY b),
 components AS (SELECT *, count(*) OVER (PARTITION BY component) AS component_size FROM smallest)
 """

@@ -61,7 +61,8 @@ def stream_entity_degrees(spark: SparkSession, tables: str) -> DataFrame:
 STREAM_ENTITY_DEGREES_SQL = sql.statement(
     sql.EDITED_GRAPH,
     """
-    SELECT term, count(*) AS degree FROM (SELECT unnest([s, p, o]) AS term FROM edited) GROUP BY term
+    SELECT term, count(*) AS degree
+    FROM (SELECT unnest([s, p, o]) AS term FROM edited) GROUP BY term
     """,
 )
 

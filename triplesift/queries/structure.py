@@ -54,11 +54,11 @@ def unpivot_roles(spark: SparkSession, tables: str) -> DataFrame:
     """For each entity filter mode, the terms of each stored triple that the mode looks at."""
     stored = read_table(spark, tables, "stored_triples")
     terms = (
-        triples.unpivot(stored, mode.positions, [F.lit(mode.name).alias("filter_mode"), "triple_id"])
+        triples.unpivot(stored, mode.positions, keep=[F.lit(mode.name), "triple_id"])
         for mode in FilterMode
         if mode.positions
     )
-    return reduce(DataFrame.union, terms)
+    return reduce(DataFrame.union, terms).toDF("filter_mode", "triple_id", "term")
 
 
 UNPIVOT_ROLES_SQL = """
@@ -98,7 +98,8 @@ SELECT (SELECT count(*) FROM ({DISTINCT_TRIPLES_SQL})) AS n_triples,
 def graph_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Exact counts for the whole graph and each dataset. The former also go to a text report."""
     whole = {
-        name: F.max(F.when(F.col("whole_graph"), F.col(name))) for name in ("n_triples", "n_entities")
+        name: F.max(F.when(F.col("whole_graph"), F.col(name)))
+        for name in ("n_triples", "n_entities")
     }
     counts = triples.counts_by_group(read_table(spark, tables, "triples"), "dataset")
     counts, figures = measure(checkpoint, counts, **whole)

@@ -11,14 +11,25 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark hash instead of sort once it has seen that a join's partitions are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Loops run the same few plans over and over, so their generated code is worth keeping.
+    # Loops run the same few plans over and over: keep their code, and describe them briefly.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     # A ranking leaves one checkpoint per step; Spark drops those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows down plans that are built in a loop.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's defaults assume a cluster's worth of data and would leave most local cores idle.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 def build_session(
     name: str = "triplesift",
@@ -26,7 +37,9 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session. The library works in any session; this one only adds useful defaults."""
-    builder = SparkSession.builder.appName(name)
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

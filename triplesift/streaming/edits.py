@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplesift.functions.terms import SPO
 from triplesift.operators.changes import ADD, DELETE, invalid_changes, last_changes, valid_changes
-from triplesift.operators.dictionaries import fill_ids, next_id
+from triplesift.operators.dictionaries import fill_ids
 from triplesift.operators.filters import FilterMode, triples_holding
 from triplesift.operators.triples import term_roles
-from triplesift.plans.concurrency import together
-from triplesift.plans.lineage import checkpoint, materialize
+from triplesift.plans.lineage import materialize
 from triplesift.sources.tables import SCHEMAS
 from triplesift.sources.versioned import BatchTable, UpsertTable
 from triplesift.streaming.runner import first_deliveries, for_each_batch, into_table
@@ -130,9 +129,4 @@ class GrowingDictionary:
             F.least("first_seen", "earliest").alias("first_seen"),
             (F.zeroifnull("n_adds") + F.col("adds")).alias("n_adds"),
         )
-        updates, first_id = together(
-            adds.sparkSession,
-            lambda: checkpoint(updates),
-            lambda: next_id(self.entities.history(), "entity_id"),
-        )
-        self.entities.write(batch, fill_ids(updates, "entity_id", first_id))
+        self.entities.write(batch, fill_ids(updates, self.entities.history(), "entity_id"))

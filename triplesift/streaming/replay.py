@@ -17,7 +17,8 @@ def replay_changes(log: DataFrame, folder: str, batches: int) -> DataFrame:
     spark = log.sparkSession
     batch_bytes = estimated_bytes(log) // batches
     files_per_batch = partitions_for(spark, batch_bytes, _MIN_FILE_BYTES, _MAX_FILE_BYTES)
-    log.repartitionByRange(batches * files_per_batch, "logged_at", "change_id").write.parquet(folder)
+    pieces = log.repartitionByRange(batches * files_per_batch, "logged_at", "change_id")
+    pieces.write.parquet(folder)
     return read_change_stream(spark, folder, files_per_batch)
 
 
