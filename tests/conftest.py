@@ -16,8 +16,6 @@ BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # The tests run many short jobs, which end before the optimising JIT compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -76,10 +76,21 @@ def test_the_last_edit_wins_whenever_it_arrives(spark, tmp_path, batches):
     assert_rows(graph.read().drop("last_change_id"), counted_rows(FINAL))
     assert_rows(graph.rejected.read().select("change_id"), [(6,), (10,), (11,), (12,)])
 
-    graph.merge_log(first, batches=1)
+    graph.merge(3, first)
     assert graph.triples.read_batch(3).isEmpty()
 
 
+def test_a_log_that_stopped_midway_is_finished_by_the_same_call(spark, tmp_path, monkeypatch):
+    graph, log = GraphTable(spark, str(tmp_path)), frame(spark, EARLY + LATE, CHANGES)
+    graph.start_with(frame(spark, START))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(graph.triples, "write", lambda *arguments: 1 / 0)
+        graph.merge_log(log, range(1, 3))
+    graph.merge_log(log, range(1, 3))
+    assert_rows(graph.read().drop("last_change_id"), counted_rows(FINAL))
+    assert graph.rejected.read().count() == 4
+
+
 def test_an_empty_dictionary_numbers_from_zero_and_upserts_once(spark, tmp_path):
     dictionary = DictionaryTable.of_entities(spark, str(tmp_path))
     terms = frame(spark, zip("aAb"), "term string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,13 +54,15 @@ class DictionaryTable:
 def load_dump(dictionary: DictionaryTable, source: str, quarantine: str) -> DataFrame:
     """Add the triples of some N-Triples files to a triple dictionary.
 
-    Malformed lines go to the table ``quarantine``. Returns the dump's ``(s, p, o, copies)``.
+    Malformed lines go to the table ``quarantine``, which has one partition per source path.
+    Returns the dump's ``(s, p, o, copies)``.
     """
     spark = dictionary.spark
+    partition = f"{quarantine}/dump={uuid.uuid5(uuid.NAMESPACE_URL, source)}"
     stated, _ = together(
         spark,
         lambda: materialize(count_triples(read_ntriples(spark, source, strict=False))),
-        lambda: files.write_once(spark, quarantine, read_malformed(spark, source).write.parquet),
+        lambda: files.write_once(spark, partition, read_malformed(spark, source).write.parquet),
     )
     dictionary.upsert(stated)
     return stated

@@ -42,23 +42,20 @@ class GraphTable:
             lambda: self.rejected.write(batch, invalid_changes(changes)),
         )
 
-    def merge_log(self, changes: DataFrame, batches: int) -> None:
-        """Apply a log in batches of about equal size, in order of ``logged_at``.
+    def merge_log(self, changes: DataFrame, batches: range) -> None:
+        """Apply a log as the given batches, which share its span of ``logged_at`` evenly, in order.
 
-        An edit takes effect only if it is newer than what is stored, so after a stop the same log
-        can simply be applied again.
+        The division depends on the log alone, so after a stop the same call finishes the work.
         """
         logged = F.unix_micros("logged_at")
-        shares = [number / batches for number in range(1, batches)]
-        cuts = changes.agg(F.percentile_approx(logged, shares)).first()[0] if shares else None
-        first, rest = max(self.triples.next_batch(), 1), changes
-        for number, cut in enumerate(cuts or []):
-            early = F.col("logged_at") <= F.timestamp_micros(F.lit(cut))
-            self.merge(first + number, rest.where(early))
-            rest = rest.where(~early)
-        self.merge(first + len(cuts or []), rest)
-
-    def read(self, before: int | None = None) -> DataFrame:
+        first, last = changes.agg(F.zeroifnull(F.min(logged)), F.zeroifnull(F.max(logged))).first()
+        span = (last - first) // len(batches) + 1
+        for number, batch in enumerate(batches):
+            start, end = (F.timestamp_micros(F.lit(first + n * span)) for n in (number, number + 1))
+            within = (F.col("logged_at") >= start) & (F.col("logged_at") < end)
+            self.merge(batch, changes.where(within))
+
+    def read(self) -> DataFrame:
         """``(s, p, o, copies, last_change_id)`` for the triples that are in the graph."""
-        rows = self.triples.read(before).where(F.col("copies") > 0)
+        rows = self.triples.read().where(F.col("copies") > 0)
         return rows.select(*SPO, "copies", "last_change_id")

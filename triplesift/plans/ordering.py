@@ -59,4 +59,7 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k:
 def _sum_before(partition: Column, totals: Mapping[int, float]) -> Column:
     """The sum of ``totals``, which has one entry per partition, over the earlier partitions."""
     in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
-    return F.lit(list(accumulate(in_order, initial=0)))[partition]
+    sums = list(accumulate(in_order, initial=0))
+    # One string reaches the JVM in a single call, and Catalyst folds it into a constant array.
+    element = "double" if isinstance(sums[-1], float) else "long"
+    return F.split(F.lit(",".join(map(str, sums))), ",").cast(f"array<{element}>")[partition]

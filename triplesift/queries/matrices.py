@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from triplesift.operators import dense, sparse
 from triplesift.operators.ranking import rank_matrix
 from triplesift.operators.sparse import Shape
+from triplesift.operators.triples import distinct_entities
 from triplesift.operators.walk import DEFAULT_SETTINGS
 from triplesift.queries import sql
 from triplesift.queries.common import named_matrix
@@ -225,13 +226,15 @@ VECTOR_SCORES_SQL = sql.statement(
 
 
 def constant_vector(spark: SparkSession, tables: str) -> DataFrame:
-    """The even vector that sums to 1 over the rows of matrix ``a``, as a walk's jump is."""
-    length = sparse.infer_shape(named_matrix(spark, tables, "a")).n_rows
+    """The even vector that sums to 1 over the graph's entities, as the walk's jump does."""
+    length = distinct_entities(read_table(spark, tables, "triples")).count()
     return sparse.constant_vector(spark, length, 1 / max(length, 1))
 
 
 CONSTANT_VECTOR_SQL = sql.statement(
-    sql.MATRICES, "SELECT unnest(range(n)) AS i, 1 / n AS val FROM (SELECT max(i) + 1 AS n FROM a)"
+    sql.OCCURRENCES,
+    "size AS (SELECT count(DISTINCT term) AS n FROM occurrences)",
+    "SELECT unnest(range(n)) AS i, 1 / n AS val FROM size",
 )
 
 
