@@ -17,6 +17,8 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Without native libraries Hadoop starts a process per file, so checksum files are costly.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("triplesift-tests", "local[*]", settings)

@@ -32,7 +32,7 @@ def test_the_three_jobs_run_one_after_another(spark, source, tmp_path, capsys):
 def test_validation_quarantines_bad_lines(spark, source, tmp_path, capsys):
     main(["validate", source, str(tmp_path / "bad")])
     assert "graph.nt" in capsys.readouterr().out
-    assert_rows(spark.read.parquet(str(tmp_path / "bad")).select("line_text"), [("broken",)])
+    assert_rows(spark.read.parquet(str(tmp_path / "bad")).drop("file_name"), [(4, "broken")])
 
 
 def test_a_listed_query_can_be_run(spark, small_tables, tmp_path, capsys):

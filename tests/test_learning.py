@@ -191,7 +191,8 @@ def test_embeddings_bring_held_out_neighbours_close(spark, medium_tables):
     assert (linked[:, None] > unrelated).mean() >= 0.7
 
 
-def test_related_entities_are_the_nearest_others(spark):
+def test_related_entities_are_the_nearest_others(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "PROBES_PER_SCAN", 1)
     rows = [("a", [1.0, 0.0]), ("b", [0.8, 0.6]), ("c", [0.0, 1.0]), ("d", [-1.0, 0.0])]
     vectors = frame(spark, rows, "term string, embedding array<double>")
     terms = frame(spark, zip(["a", "a", "c", None, "unknown"]), "term string")

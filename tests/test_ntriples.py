@@ -173,6 +173,16 @@ def test_validation_counts_and_quarantines(spark, tmp_path):
     assert_rows(spark.read.parquet(quarantine), [("x", 3, "bad"), ("x", 4, "worse")])
 
 
+def test_lines_are_numbered_across_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    configure("spark.sql.files.openCostInBytes", 1)
+    sizes = {"long.nt": 1000, "short.nt": 30, "tiny.nt": 1}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{n + 1}\n" for n in range(size)))
+    lines = ntriples.read_numbered_lines(spark, str(tmp_path)).drop("file_name")
+    assert_rows(lines, [(n + 1, str(n + 1)) for size in sizes.values() for n in range(size)])
+
+
 def test_a_line_is_matched_only_once(spark, dump, capsys):
     ntriples.read_ntriples(spark, dump, strict=False).explain()
     assert capsys.readouterr().out.count("regexp_replace(value") == 1

@@ -9,7 +9,7 @@ import pytest
 
 from tests.brute_force import DenseGraph, above_mean
 from tests.support import TRIPLES, assert_rows, frame, iri, rows_of, run_sql, triples_of
-from triplesift.operators import rank_groups, rank_limit, rank_variants, ranking, term_index
+from triplesift.operators import rank_groups, rank_limit, rank_variants, ranking, term_index, walk
 from triplesift.operators.graph import Graph
 from triplesift.operators.walk import WalkSettings
 from triplesift.queries import rankings
@@ -49,7 +49,7 @@ def test_salted_hubs_change_no_score(spark):
     rows = random_triples(1)
     graph = Graph.of(frame(spark, rows))
     result = ranking.rank_graph(graph, FEW_STEPS)
-    assert graph.hubs
+    assert graph.hubs.hashes
     assert (result.iterations, result.converged) == (3, False)
     assert_rows(graph.index.decode(result.scores), DenseGraph(rows).rank(max_steps=3)[0].items())
     total = 1 - 0.85**3 * graph.n_entities / (graph.n_triples + graph.n_entities)
@@ -80,6 +80,18 @@ def test_senseless_settings_are_refused(options):
         WalkSettings(**options)
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [("10m", 0), (-1, 2)], ids=["small", "large"])
+def test_a_step_shuffles_scores_and_sums_but_never_links(
+    spark, configure, monkeypatch, capsys, limit, shuffles
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    monkeypatch.setattr(walk, "MIN_LINKS_PER_PARTITION", 200)
+    graph = Graph.of(frame(spark, random_triples(1)))
+    with walk.Walk(graph.network()) as walker:
+        walker.move(ranking.start_state(graph.network(), graph.n_triples), ["score"]).explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == shuffles
+
+
 def test_a_walk_leaves_nothing_cached(spark):
     ranking.rank_terms(frame(spark, triples_of("apb")), WalkSettings(max_steps=1))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -16,7 +16,7 @@ from triplesift.operators.filters import FilterMode
 from triplesift.operators.walk import DEFAULT_SETTINGS, WalkSettings
 from triplesift.queries import catalog
 from triplesift.session import build_session
-from triplesift.sources.ntriples import read_lines
+from triplesift.sources.ntriples import read_numbered_lines
 from triplesift.sources.run_folder import RunFolder, Stage
 
 MODES = list(FilterMode.__members__)
@@ -102,7 +102,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Quarantine a dump's malformed lines and show the files that have most."""
-    report = load.validate_lines(read_lines(spark.read, options.source), options.quarantine)
+    report = load.validate_lines(read_numbered_lines(spark, options.source), options.quarantine)
     report.orderBy(report.n_malformed.desc(), "file_name").show(truncate=False)
 
 

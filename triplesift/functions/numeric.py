@@ -32,10 +32,10 @@ def hash_uniform(*keys: Column | str, seed: int) -> Column:
     return bits / float(2**_MANTISSA_BITS)
 
 
-def random_row(key: Column | str, width: int, seed: int) -> Column:
-    """An array of ``width`` numbers in [-1, 1) that depends only on ``key`` and ``seed``."""
-    positions = F.sequence(F.lit(1), F.lit(width))
-    return F.transform(positions, lambda position: 2 * hash_uniform(key, position, seed=seed) - 1)
+def random_row(key: str, width: int, seed: int) -> Column:
+    """An array of ``width`` numbers from -1 to 1 that depends only on ``key`` and ``seed``."""
+    elements = (f"xxhash64({seed}, {k}, `{key}`) / {2**63}D" for k in range(width))
+    return F.expr(f"array({', '.join(elements)})")
 
 
 def one_in(text: Column | str, n: int) -> Column:

@@ -30,7 +30,7 @@ def load_files(spark: SparkSession, source: str, root: str, *, strict: bool = Fa
 def validate_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     """Write the malformed ones of some lines to a new table, and return the counts per file.
 
-    ``lines`` has ``file_name``, ``line_text`` and perhaps ``line_no``. Each is parsed only once.
+    ``lines`` has ``file_name``, ``line_no`` and ``line_text``. Each is parsed only once.
     """
     verdicts = checkpoint(ntriples.without_good_text(ntriples.parse_lines(lines)).drop(*SPO))
     ntriples.malformed_lines(verdicts).write.parquet(quarantine)

@@ -14,7 +14,7 @@ from triplesift.functions.numeric import hash_uniform
 from triplesift.operators.components import name_groups
 from triplesift.operators.term_index import TermIndex
 from triplesift.plans.lineage import checkpoint, materialize, measure
-from triplesift.plans.skew import HotKeys, lookup
+from triplesift.plans.skew import HotKeys, lookup, lookup_each
 
 MOVING_SHARE = 0.75
 
@@ -44,7 +44,8 @@ def find_communities(
         nodes, _, reached = _singletons(edges)
         gain, modularity = reached - modularity, reached
         if gain > 0:
-            members = lookup(members, groups, "id").select("term", F.col("community").alias("id"))
+            members = checkpoint(lookup(members, groups, "id").select("term", "community"))
+            members = members.toDF("term", "id")
         if gain < min_gain:
             break
     named = name_groups(members.toDF("term", "group"))
@@ -67,7 +68,8 @@ def _singletons(edges: DataFrame) -> tuple[DataFrame, float, float]:
 def _move(edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, seed: int) -> DataFrame:
     """``(id, degree, community)`` after one pass."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    outward = edges.where(F.col("a") != F.col("b"))
+    moving = hash_uniform("a", seed=seed) < MOVING_SHARE
+    outward = edges.where(moving & (F.col("a") != F.col("b")))
     ties = lookup(outward, nodes.select(F.col("id").alias("b"), "community"), "b", hot=hubs)
     # Staying is always an option, even without a neighbour in the same community.
     options = ties.select(F.col("a").alias("id"), "community", "weight").union(
@@ -83,11 +85,10 @@ def _move(edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, seed:
     # Equal gains are common. The tiny extra settles them by hash rather than by row order.
     tie_break = F.when(at_home, 1.0).otherwise(hash_uniform("community", seed=seed)) / (2 * total)
     gain = F.col("weight") - degree * others / total + tie_break
-    allowed = options.where(at_home | (hash_uniform("id", seed=seed) < MOVING_SHARE))
-    return allowed.groupBy("id", "degree").agg(F.max_by("community", gain).alias("community"))
+    return options.groupBy("id", "degree").agg(F.max_by("community", gain).alias("community"))
 
 
 def _coarsen(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, groups.toDF(end, f"{end}_group"), end, hot=hubs)
-    return edges.groupBy("a_group", "b_group").agg(F.sum("weight")).toDF("a", "b", "weight")
+    """The edges between communities. Those inside one become its edge to itself."""
+    edges = lookup_each(edges, groups, ["a", "b"], hot=hubs)
+    return edges.groupBy("a_community", "b_community").sum("weight").toDF("a", "b", "weight")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from triplesift.functions.terms import is_literal
 from triplesift.operators.term_index import TermIndex
 from triplesift.plans.lineage import checkpoint, counted, materialize
-from triplesift.plans.skew import lookup
+from triplesift.plans.skew import lookup, lookup_each
 
 # A task holds about this many edges in memory at a time.
 EDGES_PER_BATCH = 1_000_000
@@ -55,13 +55,12 @@ def name_groups(members: DataFrame) -> DataFrame:
 def component_roots(edges: DataFrame) -> DataFrame:
     """``(id, root)`` for each long id that is linked to another, with one root per component."""
     proper = F.col("a") != F.col("b")
-    edges = edges.toDF("a", "b").where(proper)
+    edges = checkpoint(edges.toDF("a", "b").where(proper).distinct())
     levels, remaining = [], None
     while remaining != 0:
         leaders = materialize(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
-        for end in ("a", "b"):
-            edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end)
+        edges = lookup_each(edges, leaders, ["a", "b"])
         ends = ("a_leader", "b_leader")
         edges = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         edges, remaining = counted(materialize, edges.where(proper).distinct())

@@ -12,7 +12,7 @@ from triplesift.operators.triples import count_triples, term_degrees
 from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import checkpoint
 from triplesift.plans.ordering import number_rows
-from triplesift.plans.skew import HotKeys, lookup
+from triplesift.plans.skew import HotKeys, lookup_each
 
 
 def triple_dictionary(triples: DataFrame, *, sort: bool = True) -> DataFrame:
@@ -36,13 +36,11 @@ def encode_triples(triples: DataFrame, entities: DataFrame) -> DataFrame:
     With a sorted entity dictionary that is the order of the terms, found by sorting integers.
     """
     hubs = HotKeys.from_counts(entities, "term", "degree")
-    rows = count_triples(triples)
+    numbers = entities.select("term", F.col("entity_id").alias("id"))
+    # Sorting samples its input first, which would run the joins twice without this checkpoint.
+    rows = checkpoint(lookup_each(count_triples(triples), numbers, SPO, hot=hubs).drop(*SPO))
     ids = [f"{position}_id" for position in SPO]
-    for position, name in zip(SPO, ids):
-        numbers = entities.select("term", "entity_id").toDF(position, name)
-        rows = lookup(rows, numbers, position, hot=hubs).drop(position)
-    # Sorting samples its input first, which would otherwise run the joins twice.
-    return number_rows(checkpoint(rows), "triple_id", ids).select("triple_id", *ids, "copies")
+    return number_rows(rows, "triple_id", ids).select("triple_id", *ids, "copies")
 
 
 def decode_scores(scores: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from triplesift.operators.triples import term_roles
 from triplesift.plans.lineage import checkpoint
 from triplesift.plans.ordering import running_total
 from triplesift.plans.sizing import with_true_size
-from triplesift.plans.skew import lookup, lookup_distinct
+from triplesift.plans.skew import HotKeys, lookup, lookup_distinct, lookup_each
 
 
 class FilterMode(Enum):
@@ -78,14 +78,15 @@ def high_terms(entities: DataFrame, entity_scores: DataFrame) -> DataFrame:
 
 
 def triples_holding(triples: DataFrame, terms: DataFrame, positions: Sequence[str]) -> DataFrame:
-    """The rows that hold one of ``terms`` in one of the positions, each row once.
+    """The rows that hold one of the distinct ``terms`` in one of the positions, each row once.
 
     Only the rows that one position didn't keep go on to the next, so no duplicates arise.
     """
     kept, rest = [], triples
     for position in positions:
         wanted = terms.select(F.col("term").alias(position), F.lit(True).alias("_wanted"))
-        marked = lookup(rest, wanted, position, how="left")
+        hubs = HotKeys.from_sample(triples, position)
+        marked = lookup(rest, wanted, position, how="left", hot=hubs)
         kept.append(marked.where(F.col("_wanted").isNotNull()).select(triples.columns))
         rest = marked.where(F.col("_wanted").isNull()).select(triples.columns)
     return reduce(DataFrame.union, kept)
@@ -93,10 +94,8 @@ def triples_holding(triples: DataFrame, terms: DataFrame, positions: Sequence[st
 
 def mark_terms(triples: DataFrame, terms: DataFrame) -> DataFrame:
     """Add ``s_marked``, ``p_marked`` and ``o_marked``: whether that term is in ``terms``."""
-    for position in SPO:
-        marks = terms.select(F.col("term").alias(position), F.lit(True).alias(f"{position}_marked"))
-        triples = lookup(triples, marks, position, how="left")
-    return triples.fillna(False, [f"{position}_marked" for position in SPO])
+    marked = lookup_each(triples, terms.select("term", F.lit(True).alias("marked")), SPO, "left")
+    return marked.fillna(False, [f"{position}_marked" for position in SPO])
 
 
 def triples_touching(triples: DataFrame, topic_terms: DataFrame) -> DataFrame:

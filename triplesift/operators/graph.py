@@ -16,7 +16,7 @@ from triplesift.operators.transitions import STAY
 from triplesift.operators.triples import copies_of, term_degrees
 from triplesift.operators.walk import Network
 from triplesift.plans.lineage import checkpoint, counted, materialize
-from triplesift.plans.skew import HotKeys, lookup
+from triplesift.plans.skew import HotKeys, lookup, lookup_each
 
 IDS = ("s_id", "p_id", "o_id")
 # The six ways from one position of a triple to another.
@@ -86,9 +86,7 @@ class Graph:
         """The triples with a ``score``: what each takes in from the ``(id, score)`` rows."""
         scored = entity_scores.join(self.entities, "id")
         shares = materialize(scored.select("id", (F.col("score") / F.col("degree")).alias("share")))
-        rows = self.triples
-        for name in IDS:
-            rows = lookup(rows, shares.toDF(name, f"{name}_share"), name, hot=self.hubs)
+        rows = lookup_each(self.triples, shares, IDS, hot=self.hubs)
         intake = F.col("copies") * sum(F.col(f"{name}_share") for name in IDS)
         return rows.select(*IDS, "copies", intake.alias("score"))
 

@@ -20,7 +20,7 @@ from triplesift.operators.triples import distinct_entities, term_degrees, unpivo
 from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import materialize
 from triplesift.plans.ordering import running_total, top_per_group
-from triplesift.plans.skew import join_many, lookup
+from triplesift.plans.skew import HotKeys, join_many, lookup
 
 
 def leaderboard(scored: DataFrame) -> DataFrame:
@@ -29,13 +29,15 @@ def leaderboard(scored: DataFrame) -> DataFrame:
     Only the distinct scores are sorted. The rows themselves look their place up.
     """
     levels = materialize(scored.groupBy("score").agg(F.count("*").alias("tied")))
+    ties = HotKeys.from_counts(levels, "score", "tied")
     levels, total = running_total(levels, "tied", [F.desc("score")], "higher")
     places = levels.select(
         "score",
         (F.col("higher") + 1).alias("place"),
         ((F.col("higher") + F.col("tied")) / total).alias("top_fraction"),
     )
-    return lookup(scored, places, "score").select(*scored.columns, "place", "top_fraction")
+    placed = lookup(scored, places, "score", hot=ties)
+    return placed.select(*scored.columns, "place", "top_fraction")
 
 
 def top_members(triples: DataFrame, scored: DataFrame, type_predicate: str, k: int) -> DataFrame:
@@ -133,7 +135,7 @@ def filter_mode_report(
     triples: DataFrame, entities: DataFrame, triple_scores: DataFrame, entity_scores: DataFrame
 ) -> DataFrame:
     """One row per filter mode with the triples, entities and score that it would keep."""
-    marked = mark_terms(_with_scores(triples, triple_scores), high_terms(entities, entity_scores))
+    marked = _with_scores(mark_terms(triples, high_terms(entities, entity_scores)), triple_scores)
     flagged = marked.select(
         "score",
         *(_kept_by(mode).alias(mode.name) for mode in FilterMode),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from triplesift.operators.triples import term_degrees
 from triplesift.plans.lineage import checkpoint, counted, materialize
 from triplesift.plans.ordering import number_rows
-from triplesift.plans.skew import HotKeys, lookup
+from triplesift.plans.skew import HotKeys, lookup_each
 
 HASH_BITS = 63
 
@@ -46,10 +46,9 @@ class TermIndex:
         """Add ``<column>_id`` for each of the given columns, whose terms must be indexed."""
         if self.clashes is None:
             return rows.withColumns({f"{name}_id": _hash(name) for name in columns})
-        for name in columns:
-            rows = lookup(rows, self.clashes.toDF(name, f"{name}_id"), name, how="left")
-            rows = rows.withColumn(f"{name}_id", F.coalesce(f"{name}_id", _hash(name)))
-        return rows
+        rows = lookup_each(rows, self.clashes, columns, how="left")
+        ids = {f"{name}_id": F.coalesce(f"{name}_id", _hash(name)) for name in columns}
+        return rows.withColumns(ids)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Replace ``id`` by ``term`` in rows that have at most a few of each id."""
@@ -58,9 +57,9 @@ class TermIndex:
     def decode_columns(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace id columns in which hubs recur by term columns, given as ``old='new'``."""
         hubs = HotKeys.from_counts(self.terms, "id", "degree")
-        for old, new in names.items():
-            rows = lookup(rows, self.terms.select("id", "term").toDF(old, new), old, hot=hubs)
-        return rows.drop(*names)
+        rows = lookup_each(rows, self.terms.select("id", "term"), list(names), hot=hubs)
+        renames = {f"{old}_term": new for old, new in names.items()}
+        return rows.drop(*names).withColumnsRenamed(renames)
 
 
 def _hash(column: str) -> Column:

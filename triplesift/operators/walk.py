@@ -13,20 +13,22 @@ to go on. Steps are written in SQL, which takes far fewer calls into the JVM tha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplesift.operators.sparse import stored_cells
 from triplesift.plans.lineage import checkpoint, measure
-from triplesift.plans.sizing import broadcast_limit, partitions_for
+from triplesift.plans.sizing import broadcast_limit, partitions_for, shuffle_partitions
 from triplesift.plans.skew import HotKeys
 
-# The upper bound also bounds the hash table of scores that each partition builds in a step.
 MIN_LINKS_PER_PARTITION = 30_000
 MAX_LINKS_PER_PARTITION = 4_000_000
+# In a step, each partition of a large graph holds a hash table of about this much of the state.
+MAX_STATE_BYTES_PER_PARTITION = 2**27
 
 _NODE_BYTES = 24
 _COLUMN_BYTES = 8
@@ -127,10 +129,8 @@ class Walk:
         links, keys = network.all_links(), ["j"]
         if not self._broadcast:
             links, keys = self._hubs.spread(links, "i", by=["j"]), self._hubs.join_keys("i")
-        partitions = partitions_for(
-            spark, network.n_links, MIN_LINKS_PER_PARTITION, MAX_LINKS_PER_PARTITION
-        )
-        merged = stored_cells(links.repartition(partitions, *keys))
+        self._partitions = _partition_count(spark, network.n_links, state_bytes)
+        merged = stored_cells(links.repartition(self._partitions, *keys))
         self._links = merged.sortWithinPartitions(keys[0])
 
     def __enter__(self) -> Walk:
@@ -160,6 +160,10 @@ class Walk:
         share = "if(val = 0, 0, val / out_weight)"
         fields += [f"sum({share} * {name}) AS {name}_moved" for name in columns]
         nodes = joined.groupBy("j").agg(F.expr(f"struct({', '.join(fields)}) AS node"))
+        if self._broadcast:
+            # This moves no data. It ends the generated loop before the caller's constants, so
+            # that all steps and graphs share one compiled version of it.
+            nodes = nodes.coalesce(self._partitions)
         return nodes.selectExpr("j AS id", "node.*")
 
     def step(self, state: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
@@ -192,5 +196,12 @@ class Walk:
         return Settled(state, steps, converged=not lanes)
 
 
+def _partition_count(spark: SparkSession, n_links: int, state_bytes: int) -> int:
+    wanted = partitions_for(spark, n_links, MIN_LINKS_PER_PARTITION, MAX_LINKS_PER_PARTITION)
+    # Going beyond the session's own number only makes shuffle blocks tiny, unless memory needs it.
+    needed = math.ceil(state_bytes / MAX_STATE_BYTES_PER_PARTITION)
+    return max(min(wanted, shuffle_partitions(spark)), needed)
+
+
 def _double(number: float) -> str:
     return f"{float(number)!r}D"

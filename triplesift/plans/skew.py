@@ -8,10 +8,10 @@ keys are taken to be hot, which is why a sample is enough to find them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplesift.plans.sizing import fits_broadcast, hashed_if_it_fits, shuffle_partitions
@@ -29,36 +29,42 @@ SALTS_PER_PARTITION = 4
 class HotKeys:
     """The join keys to split. They are looked for on first use, and only once."""
 
-    def __init__(self, sizes: DataFrame) -> None:
-        self._sizes = sizes.toDF("hash", "size")
-        self.salts = SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    def __init__(self, spark: SparkSession, sizes: Callable[[], DataFrame]) -> None:
+        self._spark = spark
+        self._sizes = sizes
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, size: Column | str) -> HotKeys:
         """The hot keys of a table that has one row per key, with its number of rows."""
-        return cls(counts.select(F.xxhash64(key), size))
+        return cls(counts.sparkSession, lambda: counts.select(F.xxhash64(key), size))
 
     @classmethod
     def from_sample(cls, rows: DataFrame, *keys: str) -> HotKeys:
         """The hot keys of ``rows``, judged by a sample."""
-        sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-        return cls(sample.groupBy("hash").agg(F.count("*") / SAMPLE_FRACTION))
+
+        def sizes() -> DataFrame:
+            sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+            return sample.groupBy("hash").agg(F.count("*") / SAMPLE_FRACTION)
+
+        return cls(rows.sparkSession, sizes)
+
+    @cached_property
+    def salts(self) -> int:
+        """The number of pieces into which a hot key is split."""
+        return SALTS_PER_PARTITION * shuffle_partitions(self._spark)
 
     @cached_property
     def hashes(self) -> frozenset[int]:
         """The hashes of the hot keys."""
-        large = self._sizes.where(F.col("size") >= MIN_HOT_ROWS)
+        large = self._sizes().toDF("hash", "size").where(F.col("size") >= MIN_HOT_ROWS)
         found = dict(large.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect())
         # A key far below a partition's fair share is not worth copying the other side for.
         worthwhile = sum(found.values()) / self.salts
         return frozenset(key for key, size in found.items() if size >= worthwhile)
 
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
     def join_keys(self, *keys: str, salt: str = SALT) -> list[str]:
         """The columns on which a spread side meets a replicated side."""
-        return [*keys, salt] if self else list(keys)
+        return [*keys, salt] if self.hashes else list(keys)
 
     def spread(
         self, rows: DataFrame, *keys: str, by: Sequence[str] = (), salt: str = SALT
@@ -68,14 +74,14 @@ class HotKeys:
         The piece is a hash of the ``by`` columns, or of the whole row, so a task that runs again
         makes the same choice. Equal rows go to the same piece: count repeats before joining.
         """
-        if not self:
+        if not self.hashes:
             return rows
         piece = f"CAST(pmod({_hash_of(by or rows.columns)}, {self.salts}) AS INT)"
         return rows.selectExpr("*", f"if({self._is_hot(keys)}, {piece}, 0) AS {salt}")
 
     def replicate(self, rows: DataFrame, *keys: str, salt: str = SALT) -> DataFrame:
         """Copy each row of a hot key to all of its pieces."""
-        if not self:
+        if not self.hashes:
             return rows
         pieces = f"if({self._is_hot(keys)}, sequence(0, {self.salts - 1}), array(0))"
         return rows.selectExpr("*", f"explode({pieces}) AS {salt}")
@@ -108,6 +114,22 @@ def lookup(
     return hot.spread(rows, *keys).join(table, hot.join_keys(*keys), how).drop(SALT)
 
 
+def lookup_each(
+    rows: DataFrame,
+    table: DataFrame,
+    columns: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Look several columns up in one ``(key, value)`` table, adding ``<column>_<value>`` each."""
+    joined, value = rows, table.columns[1]
+    for name in columns:
+        # Sampling the rows as they came in spares running the earlier joins again.
+        keys = hot or HotKeys.from_sample(rows, name)
+        joined = lookup(joined, table.toDF(name, f"{name}_{value}"), name, how=how, hot=keys)
+    return joined
+
+
 def lookup_distinct(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """A :func:`lookup` for callers that drop repeated matches afterwards.
 

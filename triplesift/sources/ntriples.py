@@ -7,12 +7,14 @@ explicit string datatype is dropped. Blank-node labels name the same node in all
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from triplesift.functions import ntriples as grammar
 from triplesift.functions.terms import SPO
+from triplesift.plans.lineage import checkpoint, materialize
+from triplesift.plans.skew import lookup
 
 STATEMENT = "statement"
 SKIPPED = "skipped"
@@ -27,6 +29,28 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line_text)``, numbered from 1 in each file without sorting any.
+
+    A task reads each of its splits from start to end, so a line's number is its position in its
+    split plus the lines of the file's earlier splits.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    split = ["file_name", "offset"]
+    tagged = text.select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "value",
+        F.monotonically_increasing_id(),
+    )
+    lines = checkpoint(tagged.toDF(*split, "line_text", "tag"))
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("tag").alias("last_tag"))
+    last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("offset"))
+    shifts = materialize(sizes.select(*split, (last_line - F.col("last_tag")).alias("shift")))
+    line_no = (F.col("tag") + F.col("shift")).alias("line_no")
+    return lookup(lines, shifts, *split).select("file_name", line_no, "line_text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the ``kind`` of each ``line_text`` and, for a statement, its ``s``, ``p`` and ``o``."""
     line, terms = F.col("line_text"), F.col("_terms")
@@ -65,17 +89,15 @@ def without_good_text(parsed: DataFrame) -> DataFrame:
 
 
 def line_report(parsed: DataFrame) -> DataFrame:
-    """Each file's number of lines by kind, and its first bad line if lines have a ``line_no``."""
+    """Each file's number of lines by kind, and the ``line_no`` of its first malformed one."""
     kind = F.col("kind")
-    counts = [
+    return parsed.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         F.count_if(kind == STATEMENT).alias("n_statements"),
         F.count_if(kind == SKIPPED).alias("n_skipped"),
         F.count_if(kind == MALFORMED).alias("n_malformed"),
-    ]
-    if "line_no" in parsed.columns:
-        counts.append(F.min(F.when(kind == MALFORMED, F.col("line_no"))).alias("first_malformed"))
-    return parsed.groupBy("file_name").agg(*counts)
+        F.min(F.when(kind == MALFORMED, F.col("line_no"))).alias("first_malformed"),
+    )
 
 
 def read_ntriples(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
