@@ -1,16 +1,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from triplesift.plans import skew
+from tests.support import plans_for_huge_tables, setting
 from triplesift.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
-BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,22 +36,12 @@ def medium_tables() -> str:
 
 @pytest.fixture
 def configure(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    """Change a session setting for the length of one test."""
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture
-def as_if_huge(configure, monkeypatch):
-    """Make small tables take the paths of huge ones: many partitions, salting, no broadcast."""
-    configure(BROADCAST_SETTING, -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+def as_if_huge(spark):
+    with plans_for_huge_tables(spark):
+        yield

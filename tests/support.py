@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from triplesift.plans import skew
+from triplesift.queries import catalog
 from triplesift.sources.tables import SCHEMAS
 
 TRIPLES = "s string, p string, o string"
@@ -19,6 +24,39 @@ CHANGES = SCHEMAS["triple_changes"]
 MARCH = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
+@contextmanager
+def plans_for_huge_tables(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of huge ones: many partitions, salting, no broadcast."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        patch.multiple(skew, MIN_HOT_ROWS=3, SAMPLE_FRACTION=1.0),
+    ):
+        yield
+
+
+def run_selected_queries(request, spark: SparkSession, tables: str) -> dict[str, Future]:
+    """Run, side by side, the query named by each selected test that uses the calling fixture."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name: str) -> pa.Table:
+        return catalog.QUERIES[name](spark, tables).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
@@ -48,8 +86,7 @@ def edit(change_id: int, minute: int | None, op: str | None, word: str, delay: i
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return _sorted(zip(*(column.to_pylist() for column in table.columns)))
+    return _sorted(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def run_sql(tables: str, statement: str) -> pa.Table:
@@ -67,13 +104,17 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
         assert _close(left, right), f"{left} instead of {right}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    found = actual.toArrow()
+    found = _as_arrow(actual)
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     assert_rows(found, rows_of(expected))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 import pytest
 
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_table, frame, run_sql
+from tests.support import assert_same_table, frame, rows_of, run_selected_queries, run_sql
 from triplesift.operators import filters
 from triplesift.queries import catalog, formats, matrices, reports, selections
 
-_SINGLE_PASS = {module.__name__ for module in (formats, matrices, reports, selections)}
+_SHORT_JOBS = {module.__name__ for module in (formats, matrices, reports, selections)}
 ODD = [
     *(
         name
         for name, query in catalog.QUERIES.items()
-        if query.__module__ in _SINGLE_PASS and catalog.definition(name)
+        if query.__module__ in _SHORT_JOBS and catalog.definition(name)
     ),
     "apply_changes",
     "dictionary_encode",
@@ -26,20 +26,6 @@ ODD = [
     "stream_predicate_activity",
 ]
 
-EMPTY = [
-    "apply_changes",
-    "filter_by_score_mass",
-    "filter_connectivity",
-    "filter_mode_report",
-    "graph_statistics",
-    "matrix_damped_walk",
-    "rank_by_topic",
-    "rank_per_dataset",
-    "rank_resume",
-    "reduce_dump",
-    "triple_leaderboard",
-]
-
 
 @pytest.fixture(scope="module")
 def odd(spark, tmp_path_factory) -> str:
@@ -51,14 +37,28 @@ def empty(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd):
+    return run_selected_queries(request, spark, odd)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty):
+    return run_selected_queries(request, spark, empty)
+
+
 @pytest.mark.parametrize("name", ODD)
-def test_odd_rows(spark, odd, name):
-    assert_same_table(catalog.QUERIES[name](spark, odd), run_sql(odd, catalog.definition(name)))
+def test_odd_rows(odd_results, odd, name):
+    assert_same_table(odd_results[name].result(), run_sql(odd, catalog.definition(name)))
 
 
-@pytest.mark.parametrize("name", EMPTY)
-def test_no_rows(spark, empty, name):
-    assert_same_table(catalog.QUERIES[name](spark, empty), run_sql(empty, catalog.definition(name)))
+@pytest.mark.parametrize("name", catalog.QUERIES)
+def test_no_rows(empty_results, empty, name):
+    result = empty_results[name].result()
+    if catalog.definition(name):
+        assert_same_table(result, run_sql(empty, catalog.definition(name)))
+    else:
+        assert rows_of(result) == ([(True, None, 0, 0, 0)] if name == "approx_graph_counts" else [])
 
 
 @pytest.mark.parametrize("score", [0.1, -0.7, 0.0])

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import (
+    assert_same_table,
+    plans_for_huge_tables,
+    rows_of,
+    run_selected_queries,
+    run_sql,
+)
 from triplesift.queries import catalog, runs, streams, updates
 
 DEFINED = [name for name in catalog.QUERIES if catalog.definition(name)]
@@ -31,21 +37,31 @@ SALTED = [
 ]
 
 
-def check(spark, tables: str, name: str) -> None:
+@pytest.fixture(scope="module")
+def plain_results(request, spark, small_tables):
+    return run_selected_queries(request, spark, small_tables)
+
+
+@pytest.fixture(scope="module")
+def salted_results(request, spark, small_tables):
+    with plans_for_huge_tables(spark):
+        return run_selected_queries(request, spark, small_tables)
+
+
+def check(results, tables: str, name: str) -> None:
     expected = run_sql(tables, catalog.definition(name))
     assert expected.num_rows > 0
-    assert_same_table(catalog.QUERIES[name](spark, tables), expected)
+    assert_same_table(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(spark, small_tables, name):
-    check(spark, small_tables, name)
+def test_query_matches_its_sql(plain_results, small_tables, name):
+    check(plain_results, small_tables, name)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", SALTED)
-def test_salted_plan_gives_the_same_rows(spark, small_tables, name):
-    check(spark, small_tables, name)
+def test_salted_plan_gives_the_same_rows(salted_results, small_tables, name):
+    check(salted_results, small_tables, name)
 
 
 def test_generated_matrices_have_the_right_weights_and_dense_ids(spark, small_tables):

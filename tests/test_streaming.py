@@ -25,7 +25,7 @@ from triplesift.operators.filters import FilterMode
 from triplesift.operators.walk import WalkSettings
 from triplesift.streaming import edits, live_graph
 from triplesift.streaming.ingest import TripleIngest
-from triplesift.streaming.runner import read_change_stream, read_line_stream
+from triplesift.streaming.runner import read_change_stream, read_line_stream, wait_for
 
 FIRST = [edit(1, 70, "add", "apb"), edit(2, 50, "delete", "bqc"), edit(4, 60, "add", "xpx")]
 SECOND = [
@@ -49,11 +49,6 @@ def inbox(tmp_path):
     return folder
 
 
-def finish(started) -> None:
-    for query in reversed(started if isinstance(started, list) else [started]):
-        query.awaitTermination()
-
-
 @pytest.fixture
 def survive(monkeypatch, configure):
     """Let a job die just after writing to ``table``, before Spark commits, and restart it."""
@@ -69,8 +64,8 @@ def survive(monkeypatch, configure):
         with monkeypatch.context() as patch:
             patch.setattr(table, "write", write_and_die)
             with pytest.raises(StreamingQueryException, match="stopped"):
-                finish(start())
-        finish(start())
+                wait_for(start())
+        wait_for(start())
 
     return run
 
@@ -81,7 +76,7 @@ def follow(spark, inbox, survive):
 
     def run(job, table, peek=lambda: None):
         pq.write_table(arrow_table(FIRST, CHANGES), inbox / "first.parquet")
-        finish(job.start(read_change_stream(spark, str(inbox))))
+        wait_for(job.start(read_change_stream(spark, str(inbox))))
         between = peek()
         pq.write_table(arrow_table(SECOND, CHANGES), inbox / "second.parquet")
         survive(lambda: job.start(read_change_stream(spark, str(inbox))), table)

@@ -17,9 +17,8 @@ BATCHES = 3
 
 def stream_ntriples_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Count each triple's statements and files while the dump's files arrive."""
-    lines = read_table(spark, tables, "dump_lines")
     job = TripleIngest(spark, scratch_path(spark, "ingest"))
-    job.start(replay_dump(lines, scratch_path(spark, "inbox"), BATCHES)).awaitTermination()
+    replay_dump(read_table(spark, tables, "dump_lines"), job.start, BATCHES)
     return job.read()
 
 
@@ -35,8 +34,7 @@ STREAM_NTRIPLES_INGEST_SQL = sql.statement(
 def stream_triple_state(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each edited triple's current state, despite late and repeated edits."""
     job = edits.TripleStates(spark, scratch_path(spark, "triple-states"))
-    for query in job.start(_change_stream(spark, tables)):
-        query.awaitTermination()
+    replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read()
 
 
@@ -54,7 +52,7 @@ def stream_entity_degrees(spark: SparkSession, tables: str) -> DataFrame:
     """Keep every entity's degree current while triples are added to and deleted from the graph."""
     job = live_graph.LiveDegrees(spark, scratch_path(spark, "degrees"))
     job.start_with(read_table(spark, tables, "triples"))
-    job.start(_change_stream(spark, tables)).awaitTermination()
+    replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read()
 
 
@@ -71,7 +69,7 @@ def stream_filter_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Pass on only the edits whose subject or object scored above the mean in the stored run."""
     terms = high_terms(*read_tables(spark, tables, "stored_entities", "stored_entity_scores"))
     job = edits.ChangeFilter(terms, scratch_path(spark, "change-filter"))
-    job.start(_change_stream(spark, tables)).awaitTermination()
+    replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read()
 
 
@@ -88,7 +86,7 @@ STREAM_FILTER_CHANGES_SQL = sql.statement(
 def stream_predicate_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Count edits per predicate and hour, to see when the graph is due for a new ranking."""
     job = edits.PredicateActivity(spark, scratch_path(spark, "activity"))
-    job.start(_change_stream(spark, tables)).awaitTermination()
+    replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read()
 
 
@@ -107,7 +105,7 @@ def stream_new_entities(spark: SparkSession, tables: str) -> DataFrame:
     """Give lasting ids to the terms that the edits bring in and the stored dictionary lacks."""
     job = edits.GrowingDictionary(spark, scratch_path(spark, "dictionary"))
     job.start_with(read_table(spark, tables, "stored_entities"))
-    job.start(_change_stream(spark, tables)).awaitTermination()
+    replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read_new()
 
 
@@ -125,15 +123,10 @@ NEW_TERMS_SQL = sql.statement(
 def stream_rerank(spark: SparkSession, tables: str) -> DataFrame:
     """Build a graph from the edits alone, and publish fresh entity scores after each batch."""
     job = live_graph.LiveRanking(spark, scratch_path(spark, "live-ranking"))
-    job.start(_change_stream(spark, tables, batches=2)).awaitTermination()
+    replay_changes(read_table(spark, tables, "triple_changes"), job.start, batches=2)
     return job.read()
 
 
 STREAM_RERANK_SQL = sql.statement(
     sql.EDITS, sql.walk("last_edits WHERE op = 'add'"), "SELECT term, score FROM walk_terms"
 )
-
-
-def _change_stream(spark: SparkSession, tables: str, batches: int = BATCHES) -> DataFrame:
-    log = read_table(spark, tables, "triple_changes")
-    return replay_changes(log, scratch_path(spark, "inbox"), batches)

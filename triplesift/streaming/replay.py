@@ -1,29 +1,37 @@
-"""Play a stored table back as a stream of several batches, to backfill a streaming job."""
+"""Backfill a streaming job by playing a stored table back in several batches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from triplesift.plans.lineage import scratch_path
 from triplesift.plans.sizing import estimated_bytes, partitions_for
 from triplesift.sources.ntriples import write_dump
-from triplesift.streaming.runner import read_change_stream, read_line_stream
+from triplesift.streaming import runner
+
+Start = Callable[[DataFrame], StreamingQuery | list[StreamingQuery]]
 
-_MIN_FILE_BYTES = 2**20
-_MAX_FILE_BYTES = 2**27
+_MIN_PARTITION_BYTES = 2**18
+_MAX_PARTITION_BYTES = 2**26
 
 
-def replay_changes(log: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Write an edit log read from files to a new folder, cut by ``logged_at``, and stream it."""
-    spark = log.sparkSession
-    batch_bytes = estimated_bytes(log) // batches
-    files_per_batch = partitions_for(spark, batch_bytes, _MIN_FILE_BYTES, _MAX_FILE_BYTES)
-    pieces = log.repartitionByRange(batches * files_per_batch, "logged_at", "change_id")
-    pieces.write.parquet(folder)
-    return read_change_stream(spark, folder, files_per_batch)
+def replay_changes(log: DataFrame, start: Start, batches: int) -> None:
+    """Run a job over an edit log that was read from files, cut into batches by ``logged_at``."""
+    spark, folder = log.sparkSession, scratch_path(log.sparkSession, "inbox")
+    size = estimated_bytes(log)
+    partitions = partitions_for(spark, size, _MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES)
+    log.repartitionByRange(batches * partitions, "logged_at", "change_id").write.parquet(folder)
+    with runner.state_partitions(spark, partitions):
+        started = start(runner.read_change_stream(spark, folder, files_per_batch=partitions))
+    runner.wait_for(started)
 
 
-def replay_dump(lines: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Write a table of lines to a new folder, one file per ``file_name``, and stream it."""
+def replay_dump(lines: DataFrame, start: Start, batches: int) -> None:
+    """Run a job over a table of lines, delivered as one text file per ``file_name``."""
+    spark, folder = lines.sparkSession, scratch_path(lines.sparkSession, "inbox")
     write_dump(lines, folder, whole_files=True)
-    n_files = lines.select("file_name").distinct().count()
-    return read_line_stream(lines.sparkSession, folder, max(1, round(n_files / batches)))
+    files_per_batch = max(1, round(lines.select("file_name").distinct().count() / batches))
+    runner.wait_for(start(runner.read_line_stream(spark, folder, files_per_batch)))

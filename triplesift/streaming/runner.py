@@ -6,7 +6,9 @@ they already hold. Together these two facts make every job here safe to stop and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -18,6 +20,9 @@ from triplesift.sources.versioned import BatchTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = threading.Lock()
+
 
 def read_change_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -73,6 +78,33 @@ def for_each_batch(
     return _start(stream, store_and_handle, root, every)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give the streams that first start within this block that many state partitions.
+
+    A stream keeps its number for life and commits files for each partition in each batch, so the
+    number should follow the stream's volume rather than the needs of the session's batch jobs.
+    """
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
+
+
+def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, none is left running."""
+    queries = started if isinstance(started, list) else [started]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
