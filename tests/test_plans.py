@@ -12,7 +12,7 @@ from tests.support import assert_rows, frame, rows_of
 from triplesift.plans import lineage
 from triplesift.plans.concurrency import together
 from triplesift.plans.ordering import number_rows, running_total, top_per_group
-from triplesift.plans.sizing import fits_broadcast, partitions_for
+from triplesift.plans.sizing import fits_broadcast, key_filter, partitions_for
 from triplesift.plans.skew import HotKeys, join_many, lookup
 
 
@@ -66,6 +66,16 @@ def test_only_small_tables_fit_a_broadcast(spark):
     assert not fits_broadcast(spark.range(10**15).join(spark.range(10**15), "id"))
 
 
+def test_long_keys_filter_a_table_by_their_hashes_first(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "40k")
+    terms = spark.range(20_000).select("id", F.sha2(F.hex("id"), 512).alias("term"))
+    table = lineage.materialize(terms)
+    matches = key_filter(table.where("id % 20 = 0").select("term"))(table)
+    matches.explain()
+    assert "BroadcastHashJoin [xxhash64(term" in capsys.readouterr().out
+    assert_rows(matches.select("id"), zip(range(0, 20_000, 20)))
+
+
 def test_partition_counts_follow_the_data(spark):
     assert partitions_for(spark, 0, 10, 100) == 1
     assert partitions_for(spark, 10**9, 10, 100) == 10**7

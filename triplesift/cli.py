@@ -46,12 +46,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     if options.command == "queries":
         print("\n".join(f"{name:26} {catalog.summary(name)}" for name in catalog.QUERIES))
-    else:
-        options.run(build_session(f"triplesift-{options.command}"), options)
+        return
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.run(build_session(f"triplesift-{options.command}", options.master, settings), options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("triplesift", description="Rank and reduce RDF graphs.")
+    parser.add_argument("--master", help="such as local[8]; spark-submit sets its own")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Callable, *arguments: str) -> None:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplesift.plans.lineage import materialize
 
@@ -39,6 +41,26 @@ def with_true_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a far larger table that match one of ``keys``.
+
+    Keys of long terms outgrow a broadcast well before their hashes do. Broadcasting the hashes
+    still thins the large table out where it is read, and only the rest is shuffled to be compared.
+    """
+    keys, hashes = keys.distinct(), None
+    hashed = F.xxhash64(*keys.columns)
+    if not fits_broadcast(keys):
+        keys = materialize(keys)
+        hashes = materialize(keys.select(hashed.alias("_hash")))
+
+    def keep_matches(rows: DataFrame) -> DataFrame:
+        if hashes is not None and fits_broadcast(hashes):
+            rows = rows.join(F.broadcast(hashes), hashed == F.col("_hash"), "semi")
+        return rows.join(keys, keys.columns, "semi")
+
+    return keep_matches
+
+
 def partitions_for(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
     """One partition per core, or as near to it as keeps each between the two given sizes."""
     per_core = min(spark.sparkContext.defaultParallelism, size // smallest)

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplesift.plans.sizing import key_filter
 from triplesift.sources import files
 
 _BATCH = "batch"
@@ -114,19 +115,17 @@ class UpsertTable(BatchTable):
         ``matching`` keeps only the rows whose keys it holds too. The oldest part, which has the
         bulk of the rows, is filtered but never aggregated.
         """
-        oldest, *newer = self._parts(before) or [self._empty]
-        rows = oldest
-        if newer:
-            tagged = [part.withColumn("_age", F.lit(-index)) for index, part in enumerate(newer)]
-            updates = reduce(DataFrame.unionByName, tagged)
-            values = [name for name in oldest.columns if name not in self.keys]
-            newest = updates.groupBy(*self.keys).agg(
-                *(F.min_by(name, "_age").alias(name) for name in values)
-            )
-            rows = oldest.join(updates, self.keys, "anti").unionByName(newest)
+        parts = self._parts(before) or [self._empty]
         if matching is not None:
-            rows = rows.join(matching.select(self.keys).distinct(), self.keys, "semi")
-        return rows.select(self._empty.columns)
+            parts = map(key_filter(matching.select(self.keys)), parts)
+        oldest, *newer = (part.select(self._empty.columns) for part in parts)
+        if not newer:
+            return oldest
+        tagged = [part.withColumn("_part", F.lit(index)) for index, part in enumerate(newer)]
+        updates = reduce(DataFrame.union, tagged)
+        values = (name for name in oldest.columns if name not in self.keys)
+        newest = updates.groupBy(self.keys).agg(*(F.max_by(v, "_part").alias(v) for v in values))
+        return oldest.join(updates, self.keys, "anti").unionByName(newest).select(oldest.columns)
 
     def history(self) -> DataFrame:
         """Every row that a read would merge, replaced ones included. It takes no join."""
