@@ -36,6 +36,24 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert_rows(lookup(rows, table, "key", how=how), rows_of(rows.join(table, "key", how)))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_salted_keys_match_across_integer_widths(spark):
+    narrow = spark.range(30).select(F.col("id").cast("int").alias("key"))
+    assert lookup(skewed(spark, 30), narrow, "key").count() == 30
+    assert join_many(narrow, skewed(spark, 30), "key").count() == 30
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_salt_does_not_depend_on_rounding(spark):
+    rows = skewed(spark, 90)
+    hot = HotKeys.from_sample(rows, "key")
+    first, retried = (
+        hot.spread(rows.withColumn("sum", F.lit(value)), "key").drop("sum")
+        for value in (0.1 + 0.2, 0.3)
+    )
+    assert_rows(retried, rows_of(first))
+
+
 def test_a_sample_finds_the_hot_key_and_salting_spreads_it(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)

@@ -128,7 +128,7 @@ class Walk:
         self._hubs = network.hubs
         links, keys = network.all_links(), ["j"]
         if not self._broadcast:
-            links, keys = self._hubs.spread(links, "i", by=["j"]), self._hubs.join_keys("i")
+            links, keys = self._hubs.spread(links, "i"), self._hubs.join_keys("i")
         self._partitions = _partition_count(spark, network.n_links, state_bytes)
         merged = stored_cells(links.repartition(self._partitions, *keys))
         self._links = merged.sortWithinPartitions(keys[0])

@@ -66,17 +66,17 @@ class HotKeys:
         """The columns on which a spread side meets a replicated side."""
         return [*keys, salt] if self.hashes else list(keys)
 
-    def spread(
-        self, rows: DataFrame, *keys: str, by: Sequence[str] = (), salt: str = SALT
-    ) -> DataFrame:
+    def spread(self, rows: DataFrame, *keys: str, salt: str = SALT) -> DataFrame:
         """Send each row of a hot key to one of its pieces.
 
-        The piece is a hash of the ``by`` columns, or of the whole row, so a task that runs again
-        makes the same choice. Equal rows go to the same piece: count repeats before joining.
+        The piece is a hash of the row, so a task that runs again makes the same choice. Floats are
+        left out of it, as a sum may come out differently in its last bit. Equal rows go to the same
+        piece: count repeats before joining.
         """
         if not self.hashes:
             return rows
-        piece = f"CAST(pmod({_hash_of(by or rows.columns)}, {self.salts}) AS INT)"
+        exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+        piece = f"CAST(pmod({_hash_of(exact or keys)}, {self.salts}) AS INT)"
         return rows.selectExpr("*", f"if({self._is_hot(keys)}, {piece}, 0) AS {salt}")
 
     def replicate(self, rows: DataFrame, *keys: str, salt: str = SALT) -> DataFrame:
@@ -101,15 +101,14 @@ def lookup(
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     A table that fits a broadcast is joined as it is. Beyond that size the hot keys are salted.
-    Finding them costs a pass over ``rows``, so give ``hot`` if there is a cheaper way. The keys
-    must have the same types on both sides.
+    Finding them costs a pass over ``rows``, so give ``hot`` if there is a cheaper way.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    if hot is None:
-        hot = HotKeys.from_sample(rows, *keys)
+    rows, table = _with_equal_key_types(rows, table, keys)
+    hot = hot or HotKeys.from_sample(rows, *keys)
     table = hashed_if_it_fits(hot.replicate(table, *keys))
     return hot.spread(rows, *keys).join(table, hot.join_keys(*keys), how).drop(SALT)
 
@@ -142,6 +141,7 @@ def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """An inner join in which either side may have many rows per key, and hot keys."""
     if fits_broadcast(left) and fits_broadcast(right):
         return left.join(right, list(keys))
+    left, right = _with_equal_key_types(left, right, keys)
     hot_left = HotKeys.from_sample(left, *keys)
     hot_right = HotKeys.from_sample(right, *keys)
     hot_right.hashes -= hot_left.hashes
@@ -152,5 +152,14 @@ def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return left.join(right, salted_keys).drop(SALT, right_salt)
 
 
+def _with_equal_key_types(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Widen the keys as a join would, so that both sides hash them alike."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    casts = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    return left.withColumns(casts), right.withColumns(casts)
+
+
 def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns)})"
