@@ -6,6 +6,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import DenseGraph, above_mean
 from tests.support import TRIPLES, assert_rows, frame, iri, rows_of, run_sql, triples_of
@@ -92,6 +93,30 @@ def test_a_step_shuffles_scores_and_sums_but_never_links(
     assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == shuffles
 
 
+def test_a_hub_in_every_triple_is_spread_over_all_partitions(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(walk, "MAX_LINKS_PER_PARTITION", 1000)
+    triples = spark.range(40_000).selectExpr("hex(id) AS s", "'hub' AS p", "hex(-id - 1) AS o")
+    with walk.Walk(Graph.of(triples).network()) as walker:
+        sizes = dict(rows_of(walker._links.groupBy(F.spark_partition_id()).count())).values()
+    assert len(sizes) == 8
+    assert max(sizes) < 1.5 * sum(sizes) / 8
+
+
+def test_a_walk_survives_losing_its_cached_links(spark, monkeypatch):
+    monkeypatch.setattr(walk, "MAX_LINKS_PER_PARTITION", 300)
+    step = walk.Walk.step
+
+    def lose_cache_and_step(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return step(*arguments)
+
+    monkeypatch.setattr(walk.Walk, "step", lose_cache_and_step)
+    rows = random_triples(5)
+    assert_rows(ranking.rank_terms(frame(spark, rows), FEW_STEPS), expected_rows(rows, max_steps=3))
+
+
 def test_a_walk_leaves_nothing_cached(spark):
     ranking.rank_terms(frame(spark, triples_of("apb")), WalkSettings(max_steps=1))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -154,7 +154,7 @@ def constant_vector(spark: SparkSession, length: int, value: float) -> DataFrame
 
 def vector_scores(vector: DataFrame) -> DataFrame:
     """A vector or one-column matrix as ``(id, score)`` rows."""
-    return vector.select("i", "val").toDF("id", "score")
+    return vector.drop("j").withColumnsRenamed({"i": "id", "val": "score"})
 
 
 def _transpose_product_terms(matrix: DataFrame) -> DataFrame:

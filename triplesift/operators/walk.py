@@ -4,8 +4,7 @@ The links are partitioned once and cached, and a step ships only the scores to t
 
 * A large graph's links are partitioned by source, with a hub's links salted over many partitions.
   What each target receives is added up on the map side, and only those partial sums are shuffled.
-* If the scores fit a broadcast and the links are few, the links are partitioned by target, and a
-  step needs no shuffle at all.
+* If the scores fit a broadcast, the links are partitioned by target, and a step shuffles nothing.
 
 The scores are checkpointed after every step, and one number per walk comes back to decide whether
 to go on. Steps are written in SQL, which takes far fewer calls into the JVM than columns do.
@@ -122,13 +121,14 @@ class Walk:
     def __init__(self, network: Network, width: int = 1) -> None:
         spark = network.links.sparkSession
         state_bytes = network.n_nodes * (_NODE_BYTES + _COLUMN_BYTES * width)
-        self._broadcast = (
-            state_bytes <= broadcast_limit(spark) and network.n_links <= MAX_LINKS_PER_PARTITION
-        )
+        self._broadcast = state_bytes <= broadcast_limit(spark)
         self._hubs = network.hubs
         links, keys = network.all_links(), ["j"]
         if not self._broadcast:
             links, keys = self._hubs.spread(links, "i"), self._hubs.join_keys("i")
+        elif network.n_links > MAX_LINKS_PER_PARTITION:
+            # Once parallel links are merged, even a hub is the target of only one link per node.
+            links = stored_cells(links)
         self._partitions = _partition_count(spark, network.n_links, state_bytes)
         merged = stored_cells(links.repartition(self._partitions, *keys))
         self._links = merged.sortWithinPartitions(keys[0])

@@ -37,7 +37,9 @@ MATRIX_MULTIPLY_SQL = sql.statement(
 
 def matrix_vector(spark: SparkSession, tables: str) -> DataFrame:
     """The product of matrix ``a`` and vector 0."""
-    return sparse.multiply_vector(named_matrix(spark, tables, "a"), _first_vector(spark, tables))
+    entries = read_table(spark, tables, "vector_cells").where(F.col("vector_no") == 0)
+    vector = sparse.stored_cells(entries.drop("vector_no"))
+    return sparse.multiply_vector(named_matrix(spark, tables, "a"), vector)
 
 
 MATRIX_VECTOR_SQL = sql.statement(
@@ -104,13 +106,15 @@ MATRIX_SCALE_SQL = sql.statement(
 
 
 def matrix_divide_scalar(spark: SparkSession, tables: str) -> DataFrame:
-    """Matrix ``a`` divided by its number of columns."""
-    a = named_matrix(spark, tables, "a")
-    return sparse.divide_by_number(a, sparse.infer_shape(a).n_cols)
+    """All matrices divided by one number: the most columns that any of them has."""
+    entries = read_table(spark, tables, "matrix_cells")
+    cells = sparse.stored_cells(entries).select("matrix_name", "i", "j", "val")
+    return sparse.divide_by_number(cells, sparse.infer_shape(entries).n_cols)
 
 
 MATRIX_DIVIDE_SCALAR_SQL = sql.statement(
-    sql.MATRICES, "SELECT i, j, val / (max(j) OVER () + 1) AS val FROM a"
+    sql.MATRICES,
+    "SELECT matrix_name, i, j, val / (SELECT max(j) + 1 FROM matrix_cells) AS val FROM cells",
 )
 
 
@@ -216,12 +220,12 @@ EUCLIDEAN_DISTANCE_SQL = sql.statement(
 
 
 def vector_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Vector 0 as the ``(id, score)`` rows that the filters take."""
-    return sparse.vector_scores(_first_vector(spark, tables))
+    """Each vector as the ``(id, score)`` rows that the filters take."""
+    return sparse.vector_scores(sparse.stored_cells(read_table(spark, tables, "vector_cells")))
 
 
 VECTOR_SCORES_SQL = sql.statement(
-    sql.VECTORS, "SELECT i AS id, val AS score FROM vectors WHERE vector_no = 0"
+    sql.VECTORS, "SELECT i AS id, vector_no, val AS score FROM vectors"
 )
 
 
@@ -310,7 +314,3 @@ def _add(spark: SparkSession, tables: str, how: str) -> DataFrame:
 
 def _vectors_as_columns(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "vector_cells").withColumnRenamed("vector_no", "j")
-
-
-def _first_vector(spark: SparkSession, tables: str) -> DataFrame:
-    return sparse.stored_cells(_vectors_as_columns(spark, tables).where(F.col("j") == 0).drop("j"))
