@@ -16,7 +16,7 @@ from tests import brute_force
 from tests.support import assert_rows, frame, iri, rows_of, run_sql, triples_of
 from triplesift.learning import communities, embeddings, links, low_rank, scores
 from triplesift.operators.graph import Graph
-from triplesift.queries import estimates, sql
+from triplesift.queries import models, sql
 from triplesift.sources.matrix_text import MATRIX_SCHEMA
 from triplesift.sources.tables import TYPE
 
@@ -39,7 +39,7 @@ def copy_tables(source: str, target, *names: str, **changed) -> str:
 
 
 def test_estimated_scores_beat_the_mean_and_ignore_held_out_ones(spark, medium_tables, tmp_path):
-    rows = rows_of(estimates.learn_entity_scores(spark, medium_tables))
+    rows = rows_of(models.learn_entity_scores(spark, medium_tables))
     assert np.isfinite([row[3] for row in rows]).all()
     mean = np.mean([truth for _, held, truth, _ in rows if not held and truth is not None])
     truth, guess = np.array([row[2:] for row in rows if row[1] and row[2] is not None]).T
@@ -54,7 +54,7 @@ def test_estimated_scores_beat_the_mean_and_ignore_held_out_ones(spark, medium_t
     tampered = copy_tables(
         medium_tables, tmp_path, "stored_triples", "stored_entities", stored_entity_scores=rescore
     )
-    again = estimates.learn_entity_scores(spark, tampered).select("entity_id", "predicted")
+    again = models.learn_entity_scores(spark, tampered).select("entity_id", "predicted")
     assert_rows(again, [(row[0], row[3]) for row in rows])
 
 
@@ -74,7 +74,7 @@ def test_classes_beat_the_commonest_and_ignore_held_out_ones(spark, medium_table
     splits = {s: "test" if held_out(s, 5) else "train" for s, _ in stated}
     sizes = Counter(name for s, name in stated if splits[s] == "train")
 
-    rows = rows_of(estimates.learn_entity_classes(spark, medium_tables))
+    rows = rows_of(models.learn_entity_classes(spark, medium_tables))
     assert [row[:2] for row in rows] == [(s, splits.get(s, "untyped")) for (s,) in subjects]
     assert {row[2] for row in rows} <= sizes.keys()
     tested = [(s, predicted) for s, split, predicted in rows if split == "test"]
@@ -85,7 +85,7 @@ def test_classes_beat_the_commonest_and_ignore_held_out_ones(spark, medium_table
         return row | {"o": iri("other")} if row["p"] == TYPE and held_out(row["s"], 5) else row
 
     tampered = copy_tables(medium_tables, tmp_path, triples=reclassify)
-    assert_rows(estimates.learn_entity_classes(spark, tampered), rows)
+    assert_rows(models.learn_entity_classes(spark, tampered), rows)
 
 
 def suggestions_by_subject(table, known: set[tuple], k: int) -> dict[str, list[str]]:
@@ -104,7 +104,7 @@ def test_suggested_links_beat_popularity(spark, medium_tables):
     every = set(rows_of(run_sql(medium_tables, LINKS_SQL)))
     hidden = {(s, o) for s, o in every if held_out(f"{s} {o}", 10)}
     known = every - hidden
-    found = suggestions_by_subject(estimates.learn_missing_links(spark, medium_tables), known, 10)
+    found = suggestions_by_subject(models.learn_missing_links(spark, medium_tables), known, 10)
     counts = Counter(o for _, o in known)
     popular = sorted(counts, key=lambda o: (-counts[o], o.encode()))
 
@@ -141,7 +141,7 @@ def assert_strongest(table, cells: list[tuple], k: int) -> None:
 
 def test_strongest_directions_of_the_tables(spark, medium_tables):
     cells = rows_of(run_sql(medium_tables, sql.statement(sql.MATRICES, "FROM a")))
-    assert_strongest(estimates.matrix_low_rank(spark, medium_tables), cells, 5)
+    assert_strongest(models.matrix_low_rank(spark, medium_tables), cells, 5)
 
 
 @pytest.mark.parametrize(
@@ -160,7 +160,7 @@ def test_strongest_directions_of_awkward_matrices(spark, cells, rank):
 
 def test_communities_of_the_tables_are_dense(spark, medium_tables):
     known = rows_of(run_sql(medium_tables, LINKS_SQL))
-    rows = rows_of(estimates.entity_communities(spark, medium_tables))
+    rows = rows_of(models.entity_communities(spark, medium_tables))
     community = dict(rows)
     assert [term for term, _ in rows] == sorted({term for link in known for term in link})
     assert all(community[name] == name and name.encode() <= term.encode() for term, name in rows)

@@ -16,7 +16,7 @@ from triplesift.operators.changes import degree_shifts, last_changes, supersede
 from triplesift.operators.dictionaries import entity_dictionary, fill_ids, triple_dictionary
 from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import checkpoint
-from triplesift.plans.skew import lookup
+from triplesift.plans.skew import HotKeys, lookup
 from triplesift.sources.matrix_text import MATRIX_SCHEMA
 from triplesift.sources.run_folder import Stage
 from triplesift.sources.versioned import UpsertTable
@@ -89,6 +89,7 @@ class TransitionTables:
         entities = self._entities.read_batch(batch)
 
         cells = checkpoint(transitions.incidence(edited, entities))
+        # A deleted triple's cells come out null, which removes them.
         cells = cells.withColumn("positions", F.when(F.col("copies") > 0, F.col("positions")))
         f = transitions.entity_to_triple(cells).union(self._rescaled(batch, edited, entities))
         self._write_matrices(batch, transitions.triple_to_entity(cells), f)
@@ -105,7 +106,8 @@ class TransitionTables:
         degree, previous = F.col("degree"), F.col("previous_degree")
         rows = entities.where((degree != previous) & (degree > 0))
         rows = rows.select(F.col("entity_id").alias("i"), degree, previous)
-        cells = lookup(self._f.read(batch).dropna(), rows, "i")
+        hubs = HotKeys.from_counts(rows, "i", previous)
+        cells = lookup(self._f.read(batch).dropna(), rows, "i", hot=hubs)
         cells = cells.join(edited.select(F.col("triple_id").alias("j")), "j", "anti")
         # The numerator is a whole number, so rounding it keeps errors from piling up over updates.
         return cells.select("i", "j", F.rint(F.col("val") * previous) / degree)

@@ -20,12 +20,12 @@ MOVING_SHARE = 0.75
 
 
 def find_communities(
-    links: DataFrame, max_levels: int = 4, passes: int = 3, min_gain: float = 0.01
+    links: DataFrame, max_levels: int = 20, passes: int = 3, min_gain: float = 0.15
 ) -> DataFrame:
     """``(term, community)`` for both ends of each link in a two-column table.
 
     Links have no direction or weight. A community is named after its smallest term. The search
-    ends early once a level adds less than ``min_gain`` to the modularity.
+    ends once a level accounts for less than the share ``min_gain`` of the modularity reached.
     """
     links = checkpoint(links.toDF("a", "b").where(F.col("a") != F.col("b")))
     index = TermIndex.of(links, ["a", "b"])
@@ -46,7 +46,7 @@ def find_communities(
         if gain > 0:
             members = checkpoint(lookup(members, groups, "id").select("term", "community"))
             members = members.toDF("term", "id")
-        if gain < min_gain:
+        if gain <= min_gain * abs(modularity):
             break
     named = name_groups(members.toDF("term", "group"))
     return named.select("term", F.col("name").alias("community"))

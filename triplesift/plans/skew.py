@@ -138,18 +138,22 @@ def lookup_distinct(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 
 
 def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """An inner join in which either side may have many rows per key, and hot keys."""
-    if fits_broadcast(left) and fits_broadcast(right):
-        return left.join(right, list(keys))
+    """An inner join with many rows per key on both sides. Put the more skewed side on the left."""
+    hot_right = HotKeys.from_sample(right, *keys)
+    if fits_broadcast(right) and (fits_broadcast(left) or not hot_right.hashes):
+        return left.join(F.broadcast(right), list(keys))
     left, right = _with_equal_key_types(left, right, keys)
     hot_left = HotKeys.from_sample(left, *keys)
-    hot_right = HotKeys.from_sample(right, *keys)
     hot_right.hashes -= hot_left.hashes
+    if not hot_left.hashes and not hot_right.hashes:
+        return left.join(right, list(keys))
+
     right_salt = f"{SALT}_right"
     left = hot_right.replicate(hot_left.spread(left, *keys), *keys, salt=right_salt)
     right = hot_left.replicate(hot_right.spread(right, *keys, salt=right_salt), *keys)
     salted_keys = hot_right.join_keys(*hot_left.join_keys(*keys), salt=right_salt)
-    return left.join(right, salted_keys).drop(SALT, right_salt)
+    # Broadcasting the side with a hot key would leave all its matches to one task again.
+    return left.join(right.hint("merge"), salted_keys).drop(SALT, right_salt)
 
 
 def _with_equal_key_types(

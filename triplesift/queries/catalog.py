@@ -11,6 +11,7 @@ from triplesift.queries import (
     estimates,
     formats,
     matrices,
+    models,
     rankings,
     reports,
     runs,
@@ -33,6 +34,7 @@ _MODULES = (
     updates,
     streams,
     estimates,
+    models,
 )
 
 QUERIES: dict[str, Query] = {

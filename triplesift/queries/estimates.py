@@ -1,20 +1,12 @@
-"""Sketches, similarity search and learned models. Their results are bounded, not fixed."""
+"""Sketches and similarity search, whose results are bounded rather than fixed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from triplesift.functions.numeric import one_in
-from triplesift.learning import classes, communities, embeddings, links, low_rank, scores
 from triplesift.operators import similarity, sketches
-from triplesift.operators.graph import Graph
-from triplesift.operators.triples import resource_links
-from triplesift.plans.concurrency import together
-from triplesift.plans.lineage import checkpoint, materialize, scratch_path
 from triplesift.queries import sql
-from triplesift.queries.common import named_matrix
-from triplesift.sources.tables import TYPE, read_table, read_tables
+from triplesift.sources.tables import read_table
 
 
 def approx_graph_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,61 +38,3 @@ ALL_SIMILAR_SUBJECTS_SQL = sql.statement(
     GROUP BY x.s, y.s, x.size, y.size HAVING similarity >= 0.6
     """,
 )
-
-
-def learn_entity_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Learn log scores from how terms are used, save the model, and estimate every entity's.
-
-    A fifth of the entities is held out of the training, to judge the model by.
-    """
-    triples, entities, stored_scores = read_tables(
-        spark, tables, "stored_triples", "stored_entities", "stored_entity_scores"
-    )
-    known = entities.join(stored_scores, "entity_id", "left").select(
-        "entity_id", "term", one_in("term", 5).alias("held_out"), F.log("score").alias("log_score")
-    )
-    features = checkpoint(scores.usage_features(known, triples).drop("term"))
-    model = scores.fit(features.where(~F.col("held_out") & F.col("log_score").isNotNull()))
-    model.save(scratch_path(spark, "score-model"))
-    return model.transform(features).select("entity_id", "held_out", "log_score", "predicted")
-
-
-def learn_entity_classes(spark: SparkSession, tables: str) -> DataFrame:
-    """Predict a class for every subject, learning from four fifths of the typed ones."""
-    triples = read_table(spark, tables, "triples")
-    usage, members = together(
-        spark,
-        lambda: checkpoint(classes.predicate_usage(triples, TYPE)),
-        lambda: checkpoint(classes.memberships(triples, TYPE)),
-    )
-    model = classes.ClassModel.fit(usage, members.where(~one_in("s", 5)))
-    split_name = F.when(one_in("s", 5), "test").otherwise("train").alias("split_name")
-    predicted = model.predict(usage).join(members.select("s", split_name).distinct(), "s", "left")
-    return predicted.fillna("untyped", "split_name").select("s", "split_name", "predicted")
-
-
-def learn_missing_links(spark: SparkSession, tables: str) -> DataFrame:
-    """Suggest ten missing links for each subject, with a tenth of the known links held out."""
-    known = resource_links(read_table(spark, tables, "triples"), TYPE)
-    return links.suggest_links(known.where(~one_in(F.concat_ws(" ", "s", "o"), 10)), k=10)
-
-
-def matrix_low_rank(spark: SparkSession, tables: str) -> DataFrame:
-    """The five strongest directions of matrix ``a``, as a compact description of its columns."""
-    return low_rank.strongest_directions(named_matrix(spark, tables, "a"), k=5)
-
-
-def entity_communities(spark: SparkSession, tables: str) -> DataFrame:
-    """Group linked IRIs into dense communities that can be ranked or filtered by themselves."""
-    return communities.find_communities(resource_links(read_table(spark, tables, "triples"), TYPE))
-
-
-def entity_embeddings(spark: SparkSession, tables: str) -> DataFrame:
-    """A unit vector for each term, learned from the walk between entities and triples."""
-    return embeddings.embed_entities(Graph.of(read_table(spark, tables, "triples")))
-
-
-def related_entities(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten entities whose vectors lie closest to that of each topic term."""
-    vectors = materialize(entity_embeddings(spark, tables))
-    return embeddings.related_entities(vectors, read_table(spark, tables, "topic_terms"), k=10)
