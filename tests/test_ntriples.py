@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
@@ -118,7 +118,9 @@ def canonical(text: str) -> str:
     return '"' + text.translate({92: "\\\\", 34: '\\"', 10: "\\n", 13: "\\r"}) + '"'
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(
+    max_examples=8, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
 @given(texts=st.lists(st.text(), min_size=25, max_size=50))
 def test_any_text_reads_the_same_however_it_is_escaped(spark, texts):
     expected = {}

@@ -25,7 +25,12 @@ from triplesift.operators.filters import FilterMode
 from triplesift.operators.walk import WalkSettings
 from triplesift.streaming import edits, live_graph
 from triplesift.streaming.ingest import TripleIngest
-from triplesift.streaming.runner import read_change_stream, read_line_stream, wait_for
+from triplesift.streaming.runner import (
+    read_change_stream,
+    read_line_stream,
+    state_partitions,
+    wait_for,
+)
 
 FIRST = [edit(1, 70, "add", "apb"), edit(2, 50, "delete", "bqc"), edit(4, 60, "add", "xpx")]
 SECOND = [
@@ -154,3 +159,21 @@ def test_each_file_is_counted_once(spark, root, inbox, survive):
     apb, bqc = triples_of("apb bqc")
     assert_rows(job.read(), [(*apb, 3, 2), (*bqc, 1, 1)])
     assert_rows(job.malformed.read().select("line_text"), [("broken",)])
+
+
+def test_a_running_stream_picks_up_new_files_with_its_own_partition_count(spark, root, inbox):
+    job = edits.PredicateActivity(spark, root)
+    with state_partitions(spark, 3):
+        query = job.start(read_change_stream(spark, str(inbox)), every="100 milliseconds")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    try:
+        # The file is written under a hidden name first, so that the stream never sees half of it.
+        pq.write_table(arrow_table(FIRST, CHANGES), inbox / ".first.parquet")
+        (inbox / ".first.parquet").rename(inbox / "first.parquet")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert job.read().count() == 2
+    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert {state.numShufflePartitions for state in operators} == {3}

@@ -17,7 +17,7 @@ def load_files(spark: SparkSession, source: str, root: str, *, strict: bool = Fa
     Malformed lines go unchanged to ``<root>/malformed``, or fail the job if ``strict``.
     """
     run = RunFolder(spark, root)
-    run.pin("source", source)
+    run.pin("source", source.rstrip("/"))
     triples = ntriples.read_ntriples(spark, source, strict=strict)
     path, _ = together(
         spark,

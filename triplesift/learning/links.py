@@ -33,10 +33,13 @@ def suggest_links(links: DataFrame, k: int) -> DataFrame:
     nodes, totals = measure(materialize, _link_counts(known), subjects=F.count_if(F.col("out") > 0))
 
     routes = _read_routes(known, nodes, k).where(F.col("s") != F.col("o"))
+    # A hub may reach another hub by very many paths, so they are counted before the next join.
+    routes = routes.groupBy("s", "o", "popularity", "size_class").count()
     routes = materialize(routes.join(known.withColumn("linked", F.lit(1)), ["s", "o"], "left"))
     paths = routes.where(F.col("size_class").isNotNull())
+    closed = F.sum(F.zeroifnull("linked") * F.col("count")) / F.sum("count")
     # There is one rate per power of two, so at most 64 rows come back.
-    rates = dict(paths.groupBy("size_class").agg(F.avg(F.zeroifnull("linked"))).collect())
+    rates = dict(paths.groupBy("size_class").agg(closed).collect())
     by_path = F.lit([rates.get(size, 0.0) for size in range(max(rates, default=0) + 1)])
     chance = F.coalesce(F.get(by_path, "size_class"), F.col("popularity") / totals["subjects"])
 

@@ -74,7 +74,7 @@ def high_entities(entities: DataFrame, entity_scores: DataFrame) -> DataFrame:
 def high_terms(entities: DataFrame, entity_scores: DataFrame) -> DataFrame:
     """The ``term`` of each of the :func:`high_entities`, cheap to join several times."""
     high = entities.join(above_mean(entity_scores), "entity_id", "semi")
-    return with_true_size(high.select("term"))
+    return with_true_size(high.select("term").distinct())
 
 
 def triples_holding(triples: DataFrame, terms: DataFrame, positions: Sequence[str]) -> DataFrame:

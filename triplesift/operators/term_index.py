@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplesift.operators.triples import term_degrees
-from triplesift.plans.lineage import checkpoint, counted, materialize
+from triplesift.plans.lineage import counted, materialize
 from triplesift.plans.ordering import number_rows
 from triplesift.plans.skew import HotKeys, lookup_each
 
@@ -32,15 +32,15 @@ class TermIndex:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> TermIndex:
         """Index the terms in the given columns."""
-        terms, size = counted(checkpoint, term_degrees(rows, columns))
-        hashed = terms.withColumn("id", _hash("term"))
-        shared = hashed.groupBy("id").count().where(F.col("count") > 1)
+        hashed = term_degrees(rows, columns).withColumn("id", _hash("term"))
+        terms, size = counted(materialize, hashed)
+        shared = terms.groupBy("id").count().where(F.col("count") > 1)
         if shared.isEmpty():
-            return cls(hashed, size)
-        numbered = number_rows(hashed.join(shared, "id", "semi"), "number", ["term"])
-        clashes = materialize(numbered.select("term", (-1 - F.col("number")).alias("id")))
-        others = hashed.join(clashes, "term", "anti")
-        return cls(materialize(others.unionByName(terms.join(clashes, "term"))), size, clashes)
+            return cls(terms, size)
+        numbered = number_rows(terms.join(shared, "id", "semi"), "number", ["term"])
+        clashes = materialize(numbered.select("term", "degree", (-1 - F.col("number")).alias("id")))
+        terms = materialize(terms.join(clashes, "term", "anti").unionByName(clashes))
+        return cls(terms, size, clashes.drop("degree"))
 
     def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_id`` for each of the given columns, whose terms must be indexed."""

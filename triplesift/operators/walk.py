@@ -129,7 +129,7 @@ class Walk:
         elif network.n_links > MAX_LINKS_PER_PARTITION:
             # Once parallel links are merged, even a hub is the target of only one link per node.
             links = stored_cells(links)
-        self._partitions = _partition_count(spark, network.n_links, state_bytes)
+        self._partitions = _partition_count(spark, network.n_links + network.n_nodes, state_bytes)
         merged = stored_cells(links.repartition(self._partitions, *keys))
         self._links = merged.sortWithinPartitions(keys[0])
 

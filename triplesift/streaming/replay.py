@@ -19,7 +19,7 @@ _MAX_PARTITION_BYTES = 2**26
 
 
 def replay_changes(log: DataFrame, start: Start, batches: int) -> None:
-    """Run a job over an edit log that was read from files, cut into batches by ``logged_at``."""
+    """Run a job over an edit log from files, delivered as pieces that each span some time."""
     spark, folder = log.sparkSession, scratch_path(log.sparkSession, "inbox")
     size = estimated_bytes(log)
     partitions = partitions_for(spark, size, _MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES)
