@@ -14,6 +14,7 @@ from triplesift.plans.concurrency import together
 from triplesift.plans.ordering import number_rows, running_total, top_per_group
 from triplesift.plans.sizing import fits_broadcast, key_filter, partitions_for
 from triplesift.plans.skew import HotKeys, join_many, lookup
+from triplesift.sources import files
 
 
 def skewed(spark, size: int):
@@ -152,6 +153,16 @@ def test_saving_counts_and_pins_the_rows(spark, save, size):
     assert rows_of(saved) == rows_of(saved.select("token"))
 
 
+def test_a_scope_removes_only_the_tables_made_within_it(spark):
+    outside = lineage.materialize(spark.range(1))
+    with lineage.scratch_scope():
+        (inside,) = together(spark, lambda: lineage.materialize(spark.range(1)))
+        assert inside.count() == 1
+    later = lineage.materialize(spark.range(1))
+    left = [files.exists(spark, table.inputFiles()[0]) for table in (outside, inside, later)]
+    assert left == [True, False, True]
+
+
 def test_side_by_side_actions_keep_their_order_and_errors(spark):
     assert together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Save = Callable[[DataFrame], DataFrame]
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -43,36 +46,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which is removed when the application ends.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table that lasts as long as the application.
 
     Readers of a table skip the columns they don't need, and the planner sees its true size. A
     checkpoint keeps the size guessed for its plan instead, and in a loop that joins a result
     with itself that guess is squared on every pass until planning stalls.
     """
     own_folder = scratch_path(rows.sparkSession, "table")
-    table = store(rows, own_folder)
+    table = store(rows, own_folder, reader)
     system, location = files.resolve(rows.sparkSession, own_folder)
-    system.deleteOnExit(location)
+    if (scope := _scope.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        scope.callback(system.delete, location, True)
     return table
 
 
 @contextmanager
-def materialized_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
-    """A scratch table that lasts for one ``with`` block, for applications that never end."""
-    own_folder = scratch_path(reader, "table")
-    rows.write.parquet(own_folder)
-    try:
-        yield reader.read.schema(rows.schema).parquet(own_folder)
-    finally:
-        system, location = files.resolve(reader, own_folder)
-        system.delete(location, True)
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table that stays, and return that table."""
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within this block at its end, for jobs that never stop."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
+def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and read it back in their session or in ``reader``."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def measure(save: Save, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from triplesift.plans.lineage import materialized_briefly
+from triplesift.plans.lineage import materialize, scratch_scope
 from triplesift.sources.ntriples import read_lines
 from triplesift.sources.tables import SCHEMAS
 from triplesift.sources.versioned import BatchTable
@@ -72,8 +72,8 @@ def for_each_batch(
     """
 
     def store_and_handle(rows: DataFrame, batch: int) -> None:
-        with materialized_briefly(rows, reader=stream.sparkSession) as stored:
-            handle(stored, batch + 1)
+        with scratch_scope():
+            handle(materialize(rows, reader=stream.sparkSession), batch + 1)
 
     return _start(stream, store_and_handle, root, every)
 
