@@ -3,7 +3,8 @@
 On each pass every node follows the first node, in a fresh random order, that it is linked to
 within any one batch of edges. The edges are then rewritten between those leaders, and the ones
 inside a group vanish. A constant share of the nodes is expected to go on every pass, however the
-edges are divided, so even a long chain takes only a logarithmic number of passes.
+edges are divided, so even a long chain takes only a logarithmic number of passes. The pass whose
+edges fit one batch is the last.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from triplesift.functions.terms import is_literal
 from triplesift.operators.term_index import TermIndex
-from triplesift.plans.lineage import checkpoint, counted, materialize
+from triplesift.plans.lineage import checkpoint, counted, materialize, release
 from triplesift.plans.skew import lookup, lookup_each
 
 # A task holds about this many edges in memory at a time.
@@ -55,21 +56,37 @@ def name_groups(members: DataFrame) -> DataFrame:
 def component_roots(edges: DataFrame) -> DataFrame:
     """``(id, root)`` for each long id that is linked to another, with one root per component."""
     proper = F.col("a") != F.col("b")
-    edges = checkpoint(edges.toDF("a", "b").where(proper).distinct())
-    levels, remaining = [], None
-    while remaining != 0:
-        leaders = materialize(_leaders(edges, seed=len(levels)))
-        levels.append(leaders)
-        edges = lookup_each(edges, leaders, ["a", "b"])
+    edges, levels, spent = edges.toDF("a", "b"), [], []
+    while True:
+        edges, remaining = counted(materialize, edges.where(proper).distinct())
+        release(*spent)
+        spent, batches = [edges], 1 + remaining // EDGES_PER_BATCH
+        levels.append(materialize(_leaders(edges.coalesce(batches), seed=len(levels))))
+        if batches == 1:
+            break
         ends = ("a_leader", "b_leader")
+        edges = lookup_each(edges, levels[-1], ["a", "b"])
         edges = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        edges, remaining = counted(materialize, edges.where(proper).distinct())
+    release(*spent)
 
-    roots = levels.pop().toDF("id", "root")
+    roots = levels.pop()
     for leaders in reversed(levels):
+        spent = [roots, leaders]
         followed = lookup(leaders, roots.toDF("leader", "root"), "leader", how="left")
         roots = materialize(followed.select("id", F.coalesce("root", "leader").alias("root")))
-    return roots
+        release(*spent)
+    return roots.toDF("id", "root")
+
+
+def join_leaders(leader: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's leader, the least of its group, once the edges in two rows of ends are added."""
+    leader, ends = leader.copy(), leader[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(further := leader[leader], leader):
+            leader = further
+        ends = leader[ends]
+    return leader
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -81,12 +98,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         ids, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         by_turn = np.argsort(np.concatenate([a_turn, b_turn])[first], kind="stable")
         ids, ends = ids[by_turn], np.argsort(by_turn)[ends].reshape(2, -1)
-        leader = np.arange(len(ids))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(further := leader[leader], leader):
-                leader = further
-            ends = leader[ends]
+        leader = join_leaders(np.arange(len(ids)), ends)
         return pa.record_batch([ids, ids[leader]], names=["id", "leader"])
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

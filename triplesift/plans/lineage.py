@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Save = Callable[[DataFrame], DataFrame]
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,9 +62,22 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
         system.deleteOnExit(location)
     else:
         scope.callback(system.delete, location, True)
+    _scratch_folders[table] = own_folder
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again.
+
+    Only the very DataFrames that :func:`materialize` returned are affected; others are ignored.
+    """
+    for table in tables:
+        if own_folder := _scratch_folders.pop(table, None):
+            system, location = files.resolve(table.sparkSession, own_folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made within this block at its end, for jobs that never stop."""
@@ -77,7 +92,7 @@ def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> Dat
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def measure(save: Save, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measure(save: Save, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Save ``rows`` and take whole-table aggregates on the way, without a second job."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]

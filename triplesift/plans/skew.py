@@ -8,6 +8,7 @@ keys are taken to be hot, which is why a sample is enough to find them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -25,6 +26,9 @@ MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
 SALTS_PER_PARTITION = 4
 
+# Types whose hash may change between attempts, or that Spark refuses to hash.
+_UNFIT_FOR_SALT = re.compile("double|float|map<|variant")
+
 
 class HotKeys:
     """The join keys to split. They are looked for on first use, and only once."""
@@ -75,7 +79,7 @@ class HotKeys:
         """
         if not self.hashes:
             return rows
-        exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+        exact = [name for name, kind in rows.dtypes if not _UNFIT_FOR_SALT.search(kind)]
         piece = f"CAST(pmod({_hash_of(exact or keys)}, {self.salts}) AS INT)"
         return rows.selectExpr("*", f"if({self._is_hot(keys)}, {piece}, 0) AS {salt}")
 

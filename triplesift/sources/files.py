@@ -6,8 +6,10 @@ next to where it was, so that a restart cannot destroy anything.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,13 +50,13 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     return True
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file that appears either whole or not at all."""
+def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write a short file that appears either whole or not at all."""
     draft = _hidden_sibling(path, "draft")
     system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
     _rename(spark, draft, path)
@@ -70,6 +72,11 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def as_uri(path: str) -> str:
+    """A URI as it is, or a plain path as a file of this machine instead of the cluster's."""
+    return path if urlsplit(path).scheme else f"file://{os.path.abspath(path)}"
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
