@@ -12,7 +12,7 @@ from tests.support import assert_rows, frame, rows_of
 from triplesift.plans import lineage
 from triplesift.plans.concurrency import together
 from triplesift.plans.ordering import number_rows, running_total, top_per_group
-from triplesift.plans.sizing import fits_broadcast, key_filter, partitions_for
+from triplesift.plans.sizing import estimated_bytes, fits_broadcast, key_filter, partitions_for
 from triplesift.plans.skew import HotKeys, join_many, lookup
 from triplesift.sources import files
 
@@ -85,6 +85,14 @@ def test_only_small_tables_fit_a_broadcast(spark):
     assert not fits_broadcast(spark.range(10**15).join(spark.range(10**15), "id"))
 
 
+def test_text_that_only_compresses_well_is_not_broadcast(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    table = lineage.materialize(spark.range(3000).selectExpr("id", "repeat('x', 999) || id AS term"))
+    assert estimated_bytes(table) < 2**20 and not fits_broadcast(table)
+    lookup(spark.range(10**6), table, "id", how="left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_long_keys_filter_a_table_by_their_hashes_first(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "40k")
     terms = spark.range(20_000).select("id", F.sha2(F.hex("id"), 512).alias("term"))
@@ -163,6 +171,13 @@ def test_a_scope_removes_only_the_tables_made_within_it(spark):
     assert left == [True, False, True]
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    tables = lineage.materialize(spark.range(3)), lineage.store(spark.range(3), str(tmp_path / "t"))
+    parts = [table.inputFiles()[0] for table in tables]
+    lineage.release(*tables)
+    assert [files.exists(spark, part) for part in parts] == [False, True]
+
+
 def test_side_by_side_actions_keep_their_order_and_errors(spark):
     assert together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):

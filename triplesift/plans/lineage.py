@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -26,14 +27,14 @@ _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that goes at exit.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="triplesift-"))
+        context.setCheckpointDir(folder or _temporary_folder().name)
     return context.getCheckpointDir()
 
 
@@ -103,3 +104,8 @@ def counted(save: Save, rows: DataFrame) -> tuple[DataFrame, int]:
     """Save ``rows`` and count them on the way."""
     saved, metrics = measure(save, rows, size=F.count("*"))
     return saved, metrics["size"]
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="triplesift-", ignore_cleanup_errors=True)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from triplesift.plans.lineage import materialize
 
+# Text is broadcast unmeasured only if it would fit even at this compression ratio.
+UNMEASURED_MARGIN = 32
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes for ``rows``. No job runs."""
@@ -17,19 +20,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def hashed_if_it_fits(table: DataFrame) -> DataFrame:
-    """Ask for a shuffled hash join if a partition of ``table`` is no larger than a broadcast.
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    That spares sorting the other side by long strings. A larger table gets Spark's sort-merge
-    join, which can spill.
+    The planner knows only the compressed size of files, and terms compress very well. So text that
+    comes anywhere near the limit is measured.
     """
-    limit = broadcast_limit(table.sparkSession)
-    fits = limit < estimated_bytes(table) <= limit * shuffle_partitions(table.sparkSession)
-    return table.hint("shuffle_hash") if fits else table
+    estimate, limit = estimated_bytes(rows), broadcast_limit(rows.sparkSession)
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    if estimate > limit or estimate * UNMEASURED_MARGIN <= limit or not texts:
+        return estimate <= limit
+    lengths = (F.zeroifnull(F.sum(F.octet_length(name))) for name in texts)
+    return rows.agg(sum(lengths)).first()[0] <= limit
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep the planner from broadcasting a table that only its compressed size would allow."""
+    looks_small = estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+    return table.hint("merge") if looks_small else table
 
 
 def with_true_size(rows: DataFrame) -> DataFrame:

@@ -8,19 +8,21 @@ keys are taken to be hot, which is why a sample is enough to find them.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplesift.plans.sizing import fits_broadcast, hashed_if_it_fits, shuffle_partitions
+from triplesift.plans.sizing import fits_broadcast, never_broadcast, shuffle_partitions
 
 SALT = "_salt"
 
 # A key with fewer rows than this is no burden for one task.
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 1_000
 # At most this many hashes are fetched. Any other key then has under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
@@ -54,17 +56,15 @@ class HotKeys:
 
     @cached_property
     def salts(self) -> int:
-        """The number of pieces into which a hot key is split."""
+        """The most pieces into which a hot key is split."""
         return SALTS_PER_PARTITION * shuffle_partitions(self._spark)
 
     @cached_property
     def hashes(self) -> frozenset[int]:
         """The hashes of the hot keys."""
-        large = self._sizes().toDF("hash", "size").where(F.col("size") >= MIN_HOT_ROWS)
-        found = dict(large.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect())
         # A key far below a partition's fair share is not worth copying the other side for.
-        worthwhile = sum(found.values()) / self.salts
-        return frozenset(key for key, size in found.items() if size >= worthwhile)
+        worthwhile = sum(self._largest.values()) / self.salts
+        return frozenset(key for key, size in self._largest.items() if size >= worthwhile)
 
     def join_keys(self, *keys: str, salt: str = SALT) -> list[str]:
         """The columns on which a spread side meets a replicated side."""
@@ -80,19 +80,36 @@ class HotKeys:
         if not self.hashes:
             return rows
         exact = [name for name, kind in rows.dtypes if not _UNFIT_FOR_SALT.search(kind)]
-        piece = f"CAST(pmod({_hash_of(exact or keys)}, {self.salts}) AS INT)"
-        return rows.selectExpr("*", f"if({self._is_hot(keys)}, {piece}, 0) AS {salt}")
+        piece = self._by_pieces(keys, lambda pieces: f"pmod({_hash_of(exact or keys)}, {pieces})")
+        return rows.selectExpr("*", f"CAST({piece} AS INT) AS {salt}")
 
     def replicate(self, rows: DataFrame, *keys: str, salt: str = SALT) -> DataFrame:
         """Copy each row of a hot key to all of its pieces."""
         if not self.hashes:
             return rows
-        pieces = f"if({self._is_hot(keys)}, sequence(0, {self.salts - 1}), array(0))"
-        return rows.selectExpr("*", f"explode({pieces}) AS {salt}")
+        last = self._by_pieces(keys, lambda pieces: str(pieces - 1))
+        return rows.selectExpr("*", f"explode(sequence(0, {last})) AS {salt}")
+
+    @cached_property
+    def _largest(self) -> dict[int, float]:
+        large = self._sizes().toDF("hash", "size").where(F.col("size") >= MIN_HOT_ROWS)
+        return dict(large.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect())
+
+    def _by_pieces(self, keys: Sequence[str], value: Callable[[int], str]) -> str:
+        """SQL for a value that depends on a hot key's number of pieces, and is 0 for other keys.
 
-    def _is_hot(self, keys: Sequence[str]) -> str:
+        That number grows with the key in powers of eight, so copies never outnumber its rows.
+        """
+        tiers = defaultdict(list)
+        for key in sorted(self.hashes):
+            power = math.ceil(math.log(2 * self._largest[key] / MIN_HOT_ROWS, 8))
+            tiers[min(self.salts, 8**power)].append(f"{key}L")
         # One SQL string reaches the JVM in a single call; ``isin`` takes several per value.
-        return f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in sorted(self.hashes))})"
+        cases = (
+            f"WHEN {_hash_of(keys)} IN ({', '.join(hashes)}) THEN {value(pieces)}"
+            for pieces, hashes in tiers.items()
+        )
+        return f"CASE {' '.join(cases)} ELSE 0 END"
 
 
 def lookup(
@@ -113,7 +130,7 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     rows, table = _with_equal_key_types(rows, table, keys)
     hot = hot or HotKeys.from_sample(rows, *keys)
-    table = hashed_if_it_fits(hot.replicate(table, *keys))
+    table = never_broadcast(hot.replicate(table, *keys))
     return hot.spread(rows, *keys).join(table, hot.join_keys(*keys), how).drop(SALT)
 
 

@@ -42,7 +42,7 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     if exists(spark, folder):
         if is_finished(spark, folder):
             return False
-        _rename(spark, folder, _hidden_sibling(folder, "unfinished"))
+        move(spark, folder, _hidden_sibling(folder, "unfinished"))
     write(folder)
     if not is_finished(spark, folder):
         # Some clusters tell their output committer to leave no marker.
@@ -59,7 +59,7 @@ def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
         stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
-    _rename(spark, draft, path)
+    move(spark, draft, path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -72,6 +72,14 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    (system, location), (_, destination) = resolve(spark, source), resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(location, destination):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def as_uri(path: str) -> str:
     """A URI as it is, or a plain path as a file of this machine instead of the cluster's."""
     return path if urlsplit(path).scheme else f"file://{os.path.abspath(path)}"
@@ -86,9 +94,3 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def _hidden_sibling(path: str, label: str) -> str:
     parent, separator, name = path.rstrip("/").rpartition("/")
     return f"{parent}{separator}.{name}.{label}-{uuid.uuid4().hex}"
-
-
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    system, location = resolve(spark, source)
-    if not system.rename(location, resolve(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
