@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 import random
+import re
 from fractions import Fraction
+from statistics import median
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.brute_force import DenseGraph, above_mean
 from tests.support import TRIPLES, assert_rows, frame, iri, rows_of, run_sql, triples_of
-from triplesift.operators import rank_groups, rank_limit, rank_variants, ranking, term_index, walk
+from triplesift.operators import (
+    rank_groups,
+    rank_limit,
+    rank_variants,
+    ranking,
+    term_index,
+    transitions,
+    walk,
+)
+from triplesift.operators.dictionaries import entity_dictionary, triple_dictionary
 from triplesift.operators.graph import Graph
 from triplesift.operators.walk import WalkSettings
+from triplesift.plans.lineage import materialize
 from triplesift.queries import rankings
 from triplesift.sources.matrix_text import MATRIX_SCHEMA
 
@@ -90,7 +103,9 @@ def test_a_step_shuffles_scores_and_sums_but_never_links(
     graph = Graph.of(frame(spark, random_triples(1)))
     with walk.Walk(graph.network()) as walker:
         walker.move(ranking.start_state(graph.network(), graph.n_triples), ["score"]).explain()
-    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == shuffles
+    # The plan also shows how the cached links were once merged by ``i`` and ``j``.
+    keys = re.findall(r"hashpartitioning\((.*)\), ENSURE_REQUIREMENTS", capsys.readouterr().out)
+    assert sum(not re.match(r"i#\w+, j#", key) for key in keys) == shuffles
 
 
 def test_a_hub_in_every_triple_is_spread_over_all_partitions(spark, configure, monkeypatch):
@@ -103,6 +118,39 @@ def test_a_hub_in_every_triple_is_spread_over_all_partitions(spark, configure, m
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
 
+def rows_received(table) -> list[list[int]]:
+    """For each shuffle of links in a table's plan, the rows that each task receives."""
+    spark, found = table.sparkSession, []
+    nodes = [table._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += (node.children().apply(n) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange" and {"i", "j"} <= set(node.schema().fieldNames()):
+            moved = spark._jsparkSession.internalCreateDataFrame(node.execute(), node.schema(), False)
+            sizes = DataFrame(moved, spark).select(F.spark_partition_id()).toArrow()[0].value_counts()
+            found.append(sizes.field("counts").to_pylist())
+    return found
+
+
+@pytest.mark.parametrize("stored", [False, True], ids=["from triples", "from matrices"])
+def test_no_task_receives_all_links_between_two_hubs(spark, configure, monkeypatch, stored):
+    p, o = "if(id % 3 = 0, 'type', hex(-id % 999)) AS p", "if(id % 3 = 0, 'Person', bin(id)) AS o"
+    triples = spark.range(60_000).selectExpr("concat('s', id) AS s", p, o)
+    if stored:
+        numbered = triple_dictionary(triples, sort=False)
+        cells = transitions.incidence(numbered, entity_dictionary(numbered, sort=False))
+        matrices = transitions.triple_to_entity(cells), transitions.entity_to_triple(cells)
+        network, _ = ranking.network_of_transitions(*map(materialize, matrices))
+    else:
+        network = Graph.of(triples).network()
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(walk, "_partition_count", lambda *sizes: 128)
+    network.hubs.salts = 512
+    shuffles = rows_received(walk.Walk(network)._links)
+    assert len(shuffles[0]) == 128
+    assert all(max(sizes) <= 2 * median(sizes) for sizes in shuffles)
+
+
 def test_a_walk_survives_losing_its_cached_links(spark, monkeypatch):
     monkeypatch.setattr(walk, "MAX_LINKS_PER_PARTITION", 300)
     step = walk.Walk.step
@@ -208,3 +256,11 @@ def test_the_preview_holds_the_best_entities(spark, small_tables, table_rows):
     assert found == pytest.approx({term: limit[term] for term in found}, rel=0.05)
     assert min(limit[term] for term in found) >= 0.9 * cutoff
     assert {term for term, score in limit.items() if score > 1.15 * cutoff} <= found.keys()
+
+
+def test_the_preview_takes_fewer_steps_than_a_ranking(spark, medium_tables):
+    graph = Graph.of(spark.read.parquet(f"{medium_tables}/triples.parquet"))
+    preview = rank_limit.preview_top(graph, 100, 0.05)
+    assert preview.converged and preview.iterations < ranking.rank_graph(graph).iterations
+    limit = dict(rows_of(rank_limit.rank_to_limit(graph, 0.01).scores))
+    assert all(score == pytest.approx(limit[n], rel=0.04) for n, score in rows_of(preview.scores))

@@ -7,11 +7,15 @@ Chebyshev weights apply: at a damping of 0.85 they shrink the error by 0.44 per
 A move leaves scores that are proportional to the degrees as they are. If a plain step changes no
 score by more than ``r`` times its degree, all later steps together therefore add at most
 ``r * damping / (1 - damping)`` times the degree. That bound is the stop rule.
+
+A preview of the top does not wait for it, as the slowest corner of the graph decides that bound.
+It estimates each term's error from the term's own change, and looks only at the contenders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -27,6 +31,37 @@ def rank_to_limit(
     graph: Graph, relative_error: float, settings: WalkSettings = DEFAULT_SETTINGS
 ) -> Ranking:
     """Scores that each lie within ``relative_error`` of their limit, the smallest ones too."""
+
+    def all_are_close(_: DataFrame, error_per_degree: float, lowest_per_degree: float) -> bool:
+        return error_per_degree <= relative_error * (lowest_per_degree - error_per_degree)
+
+    return _approach_limit(graph, all_are_close, settings)
+
+
+def preview_top(
+    graph: Graph, k: int, relative_error: float, settings: WalkSettings = DEFAULT_SETTINGS
+) -> Ranking:
+    """The ``k`` best scores, once those that could be among them seem within ``relative_error``."""
+    error = F.abs("score_change") * settings.damping / (1 - settings.damping)
+
+    def contenders_are_close(stepped: DataFrame, *_: float) -> bool:
+        contenders = stepped.orderBy((F.col("score") + error).desc()).limit(2 * k)
+        return contenders.where(error > relative_error * F.col("score")).isEmpty()
+
+    rough = _approach_limit(graph, contenders_are_close, settings)
+    return replace(rough, scores=rough.scores.orderBy(F.desc("score"), "id").limit(k))
+
+
+def top_entities(
+    graph: Graph, k: int, relative_error: float, settings: WalkSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The ``(term, score)`` rows of :func:`preview_top`."""
+    return graph.index.decode(preview_top(graph, k, relative_error, settings).scores)
+
+
+def _approach_limit(
+    graph: Graph, is_close: Callable[[DataFrame, float, float], bool], settings: WalkSettings
+) -> Ranking:
     network, damping = graph.network(), settings.damping
     lane = Lane("score", damping, even_share(network))
     weight, score, change = F.col("out_weight"), F.col("score"), F.col(lane.change)
@@ -42,8 +77,7 @@ def rank_to_limit(
                 change=F.zeroifnull(F.max(F.abs(change) / weight)),
                 lowest=F.zeroifnull(F.min(score / weight)),
             )
-            error = seen["change"] * damping / (1 - damping)
-            converged = error <= relative_error * (seen["lowest"] - error)
+            converged = is_close(stepped, seen["change"] * damping / (1 - damping), seen["lowest"])
             if converged:
                 break
             current = score - change
@@ -53,14 +87,6 @@ def rank_to_limit(
     return Ranking(stepped.select("id", "score"), step, converged)
 
 
-def top_entities(
-    graph: Graph, k: int, relative_error: float, settings: WalkSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """The ``k`` best ``(term, score)`` rows by rough limit scores, which take few steps."""
-    scores = rank_to_limit(graph, relative_error, settings).scores
-    return graph.index.decode(scores.orderBy(F.desc("score"), "id").limit(k))
-
-
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     radius = damping / (2 - damping)
     yield 1.0

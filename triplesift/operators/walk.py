@@ -1,6 +1,6 @@
 """The damped random walk that all rankings share.
 
-The links are partitioned once and cached, and a step ships only the scores to them:
+The links are merged, partitioned once and cached, and a step ships only the scores to them:
 
 * A large graph's links are partitioned by source, with a hub's links salted over many partitions.
   What each target receives is added up on the map side, and only those partial sums are shuffled.
@@ -123,15 +123,18 @@ class Walk:
         state_bytes = network.n_nodes * (_NODE_BYTES + _COLUMN_BYTES * width)
         self._broadcast = state_bytes <= broadcast_limit(spark)
         self._hubs = network.hubs
+        self._partitions = _partition_count(spark, network.n_links + network.n_nodes, state_bytes)
         links, keys = network.all_links(), ["j"]
-        if not self._broadcast:
-            links, keys = self._hubs.spread(links, "i"), self._hubs.join_keys("i")
-        elif network.n_links > MAX_LINKS_PER_PARTITION:
-            # Once parallel links are merged, even a hub is the target of only one link per node.
+        if self._broadcast and network.n_links <= MAX_LINKS_PER_PARTITION:
+            # Even all of these links fit one task, so a single shuffle may place and merge them.
+            links = stored_cells(links.repartition(self._partitions, *keys))
+        else:
+            # No salt parts the parallel links between two hubs, but each map task can merge them.
             links = stored_cells(links)
-        self._partitions = _partition_count(spark, network.n_links + network.n_nodes, state_bytes)
-        merged = stored_cells(links.repartition(self._partitions, *keys))
-        self._links = merged.sortWithinPartitions(keys[0])
+            if not self._broadcast:
+                links, keys = self._hubs.spread(links, "i"), self._hubs.join_keys("i")
+            links = links.repartition(self._partitions, *keys)
+        self._links = links.sortWithinPartitions(keys[0])
 
     def __enter__(self) -> Walk:
         # The planner relies on a cache's partitioning only once the cache is filled.
