@@ -74,7 +74,7 @@ def test_the_sample_follows_the_scores_and_ignores_row_order(spark, medium_table
 
 
 def test_similar_subjects_of_the_tables(spark, medium_tables):
-    expected = run_sql(medium_tables, estimates.ALL_SIMILAR_SUBJECTS_SQL)
+    expected = run_sql(medium_tables, estimates.APPROX_SIMILAR_SUBJECTS_SQL)
     assert_same_table(estimates.approx_similar_subjects(spark, medium_tables), expected)
 
 
@@ -96,16 +96,14 @@ def search(spark, subjects: dict[str, set[int]]) -> tuple[set, set]:
     return set(found), {pair for pair in pairs if pair[2] >= 0.6}
 
 
-def test_the_prefix_filter_misses_nothing(spark, monkeypatch, crowded_subjects):
-    monkeypatch.setattr(similarity, "CROWDED", 10**6)
+def test_the_prefix_filter_misses_nothing(spark, crowded_subjects):
     found, expected = search(spark, crowded_subjects)
     assert any(pair[2] == 0.6 for pair in expected)
     assert found == expected
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_splitting_crowded_buckets_misses_little(spark, monkeypatch, crowded_subjects):
-    monkeypatch.setattr(similarity, "CROWDED", 2)
-    found, expected = search(spark, crowded_subjects)
-    assert found <= expected
-    assert len(found) >= 0.95 * len(expected)
+def test_nothing_is_missed_where_hundreds_of_subjects_share_each_fact(spark):
+    chooser = random.Random(6)
+    found, expected = search(spark, {iri(n): set(chooser.sample(range(20), 8)) for n in range(600)})
+    assert found == expected

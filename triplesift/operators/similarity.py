@@ -5,28 +5,21 @@ A fact is a ``(p, o)`` pair, and similarity is the Jaccard index of two subjects
 1. Subjects with the very same facts are folded into one, and unfolded at the end.
 2. Two similar subjects must share one of the rarest few facts of each, so only those facts bring
    subjects together. This prefix filter misses nothing, and usually ignores the hub facts.
-3. Where even a subject's rarest facts are common, their buckets are split by MinHash bands. This
-   is the only step that can miss a pair: about 1% at the threshold, and fewer above it.
-4. Each candidate pair's facts are compared exactly, by a join rather than as collected sets.
+3. Each candidate pair's facts are compared exactly, by a join rather than as collected sets.
+
+No step can miss a pair, at any size.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplesift.functions.numeric import TIE_MARGIN
 from triplesift.operators.triples import distinct_triples
-from triplesift.plans.lineage import materialize, measure
+from triplesift.plans.lineage import materialize
 from triplesift.plans.skew import join_many, lookup
 
-# A fact stated by more subjects than this has its bucket split.
-CROWDED = 64
-_HASHES_PER_BAND = 4
-_MISS_RATE = 0.01
-
 
 def similar_subjects(triples: DataFrame, threshold: float, min_facts: int = 1) -> DataFrame:
     """``(left_s, right_s, similarity)`` for subjects at least ``threshold`` alike, left first."""
@@ -87,25 +80,8 @@ def _buckets(facts: DataFrame, threshold: float) -> DataFrame:
     tiers = shared.groupBy("s", "size", "subjects").count()
     tiers = tiers.withColumn("rest", F.sum("count").over(commonest_first))
     tiers = tiers.where(F.col("rest") >= threshold * F.col("size")).select("s", "subjects", "rest")
-
-    crowded = F.col("subjects") > CROWDED
     rarest = lookup(shared, tiers, "s", "subjects")
-    rarest, seen = measure(materialize, rarest, crowded=F.count_if(crowded))
-    buckets = rarest.where(~crowded).select(F.col("fact").alias("bucket"), "s", "size", "rest")
-    if not seen["crowded"]:
-        return buckets
-    affected = lookup(facts, rarest.where(crowded).select("s").distinct(), "s", how="semi")
-    banded = lookup(rarest.where(crowded), _minhash_bands(affected, threshold), "s")
-    split = banded.select(F.xxhash64("fact", "band"), "s", "size", "rest")
-    return materialize(buckets.union(split))
-
-
-def _minhash_bands(facts: DataFrame, threshold: float) -> DataFrame:
-    """``(s, band)``, with enough bands that subjects at the threshold nearly always share one."""
-    bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    numbered = facts.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    minima = (F.min(F.xxhash64("fact", "number", F.lit(k))) for k in range(_HASHES_PER_BAND))
-    return numbered.groupBy("s", "number").agg(F.xxhash64(*minima).alias("band")).drop("number")
+    return materialize(rarest.select(F.col("fact").alias("bucket"), "s", "size", "rest"))
 
 
 def _verify(candidates: DataFrame, facts: DataFrame) -> DataFrame:

@@ -25,8 +25,7 @@ def approx_similar_subjects(spark: SparkSession, tables: str) -> DataFrame:
     return similarity.similar_subjects(triples, threshold=0.6, min_facts=5)
 
 
-# Every pair that the search looks for. The search may miss a few.
-ALL_SIMILAR_SUBJECTS_SQL = sql.statement(
+APPROX_SIMILAR_SUBJECTS_SQL = sql.statement(
     """
     facts AS (
       SELECT *, count(*) OVER (PARTITION BY s) AS size FROM (SELECT DISTINCT s, p, o FROM triples)
