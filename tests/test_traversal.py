@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, frame
-from triplesift.operators import components, traversal
+from triplesift.operators import components, reports, traversal
 
 LINKS = "a string, b string"
 NODES = "node string"
@@ -72,15 +72,23 @@ def test_shortcuts_keep_the_shortest_distances(spark):
     assert_rows(found, brute_force.hops_from(links, starts).items())
 
 
-def test_the_closure_follows_chains_cycles_and_diamonds(spark):
+def test_origins_follow_chains_cycles_and_diamonds(spark):
     links = chain(9) + random_links(2, 25, 35)
-    expected = [
-        (source, target)
-        for source in {a for a, _ in links}
-        for target in brute_force.hops_from(links, [source])
-        if target != source
-    ]
-    assert_rows(traversal.transitive_closure(frame(spark, links, LINKS)), expected)
+    origins = {a for a, _ in links} | {"unlinked"}
+    expected = [(origin, node) for origin in origins for node in brute_force.hops_from(links, [origin])]
+    found = traversal.reachable(frame(spark, links, LINKS), frame(spark, zip(origins), NODES))
+    assert_rows(found, expected)
+
+
+def test_members_climb_a_deep_chain_and_cycle_without_their_pairs(spark, monkeypatch):
+    passes = count_calls(monkeypatch, traversal, "join_many")
+    links = chain(2000) + [(f"r{n}", f"r{(n + 1) % 2000}") for n in range(2000)]
+    triples = [(a, "below", b) for a, b in links] + [("x", "type", "c0"), ("y", "type", "r7")]
+    scored = frame(spark, [("x", 0.5), ("y", 0.5)], "term string, score double")
+    found = reports.class_importance(frame(spark, triples), scored, "type", "below")
+    classes = {name for link in links for name in link}
+    assert_rows(found, [(name, int(name in ("c0", "r7")), 1, 0.5) for name in classes])
+    assert len(passes) <= 13
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from triplesift.functions.numeric import exceeds
 from triplesift.functions.terms import SPO, is_literal, literal_text, term_kind
 from triplesift.operators.filters import FilterMode, high_terms, mark_terms, mean_score
-from triplesift.operators.traversal import transitive_closure
+from triplesift.operators.traversal import reachable
 from triplesift.operators.triples import distinct_entities, term_degrees, unpivot
 from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import materialize
@@ -85,11 +85,11 @@ def class_importance(
         .groupBy(party.alias("party"), "class_term")
         .agg(F.count("*").alias("size"), F.zeroifnull(F.sum("score")).alias("score"))
     )
-    ancestors = transitive_closure(triples.where(F.col("p") == subclass_predicate).select("s", "o"))
-    inherited = join_many(parties.withColumnRenamed("class_term", "source"), ancestors, "source")
-    arrivals = parties.withColumn("direct", F.col("size")).union(
-        inherited.select("party", "target", "size", "score", F.lit(0))
-    )
+    hierarchy = triples.where(F.col("p") == subclass_predicate).select("s", "o")
+    ancestors = reachable(hierarchy, parties.select("class_term")).toDF("origin", "class_term")
+    arrivals = join_many(parties.withColumnRenamed("class_term", "origin"), ancestors, "origin")
+    at_home = F.col("origin") == F.col("class_term")
+    arrivals = arrivals.withColumn("direct", F.when(at_home, F.col("size")).otherwise(0))
     once = arrivals.groupBy("party", "class_term").agg(
         *(F.max(figure).alias(figure) for figure in ("direct", "size", "score"))
     )

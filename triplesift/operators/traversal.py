@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplesift.plans.lineage import counted, materialize, measure
+from triplesift.plans.lineage import counted, materialize, measure, release
 from triplesift.plans.skew import join_many, lookup, lookup_distinct
 
 
@@ -51,31 +51,36 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
 
     paths, before = measure(materialize, paths, **progress)
     while True:
-        paths, after = measure(materialize, _relax_and_skip(paths), **progress)
+        earlier, (paths, after) = paths, measure(materialize, _relax_and_skip(paths), **progress)
+        release(earlier)
         if after == before:
             return paths.where(is_distance).select("target", "length").toDF("node", "hops")
         before = after
 
 
-def transitive_closure(links: DataFrame) -> DataFrame:
-    """Each ``(source, target)`` of two different nodes that some path connects.
+def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """``(origin, node)`` for each of a one-column table of origins and all that it reaches.
 
-    Only the pairs at exactly the longest distance so far are extended, which doubles that
-    distance on each pass. The result can be quadratic in a hierarchy's depth, not in its width.
+    An origin reaches itself. Origins are handed along the links, which skip as in
+    :func:`shortest_hops`, so no pair of two other nodes is ever listed.
     """
-    different = F.col("source") != F.col("target")
-    direct = links.toDF("source", "target").where(different).distinct()
-    pairs, covered = direct.withColumn("length", F.lit(1)), 1
+    source, ways_in = F.col("source"), F.col("ways_in")
+    links = materialize(links.toDF("source", "target").where(source != F.col("target")).distinct())
+    origins = origins.toDF("origin").distinct().withColumn("node", F.col("origin"))
+    reached, size = counted(materialize, origins)
     while True:
-        pairs, seen = measure(materialize, pairs, longest=F.max("length"))
-        if seen["longest"] != covered:
-            return pairs.select("source", "target")
-        farthest = pairs.where(F.col("length") == covered).select("source", "target")
-        onward = pairs.withColumnRenamed("source", "middle")
-        longer = join_many(farthest.toDF("source", "middle"), onward, "middle").where(different)
-        longer = longer.select("source", "target", F.col("length") + covered)
-        pairs = pairs.union(longer).groupBy("source", "target").agg(F.min("length").alias("length"))
-        covered *= 2
+        onward = join_many(reached.toDF("origin", "source"), links, "source").drop("source")
+        entries = links.groupBy("target").agg(F.count("*"), F.max(source))
+        entered = lookup(links, entries.toDF("source", "ways_in", "parent"), "source")
+        start = F.when(ways_in == 1, F.col("parent")).otherwise(source).alias("source")
+        skipping = entered.select(start, "target").where(source != F.col("target")).distinct()
+        spent, before = (reached, links), size
+        reached, size = counted(materialize, reached.union(onward).distinct())
+        if size == before:
+            release(*spent)
+            return reached
+        links = materialize(skipping)
+        release(*spent)
 
 
 def _relax_and_skip(paths: DataFrame) -> DataFrame:
