@@ -15,6 +15,7 @@ from triplesift.jobs.reduce import reduce_files
 from triplesift.operators.filters import FilterMode
 from triplesift.operators.walk import DEFAULT_SETTINGS, WalkSettings
 from triplesift.queries import catalog
+from triplesift.queries.outputs import outputs_under
 from triplesift.session import build_session
 from triplesift.sources.ntriples import read_numbered_lines
 from triplesift.sources.run_folder import RunFolder, Stage
@@ -29,6 +30,7 @@ _ARGUMENTS = {
     "name": {"choices": catalog.QUERIES, "metavar": "name", "help": "see the queries command"},
     "tables": {"help": "the folder of Parquet tables that the query reads"},
     "output": {"help": "a new Parquet table for the result"},
+    "--files": {"help": "a folder for the runs, exports and models that the query writes"},
     "--modes": {"choices": MODES, "nargs": "+", "default": MODES, "help": "default: all four"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line"},
     "--sort-ids": {"action": "store_true", "help": "number triples and terms in sorted order"},
@@ -69,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     add("reduce", _reduce, "source", "root", "--modes", *_WALK)
     add("load", _load, "source", "root", "--strict")
     add("validate", _validate, "source", "quarantine")
-    add("query", _query, "name", "tables", "output")
+    add("query", _query, "name", "tables", "output", "--files")
     commands.add_parser("queries", help="List the named queries.")
     return parser
 
@@ -111,7 +113,8 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query and store its result."""
-    catalog.QUERIES[options.name](spark, options.tables).write.parquet(options.output)
+    with outputs_under(options.files):
+        catalog.QUERIES[options.name](spark, options.tables).write.parquet(options.output)
 
 
 def _settings(options: argparse.Namespace) -> WalkSettings:

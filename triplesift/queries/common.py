@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from triplesift.operators.dictionaries import decode_scores
 from triplesift.operators.sparse import stored_cells
 from triplesift.plans.lineage import checkpoint, scratch_path
+from triplesift.queries.outputs import output_path
 from triplesift.sources.ntriples import write_dump, write_ntriples
 from triplesift.sources.run_folder import RunFolder, Stage
 from triplesift.sources.tables import read_table, read_tables
@@ -22,7 +23,7 @@ STORED_TABLES = {
 
 def new_run(spark: SparkSession) -> RunFolder:
     """An empty run in the shared folder."""
-    return RunFolder(spark, scratch_path(spark, "run"))
+    return RunFolder(spark, output_path(spark, "run"))
 
 
 def stored_run(spark: SparkSession, tables: str, *stages: Stage) -> RunFolder:
@@ -58,5 +59,5 @@ def named_matrix(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def exported(triples: DataFrame, label: str) -> DataFrame:
     """Write rows to a new folder of N-Triples files, and return them without recomputing them."""
     triples = checkpoint(triples)
-    write_ntriples(triples, scratch_path(triples.sparkSession, label))
+    write_ntriples(triples, output_path(triples.sparkSession, label))
     return triples

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from triplesift.jobs import load
 from triplesift.plans.concurrency import together
-from triplesift.plans.lineage import scratch_path
 from triplesift.queries import sql
 from triplesift.queries.common import dump_files, named_matrix
+from triplesift.queries.outputs import output_path
 from triplesift.sources.matrix_text import read_matrix_text, write_matrix_text
 from triplesift.sources.ntriples import read_lines, write_ntriples
 from triplesift.sources.tables import read_table
@@ -19,7 +19,7 @@ from triplesift.sources.tables import read_table
 
 def ntriples_read(spark: SparkSession, tables: str) -> DataFrame:
     """Load the dump's files into a table of canonical triples, setting malformed lines aside."""
-    return load.load_files(spark, dump_files(spark, tables), scratch_path(spark, "load"))
+    return load.load_files(spark, dump_files(spark, tables), output_path(spark, "load"))
 
 
 NTRIPLES_READ_SQL = sql.statement(sql.STATEMENTS, "SELECT s, p, o FROM statements")
@@ -28,7 +28,7 @@ NTRIPLES_READ_SQL = sql.statement(sql.STATEMENTS, "SELECT s, p, o FROM statement
 def ntriples_validate(spark: SparkSession, tables: str) -> DataFrame:
     """Count each dump file's good and bad lines, and quarantine the bad ones."""
     lines = read_table(spark, tables, "dump_lines")
-    return load.validate_lines(lines, scratch_path(spark, "quarantine"))
+    return load.validate_lines(lines, output_path(spark, "quarantine"))
 
 
 NTRIPLES_VALIDATE_SQL = sql.statement(
@@ -46,7 +46,7 @@ NTRIPLES_VALIDATE_SQL = sql.statement(
 
 def ntriples_write(spark: SparkSession, tables: str) -> DataFrame:
     """Export the graph as N-Triples files, and return the lines that were written."""
-    folder = scratch_path(spark, "export")
+    folder = output_path(spark, "export")
     write_ntriples(read_table(spark, tables, "triples"), folder)
     return read_lines(spark.read, folder).select("line_text")
 
@@ -56,7 +56,7 @@ NTRIPLES_WRITE_SQL = "SELECT s || ' ' || p || ' ' || o || ' .' AS line_text FROM
 
 def matrix_export(spark: SparkSession, tables: str) -> DataFrame:
     """Write matrices ``a`` and ``b`` as ``i,j,value`` text, a folder each, and load them again."""
-    root = scratch_path(spark, "matrices")
+    root = output_path(spark, "matrices")
 
     def round_trip(name: str) -> DataFrame:
         write_matrix_text(named_matrix(spark, tables, name), f"{root}/{name}")

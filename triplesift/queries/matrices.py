@@ -109,12 +109,12 @@ def matrix_divide_scalar(spark: SparkSession, tables: str) -> DataFrame:
     """All matrices divided by one number: the most columns that any of them has."""
     entries = read_table(spark, tables, "matrix_cells")
     cells = sparse.stored_cells(entries).select("matrix_name", "i", "j", "val")
-    return sparse.divide_by_number(cells, sparse.infer_shape(entries).n_cols)
+    return sparse.divide_by_number(cells, sparse.infer_shape(entries.dropna(subset="val")).n_cols)
 
 
 MATRIX_DIVIDE_SCALAR_SQL = sql.statement(
     sql.MATRICES,
-    "SELECT matrix_name, i, j, val / (SELECT max(j) + 1 FROM matrix_cells) AS val FROM cells",
+    "SELECT matrix_name, i, j, val / (SELECT max(j) + 1 FROM cells) AS val FROM cells",
 )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triplesift.operators.filters import high_terms
-from triplesift.plans.lineage import scratch_path
 from triplesift.queries import sql
+from triplesift.queries.outputs import output_path
 from triplesift.sources.tables import read_table, read_tables
 from triplesift.streaming import edits, live_graph
 from triplesift.streaming.ingest import TripleIngest
@@ -17,7 +17,7 @@ BATCHES = 3
 
 def stream_ntriples_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Count each triple's statements and files while the dump's files arrive."""
-    job = TripleIngest(spark, scratch_path(spark, "ingest"))
+    job = TripleIngest(spark, output_path(spark, "ingest"))
     replay_dump(read_table(spark, tables, "dump_lines"), job.start, BATCHES)
     return job.read()
 
@@ -33,7 +33,7 @@ STREAM_NTRIPLES_INGEST_SQL = sql.statement(
 
 def stream_triple_state(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each edited triple's current state, despite late and repeated edits."""
-    job = edits.TripleStates(spark, scratch_path(spark, "triple-states"))
+    job = edits.TripleStates(spark, output_path(spark, "triple-states"))
     replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read()
 
@@ -50,7 +50,7 @@ STREAM_TRIPLE_STATE_SQL = sql.statement(
 
 def stream_entity_degrees(spark: SparkSession, tables: str) -> DataFrame:
     """Keep every entity's degree current while triples are added to and deleted from the graph."""
-    job = live_graph.LiveDegrees(spark, scratch_path(spark, "degrees"))
+    job = live_graph.LiveDegrees(spark, output_path(spark, "degrees"))
     job.start_with(read_table(spark, tables, "triples"))
     replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read()
@@ -68,7 +68,7 @@ STREAM_ENTITY_DEGREES_SQL = sql.statement(
 def stream_filter_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Pass on only the edits whose subject or object scored above the mean in the stored run."""
     terms = high_terms(*read_tables(spark, tables, "stored_entities", "stored_entity_scores"))
-    job = edits.ChangeFilter(terms, scratch_path(spark, "change-filter"))
+    job = edits.ChangeFilter(terms, output_path(spark, "change-filter"))
     replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read()
 
@@ -85,7 +85,7 @@ STREAM_FILTER_CHANGES_SQL = sql.statement(
 
 def stream_predicate_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Count edits per predicate and hour, to see when the graph is due for a new ranking."""
-    job = edits.PredicateActivity(spark, scratch_path(spark, "activity"))
+    job = edits.PredicateActivity(spark, output_path(spark, "activity"))
     replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read()
 
@@ -103,7 +103,7 @@ STREAM_PREDICATE_ACTIVITY_SQL = sql.statement(
 
 def stream_new_entities(spark: SparkSession, tables: str) -> DataFrame:
     """Give lasting ids to the terms that the edits bring in and the stored dictionary lacks."""
-    job = edits.GrowingDictionary(spark, scratch_path(spark, "dictionary"))
+    job = edits.GrowingDictionary(spark, output_path(spark, "dictionary"))
     job.start_with(read_table(spark, tables, "stored_entities"))
     replay_changes(read_table(spark, tables, "triple_changes"), job.start, BATCHES)
     return job.read_new()
@@ -122,7 +122,7 @@ NEW_TERMS_SQL = sql.statement(
 
 def stream_rerank(spark: SparkSession, tables: str) -> DataFrame:
     """Build a graph from the edits alone, and publish fresh entity scores after each batch."""
-    job = live_graph.LiveRanking(spark, scratch_path(spark, "live-ranking"))
+    job = live_graph.LiveRanking(spark, output_path(spark, "live-ranking"))
     replay_changes(read_table(spark, tables, "triple_changes"), job.start, batches=2)
     return job.read()
 

@@ -12,9 +12,10 @@ from triplesift.operators import dictionaries, sparse, transitions, triples
 from triplesift.operators.filters import FilterMode
 from triplesift.operators.graph import Graph
 from triplesift.plans.concurrency import together
-from triplesift.plans.lineage import checkpoint, measure, scratch_path, store
+from triplesift.plans.lineage import checkpoint, measure, store
 from triplesift.queries import sql
 from triplesift.queries.common import new_run
+from triplesift.queries.outputs import output_path
 from triplesift.sources.run_folder import Stage
 from triplesift.sources.statistics import write_statistics
 from triplesift.sources.tables import read_table
@@ -103,7 +104,7 @@ def graph_statistics(spark: SparkSession, tables: str) -> DataFrame:
     }
     counts = triples.counts_by_group(read_table(spark, tables, "triples"), "dataset")
     counts, figures = measure(checkpoint, counts, **whole)
-    write_statistics(spark, scratch_path(spark, "statistics"), **figures)
+    write_statistics(spark, output_path(spark, "statistics"), **figures)
     return counts
 
 
