@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, frame, iri, rows_of, run_sql, triples_of
-from triplesift.learning import communities, embeddings, links, low_rank, scores
+from triplesift.learning import classes, communities, embeddings, links, low_rank, scores
+from triplesift.operators import dense
 from triplesift.operators.graph import Graph
 from triplesift.queries import models, sql
+from triplesift.queries.outputs import output_path, outputs_under
 from triplesift.sources.matrix_text import MATRIX_SCHEMA
-from triplesift.sources.tables import TYPE
+from triplesift.sources.tables import TYPE, read_tables
 
 LINKS_SQL = f"""
 SELECT DISTINCT s, o FROM triples WHERE s[1] = '<' AND o[1] = '<' AND s <> o AND p <> '{TYPE}'
@@ -68,6 +70,16 @@ def test_a_saved_model_scores_new_entities(spark, tmp_path):
     assert guesses == pytest.approx({iri("x"): np.log(4), iri("y"): np.log(2)}, abs=0.01)
 
 
+def test_the_model_that_the_query_saves_can_be_loaded(spark, small_tables, tmp_path):
+    with outputs_under(str(tmp_path)):
+        learned = models.learn_entity_scores(spark, small_tables)
+        with pytest.raises(FileExistsError):
+            output_path(spark, "score-model")
+    entities, triples = read_tables(spark, small_tables, "stored_entities", "stored_triples")
+    again = scores.estimate(str(tmp_path / "score-model"), entities.select("term"), triples)
+    assert_rows(again, rows_of(learned.join(entities, "entity_id").select("term", "predicted")))
+
+
 def test_classes_beat_the_commonest_and_ignore_held_out_ones(spark, medium_tables, tmp_path):
     stated = set(rows_of(run_sql(medium_tables, f"SELECT s, o FROM triples WHERE p = '{TYPE}'")))
     subjects = rows_of(run_sql(medium_tables, "SELECT DISTINCT s FROM triples"))
@@ -88,6 +100,29 @@ def test_classes_beat_the_commonest_and_ignore_held_out_ones(spark, medium_table
     assert_rows(models.learn_entity_classes(spark, tampered), rows)
 
 
+def test_classes_are_learned_however_many_share_a_predicate(spark):
+    members = [(f"{a}-{b}-{n}", f"{a}-{b}") for a in range(30) for b in range(30) for n in range(4)]
+    usage = [(s, f"{side}{name.split('-')[side]}") for s, name in members for side in (0, 1)]
+    usage = frame(spark, usage, "s string, p string")
+    known = frame(spark, (row for row in members if row[0][-1] != "0"), "s string, class_term string")
+    assert_rows(classes.ClassModel.fit(usage, known).predict(usage), members)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_closure_rates_count_every_path_through_hubs(spark):
+    pick = random.Random(4).randrange
+    known = {(pick(60), pick(60)) for _ in range(400)} | {(0, n) for n in range(80)}
+    known = {(s, o) for s, o in known | {(n, 0) for n in range(0, 90, 2)} if s != o}
+    out = Counter(s for s, _ in known)
+    paths = [(s, via, o) for s, via in known for middle, o in known if via == middle and s != o]
+    expected = {
+        size: np.mean([(s, o) in known for s, via, o in paths if out[via].bit_length() == size + 1])
+        for size in {out[via].bit_length() - 1 for _, via, _ in paths}
+    }
+    table = frame(spark, known, "s long, o long")
+    assert links.closure_rates(table, links.link_counts(table)) == pytest.approx(expected)
+
+
 def suggestions_by_subject(table, known: set[tuple], k: int) -> dict[str, list[str]]:
     """Each subject's suggestions in order, once they are known to be complete and allowed."""
     objects, found = {o for _, o in known}, {s: [] for s, _ in known}
@@ -158,6 +193,16 @@ def test_strongest_directions_of_awkward_matrices(spark, cells, rank):
     assert_strongest(found, cells, rank)
 
 
+def test_equal_singular_values_take_few_products(spark, monkeypatch):
+    products, multiply = [], dense.multiply_sparse
+    monkeypatch.setattr(
+        dense, "multiply_sparse", lambda *a, **k: products.append(1) or multiply(*a, **k)
+    )
+    cells = [(n, n, 2.0) for n in range(100)]
+    assert_strongest(low_rank.strongest_directions(frame(spark, cells, MATRIX_SCHEMA), 5), cells, 5)
+    assert len(products) <= 5
+
+
 def test_communities_of_the_tables_are_dense(spark, medium_tables):
     known = rows_of(run_sql(medium_tables, LINKS_SQL))
     rows = rows_of(models.entity_communities(spark, medium_tables))
@@ -175,6 +220,12 @@ def test_loosely_joined_cliques_are_told_apart(spark):
     assert_rows(found, [(term, clique[0]) for clique in cliques for term in clique])
 
 
+def test_a_search_that_cannot_converge_in_time_fails(spark, monkeypatch):
+    monkeypatch.setattr(communities, "SAFETY_LIMIT", 1)
+    with pytest.raises(RuntimeError, match="still moving"):
+        communities.find_communities(frame(spark, combinations("abcdef", 2), "s string, o string"))
+
+
 def test_embeddings_bring_held_out_neighbours_close(spark, medium_tables):
     every = rows_of(run_sql(medium_tables, LINKS_SQL))
     hidden = {frozenset(link) for link in every if held_out(" ".join(link), 10)}
@@ -198,3 +249,15 @@ def test_related_entities_are_the_nearest_others(spark, monkeypatch):
     terms = frame(spark, zip(["a", "a", "c", None, "unknown"]), "term string")
     expected = [("a", 1, "b", 0.8), ("a", 2, "c", 0.0), ("c", 1, "b", 0.6), ("c", 2, "a", 0.0)]
     assert_rows(embeddings.related_entities(vectors, terms, 2), expected)
+
+
+def test_the_queries_embed_every_term_and_relate_the_listed_ones(spark, small_tables):
+    vectors = dict(rows_of(models.entity_embeddings(spark, small_tables)))
+    triples = rows_of(run_sql(small_tables, "SELECT s, p, o FROM triples"))
+    assert vectors.keys() == {term for triple in triples for term in triple}
+    listed = {term for (term,) in rows_of(run_sql(small_tables, "SELECT term FROM topic_terms"))}
+    related, matrix = rows_of(models.related_entities(spark, small_tables)), list(vectors.values())
+    assert {row[0] for row in related} == listed & vectors.keys()
+    for term in listed & vectors.keys():
+        nearest = np.sort(np.dot(matrix, vectors[term]))[-2:-12:-1]
+        assert [row[3] for row in related if row[0] == term] == pytest.approx(nearest, abs=1e-5)

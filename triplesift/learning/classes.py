@@ -1,8 +1,8 @@
 """Predict a subject's class from the predicates that it uses.
 
 The model is naive Bayes restricted to positive evidence: a predicate speaks for a class if the
-class is both common among its subjects and more common there than overall. It is kept as tables,
-so neither the number of predicates nor the number of classes has to fit one machine.
+class is more common among its subjects than overall. It is kept as tables, so neither the number
+of predicates nor the number of classes has to fit one machine.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from triplesift.plans.lineage import materialize, measure
 from triplesift.plans.skew import join_many, lookup
 
-# The share of a predicate's subjects that a class must hold; at most 20 classes can.
-MIN_SHARE = 0.05
 # A predicate's class shares are pulled towards the overall ones by this many imagined subjects.
 SMOOTHING = 30
 
@@ -53,8 +51,8 @@ class ClassModel:
         counts = lookup(counts, counts.groupBy("p").agg(F.sum("count").alias("users")), "p")
         share, prior = F.col("count") / F.col("users"), F.col("size") / (seen["total"] or 1)
         smoothed = (F.col("count") + SMOOTHING * prior) / (F.col("users") + SMOOTHING)
-        common = lookup(counts.where(share >= MIN_SHARE), sizes, "class_term")
-        evidence = common.where(share > prior).select(
+        telling = lookup(counts, sizes, "class_term").where(share > prior)
+        evidence = telling.select(
             "p",
             "class_term",
             F.log(smoothed / prior).alias("weight"),
@@ -63,10 +61,17 @@ class ClassModel:
         return cls(materialize(evidence), seen["commonest"])
 
     def predict(self, usage: DataFrame) -> DataFrame:
-        """``(s, predicted)`` for every subject in ``usage``."""
-        votes = lookup(usage, self.evidence, "p", how="left")
+        """``(s, predicted)`` for every subject in ``usage``.
+
+        Subjects with the same predicates get the same answer, so only one of them is scored.
+        """
+        digests = (F.bit_xor(F.xxhash64(F.lit(seed), "p")) for seed in (0, 1))
+        subjects = materialize(usage.groupBy("s").agg(F.struct(*digests).alias("profile")))
+        examples = materialize(subjects.groupBy("profile").agg(F.min("s").alias("s")))
+        profiles = materialize(lookup(usage.dropna(), examples, "s").drop("s"))
+        votes = join_many(profiles, self.evidence, "p").groupBy("profile", "class_term")
         # Rounding keeps the order of summation from deciding between equally likely classes.
-        doubt = F.round(-F.sum("weight") - F.max("log_prior"), 9).alias("doubt")
-        order = F.when(F.col("doubt").isNotNull(), F.struct("doubt", "class_term"))
-        best = F.coalesce(F.min_by("class_term", order), F.lit(self.commonest))
-        return votes.groupBy("s", "class_term").agg(doubt).groupBy("s").agg(best.alias("predicted"))
+        doubts = votes.agg(F.round(-F.sum("weight") - F.max("log_prior"), 9).alias("doubt"))
+        likeliest = F.min_by("class_term", F.struct("doubt", "class_term")).alias("predicted")
+        answered = lookup(subjects, doubts.groupBy("profile").agg(likeliest), "profile", how="left")
+        return answered.select("s", F.coalesce("predicted", F.lit(self.commonest)).alias("predicted"))

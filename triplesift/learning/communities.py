@@ -1,31 +1,33 @@
 """Densely linked communities, by a parallel form of the Louvain method.
 
-On each level, nodes move for a few passes to the neighbouring community that raises modularity
-most. The communities then become the nodes of the next, smaller level. Only a random part of the
-nodes moves in a pass, because neighbours that move at once would merely swap places.
+On each level, nodes move to the neighbouring community that raises modularity most, until a pass
+no longer raises it. The communities then become the nodes of the next, smaller level. Only a random
+part of the nodes moves in a pass, because neighbours that move at once would merely swap places.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplesift.functions.numeric import hash_uniform
 from triplesift.operators.components import name_groups
 from triplesift.operators.term_index import TermIndex
-from triplesift.plans.lineage import checkpoint, materialize, measure
+from triplesift.plans.lineage import checkpoint, materialize, measure, release
 from triplesift.plans.skew import HotKeys, lookup, lookup_each
 
 MOVING_SHARE = 0.75
+# A search that needs more passes on a level than this, or more levels, fails.
+SAFETY_LIMIT = 200
 
 
-def find_communities(
-    links: DataFrame, max_levels: int = 20, passes: int = 3, min_gain: float = 0.15
-) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """``(term, community)`` for both ends of each link in a two-column table.
 
-    Links have no direction or weight. A community is named after its smallest term. The search
-    ends once a level accounts for less than the share ``min_gain`` of the modularity reached.
+    Links have no direction or weight. A community is named after its smallest term. Passes, and
+    then levels, end once one of them gains no more modularity than ``tolerance``.
     """
     links = checkpoint(links.toDF("a", "b").where(F.col("a") != F.col("b")))
     index = TermIndex.of(links, ["a", "b"])
@@ -35,21 +37,41 @@ def find_communities(
     nodes, total, modularity = _singletons(edges)
 
     members = index.terms.select("term", "id")
-    for level in range(max_levels):
-        hubs = HotKeys.from_counts(nodes, "id", "degree")
-        for turn in range(passes):
-            nodes = materialize(_move(edges, nodes, hubs, total, seed=level * passes + turn))
-        groups = nodes.select("id", "community")
+    for level in range(SAFETY_LIMIT):
+        hubs, spent = HotKeys.from_counts(nodes, "id", "degree"), [edges, nodes]
+        settled = _settle(edges, nodes, hubs, total, tolerance, seed=level * SAFETY_LIMIT)
+        groups = settled.select("id", "community")
         edges = materialize(_coarsen(edges, groups, hubs))
         nodes, _, reached = _singletons(edges)
         gain, modularity = reached - modularity, reached
         if gain > 0:
             members = checkpoint(lookup(members, groups, "id").select("term", "community"))
             members = members.toDF("term", "id")
-        if gain <= min_gain * abs(modularity):
-            break
-    named = name_groups(members.toDF("term", "group"))
-    return named.select("term", F.col("name").alias("community"))
+        release(*spent, settled)
+        if gain <= tolerance:
+            named = name_groups(members.toDF("term", "group"))
+            return named.select("term", F.col("name").alias("community"))
+    raise RuntimeError(f"communities were still merging after {SAFETY_LIMIT} levels")
+
+
+def _settle(
+    edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, tolerance: float, seed: int
+) -> DataFrame:
+    """The best division of one level's nodes that the passes reach."""
+    best, best_merit = nodes, -math.inf
+    figures = {"merit": F.zeroifnull(F.sum("merit")), "restless": F.count_if("restless")}
+    for turn in range(SAFETY_LIMIT):
+        moved, seen = measure(materialize, _move(edges, nodes, hubs, total, seed + turn), **figures)
+        gain = seen["merit"] - best_merit
+        worse, best = (best, nodes) if gain > 0 else (nodes, best)
+        # The level's first table stays, as the hubs are read from it.
+        if turn > 1:
+            release(worse)
+        if gain <= tolerance or not seen["restless"]:
+            release(moved)
+            return best
+        nodes, best_merit = moved, seen["merit"]
+    raise RuntimeError(f"nodes were still moving after {SAFETY_LIMIT} passes")
 
 
 def _singletons(edges: DataFrame) -> tuple[DataFrame, float, float]:
@@ -60,16 +82,20 @@ def _singletons(edges: DataFrame) -> tuple[DataFrame, float, float]:
     )
     total = F.sum("degree")
     modularity = F.zeroifnull(F.sum("inside")) / total - F.sum(F.col("degree") ** 2) / total**2
+    nodes = nodes.withColumn("community", F.col("id"))
     nodes, seen = measure(materialize, nodes, total=total, modularity=modularity)
-    nodes = nodes.select("id", "degree", F.col("id").alias("community"))
     return nodes, seen["total"] or 1.0, seen["modularity"] or 0.0
 
 
 def _move(edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, seed: int) -> DataFrame:
-    """``(id, degree, community)`` after one pass."""
+    """``(id, degree, community)`` after one pass, and two figures on the division before it.
+
+    These are a node's ``merit``, its part of the modularity but for a constant, and whether it was
+    ``restless``, with a better community to go to.
+    """
+    nodes = nodes.select("id", "degree", "community")
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    moving = hash_uniform("a", seed=seed) < MOVING_SHARE
-    outward = edges.where(moving & (F.col("a") != F.col("b")))
+    outward = edges.where(F.col("a") != F.col("b"))
     ties = lookup(outward, nodes.select(F.col("id").alias("b"), "community"), "b", hot=hubs)
     # Staying is always an option, even without a neighbour in the same community.
     options = ties.select(F.col("a").alias("id"), "community", "weight").union(
@@ -85,7 +111,13 @@ def _move(edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, seed:
     # Equal gains are common. The tiny extra settles them by hash rather than by row order.
     tie_break = F.when(at_home, 1.0).otherwise(hash_uniform("community", seed=seed)) / (2 * total)
     gain = F.col("weight") - degree * others / total + tie_break
-    return options.groupBy("id", "degree").agg(F.max_by("community", gain).alias("community"))
+    merit = F.when(at_home, (F.col("weight") - degree * F.col("volume") / total) / total)
+    wanted, moving = F.max_by("community", gain), hash_uniform("id", seed=seed) < MOVING_SHARE
+    return options.groupBy("id", "degree", "home").agg(
+        F.when(moving, wanted).otherwise(F.col("home")).alias("community"),
+        (wanted != F.col("home")).alias("restless"),
+        F.sum(merit).alias("merit"),
+    )
 
 
 def _coarsen(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:

@@ -3,7 +3,7 @@
 Two routes lead from a subject to a candidate, and a candidate's chance is that of its best route:
 
 * through an entity that the subject links to. How often such a path is closed by a direct link is
-  learned from the graph, separately for each size of the middle entity;
+  learned from all paths of the graph, separately for each size of the middle entity;
 * through popularity: the share of all subjects that link to the candidate.
 
 Along any one route, the candidates' order is that of their popularity. A subject with ``d`` links
@@ -13,13 +13,15 @@ exact top ``k``. A hub is therefore never expanded in full for the subjects that
 
 from __future__ import annotations
 
+from itertools import chain, permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplesift.operators.term_index import TermIndex
 from triplesift.plans.lineage import checkpoint, materialize, measure
 from triplesift.plans.ordering import number_rows, top_per_group
-from triplesift.plans.skew import lookup
+from triplesift.plans.skew import join_many, lookup, lookup_each
 
 # A long read is cut into pieces of this many candidates, so that no single row grows large.
 _PIECE = 10_000
@@ -30,27 +32,52 @@ def suggest_links(links: DataFrame, k: int) -> DataFrame:
     links = checkpoint(links.select("s", "o"))
     index = TermIndex.of(links, ["s", "o"])
     known = index.encode(links, ["s", "o"]).select("s_id", "o_id").toDF("s", "o")
-    nodes, totals = measure(materialize, _link_counts(known), subjects=F.count_if(F.col("out") > 0))
+    nodes, totals = measure(materialize, link_counts(known), subjects=F.count_if(F.col("out") > 0))
 
     routes = _read_routes(known, nodes, k).where(F.col("s") != F.col("o"))
-    # A hub may reach another hub by very many paths, so they are counted before the next join.
-    routes = routes.groupBy("s", "o", "popularity", "size_class").count()
-    routes = materialize(routes.join(known.withColumn("linked", F.lit(1)), ["s", "o"], "left"))
-    paths = routes.where(F.col("size_class").isNotNull())
-    closed = F.sum(F.zeroifnull("linked") * F.col("count")) / F.sum("count")
-    # There is one rate per power of two, so at most 64 rows come back.
-    rates = dict(paths.groupBy("size_class").agg(closed).collect())
+    rates = closure_rates(known, nodes)
     by_path = F.lit([rates.get(size, 0.0) for size in range(max(rates, default=0) + 1)])
     chance = F.coalesce(F.get(by_path, "size_class"), F.col("popularity") / totals["subjects"])
 
-    candidates = routes.where(F.col("linked").isNull()).groupBy("s", "o", "popularity")
+    # A hub may reach another hub by very many paths, so they are merged before the next join.
+    candidates = routes.groupBy("s", "o", "popularity").agg(F.max(chance).alias("chance"))
     order = [F.desc("chance"), F.desc("popularity"), "o"]
-    best = top_per_group(candidates.agg(F.max(chance).alias("chance")), "s", order, k)
+    best = top_per_group(materialize(candidates.join(known, ["s", "o"], "anti")), "s", order, k)
     best = best.select("s", "place", "o").toDF("s_id", "place", "o_id")
     return index.decode_columns(best, s_id="s", o_id="o").select("s", "place", "o")
 
 
-def _link_counts(known: DataFrame) -> DataFrame:
+def closure_rates(known: DataFrame, nodes: DataFrame) -> dict[int, float]:
+    """By size class of the middle node, the share of two-link paths that a direct link closes.
+
+    Paths are counted from degrees and never listed. The closed ones lie in triangles, which are
+    followed from lower to higher degree, so that a hub is never the middle of a listed path.
+    """
+    degree = (F.col("out") + F.col("popularity")).alias("degree")
+    corners = materialize(nodes.select("id", F.struct(degree, "id", _size_class("out")).alias("at")))
+    ends = lookup_each(known.where(F.col("s") != F.col("o")), corners, ["s", "o"])
+    rises = F.col("s_at") < F.col("o_at")
+    sides = ends.groupBy(F.least("s_at", "o_at"), F.greatest("s_at", "o_at"))
+    sides = materialize(sides.agg(F.count_if(rises), F.count_if(~rises)).toDF("a", "b", "ab", "ba"))
+
+    wedges = join_many(sides, sides.toDF("b", "c", "bc", "cb"), "b")
+    triangles = wedges.join(sides.toDF("a", "c", "ac", "ca"), ["a", "c"])
+    ways = (
+        (F.col(f"{via}.size_class"), F.col(s + via) * F.col(via + o) * F.col(s + o))
+        for s, via, o in permutations("abc")
+    )
+    closed = triangles.select(F.stack(F.lit(6), *chain(*ways)).alias("size_class", "closed"))
+    paths = nodes.select(_size_class("out"), (F.col("popularity") * F.col("out")).alias("paths"))
+    # A link in both directions makes a path through either end that only leads back.
+    mutual = sides.where(F.col("ab") * F.col("ba") > 0)
+    returns = mutual.select(F.explode(F.array("a.size_class", "b.size_class")), F.lit(-1))
+    counts = paths.union(returns).unionByName(closed, allowMissingColumns=True)
+    rate = F.try_divide(F.zeroifnull(F.sum("closed")), F.sum("paths")).alias("rate")
+    # There is one rate per power of two, so at most 64 rows come back.
+    return dict(counts.groupBy("size_class").agg(rate).dropna().collect())
+
+
+def link_counts(known: DataFrame) -> DataFrame:
     """``(id, out, popularity)``: how many links leave and reach each node."""
     ends = known.select(F.posexplode(F.array("s", "o")).alias("end", "id"))
     return ends.groupBy("id").agg(

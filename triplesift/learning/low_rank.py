@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from triplesift.functions.numeric import random_row
 from triplesift.operators import dense, sparse
-from triplesift.plans.lineage import materialize
+from triplesift.plans.lineage import counted, materialize, release
 from triplesift.plans.skew import HotKeys
 
 # Spare vectors in the block make the wanted ones settle sooner.
@@ -29,16 +29,18 @@ def strongest_directions(
     Components count from 1, and there are fewer than ``k`` if the matrix's rank is lower.
     ``tolerance`` is the relative error aimed at for the singular values.
     """
-    matrix = materialize(matrix.select("i", "j", "val"))
+    matrix, cells = counted(materialize, matrix.select("i", "j", "val"))
     width = k + OVERSAMPLING
     columns = matrix.select(F.col("j").alias("i")).distinct()
     block = columns.withColumn("vals", random_row("i", width, seed))
 
     sides = [(side, HotKeys.from_sample(side, "j")) for side in (matrix, sparse.transpose(matrix))]
-    history = []
-    while not _has_settled(history, k, tolerance):
+    history, spent = [], []
+    while not _has_settled(history, k, tolerance, cells):
         for side, hot in sides:
             product = materialize(dense.multiply_sparse(side, block, width, hot))
+            release(*spent)
+            spent = [product]
             block, strengths = dense.orthonormalize(product, width)
             history.append(strengths)
             width = len(strengths)
@@ -51,7 +53,7 @@ def strongest_directions(
     return _components(block, list(lengths))
 
 
-def _has_settled(history: list[np.ndarray], k: int, tolerance: float) -> bool:
+def _has_settled(history: list[np.ndarray], k: int, tolerance: float, cells: int) -> bool:
     """Judge by the singular values of each product so far whether the top ``k`` are found."""
     if len(history) < 3:
         return False
@@ -61,7 +63,11 @@ def _has_settled(history: list[np.ndarray], k: int, tolerance: float) -> bool:
         return False
     if len(history[-1]) < k + OVERSAMPLING:
         return True
-    # The values also stand still while a stronger direction is drowned by many weaker ones. It
+    # A random start holds about 1 / cells of any direction, so a stronger one would raise some value
+    # by more than this. Equal values are thus not mistaken for a drowned direction.
+    if np.max(1 - history[-2] / history[-1]) < (tolerance / _SURFACING) ** 2 / cells:
+        return True
+    # The values barely move while a stronger direction is drowned by many weaker ones. It
     # gains on the block's weakest vector with every product, and must have had time to surface.
     stronger = history[-1][k - 1] * (1 + tolerance)
     return sum(np.log(stronger / strengths[-1]) for strengths in history) >= np.log(_SURFACING)
