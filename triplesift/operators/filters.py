@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import Enum
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +17,14 @@ from triplesift.functions.terms import SPO, is_blank_node
 from triplesift.operators.dictionaries import decode_scores
 from triplesift.operators.traversal import shortest_hops
 from triplesift.operators.triples import term_roles
-from triplesift.plans.lineage import checkpoint
+from triplesift.plans.lineage import checkpoint, materialize
 from triplesift.plans.ordering import running_total
-from triplesift.plans.sizing import with_true_size
+from triplesift.plans.sizing import fits_broadcast, with_true_size
 from triplesift.plans.skew import HotKeys, lookup, lookup_distinct, lookup_each
 
 
 class FilterMode(Enum):
-    """What must score above the mean: the triple itself, or a term in one of some positions.
-
-    The predicate is listed first, since the few hub predicates decide most triples.
-    """
+    """What must score above the mean: the triple itself, or a term in one of some positions."""
 
     TRIPLES = ()
     NODES = ("p", "s", "o")
@@ -80,16 +76,18 @@ def high_terms(entities: DataFrame, entity_scores: DataFrame) -> DataFrame:
 def triples_holding(triples: DataFrame, terms: DataFrame, positions: Sequence[str]) -> DataFrame:
     """The rows that hold one of the distinct ``terms`` in one of the positions, each row once.
 
-    Only the rows that one position didn't keep go on to the next, so no duplicates arise.
+    The rows pass once through one join per position. Few terms are predicates, so those can be
+    broadcast even where all the terms cannot.
     """
-    kept, rest = [], triples
+    ends = triples.select(F.explode(F.array(*positions)).alias("term"))
+    hubs, marked = HotKeys.from_sample(ends, "term"), triples
     for position in positions:
-        wanted = terms.select(F.col("term").alias(position), F.lit(True).alias("_wanted"))
-        hubs = HotKeys.from_sample(triples, position)
-        marked = lookup(rest, wanted, position, how="left", hot=hubs)
-        kept.append(marked.where(F.col("_wanted").isNotNull()).select(triples.columns))
-        rest = marked.where(F.col("_wanted").isNull()).select(triples.columns)
-    return reduce(DataFrame.union, kept)
+        wanted = terms.select(F.col("term").alias(position), F.lit(True).alias(f"_{position}"))
+        if position == "p" and not fits_broadcast(wanted):
+            wanted = materialize(wanted.join(triples.select("p").distinct(), "p", "semi"))
+        marked = lookup(marked, wanted, position, how="left", hot=hubs)
+    any_wanted = F.coalesce(*(f"_{position}" for position in positions))
+    return marked.where(any_wanted).select(triples.columns)
 
 
 def mark_terms(triples: DataFrame, terms: DataFrame) -> DataFrame:
