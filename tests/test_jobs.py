@@ -9,7 +9,7 @@ import pytest
 from tests.brute_force import DenseGraph
 from tests.support import assert_rows, frame, rows_of, triples_of
 from triplesift.jobs import generate, rank
-from triplesift.jobs.filter import filter_run
+from triplesift.jobs.filter import filter_run, kept_triples
 from triplesift.jobs.reduce import reduce_files
 from triplesift.operators.dictionaries import decode_scores
 from triplesift.operators.filters import FilterMode
@@ -63,6 +63,15 @@ def test_each_mode_writes_its_own_graph(spark, run, folder):
     assert_rows(read_ntriples(spark, run.path(f"filter/{folder}")), triples_of(KEPT[folder]))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_an_entity_filter_reads_the_triples_once(run):
+    kept = kept_triples(run, FilterMode.NODES)
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("struct<s:string,p:string,o:string>") == 1
+    assert plan.count("Join") == 3
+    assert_rows(kept, triples_of(KEPT["nodes"]))
+
+
 def test_stored_scores_match_a_dense_model(run):
     model = DenseGraph(GRAPH)
     assert_rows(entity_scores(run), model.rank()[0].items())
@@ -96,9 +105,11 @@ def test_running_again_touches_nothing(spark, source, run):
     assert snapshot(run.root) == before
 
 
-def test_a_root_is_not_reused_for_other_arguments(spark, run):
+def test_a_root_is_not_reused_for_other_arguments(spark, source, run):
     with pytest.raises(ValueError, match="source"):
         generate.generate(spark, "elsewhere", run.root)
+    with pytest.raises(ValueError, match="sort_ids"):
+        generate.generate(spark, source, run.root, sort_ids=True)
     with pytest.raises(ValueError, match="settings"):
         rank.rank(spark, run.root, WalkSettings(damping=0.5))
 

@@ -163,7 +163,39 @@ def test_a_lenient_load_sets_bad_lines_aside_unchanged(spark, dump, tmp_path):
 def test_bytes_that_are_not_utf8_are_malformed(spark, tmp_path):
     (tmp_path / "latin.nt").write_bytes(f'{A} {P} "café" .\n'.encode("latin-1"))
     assert ntriples.read_ntriples(spark, str(tmp_path), strict=False).isEmpty()
-    assert ntriples.read_malformed(spark, str(tmp_path)).count() == 1
+    with ntriples.parsed_dump(spark, str(tmp_path)) as (_, malformed):
+        assert malformed.count() == 1
+
+
+def test_a_dump_is_scanned_once_for_both_outputs(spark, tmp_path):
+    (tmp_path / "one.nt").write_text(f"{A} {P} {B} .\nbroken\n# comment\n")
+    with ntriples.parsed_dump(spark, str(tmp_path)) as (triples, malformed):
+        (tmp_path / "one.nt").write_text("")
+        assert_rows(triples, [(A, P, B)])
+        assert_rows(malformed.select("line_text"), [("broken",)])
+
+
+def test_a_load_is_not_carried_on_with_other_files_or_options(spark, tmp_path):
+    source, root = tmp_path / "source", str(tmp_path / "out")
+    source.mkdir()
+    (source / "one.nt").write_text(f"{A} {P} {B} .\nbroken\n")
+    for _ in range(2):
+        assert load_files(spark, str(source), root).count() == 1
+    with pytest.raises(ValueError, match="strict"):
+        load_files(spark, str(source), root, strict=True)
+    (source / "two.nt").write_text(f"{B} {P} {A} .\n")
+    with pytest.raises(ValueError, match="with files"):
+        load_files(spark, str(source), root)
+
+
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_a_byte_order_mark_survives_staging_at_the_start_of_a_part(spark, tmp_path, partitions):
+    marked = f"\ufeff{B} {P} {A} ."
+    lines = frame(spark, [("x", 1, f"{A} {P} {B} ."), ("x", 2, marked)], LINES)
+    ntriples.write_dump(lines.repartitionByRange(partitions, "line_no"), str(tmp_path / "dump"))
+    with ntriples.parsed_dump(spark, str(tmp_path / "dump")) as (triples, malformed):
+        assert_rows(triples, [(A, P, B)])
+        assert_rows(malformed.select("line_text"), [(marked,)])
 
 
 def test_validation_counts_and_quarantines(spark, tmp_path):

@@ -12,6 +12,7 @@ from triplesift.jobs.transition_tables import TransitionTables
 from triplesift.operators.ranking import rank_transitions
 from triplesift.operators.transitions import decode_matrices
 from triplesift.operators.walk import WalkSettings
+from triplesift.sources import versioned
 from triplesift.sources.run_folder import Stage
 from triplesift.sources.versioned import UpsertTable
 
@@ -59,6 +60,22 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
     assert_rows(table.read(matching=frame(spark, [(2,), (2,), (9,)], "key long")), [(2, None)])
 
 
+def test_a_few_keys_open_only_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 100)
+    table = UpsertTable(spark, str(tmp_path), "id long, value long", ["id"], snapshot_every=2)
+    table.write(0, spark.range(1000).selectExpr("id", "-id AS value"))
+    for batch in (1, 2):
+        table.write(batch, frame(spark, [(7, batch), (2000, batch)], "id long, value long"))
+        found = table.read(matching=frame(spark, [(7,), (8,)], "id int"))
+        assert_rows(found, [(7, batch), (8, -8)])
+        assert 1 <= sum("/bucket_of_" in name for name in found.inputFiles()) <= 2
+    assert len(list(tmp_path.glob("snapshot-1/*/*.parquet"))) == 8
+    assert table.read().count() == 1001
+    assert table.next_id("id") == 2001
+    monkeypatch.setattr(table, "_load", None)
+    assert table.next_id("id") == 2001
+
+
 def test_batches_must_ascend(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id long, value long", ["id"])
     table.write(3, spark.range(1))
@@ -113,6 +130,18 @@ def test_a_dump_adds_only_what_is_new_however_it_is_spelled(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "malformed")).count() == 1
 
 
+def test_the_bad_lines_of_a_later_file_are_quarantined_too(spark, tmp_path):
+    source, quarantine = tmp_path / "dump", str(tmp_path / "malformed")
+    source.mkdir()
+    dictionary = DictionaryTable.of_triples(spark, str(tmp_path / "triples"))
+    for name in ("first", "second"):
+        (source / name).write_text(f"<urn:a> <urn:p> <urn:{name}> .\n{name} is broken\n")
+        load_dump(dictionary, str(source), quarantine)
+    set_aside = spark.read.parquet(quarantine).select("line_text").distinct()
+    assert_rows(set_aside, [("first is broken",), ("second is broken",)])
+    assert dictionary.read().count() == 2
+
+
 def assert_like_a_fresh_build(tables: TransitionTables, graph) -> None:
     model = brute_force.DenseGraph(graph.elements())
     expected = [
@@ -154,3 +183,13 @@ def test_matrices_follow_edits_through_a_stop_and_keep_their_ids(spark, tmp_path
     ranking = rank_transitions(stored[Stage.W], stored[Stage.F], WalkSettings(max_steps=1))
     scores, _ = brute_force.DenseGraph(FINAL.elements()).rank(max_steps=1)
     assert_rows(ranking.scores, [(final_ids[term,], score) for term, score in scores.items()])
+
+
+def test_an_edit_to_a_hub_writes_only_its_own_cells(spark, tmp_path):
+    start = [(iri(n), iri("p"), iri("b")) for n in range(50)]
+    changes = [edit(1, 10, "add", "apb"), edit(2, 10, "delete", "7pb"), edit(3, 10, "add", "cpb")]
+    tables = TransitionTables(spark, str(tmp_path))
+    tables.start_with(frame(spark, start))
+    tables.merge(frame(spark, changes, CHANGES))
+    assert spark.read.parquet(str(tmp_path / Stage.F.folder / "batch-1")).count() == 9
+    assert_like_a_fresh_build(tables, brute_force.edited(start, changes))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from triplesift.functions.terms import SPO
-from triplesift.operators.dictionaries import new_entries
 from triplesift.operators.triples import count_triples
 from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import materialize
+from triplesift.plans.ordering import number_rows
 from triplesift.sources import files
-from triplesift.sources.ntriples import read_malformed, read_ntriples
-from triplesift.sources.versioned import BatchTable
+from triplesift.sources.ntriples import listing_digest, parsed_dump
+from triplesift.sources.versioned import UpsertTable
 
 
 class DictionaryTable:
@@ -25,7 +24,7 @@ class DictionaryTable:
         self.id_column = id_column
         self.keys = keys
         schema = ", ".join([f"{id_column} long", *(f"{key} string" for key in keys)])
-        self._table = BatchTable(spark, path, schema)
+        self._table = UpsertTable(spark, path, schema, keys)
 
     @classmethod
     def of_entities(cls, spark: SparkSession, path: str) -> DictionaryTable:
@@ -43,26 +42,29 @@ class DictionaryTable:
 
     def upsert(self, items: DataFrame) -> None:
         """Append those of the distinct ``items`` that are new, with the next consecutive ids."""
-        entries = new_entries(self.read(), items.select(*self.keys), self.keys, self.id_column)
+        items = items.select(*self.keys)
+        unknown = items.join(self._table.read(matching=items), list(self.keys), "anti")
+        entries = number_rows(unknown, self.id_column, start=self._table.next_id(self.id_column))
         self._table.write(self._table.next_batch(), entries)
 
     def read(self) -> DataFrame:
         """The whole dictionary."""
-        return self._table.read()
+        return self._table.history()
 
 
 def load_dump(dictionary: DictionaryTable, source: str, quarantine: str) -> DataFrame:
     """Add the triples of some N-Triples files to a triple dictionary.
 
-    Malformed lines go to the table ``quarantine``, which has one partition per source path.
-    Returns the dump's ``(s, p, o, copies)``.
+    Malformed lines go to the table ``quarantine``. It has one partition per listing of files, so
+    a source that has changed gets a new one. Returns the dump's ``(s, p, o, copies)``.
     """
     spark = dictionary.spark
-    partition = f"{quarantine}/dump={uuid.uuid5(uuid.NAMESPACE_URL, source)}"
-    stated, _ = together(
-        spark,
-        lambda: materialize(count_triples(read_ntriples(spark, source, strict=False))),
-        lambda: files.write_once(spark, partition, read_malformed(spark, source).write.parquet),
-    )
+    partition = f"{quarantine}/dump={listing_digest(spark, source)}"
+    with parsed_dump(spark, source) as (triples, malformed):
+        stated, _ = together(
+            spark,
+            lambda: materialize(count_triples(triples)),
+            lambda: files.write_once(spark, partition, malformed.write.parquet),
+        )
     dictionary.upsert(stated)
     return stated

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from triplesift.functions.terms import SPO
@@ -17,14 +20,35 @@ def load_files(spark: SparkSession, source: str, root: str, *, strict: bool = Fa
     Malformed lines go unchanged to ``<root>/malformed``, or fail the job if ``strict``.
     """
     run = RunFolder(spark, root)
+    take_in(run, source, Stage.STATEMENTS, lambda triples: triples, strict=strict)
+    return run.read(Stage.STATEMENTS)
+
+
+def take_in(
+    run: RunFolder,
+    source: str,
+    stage: Stage,
+    derive: Callable[[DataFrame], DataFrame],
+    *,
+    strict: bool,
+    **options: bool,
+) -> None:
+    """Parse ``source`` once, for a stage derived from its statements and for its malformed lines.
+
+    The run is tied to the source's files as they are now, and to the options. Carrying it on with
+    others is refused, as its finished stages would no longer fit them.
+    """
     run.pin("source", source.rstrip("/"))
-    triples = ntriples.read_ntriples(spark, source, strict=strict)
-    path, _ = together(
-        spark,
-        lambda: run.write("triples", triples.write.parquet),
-        lambda: run.build(Stage.MALFORMED, lambda: ntriples.read_malformed(spark, source)),
-    )
-    return spark.read.schema(triples.schema).parquet(path)
+    run.pin("options", json.dumps(options | {"strict": strict}, sort_keys=True))
+    run.pin("files", ntriples.listing_digest(run.spark, source))
+    if run.has(stage) and run.has(Stage.MALFORMED):
+        return
+    with ntriples.parsed_dump(run.spark, source, strict=strict) as (triples, malformed):
+        together(
+            run.spark,
+            lambda: run.build(stage, lambda: derive(triples)),
+            lambda: run.build(Stage.MALFORMED, lambda: malformed),
+        )
 
 
 def validate_lines(lines: DataFrame, quarantine: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Stored dictionaries and transition matrices that follow edits to the graph.
 
-An update writes only what it changes: the edited triples, their cells, and the rows of ``F`` whose
-entity changed its degree. Triples and entities keep their ids for good, even while deleted.
+An update writes only the edited triples, their entities and their cells. ``F`` is stored without
+its division by the degrees, so an edit to a hub leaves the hub's other cells alone. Triples and
+entities keep their ids for good, even while deleted.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from triplesift.sources.versioned import UpsertTable
 
 _LAYOUT = {
     Stage.TRIPLES: (f"triple_id long, {EDITED_TRIPLES_SCHEMA}", SPO),
-    Stage.ENTITIES: (f"{Stage.ENTITIES.schema}, previous_degree long", ["term"]),
+    Stage.ENTITIES: (Stage.ENTITIES.schema, ["term"]),
     Stage.W: (MATRIX_SCHEMA, ["i", "j"]),
     Stage.F: (MATRIX_SCHEMA, ["i", "j"]),
 }
@@ -51,10 +52,7 @@ class TransitionTables:
         if not self._entities.has(0):
             self._entities.write(0, entity_dictionary(distinct, sort=False))
         if self._finished_batches() == 0:
-            cells = checkpoint(transitions.incidence(distinct, self._entities.read_batch(0)))
-            self._write_matrices(
-                0, transitions.triple_to_entity(cells), transitions.entity_to_triple(cells)
-            )
+            self._write_matrices(0, distinct)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply edits. Those that were applied before, or are outdated, change nothing."""
@@ -64,7 +62,7 @@ class TransitionTables:
         if self._finished_batches() < batch:
             self._follow_triples(batch - 1)
         edited = supersede(self._triples.read(matching=changes), last_changes(changes))
-        self._triples.write(batch, fill_ids(edited, self._triples.history(), "triple_id"))
+        self._triples.write(batch, fill_ids(edited, "triple_id", self._triples.next_id("triple_id")))
         self._follow_triples(batch)
 
     def read(self) -> dict[Stage, DataFrame]:
@@ -72,11 +70,14 @@ class TransitionTables:
         before = self._finished_batches()
         triples = self._triples.read(before).where(F.col("copies") > 0)
         entities = self._entities.read(before).where(F.col("degree") > 0)
+        degrees = entities.select(F.col("entity_id").alias("i"), "degree")
+        hubs = HotKeys.from_counts(degrees, "i", "degree")
+        f = lookup(self._f.read(before).dropna(), degrees, "i", hot=hubs)
         return {
             Stage.TRIPLES: triples.select("triple_id", *SPO, "copies"),
-            Stage.ENTITIES: entities.drop("previous_degree"),
+            Stage.ENTITIES: entities,
             Stage.W: self._w.read(before).dropna(),
-            Stage.F: self._f.read(before).dropna(),
+            Stage.F: f.select("i", "j", (F.col("val") / F.col("degree")).alias("val")),
         }
 
     def _finished_batches(self) -> int:
@@ -86,31 +87,18 @@ class TransitionTables:
         edited = self._triples.read_batch(batch).where(F.col("copies") != F.col("previous_copies"))
         if not self._entities.has(batch):
             self._entities.write(batch, self._shifted_entities(batch, edited))
-        entities = self._entities.read_batch(batch)
-
-        cells = checkpoint(transitions.incidence(edited, entities))
-        # A deleted triple's cells come out null, which removes them.
-        cells = cells.withColumn("positions", F.when(F.col("copies") > 0, F.col("positions")))
-        f = transitions.entity_to_triple(cells).union(self._rescaled(batch, edited, entities))
-        self._write_matrices(batch, transitions.triple_to_entity(cells), f)
+        self._write_matrices(batch, edited)
 
     def _shifted_entities(self, batch: int, edited: DataFrame) -> DataFrame:
         shifts = degree_shifts(edited)
         entities = shifts.join(self._entities.read(batch, matching=shifts), "term", "left")
-        previous = F.zeroifnull("degree")
-        degrees = {"previous_degree": previous, "degree": previous + F.col("shift")}
-        return fill_ids(entities.withColumns(degrees), self._entities.history(), "entity_id")
-
-    def _rescaled(self, batch: int, edited: DataFrame, entities: DataFrame) -> DataFrame:
-        """The cells of ``F`` whose triple stays as it is while their entity's degree changes."""
-        degree, previous = F.col("degree"), F.col("previous_degree")
-        rows = entities.where((degree != previous) & (degree > 0))
-        rows = rows.select(F.col("entity_id").alias("i"), degree, previous)
-        hubs = HotKeys.from_counts(rows, "i", previous)
-        cells = lookup(self._f.read(batch).dropna(), rows, "i", hot=hubs)
-        cells = cells.join(edited.select(F.col("triple_id").alias("j")), "j", "anti")
-        # The numerator is a whole number, so rounding it keeps errors from piling up over updates.
-        return cells.select("i", "j", F.rint(F.col("val") * previous) / degree)
-
-    def _write_matrices(self, batch: int, w: DataFrame, f: DataFrame) -> None:
+        shifted = entities.withColumn("degree", F.zeroifnull("degree") + F.col("shift"))
+        return fill_ids(shifted, "entity_id", self._entities.next_id("entity_id"))
+
+    def _write_matrices(self, batch: int, triples: DataFrame) -> None:
+        cells = checkpoint(transitions.incidence(triples, self._entities.read_batch(batch)))
+        # A deleted triple's cells come out null, which removes them.
+        cells = cells.withColumn("positions", F.when(F.col("copies") > 0, F.col("positions")))
+        w = transitions.triple_to_entity(cells)
+        f = transitions.entity_to_triple(cells.withColumn("degree", F.lit(1)))
         together(self.spark, lambda: self._w.write(batch, w), lambda: self._f.write(batch, f))

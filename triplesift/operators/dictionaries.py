@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplesift.functions.terms import SPO
 from triplesift.operators.triples import count_triples, term_degrees
-from triplesift.plans.concurrency import together
 from triplesift.plans.lineage import checkpoint
 from triplesift.plans.ordering import number_rows
 from triplesift.plans.skew import HotKeys, lookup_each
@@ -49,24 +46,7 @@ def decode_scores(scores: DataFrame, dictionary: DataFrame) -> DataFrame:
     return dictionary.join(scores, id_column)
 
 
-def next_id(dictionary: DataFrame, id_column: str) -> int:
-    """The number after the dictionary's largest id, or 0 if it has none."""
-    largest = dictionary.agg(F.max(id_column)).first()[0]
-    return 0 if largest is None else largest + 1
-
-
-def new_entries(
-    dictionary: DataFrame, items: DataFrame, keys: Sequence[str], id_column: str
-) -> DataFrame:
-    """The distinct ``items`` that the dictionary lacks, numbered on from its largest id."""
-    unknown = items.join(dictionary, list(keys), "anti")
-    return number_rows(unknown, id_column, start=next_id(dictionary, id_column))
-
-
-def fill_ids(rows: DataFrame, dictionary: DataFrame, id_column: str) -> DataFrame:
-    """Number the rows whose id is null on from the dictionary's largest. The others keep theirs."""
-    saved, start = together(
-        rows.sparkSession, lambda: checkpoint(rows), lambda: next_id(dictionary, id_column)
-    )
-    missing = F.col(id_column).isNull()
+def fill_ids(rows: DataFrame, id_column: str, start: int) -> DataFrame:
+    """Number the rows whose id is null from ``start``. The others keep theirs."""
+    saved, missing = checkpoint(rows), F.col(id_column).isNull()
     return saved.where(~missing).union(number_rows(saved.where(missing), id_column, start=start))

@@ -7,13 +7,16 @@ explicit string datatype is dropped. Blank-node labels name the same node in all
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from triplesift.functions import ntriples as grammar
 from triplesift.functions.terms import SPO
-from triplesift.plans.lineage import checkpoint, materialize
+from triplesift.plans.lineage import checkpoint, materialize, release
 from triplesift.plans.skew import lookup
 
 STATEMENT = "statement"
@@ -105,17 +108,29 @@ def read_ntriples(spark: SparkSession, path: str, *, strict: bool = True) -> Dat
 
     A malformed line fails the job that reads it, or is skipped if ``strict`` is off.
     """
-    parsed = parse_lines(read_lines(spark.read, path))
-    keep = F.col("kind") == STATEMENT
-    if strict:
-        message = F.format_string("malformed N-Triples line in %s: %s", "file_name", "line_text")
-        keep = F.when(F.col("kind") == MALFORMED, F.raise_error(message)).otherwise(keep)
-    return parsed.where(keep).select(*SPO)
+    return _parse_files(spark, path, strict, STATEMENT).select(*SPO)
 
 
-def read_malformed(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of the lines that a lenient read of ``path`` skips."""
-    return malformed_lines(parse_lines(read_lines(spark.read, path)))
+@contextmanager
+def parsed_dump(
+    spark: SparkSession, path: str, *, strict: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The ``(s, p, o)`` statements and the malformed lines under ``path``, from one scan of it.
+
+    Both are columns of a scratch table that lasts until the block ends.
+    """
+    parsed = materialize(without_good_text(_parse_files(spark, path, strict, STATEMENT, MALFORMED)))
+    try:
+        yield statements(parsed).select(*SPO), malformed_lines(parsed)
+    finally:
+        release(parsed)
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, lengths and modification times of the files under ``path``."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listed.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 
 
 def write_ntriples(triples: DataFrame, path: str, compression: str | None = None) -> None:
@@ -130,13 +145,22 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*(terms[index].alias(name) for index, name in enumerate(SPO)))
 
 
-def write_dump(lines: DataFrame, path: str, *, whole_files: bool = False) -> None:
+def write_dump(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Turn a table of ``(file_name, line_no, line_text)`` back into text, a folder per name.
 
-    Every task writes its own piece of each file, so that a huge file is no bottleneck. With
-    ``whole_files`` a name becomes exactly one file, for readers that tell files apart.
+    Every task writes its own part of each file, so that a huge file is no bottleneck. ``by`` names
+    columns for folders above those of the files.
     """
-    if whole_files:
-        lines = lines.repartition("file_name")
-    in_order = lines.sortWithinPartitions("file_name", "line_no")
-    in_order.select("file_name", "line_text").write.partitionBy("file_name").text(path)
+    folders, line = [*by, "file_name"], F.col("line_text")
+    # Readers drop a byte order mark at the start of a part. After a blank line it stays.
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    in_order = lines.sortWithinPartitions(*folders, "line_no")
+    in_order.select(*folders, guarded.alias("line_text")).write.partitionBy(*folders).text(path)
+
+
+def _parse_files(spark: SparkSession, path: str, strict: bool, *kinds: str) -> DataFrame:
+    keep = F.col("kind").isin(*kinds)
+    if strict:
+        message = F.format_string("malformed N-Triples line in %s: %s", "file_name", "line_text")
+        keep = F.when(F.col("kind") == MALFORMED, F.raise_error(message)).otherwise(keep)
+    return parse_lines(read_lines(spark.read, path)).where(keep)

@@ -17,6 +17,7 @@ from triplesift.sources.matrix_text import MATRIX_SCHEMA
 class Stage(Enum):
     """A Parquet table of a run: its folder under the root, and its schema."""
 
+    STATEMENTS = ("triples", "s string, p string, o string")
     TRIPLES = ("entities/triples", "triple_id long, s string, p string, o string, copies long")
     ENTITIES = ("entities/nodes", "entity_id long, term string, degree long")
     W = ("matrices/w", MATRIX_SCHEMA)

@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplesift.plans.sizing import key_filter
+from triplesift.plans.sizing import estimated_bytes, key_filter, shuffle_partitions
 from triplesift.sources import files
 
+BUCKET_BYTES = 2**25
+
 _BATCH = "batch"
+_BUCKET = "bucket_of_"
 _SNAPSHOT = "snapshot"
 
 
@@ -45,8 +48,7 @@ class BatchTable:
 
         Columns that the table doesn't have are dropped, and those that the rows lack are null.
         """
-        writer = rows.to(self._empty.schema).write
-        return files.write_once(self.spark, self._folder(_BATCH, batch), writer.parquet)
+        return self._store(self._folder(_BATCH, batch), rows.to(self._empty.schema))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -60,6 +62,9 @@ class BatchTable:
         """All rows of the table."""
         return self._load(*(self._folder(_BATCH, batch) for batch in self.batches()))
 
+    def _store(self, folder: str, rows: DataFrame) -> bool:
+        return files.write_once(self.spark, folder, rows.write.parquet)
+
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number}"
 
@@ -76,7 +81,7 @@ class BatchTable:
     def _load(self, *folders: str) -> DataFrame:
         if not folders:
             return self._empty
-        return self.spark.read.schema(self._empty.schema).parquet(*folders)
+        return self.spark.read.schema(self._empty.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class UpsertTable(BatchTable):
@@ -84,6 +89,9 @@ class UpsertTable(BatchTable):
 
     A snapshot of the whole table is written every ``snapshot_every`` batches, so a read never
     merges more batches than that. Folders older than the newest snapshot are no longer read.
+
+    The bulk of the rows, in the first batch or a snapshot, is filed in buckets by a hash of the
+    keys. Looking a few keys up opens only their buckets.
     """
 
     def __init__(
@@ -105,8 +113,7 @@ class UpsertTable(BatchTable):
         if self._finished(_BATCH, after=batch):
             raise ValueError(f"{self.path} already holds a batch later than {batch}")
         if batch > 0 and batch % self.snapshot_every == 0:
-            snapshot = self._folder(_SNAPSHOT, batch - 1)
-            files.write_once(self.spark, snapshot, self.read(before=batch).write.parquet)
+            self._store(self._folder(_SNAPSHOT, batch - 1), self.read(before=batch))
         return super().write(batch, rows)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -115,9 +122,14 @@ class UpsertTable(BatchTable):
         ``matching`` keeps only the rows whose keys it holds too. The oldest part, which has the
         bulk of the rows, is filtered but never aggregated.
         """
-        parts = self._parts(before) or [self._empty]
+        folders = self._current(before)
+        if not folders:
+            return self._empty
+        parts = map(self._load, folders)
         if matching is not None:
-            parts = map(key_filter(matching.select(self.keys)), parts)
+            keys = matching.select(self.keys).to(self._empty.select(self.keys).schema)
+            parts = (self._load(*self._buckets(folder, keys)) for folder in folders)
+            parts = map(key_filter(keys), parts)
         oldest, *newer = (part.select(self._empty.columns) for part in parts)
         if not newer:
             return oldest
@@ -129,11 +141,45 @@ class UpsertTable(BatchTable):
 
     def history(self) -> DataFrame:
         """Every row that a read would merge, replaced ones included. It takes no join."""
-        return reduce(DataFrame.union, self._parts(None), self._empty)
+        return self._load(*self._current(None))
+
+    def next_id(self, column: str) -> int:
+        """The number after the largest in ``column``, or 0. Each folder notes its own largest."""
+
+        def largest(folder: str) -> str:
+            note = f"{folder}/_largest-{column}"
+            if not files.exists(self.spark, note):
+                value = self._load(folder).agg(F.max(column).cast("string")).first()[0]
+                files.write_note(self.spark, note, value or "")
+            return files.read_note(self.spark, note)
+
+        return max(map(int, filter(None, map(largest, self._current(None)))), default=-1) + 1
 
-    def _parts(self, before: int | None) -> list[DataFrame]:
+    def _current(self, before: int | None) -> list[str]:
         snapshots = self._finished(_SNAPSHOT, before=before)[-1:]
         batches = self._finished(_BATCH, after=max(snapshots, default=-1), before=before)
         folders = [self._folder(_SNAPSHOT, number) for number in snapshots]
-        folders += [self._folder(_BATCH, number) for number in batches]
-        return [self._load(folder) for folder in folders]
+        return folders + [self._folder(_BATCH, number) for number in batches]
+
+    def _store(self, folder: str, rows: DataFrame) -> bool:
+        is_bulk = folder.startswith(f"{self.path}/{_SNAPSHOT}") or not self.batches()
+        wanted = 1 + estimated_bytes(rows) // BUCKET_BYTES if is_bulk else 1
+        buckets = min(wanted, shuffle_partitions(self.spark))
+        if buckets == 1:
+            return super()._store(folder, rows)
+        name = f"{_BUCKET}{buckets}"
+        filed = rows.repartition(buckets, *self.keys).withColumn(name, self._bucket(buckets))
+        return files.write_once(self.spark, folder, filed.write.partitionBy(name).parquet)
+
+    def _buckets(self, folder: str, keys: DataFrame) -> list[str]:
+        """The parts of a folder that can hold any of the keys."""
+        present = {name for name in files.children(self.spark, folder) if name.startswith(_BUCKET)}
+        if not present:
+            return [folder]
+        name = min(present).partition("=")[0]
+        numbers = keys.select(self._bucket(int(name.removeprefix(_BUCKET)))).distinct().collect()
+        return [f"{folder}/{one}" for one in present & {f"{name}={number}" for (number,) in numbers}]
+
+    def _bucket(self, buckets: int) -> Column:
+        # This is the hash by which Spark partitions, so each task writes one bucket.
+        return F.pmod(F.hash(*self.keys), buckets)

@@ -129,4 +129,5 @@ class GrowingDictionary:
             F.least("first_seen", "earliest").alias("first_seen"),
             (F.zeroifnull("n_adds") + F.col("adds")).alias("n_adds"),
         )
-        self.entities.write(batch, fill_ids(updates, self.entities.history(), "entity_id"))
+        numbered = fill_ids(updates, "entity_id", self.entities.next_id("entity_id"))
+        self.entities.write(batch, numbered)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplesift.plans.lineage import scratch_path
 from triplesift.plans.sizing import estimated_bytes, partitions_for
+from triplesift.sources import files
 from triplesift.sources.ntriples import write_dump
 from triplesift.streaming import runner
 
@@ -30,8 +32,16 @@ def replay_changes(log: DataFrame, start: Start, batches: int) -> None:
 
 
 def replay_dump(lines: DataFrame, start: Start, batches: int) -> None:
-    """Run a job over a table of lines, delivered as one text file per ``file_name``."""
-    spark, folder = lines.sparkSession, scratch_path(lines.sparkSession, "inbox")
-    write_dump(lines, folder, whole_files=True)
-    files_per_batch = max(1, round(lines.select("file_name").distinct().count() / batches))
-    runner.wait_for(start(runner.read_line_stream(spark, folder, files_per_batch)))
+    """Run a job over a table of lines, in which each ``file_name`` arrives as a folder of parts.
+
+    The folders are staged first and then delivered whole, so no file spans two batches.
+    """
+    spark = lines.sparkSession
+    staged, inbox = scratch_path(spark, "staged"), scratch_path(spark, "inbox")
+    delivery = F.pmod(F.xxhash64("file_name"), batches)
+    write_dump(lines.withColumn("delivery", delivery), staged, by=["delivery"])
+    for name in files.children(spark, staged):
+        files.move(spark, f"{staged}/{name}", f"{inbox}/{name}")
+        parts = runner.read_line_stream(spark, inbox)
+        folder = F.regexp_replace("file_name", "/[^/]*$", "")
+        runner.wait_for(start(parts.withColumn("file_name", folder)))
