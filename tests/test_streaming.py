@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,9 +24,12 @@ from tests.support import (
 )
 from triplesift.operators.filters import FilterMode
 from triplesift.operators.walk import WalkSettings
+from triplesift.sources.tables import SCHEMAS
 from triplesift.streaming import edits, live_graph
 from triplesift.streaming.ingest import TripleIngest
+from triplesift.streaming.replay import replay_dump
 from triplesift.streaming.runner import (
+    STATE_SETTINGS,
     read_change_stream,
     read_line_stream,
     state_partitions,
@@ -177,3 +181,16 @@ def test_a_running_stream_picks_up_new_files_with_its_own_partition_count(spark,
     assert job.read().count() == 2
     operators = [state for progress in query.recentProgress for state in progress.stateOperators]
     assert {state.numShufflePartitions for state in operators} == {3}
+    assert all("rocksdbGetCount" in state.customMetrics for state in operators)
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+
+
+def test_a_replayed_file_is_staged_in_parts_but_counted_once(spark, root):
+    lines = [(f"dir/{n % 5 and 1}.nt", n, "<urn:a> <urn:p> <urn:b> .") for n in range(40)]
+    lines = frame(spark, lines, SCHEMAS["dump_lines"]).repartition(4)
+    job, parts = TripleIngest(spark, root), set()
+    replay_dump(lines, job.start, batches=3)
+    assert_rows(job.read(), [(*triples_of("apb")[0], 40, 2)])
+    for log in Path(root, "_progress/sources/0").glob("[0-9]*"):
+        parts.update(log.read_text().splitlines()[1:])
+    assert len(parts) > 4

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -20,8 +20,15 @@ from triplesift.sources.versioned import BatchTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_SETTING_LOCK = threading.Lock()
+# No state is ever dropped, so it is kept on disk instead of the heap unless the session says how.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_SETTING_LOCK = threading.RLock()
 
 
 def read_change_stream(
@@ -42,7 +49,7 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
     """Each edit once, however often it is delivered.
 
     An edit may come again after any delay, so there is no watermark and the state holds one id per
-    edit. A long-lived stream should keep that state in RocksDB.
+    edit, in RocksDB.
     """
     return changes.dropDuplicates(["change_id"])
 
@@ -85,13 +92,8 @@ def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     A stream keeps its number for life and commits files for each partition in each batch, so the
     number should follow the stream's volume rather than the needs of the session's batch jobs.
     """
-    with _SETTING_LOCK:
-        usual = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)
+    with _settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        yield
 
 
 def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
@@ -113,4 +115,20 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def _start(stream: DataFrame, handle: BatchHandler, root: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{root}/_progress").start()
+    spark = stream.sparkSession
+    chosen = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    with _settings(spark, chosen):
+        return writer.option("checkpointLocation", f"{root}/_progress").start()
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the streams that start within this block, which keep a copy of them."""
+    with _SETTING_LOCK, ExitStack() as undo:
+        for name, value in settings.items():
+            if (usual := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, usual)
+            spark.conf.set(name, value)
+        yield
