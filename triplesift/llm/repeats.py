@@ -123,9 +123,11 @@ class _Cutter:
         starts, ends = words.between(breaks)
         if self.passage_words is None:
             return starts, ends
-        inner = _inner_starts(words, self.passage_words)
-        starts = np.concatenate([starts, inner])
-        ends = np.concatenate([ends, inner + self.passage_words - STRIDE + 1])
+        length = self.passage_words - STRIDE + 1
+        # An inner unit that is a whole line would pass for a repeat of that line.
+        whole = starts[ends - starts == length]
+        inner = np.setdiff1d(_inner_starts(words, self.passage_words), whole, assume_unique=True)
+        starts, ends = np.concatenate([starts, inner]), np.concatenate([ends, inner + length])
         order = np.argsort(starts, kind="stable")
         return starts[order], ends[order]
 
