@@ -158,6 +158,9 @@ class LicenseModel:
 def _examples(prose: Sequence[str], count: int, chance: random.Random) -> tuple[list, np.ndarray]:
     """Paragraphs with their classes: notices in varied wording and surroundings, and prose."""
     prose = [words for words in map(str.split, (*prose, *notices.MENTIONS)) if words]
+    # What is left of a name without its first word grants nothing, though prose may contain it.
+    names = (name for family in notices.FAMILIES.values() for name in family.names)
+    strays = [name.partition(" ")[2] for name in names if not _MAYBE_A_NOTICE.search(name)]
 
     def some_prose(most: int) -> str:
         words = chance.choice(prose)
@@ -167,8 +170,11 @@ def _examples(prose: Sequence[str], count: int, chance: random.Random) -> tuple[
 
     def notice(label: str | None) -> str:
         if label is None:
-            mention = chance.random() < 0.2
-            return chance.choice(notices.MENTIONS) if mention else some_prose(chance.choice((4, 200)))
+            kind = chance.random()
+            if kind < 0.2:
+                return chance.choice(notices.MENTIONS)
+            stray = f" {chance.choice(strays)} " if kind < 0.4 else " "
+            return stray.join(some_prose(chance.choice((2, 100))) for _ in range(2))
         invented = some_prose(2) + chance.choice(("", " License", " Public License"))
         other = notices.Family((chance.choice(notices.OTHER_NAMES), invented))
         family = notices.FAMILIES.get(label, other)

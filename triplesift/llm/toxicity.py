@@ -31,12 +31,12 @@ from triplesift.plans.lineage import materialize, measure, release
 STEMS = (3, 4, 6)
 FOLDS = 4
 # Weaker evidence than this is pooled with the background.
-MIN_LOG_ODDS = 1.0
-# A term needs this many documents to count for or against a word.
-MIN_DOCUMENTS = 3
+MIN_LOG_ODDS = 1.5
+# A term needs this many uses to count for or against a word.
+MIN_USES = 3
 
 _MARKS = 8
-_TAG_BITS = 16
+_TAG_BITS = 4
 _CELLS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
 _VERDICT = (
     "struct<score: double, predicted: int, "
@@ -67,7 +67,7 @@ class ToxicityModel:
 
         Beyond ``max_labels`` labelled documents, a sample of that many is used. The lexicon is
         chosen from the ``max_terms`` terms that the toxic ones use most. ``prior`` is the
-        Dirichlet prior's weight for each term, in documents.
+        Dirichlet prior's weight for each term, in uses.
 
         Null labels and ids are ignored, and a document with both labels is toxic. Copies and near
         copies count once. Without toxic examples, every text gets the same low score.
@@ -109,7 +109,7 @@ class ToxicityModel:
 
 
 class Lexicon:
-    """The log-odds of words, from the numbers of clean and toxic documents that use each term.
+    """The log-odds of words, from the uses of each term in clean and in toxic documents.
 
     A term is toxic if chance is unlikely to have enriched any term that much. A word scores as its
     most toxic term, unless a longer one of its terms is known to be harmless.
@@ -122,7 +122,7 @@ class Lexicon:
         expected = counts.sum(axis=1, keepdims=True).clip(min=1) * shares
         surprise = (counts * np.log(counts.clip(min=1) / expected)).sum(axis=1)
         toxic = (log_odds >= MIN_LOG_ODDS) & (surprise >= math.log(len(terms) + 1))
-        harmless = (log_odds < MIN_LOG_ODDS) & (counts[:, 0] >= MIN_DOCUMENTS)
+        harmless = (log_odds < MIN_LOG_ODDS) & (counts[:, 0] >= MIN_USES)
         self._toxic, self._harmless = HashIndex(terms[toxic]), HashIndex(terms[harmless])
         self._log_odds = log_odds[toxic]
         rest = 1 - counts[toxic].sum(axis=0) / (totals + 1)
@@ -265,7 +265,10 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame,
 
 
 def _term_counts(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The chief terms; their documents by fold and label; and those counts over all terms."""
+    """The chief terms; their uses by fold and label; and those counts over all terms.
+
+    Texts repeat their words in bursts, so each word counts once in each document.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tag = (1 << _TAG_BITS) - 1
@@ -273,14 +276,15 @@ def _term_counts(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
             cells, uses = batch["cell"].to_numpy().astype(np.uint64), []
             for rows, chunk in text_chunks(batch["text"]):
                 words = Words(chunk)
-                owners = words.owners.astype(np.uint64)
-                used = np.sort(np.concatenate([term | owners[at] for at, term in _terms(words)]))
-                used = used[runs(used)[0]]
-                uses.append(used - (used & tag) + cells[rows][used & tag])
-            tagged, documents = np.unique(np.concatenate(uses), return_counts=True)
+                first = np.zeros(len(words.hashes), bool)
+                in_text = words.hashes.view(np.int64) + words.owners
+                first[np.unique(in_text, return_index=True)[1]] = True
+                cell = cells[rows][words.owners]
+                uses += [(terms | cell[having])[first[having]] for having, terms in _terms(words)]
+            tagged, counts = np.unique(np.concatenate(uses), return_counts=True)
             starts, ends = runs(tagged >> _TAG_BITS)
             table = np.zeros((len(_CELLS), len(starts)), np.int32)
-            table[tagged & tag, np.repeat(np.arange(len(starts)), ends - starts)] = documents
+            table[tagged & tag, np.repeat(np.arange(len(starts)), ends - starts)] = counts
             terms = (tagged[starts] >> _TAG_BITS << _TAG_BITS).view(np.int64)
             yield pa.record_batch([terms, *table], ["term", *_CELLS])
 
@@ -292,7 +296,7 @@ def _term_counts(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     clean, toxic = (sum(map(F.col, _CELLS[label::2])) for label in (0, 1))
 
     def chief(rows: DataFrame) -> DataFrame:
-        return materialize(rows.where(clean + toxic >= MIN_DOCUMENTS))
+        return materialize(rows.where(clean + toxic >= MIN_USES))
 
     stored, totals = measure(chief, counts, **sums)
     table = stored.orderBy(toxic.desc(), clean.desc(), "term").limit(most).toArrow()
