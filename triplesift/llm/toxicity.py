@@ -74,14 +74,18 @@ class ToxicityModel:
         """
         stored, examples = _examples(docs, labels, max_labels)
         terms, counts, totals = _term_counts(examples, max_terms)
-        all_counts, all_totals = counts.sum(axis=1), totals.sum(axis=0)
-        others = [
-            Lexicon(terms, all_counts - counts[:, fold], all_totals - totals[fold], prior)
-            for fold in range(FOLDS)
-        ]
-        calibration = Calibration.fit(*_held_out_scans(examples, others))
+        documents = np.zeros_like(totals)
+        for fold, toxic, count in examples.groupBy("fold", "toxic").count().collect():
+            documents[fold, toxic] = count
+
+        def lexicon(without: int | None = None) -> Lexicon:
+            folds = np.arange(FOLDS) != without
+            figures = (table[..., folds, :].sum(axis=-2) for table in (counts, totals, documents))
+            return Lexicon(terms, *figures, prior)
+
+        scans = _held_out_scans(examples, list(map(lexicon, range(FOLDS))))
         release(stored)
-        return cls(Lexicon(terms, all_counts, all_totals, prior), calibration)
+        return cls(lexicon(), Calibration.fit(*scans))
 
     def score(self, docs: DataFrame, significance: float = 0.05) -> DataFrame:
         """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 up) and the toxic ``passages``.
@@ -115,8 +119,17 @@ class Lexicon:
     most toxic term, unless a longer one of its terms is known to be harmless.
     """
 
-    def __init__(self, terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float):
-        shares = (totals + 1) / (totals.sum() + 2)
+    def __init__(
+        self,
+        terms: np.ndarray,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        documents: np.ndarray,
+        prior: float,
+    ) -> None:
+        # By chance, a rare term's uses divide as the words do and a common one's as the documents.
+        by_chance = max((sizes[1] + 1) / (sizes.sum() + 2) for sizes in (totals, documents))
+        shares = np.array([1 - by_chance, by_chance])
         rates = (counts + prior * shares) / shares
         log_odds = np.log(rates[:, 1] / rates[:, 0])
         expected = counts.sum(axis=1, keepdims=True).clip(min=1) * shares
