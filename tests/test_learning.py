@@ -104,7 +104,7 @@ def test_classes_are_learned_however_many_share_a_predicate(spark):
     members = [(f"{a}-{b}-{n}", f"{a}-{b}") for a in range(30) for b in range(30) for n in range(4)]
     usage = [(s, f"{side}{name.split('-')[side]}") for s, name in members for side in (0, 1)]
     usage = frame(spark, usage, "s string, p string")
-    known = frame(spark, (row for row in members if row[0][-1] != "0"), "s string, class_term string")
+    known = frame(spark, members, "s string, class_term string").where("s NOT LIKE '%0'")
     assert_rows(classes.ClassModel.fit(usage, known).predict(usage), members)
 
 

@@ -87,7 +87,8 @@ def test_only_small_tables_fit_a_broadcast(spark):
 
 def test_text_that_only_compresses_well_is_not_broadcast(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "1m")
-    table = lineage.materialize(spark.range(3000).selectExpr("id", "repeat('x', 999) || id AS term"))
+    terms = spark.range(3000).selectExpr("id", "repeat('x', 999) || id AS term")
+    table = lineage.materialize(terms)
     assert estimated_bytes(table) < 2**20 and not fits_broadcast(table)
     lookup(spark.range(10**6), table, "id", how="left").explain()
     assert "Broadcast" not in capsys.readouterr().out

@@ -120,14 +120,14 @@ def test_a_hub_in_every_triple_is_spread_over_all_partitions(spark, configure, m
 
 def rows_received(table) -> list[list[int]]:
     """For each shuffle of links in a table's plan, the rows that each task receives."""
-    spark, found = table.sparkSession, []
+    session, found = table.sparkSession._jsparkSession, []
     nodes = [table._jdf.queryExecution().executedPlan()]
     for node in nodes:
         nodes += (node.children().apply(n) for n in range(node.children().size()))
         if node.nodeName() == "Exchange" and {"i", "j"} <= set(node.schema().fieldNames()):
-            moved = spark._jsparkSession.internalCreateDataFrame(node.execute(), node.schema(), False)
-            sizes = DataFrame(moved, spark).select(F.spark_partition_id()).toArrow()[0].value_counts()
-            found.append(sizes.field("counts").to_pylist())
+            rows = session.internalCreateDataFrame(node.execute(), node.schema(), False)
+            tasks = DataFrame(rows, table.sparkSession).select(F.spark_partition_id()).toArrow()[0]
+            found.append(tasks.value_counts().field("counts").to_pylist())
     return found
 
 

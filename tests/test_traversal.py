@@ -1,4 +1,4 @@
-"""Components, distances and closures against plain breadth-first search."""
+"""Components, distances and reachability against plain breadth-first search."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ def test_shortcuts_keep_the_shortest_distances(spark):
 def test_origins_follow_chains_cycles_and_diamonds(spark):
     links = chain(9) + random_links(2, 25, 35)
     origins = {a for a, _ in links} | {"unlinked"}
-    expected = [(origin, node) for origin in origins for node in brute_force.hops_from(links, [origin])]
+    expected = [(one, node) for one in origins for node in brute_force.hops_from(links, [one])]
     found = traversal.reachable(frame(spark, links, LINKS), frame(spark, zip(origins), NODES))
     assert_rows(found, expected)
 

@@ -62,7 +62,8 @@ class TransitionTables:
         if self._finished_batches() < batch:
             self._follow_triples(batch - 1)
         edited = supersede(self._triples.read(matching=changes), last_changes(changes))
-        self._triples.write(batch, fill_ids(edited, "triple_id", self._triples.next_id("triple_id")))
+        numbered = fill_ids(edited, "triple_id", self._triples.next_id("triple_id"))
+        self._triples.write(batch, numbered)
         self._follow_triples(batch)
 
     def read(self) -> dict[Stage, DataFrame]:

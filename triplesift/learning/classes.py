@@ -74,4 +74,5 @@ class ClassModel:
         doubts = votes.agg(F.round(-F.sum("weight") - F.max("log_prior"), 9).alias("doubt"))
         likeliest = F.min_by("class_term", F.struct("doubt", "class_term")).alias("predicted")
         answered = lookup(subjects, doubts.groupBy("profile").agg(likeliest), "profile", how="left")
-        return answered.select("s", F.coalesce("predicted", F.lit(self.commonest)).alias("predicted"))
+        predicted = F.coalesce("predicted", F.lit(self.commonest))
+        return answered.select("s", predicted.alias("predicted"))

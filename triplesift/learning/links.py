@@ -54,7 +54,8 @@ def closure_rates(known: DataFrame, nodes: DataFrame) -> dict[int, float]:
     followed from lower to higher degree, so that a hub is never the middle of a listed path.
     """
     degree = (F.col("out") + F.col("popularity")).alias("degree")
-    corners = materialize(nodes.select("id", F.struct(degree, "id", _size_class("out")).alias("at")))
+    corner = F.struct(degree, "id", _size_class("out"))
+    corners = materialize(nodes.select("id", corner.alias("at")))
     ends = lookup_each(known.where(F.col("s") != F.col("o")), corners, ["s", "o"])
     rises = F.col("s_at") < F.col("o_at")
     sides = ends.groupBy(F.least("s_at", "o_at"), F.greatest("s_at", "o_at"))

@@ -63,8 +63,8 @@ def _has_settled(history: list[np.ndarray], k: int, tolerance: float, cells: int
         return False
     if len(history[-1]) < k + OVERSAMPLING:
         return True
-    # A random start holds about 1 / cells of any direction, so a stronger one would raise some value
-    # by more than this. Equal values are thus not mistaken for a drowned direction.
+    # A random start holds about 1 / cells of any direction, so a stronger one would raise some
+    # value by more than this. Equal values are thus not mistaken for a drowned direction.
     if np.max(1 - history[-2] / history[-1]) < (tolerance / _SURFACING) ** 2 / cells:
         return True
     # The values barely move while a stronger direction is drowned by many weaker ones. It

@@ -81,7 +81,8 @@ class BatchTable:
     def _load(self, *folders: str) -> DataFrame:
         if not folders:
             return self._empty
-        return self.spark.read.schema(self._empty.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self._empty.schema)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
 
 class UpsertTable(BatchTable):
@@ -178,7 +179,8 @@ class UpsertTable(BatchTable):
             return [folder]
         name = min(present).partition("=")[0]
         numbers = keys.select(self._bucket(int(name.removeprefix(_BUCKET)))).distinct().collect()
-        return [f"{folder}/{one}" for one in present & {f"{name}={number}" for (number,) in numbers}]
+        wanted = {f"{name}={number}" for (number,) in numbers}
+        return [f"{folder}/{bucket}" for bucket in sorted(present & wanted)]
 
     def _bucket(self, buckets: int) -> Column:
         # This is the hash by which Spark partitions, so each task writes one bucket.
