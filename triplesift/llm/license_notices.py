@@ -111,7 +111,7 @@ GRANTS = (
     "Ce document est publié sous licence {}",
     "Esta obra está bajo una licencia {}",
 )
-VERSIONS = ("", "", "", " 2.0", " 3.0", " 4.0", " 4.0 International", ", Version 2.0", ", version 3")
+VERSIONS = ("", "", " 2.0", " 3.0", " 4.0", " 4.0 International", ", Version 2.0", ", version 3")
 
 # Licences outside the families, as examples of the unknown class.
 OTHER_NAMES = (

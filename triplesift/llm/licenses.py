@@ -188,7 +188,8 @@ def _examples(prose: Sequence[str], count: int, chance: random.Random) -> tuple[
         parts = [notice(label)]
         if label and chance.random() < 0.2:
             reserved = chance.choice(("", "All rights reserved."))
-            parts.insert(0, f"Copyright (c) {chance.randint(1990, 2030)} {some_prose(2)} {reserved}")
+            year = chance.randint(1990, 2030)
+            parts.insert(0, f"Copyright (c) {year} {some_prose(2)} {reserved}")
         if chance.random() < 0.3:
             parts = [some_prose(100), *parts, some_prose(100)]
         return ". ".join(parts)
