@@ -1,10 +1,12 @@
-"""Carry a caller's columns through an operator, whatever they are called."""
+"""Carry a caller's columns through an operator whatever they are called, and draw samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplesift.functions.numeric import hash_uniform
+
 
 def set_aside(rows: DataFrame, /, **working: Column | str) -> DataFrame:
     """Rename the columns of ``rows`` to ``_0``, ``_1`` and so on, and add the working columns."""
@@ -38,3 +40,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     work = set_aside(rows, result=struct)
     names = work.schema["result"].dataType.names
     return restore(work, rows, **{name: F.col("result")[name] for name in names})
+
+
+def bounded_sample(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
+    """At most ``most`` distinct rows, chosen by hash: all, if the table is no larger.
+
+    They are thinned out first, as a limit alone would gather ``most`` rows from every partition.
+    """
+    draw = hash_uniform(*rows.columns, seed=seed)
+    return rows.where(draw * rows.count() < 2 * most).distinct().orderBy(draw).limit(most)

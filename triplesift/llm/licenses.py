@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplesift.llm import license_notices as notices
-from triplesift.llm.frames import with_fields
+from triplesift.llm.frames import bounded_sample, with_fields
 from triplesift.llm.tasks import words_udf
 from triplesift.llm.words import BASES, HashIndex, Words, runs
 
@@ -76,9 +76,8 @@ class LicenseModel:
         draw = F.xxhash64(F.lit(seed), "text")
         start = 1 + F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1)))
         excerpt = F.substr(F.col("text"), start.cast("int"), F.lit(_EXCERPT_CHARS))
-        excerpts = docs.where(F.length("text") > 0).select(draw, excerpt).toDF("draw", "excerpt")
-        sample = excerpts.orderBy("draw").limit(prose_documents).collect()
-        prose = dict.fromkeys(row.excerpt for row in sample)
+        sample = bounded_sample(docs.select(excerpt.alias("excerpt")), prose_documents, seed)
+        prose = (text for (text,) in sample.collect() if text)
         return cls([text for text in prose if not _MAYBE_A_NOTICE.search(text)], seed=seed)
 
     def scan(self, docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplesift.llm.frames import with_fields
+from triplesift.llm.frames import bounded_sample, with_fields
 from triplesift.llm.tasks import words_udf
 from triplesift.llm.words import HashIndex, Words, mix, runs, text_chunks
 from triplesift.plans.lineage import materialize, measure, release
@@ -262,7 +262,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame,
 
     toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(toxic)
-    labels = labels.orderBy(F.xxhash64("doc_id")).limit(most)
+    labels = bounded_sample(labels, most)
     marks = words_udf(docs.sparkSession, "array<long>", min_hashes)("text")
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     row = F.monotonically_increasing_id()
