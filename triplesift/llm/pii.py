@@ -59,7 +59,11 @@ def replace_pii(docs: DataFrame, key: str, *, report: bool = True) -> DataFrame:
 def _exceptions(docs: DataFrame, secret: str) -> DataFrame:
     """``(text_hash, attempts, copies)`` of the texts with an entity whose first attempt failed."""
     text, kind, value = F.col("text"), F.col("kind"), F.col("value")
-    found = _let(_names(text), lambda names: F.array_distinct(_mentions(text, names)))
+
+    def distinct_mentions(names: Column) -> Column:
+        return _mentions(F.array_distinct(_matches(text, names)), names)
+
+    found = _let(_names(text), distinct_mentions)
     mentions = docs.select(F.xxhash64(text).alias("text_hash"), F.inline(found)).dropna()
     entity = _entity(kind, value, secret).alias("entity")
     mentions = materialize(mentions.where(~_is_given(kind, value)).select("*", entity))
@@ -87,7 +91,8 @@ def _exceptions(docs: DataFrame, secret: str) -> DataFrame:
     retried = materialize(retried.select("entity", "attempt"))
     uses = lookup(mentions.groupBy("text_hash", "entity").count(), retried, "entity")
     attempts = F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts")
-    exceptions = materialize(uses.groupBy("text_hash").agg(attempts, F.max("count").alias("copies")))
+    copies = F.max("count").alias("copies")
+    exceptions = materialize(uses.groupBy("text_hash").agg(attempts, copies))
     release(mentions, retried, *rounds)
     return exceptions
 
@@ -113,7 +118,8 @@ def _rewrite(text: Column, attempts: Column, secret: str) -> Column:
         return F.struct(woven.alias("text"), made.alias("surrogates"))
 
     def with_names(names: Column) -> Column:
-        return _let(F.transform(_mentions(text, names), replace), lambda parts: weave(names, parts))
+        replaced = F.transform(_mentions(_matches(text, names), names), replace)
+        return _let(replaced, lambda parts: weave(names, parts))
 
     return _let(_names(text), with_names)
 
@@ -124,7 +130,11 @@ def _names(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(persons, lambda name: F.split(name, "[ -]"))))
 
 
-def _mentions(text: Column, names: Column) -> Column:
+def _matches(text: Column, names: Column) -> Column:
+    return _by_pattern(names, lambda pattern: F.regexp_extract_all(text, F.lit(pattern), 0))
+
+
+def _mentions(matches: Column, names: Column) -> Column:
     """``(kind, lead, value)`` of each match. A capitalised word that is no name is only a lead."""
 
     def mention(kind: str | None, lead: Column, value: Column) -> Column:
@@ -139,7 +149,6 @@ def _mentions(text: Column, names: Column) -> Column:
             found = found.when(match.rlike(whole), mention(shape.kind, *parts))
         return found.otherwise(mention(None, match, F.lit("")))
 
-    matches = _by_pattern(names, lambda pattern: F.regexp_extract_all(text, F.lit(pattern), 0))
     return F.transform(matches, classify)
 
 
@@ -159,7 +168,7 @@ def _entity(kind: Column, value: Column, secret: str) -> Column:
 
 
 def _is_given(kind: Column, value: Column) -> Column:
-    return (kind == "name") & value.rlike(rf"\A(?:{'|'.join(patterns.ALL_GIVEN_NAMES)})\z")
+    return (kind == "name") & value.rlike(rf"\A{patterns.GIVEN_NAME}\z")
 
 
 def _surrogate(kind: Column, value: Column, entity: Column, attempt: Column, secret: str) -> Column:
@@ -184,7 +193,7 @@ def _surrogate(kind: Column, value: Column, entity: Column, attempt: Column, sec
         lowest, highest = lowest.otherwise(100), highest.otherwise(9)
         return (lowest + draw(place, highest - lowest + 1)).cast("string")
 
-    gendered = rf"(?<=...)(?:{'|'.join(patterns.GENDERED_ENDINGS.split())})\z"
+    gendered = rf"(?<=...){patterns.any_of(patterns.GENDERED_ENDINGS)}\z"
     ending = (
         F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+\z", 0))
         .when(kind == "name", F.regexp_extract(value, gendered, 0))

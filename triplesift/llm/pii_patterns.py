@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Shape(NamedTuple):
-    """One way to write an entity of a ``kind``: a ``value`` to replace, after a ``lead`` to keep."""
+    """One way to write a ``kind`` of entity: a ``value`` to replace, after a ``lead`` to keep."""
 
     kind: str
     value: str
@@ -70,7 +70,7 @@ GIVEN_NAMES = {
     ),
     ("Latin", "male"): (
         "Ahmed Antonio Bob Carlos Daniel David François George Hans Jacques James Javier John "
-        "José Juan Klaus Lukas Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William"
+        "José Juan Klaus Lukas Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas"
     ),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
@@ -99,7 +99,13 @@ ALPHABETS = (
     (r"\p{L}", "bcdfghjklmnpqrstvwxz"),
 )
 
-ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
+
+def any_of(words: str) -> str:
+    """A pattern for any word of a list."""
+    return f"(?:{'|'.join(words.split())})"
+
+
+GIVEN_NAME = any_of(" ".join(GIVEN_NAMES.values()))
 NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?\p{{Ll}}[{_CASED}]*+"
 
 _START = rf"(?<![{_CASED}\d])"
@@ -109,6 +115,6 @@ ENTITY_OR_NAME = f"{_START}(?:{_ANY_SHAPE}|{NAME})"
 # Group 1 is the name: up to three words that follow a title, or that start with a given name.
 PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-    rf"(?:(?:(?:{'|'.join(TITLES.split())})\.? ){{1,3}}+|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {NAME}))"
+    rf"(?:(?:{any_of(TITLES)}\.? ){{1,3}}+|(?={GIVEN_NAME} {NAME}))"
     rf"({NAME}(?:[ -]{NAME}){{0,2}})"
 )
