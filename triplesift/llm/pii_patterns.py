@@ -110,8 +110,10 @@ NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?\p{{Ll}}[{_CASED}]*+"
 
 _START = rf"(?<![{_CASED}\d])"
 _ANY_SHAPE = "|".join(f"(?:{shape.lead})(?:{shape.value})" for shape in SHAPES)
-ENTITY = f"{_START}(?:{_ANY_SHAPE})"
-ENTITY_OR_NAME = f"{_START}(?:{_ANY_SHAPE}|{NAME})"
+# This only saves time: nothing starts within a lower-case word that plain text follows.
+_NOT_PLAIN = r"(?<![a-z])(?!\p{Ll}*+[,.]?+\s[^\s=:])"
+ENTITY = f"{_NOT_PLAIN}{_START}(?:{_ANY_SHAPE})"
+ENTITY_OR_NAME = f"{_NOT_PLAIN}{_START}(?:{_ANY_SHAPE}|{NAME})"
 # Group 1 is the name: up to three words that follow a title, or that start with a given name.
 PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
