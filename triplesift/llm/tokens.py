@@ -6,29 +6,32 @@ loaders read them and far cheaper for Spark to move than an array.
 
 from __future__ import annotations
 
-import re
-import struct
+import string
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from triplesift.llm.tasks import ship_library
+from triplesift.llm.words import BASES, mix, ranges, text_chunks
 from triplesift.sources import files
 
 ID_BYTES = 4
-# A worker remembers the ids of at most this many words, of at most this many bytes: about 150 MB.
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED = 40
+# A worker remembers the ids of at most this many words, in 64 bytes each.
+REMEMBERED_WORDS = 1 << 21
 
-_TEXTS_PER_BATCH = 256
+_KEY_BYTES, _IDS_PER_WORD = 24, 10
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
+_SPACE, _OTHER, _LETTER, _MARK = range(4)
 # Latin and Cyrillic letters, none of which combines with its neighbour.
-_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x130), *range(0x400, 0x460)])))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
-_PROBE = "The cat's 12 HATS,  don't\tfit!!\n\nÉté  größer; naïve mañana? Привет, мир. x=1 (unbefore)"
+_LETTERS = set(filter(str.isalpha, map(chr, [*range(0x41, 0x130), *range(0x400, 0x460)])))
+_PROBE = "The cat's 12 HATS,  don't\tfit!!\n\nÉté  größer; naïve mañana? Привет, мир. x=1 (a-b)"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -41,22 +44,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     spark = docs.sparkSession
     ship_library(spark)
     definition = files.read_note(spark, files.as_uri(tokenizer_file))
-    end, span = _packed([end_id]), capacity * ID_BYTES
+    end, span = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for offset in range(0, len(batch), _TEXTS_PER_BATCH):
-                few, pieces = batch.slice(offset, _TEXTS_PER_BATCH), []
-                for row, text in enumerate(few["text"].to_pylist()):
-                    ids = encoder.encode(text or b"") + end
+            for few, texts in text_chunks(batch["text"]):
+                pieces = []
+                for row, ids in enumerate((ids + end for ids in encoder.encode(texts)), few.start):
                     starts = range(0, len(ids), span)
                     pieces += [(row, start // span, ids[start : start + span]) for start in starts]
                 rows, numbers, ids = map(list, zip(*pieces))
-                columns = [few["doc_id"].take(rows), pa.array(numbers, pa.int32()), pa.array(ids)]
+                columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), pa.array(ids)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, ids binary").select(
         "doc_id",
         "piece",
@@ -66,49 +68,79 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     )
 
 
-class WordEncoder(dict):
-    """Encodes texts word by word, and remembers each word's ids.
+class WordEncoder:
+    """Encodes texts word by word, and remembers each word's ids in a table of fixed size.
 
-    That is right for a tokenizer that drops white space, and about six times faster than handing
-    it whole texts. A probe text shows whether the tokenizer is one; if not, it gets whole texts.
+    That is right for a tokenizer that drops white space and parts letters from punctuation, and
+    several times faster than handing it whole texts. A probe text shows whether the tokenizer is
+    one; if not, it gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._by_word = bool(tokenizer.normalizer and tokenizer.pre_tokenizer)
-        if self._by_word:
-            self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
-            self._by_word = self.encode(_PROBE.encode()) == self._whole(_PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
-        if not self._by_word:
-            return self._whole(text.decode(errors="replace"))
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, raw: bytes) -> bytes:
-        word = raw.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain is None:
-            ids = self._whole(word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            tokens = self._model.tokenize(word.translate(self._spelling))
-            ids = _packed([token.id for token in tokens])
-        if len(self) >= REMEMBERED_WORDS:
-            # Frequent words were met early, so the newest entries are the ones to forget.
-            for _ in range(REMEMBERED_WORDS // 4):
-                self.popitem()
-        if len(raw) <= LONGEST_REMEMBERED:
-            self[raw] = ids
-        return ids
-
-    def _whole(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        self.by_word = bool(tokenizer.normalizer and tokenizer.pre_tokenizer)
+        if not self.by_word:
+            return
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._kinds = np.full(256, _OTHER, np.uint8)
+        self._kinds[list(string.whitespace.encode())] = _SPACE
+        self._kinds[list(string.ascii_letters.encode())] = _LETTER
+        self._kinds[[ord(mark) for mark in string.punctuation if mark not in special]] = _MARK
+        self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
+        # A row has a word's bytes in its first three numbers, and then its ids, padded with -1.
+        self._table = np.zeros((REMEMBERED_WORDS, 8), np.uint64)
+        self.by_word = self.encode([_PROBE]) == [_packed(self._whole(_PROBE))]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
+        if not self.by_word:
+            return [_packed(self._whole(text)) for text in texts]
+        raw = [text.encode() for text in texts]
+        joined = b" ".join([b"", *raw, b" " * _KEY_BYTES])
+        starts, ends, keys = self._split(np.frombuffer(joined, np.uint8))
+        hashes = mix(keys[:, 0] + keys[:, 1] * BASES[0] + keys[:, 2] * BASES[1])
+        slots = (hashes % len(self._table)).view(np.int64)
+        rows = self._table.take(slots, axis=0)
+        new = np.flatnonzero(np.any([rows[:, part] != keys[:, part] for part in range(3)], axis=0))
+
+        words = [joined[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist())]
+        found = list(map(cache(self._word), words))
+        counts = np.fromiter(map(len, found), np.int64)
+        new_ids = np.fromiter(chain.from_iterable(found), np.int32)
+        fits = (counts <= _IDS_PER_WORD) & (ends[new] - starts[new] < _KEY_BYTES)
+        owners, stored = np.repeat(new, counts), np.repeat(fits, counts)
+        padded = rows[:, 3:].view(np.int32)
+        rows[new, :3], padded[new] = keys[new], -1
+        padded[owners[stored], ranges(np.zeros_like(counts), counts)[stored]] = new_ids[stored]
+        self._table[slots[new[fits]]] = rows[new[fits]]
+
+        # Words too long for the table put their ids in between.
+        cells, long = np.flatnonzero(padded >= 0), owners[~stored] * _IDS_PER_WORD
+        ids = np.insert(padded.ravel()[cells], np.searchsorted(cells, long), new_ids[~stored])
+        next_word = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in raw]))
+        edges = sum(np.searchsorted(part, next_word * _IDS_PER_WORD) for part in (cells, long))
+        packed = _packed(ids)
+        return [packed[start:end] for start, end in pairwise([0, *(edges * ID_BYTES).tolist()])]
+
+    def _split(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts and ends of the words, and their first bytes in a code where space is zero."""
+        kinds = self._kinds.take(text)
+        before, after = kinds[:-1], kinds[1:]
+        apart = (before == _SPACE) | (after == _SPACE) | ((before == _LETTER) & (after == _MARK))
+        starts, ends = (np.flatnonzero(apart & (side != _SPACE)) + 1 for side in (after, before))
+        heads = sliding_window_view(text ^ ord(" "), _KEY_BYTES)[starts].view(np.uint64)
+        return starts, ends, heads & _KEY_MASKS.take(ends - starts, axis=0, mode="clip")
+
+    def _word(self, raw: bytes) -> list[int]:
+        word = raw.decode()
+        if not (raw.isalpha() or _LETTERS.issuperset(word)):
+            return self._whole(word)
+        return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _spell(self, letter: str) -> str:
         """A letter as the tokenizer's model sees it."""
@@ -121,5 +153,5 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(Tokenizer.from_str(definition))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _packed(ids: list[int] | np.ndarray) -> bytes:
+    return np.asarray(ids, "<u4").tobytes()
