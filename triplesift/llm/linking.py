@@ -2,8 +2,8 @@
 
 The classes are those that verifying every pair in every bucket would give. Three steps get there:
 
-1. In a crowded bucket, a set with too many elements of its own cannot be similar to any other, and
-   leaves. That empties the buckets that only a shared template fills.
+1. Two sets differ at least in the elements that no other set has. A set leaves each bucket where
+   that rules out all partners, which empties the buckets that only a shared template fills.
 2. Each set is verified against the leaders of its buckets, which joins up a group of near copies
    in linear time.
 3. Where a bucket still has several classes, the sets outside its largest one are compared with
@@ -13,7 +13,7 @@ The classes are those that verifying every pair in every bucket would give. Thre
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from triplesift.operators.components import component_roots
 from triplesift.plans.lineage import counted, materialize, measure, release
 from triplesift.plans.skew import HotKeys, lookup
 
-# Buckets with more members than this are worth the first step.
-CROWD = 64
+# Buckets with more members than this are worth a second leader.
+CROWD = 8
 TILE_ROWS = 1024
 PARTNERS = 8
 BITS_PER_ELEMENT = 4
@@ -37,13 +37,14 @@ def link_buckets(members: DataFrame, bags: DataFrame, threshold: float, hot: Hot
     """``(node, root)`` of the nodes that share a bucket with one of enough Jaccard similarity.
 
     ``members`` is ``(bucket, node, size, count)`` with the sizes of the node's set and of the
-    bucket, ``bags`` is ``(node, bag)`` with the sets, and ``hot`` knows the largest buckets.
+    bucket, and ``hot`` knows its largest buckets. ``bags`` is ``(node, bag, bitmap)`` with the sets
+    and their :func:`bitmaps`.
     """
     # Two sets are similar if they differ in at most this share of their summed sizes.
     leeway = (1 - threshold) / (1 + threshold) + _ROUNDING
     led = materialize(_with_leaders(members, bags, leeway, hot))
     tested = materialize(_verify(_leader_pairs(led), bags, leeway))
-    members, partners, unsettled = led.select("bucket", "node"), PARTNERS, True
+    members, partners, unsettled = led.drop("typical", "smallest"), PARTNERS, True
     while True:
         roots = component_roots(tested.where("similar").select("node", "other"))
         roots = roots.toDF("node", "root")
@@ -62,15 +63,26 @@ def link_buckets(members: DataFrame, bags: DataFrame, threshold: float, hot: Hot
         tested = tested.union(materialize(_verify(pairs, bags, leeway)))
 
 
+def bitmaps(bags: pa.ListArray) -> pa.Array:
+    """Each element flips one bit, so two bitmaps differ in no more bits than the sets do."""
+    packed = []
+    for bag in bags:
+        bits = 1 << max(6, (BITS_PER_ELEMENT * len(bag) - 1).bit_length())
+        flips = np.bincount(bag.values.to_numpy() & bits - 1, minlength=bits)
+        packed.append(np.packbits(flips & 1).tobytes())
+    return pa.array(packed, pa.binary())
+
+
 def _with_leaders(members: DataFrame, bags: DataFrame, leeway: float, hot: HotKeys) -> DataFrame:
-    """``(bucket, node, typical, smallest)`` for the members that may have a link in the bucket."""
-    size, crowded = F.col("size"), F.col("count") > CROWD
-    crowd = bags.join(members.where(crowded).select("node").distinct(), "node", "semi")
-    holders = crowd.select("node", F.explode("bag").alias("element")).groupBy("element")
+    """The members that may have a link in their bucket, with its ``typical`` and ``smallest`` one.
+
+    Two sets can be similar only if their ``slack`` adds up to zero or more.
+    """
+    holders = bags.select("node", F.explode("bag").alias("element")).groupBy("element")
     holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    own = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
-    members = members.join(own, "node", "left")
-    own = F.when(crowded & F.isnotnull("own"), F.col("own")).otherwise(0)
+    owned = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
+    members = members.join(owned, "node", "left")
+    size, own, crowded = F.col("size"), F.zeroifnull("own"), F.col("count") > CROWD
     # Its own elements alone part a set from any other, and most cheaply from the rest of itself.
     members = members.where(own <= leeway * (2 * size - own))
     members = members.withColumns({"slack": leeway * size - own, "oddity": own / size})
@@ -84,7 +96,7 @@ def _with_leaders(members: DataFrame, bags: DataFrame, leeway: float, hot: HotKe
     )
     members = lookup(members, leaders, "bucket", hot=hot)
     members = members.where(F.col("slack") + F.col("most_slack") >= 0)
-    return members.select("bucket", "node", "typical", "smallest")
+    return members.select("bucket", "node", "size", "slack", "typical", "smallest")
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
@@ -97,7 +109,7 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
 
 def _verify(pairs: DataFrame, bags: DataFrame, leeway: float) -> DataFrame:
     """``(node, other, similar)``, by counting the overlap."""
-    hot = HotKeys.from_sample(pairs, "other")
+    bags, hot = bags.select("node", "bag"), HotKeys.from_sample(pairs, "other")
     others = bags.toDF("other", "other_bag").join(pairs.select("other").distinct(), "other", "semi")
     both = lookup(pairs.join(bags, "node"), others, "other", hot=hot)
     sizes = F.size("bag").cast("long") + F.size("other_bag")
@@ -116,10 +128,8 @@ def _propose(
         F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    members = materialize(lookup(members, mixed.where(F.col("outsiders") > 0), "bucket", hot=hot))
-    wanted = bags.join(members.select("node").distinct(), "node", "semi")
-    bitmap = F.arrow_udf(_bitmaps, "binary")("bag").alias("bitmap")
-    members = members.join(wanted.select("node", F.size("bag").alias("size"), bitmap), "node")
+    members = lookup(members, mixed.where(F.col("outsiders") > 0), "bucket", hot=hot)
+    members = members.join(bags.select("node", "bitmap"), "node")
 
     # Outsiders are dealt to the rows of a grid and all members to its columns.
     (row, rows), (column, columns) = _dealt("outsiders"), _dealt("members")
@@ -128,7 +138,7 @@ def _propose(
     across = F.transform(columns, lambda each: F.struct(row.alias("row"), each.alias("column")))
     tiles = F.inline(F.when(outside, F.array_union(down, across)).otherwise(down))
     tiled = members.select("*", tiles).select(
-        *("bucket", "row", "column", "node", "root", "size", "bitmap"),
+        *("bucket", "row", "column", "node", "root", "size", "slack", "bitmap"),
         outside.alias("outside"),
         (outside & (F.col("row") == row)).alias("asks"),
         (F.col("column") == column).alias("answers"),
@@ -144,33 +154,24 @@ def _dealt(count: str) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64("node"), parts), F.sequence(F.lit(0).cast("long"), parts - 1)
 
 
-def _bitmaps(bags: pa.Array) -> pa.Array:
-    """Each element flips one bit, so two bitmaps differ in no more bits than the sets do."""
-    bitmaps = []
-    for bag in bags:
-        bits = 1 << max(6, (BITS_PER_ELEMENT * len(bag) - 1).bit_length())
-        flips = np.bincount(bag.values.to_numpy() & bits - 1, minlength=bits)
-        bitmaps.append(np.packbits(flips & 1).tobytes())
-    return pa.array(bitmaps, pa.binary())
-
-
 def _compare_tile(tile: pa.Table, leeway: float, most: int) -> pa.Table:
     """Each asking node's nearest partners of other classes that the bitmaps cannot rule out."""
-    names = ("node", "root", "size", "outside", "asks", "answers")
-    nodes, roots, sizes, outside, asks, answers = (tile[name].to_numpy() for name in names)
-    bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in tile["bitmap"].to_pylist()]
-    widths = np.array(list(map(len, bitmaps)))
-    folded = {width: _fold(bitmaps, width) for width in set(widths.tolist())}
+    names = ("node", "root", "size", "slack", "outside", "asks", "answers")
+    nodes, roots, sizes, slack, outside, asks, answers = (tile[name].to_numpy() for name in names)
+    packed = [np.frombuffer(bitmap, np.uint64) for bitmap in tile["bitmap"].to_pylist()]
+    widths, folded = np.array(list(map(len, packed))), cache(partial(_fold, packed))
 
     found = []
     for asking in np.flatnonzero(asks):
-        allowed = leeway * (sizes + float(sizes[asking]))
-        rivals = answers & (roots != roots[asking]) & (np.abs(sizes - sizes[asking]) <= allowed)
+        allowed = leeway * (sizes + sizes[asking])
+        possible = (np.abs(sizes - sizes[asking]) <= allowed) & (slack + slack[asking] >= 0)
         # Of two outsiders, only one needs to ask.
-        rivals = np.flatnonzero(rivals & (~outside | (nodes < nodes[asking])))
+        wanted = answers & (roots != roots[asking]) & (~outside | (nodes < nodes[asking]))
+        if not len(rivals := np.flatnonzero(possible & wanted)):
+            continue
         common, distances = np.minimum(widths[rivals], widths[asking]), np.empty(len(rivals))
         for width in set(common.tolist()):
-            places, matrix = folded[width]
+            places, matrix = folded(width)
             differing = matrix[places[rivals[common == width]]] ^ matrix[places[asking]]
             distances[common == width] = np.bitwise_count(differing).sum(axis=1)
         distances /= allowed[rivals]
@@ -182,8 +183,8 @@ def _compare_tile(tile: pa.Table, leeway: float, most: int) -> pa.Table:
     return pa.table(columns, ["bucket", "node", "other", "held_back"])
 
 
-def _fold(bitmaps: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+def _fold(packed: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The bitmaps of at least ``width`` words, folded to it: each one's row, and the rows."""
-    wide = [len(bitmap) >= width for bitmap in bitmaps]
-    stacked = (bitmap.reshape(-1, width) for bitmap in bitmaps if len(bitmap) >= width)
+    wide = [len(bitmap) >= width for bitmap in packed]
+    stacked = (bitmap.reshape(-1, width) for bitmap in packed if len(bitmap) >= width)
     return np.cumsum(wide) - 1, np.array([np.bitwise_xor.reduce(rows) for rows in stacked])

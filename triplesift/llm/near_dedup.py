@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 
 from triplesift.llm.bagminhash import Bags
 from triplesift.llm.frames import aside, restore, set_aside
-from triplesift.llm.linking import link_buckets
+from triplesift.llm.linking import bitmaps, link_buckets
 from triplesift.llm.tasks import words_udf
 from triplesift.llm.words import Words
 from triplesift.plans.lineage import counted, materialize, release
 from triplesift.plans.sizing import broadcast_limit
 from triplesift.plans.skew import HotKeys, lookup
 
-# Up to this many 16-byte keys are broadcast to pick documents out; beyond it the texts are shuffled.
+# Up to this many 16-byte keys are broadcast to pick documents out; beyond it texts are shuffled.
 MAX_BROADCAST_KEYS = 1_000_000
 
 _DIGEST = ["high", "low"]
 _ROW_KEY = ["id_hash", "high"]
+_SKETCH = "struct<size: long, bands: array<long>>"
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class NearDuplicates:
         return restore(rest, docs)
 
     def _verdicts(self, docs: DataFrame) -> DataFrame:
-        sketch = words_udf(docs.sparkSession, "struct<size: long, bands: array<long>>", self._sketch)
+        sketch = words_udf(docs.sparkSession, _SKETCH, self._sketch)
         halves = zip(_DIGEST, (F.xxhash64("text"), F.xxhash64(F.lit(1), "text")))
         digest = (F.when(F.isnotnull("text"), half).alias(name) for name, half in halves)
         rows = docs.select("doc_id", *digest, sketch("text").alias("sketch"))
@@ -109,10 +110,10 @@ class NearDuplicates:
 
         suspects = texts.join(members, "node", "semi").select("node", "doc_id", "high")
         suspects = materialize(suspects.withColumn("id_hash", F.xxhash64("doc_id")))
-        bag = words_udf(docs.sparkSession, "array<long>", self._bag)
+        bag = words_udf(docs.sparkSession, "struct<bag: array<long>, bitmap: binary>", self._bag)
         fetched = _pick(docs, suspects, "semi").select(*_ROW_KEY, aside(docs, "text").alias("text"))
         fetched = fetched.dropDuplicates(_ROW_KEY).join(suspects, _ROW_KEY)
-        bags = materialize(fetched.select("node", bag("text").alias("bag")))
+        bags = materialize(fetched.select("node", bag("text").alias("it")).select("node", "it.*"))
         roots = link_buckets(members, bags, self.threshold, hot)
         release(shared, members, suspects, bags)
         return roots
@@ -125,7 +126,8 @@ class NearDuplicates:
         return pa.StructArray.from_arrays([sizes, bands], ["size", "bands"])
 
     def _bag(self, words: Words) -> pa.Array:
-        return words.per_text(*Bags.of(words, self.shingle_words).occurrences())
+        bags = words.per_text(*Bags.of(words, self.shingle_words).occurrences())
+        return pa.StructArray.from_arrays([bags, bitmaps(bags)], ["bag", "bitmap"])
 
 
 def _pick(docs: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
