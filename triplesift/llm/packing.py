@@ -86,8 +86,12 @@ def _missing_sequences(pieces: np.ndarray, gaps: np.ndarray) -> int:
     """The fewest new sequences with which the pieces from each size up could fit.
 
     They need enough room in the gaps that are large enough, and enough places of that size.
+    Pieces that go two or three to a sequence get theirs first, or smaller ones would spread over
+    empty sequences instead of filling the gaps that those leave.
     """
     capacity, sizes = len(pieces) - 1, np.arange(len(pieces))
+    if (abreast := capacity // np.flatnonzero(pieces)[-1]) <= 3:
+        pieces = pieces * (sizes > capacity // (abreast + 1))
     excess, pieces_from, gaps_from = (
         np.cumsum(values[::-1])[::-1] for values in ((pieces - gaps) * sizes, pieces, gaps)
     )
