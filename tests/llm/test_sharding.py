@@ -14,6 +14,7 @@ from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_rows, rows_of
 from triplesift.llm import queries, sharding
+from triplesift.llm.__main__ import main
 
 
 def all_slots(rows: int, shards: int) -> list[tuple]:
@@ -72,3 +73,8 @@ def test_the_query_places_every_document(spark, small_tables):
     expected = [(n, len(text) + 1, zlib.crc32(text), "rows", None) for n, text in texts.items()]
     assert_rows(found.drop("shard", "slot"), expected)
     assert_rows(found.select("shard", "slot"), all_slots(len(texts), 8))
+
+
+def test_the_command_line_stores_a_job(spark, small_tables, tmp_path):
+    main(["shuffled_shards", small_tables, str(tmp_path / "out")])
+    assert len(pq.read_table(tmp_path / "out")) == len(corpus.stored(small_tables, "documents"))

@@ -143,3 +143,20 @@ def pii_surrogates(spark: SparkSession, tables: str) -> DataFrame:
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        license_scan,
+        top_inner_products,
+        repeated_passages,
+        embedding_duplicates,
+        packed_documents,
+        toxicity_scores,
+        near_duplicate_classes,
+        source_mix,
+        shuffled_shards,
+        pii_surrogates,
+    )
+}
