@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -23,8 +23,8 @@ from triplesift.llm.words import BASES, mix, ranges, text_chunks
 from triplesift.sources import files
 
 ID_BYTES = 4
-# A worker remembers the ids of at most this many words, in 64 bytes each.
-REMEMBERED_WORDS = 1 << 21
+# A task remembers the ids of at most this many words, in 64 bytes each.
+REMEMBERED_WORDS = 1 << 20
 
 _KEY_BYTES, _IDS_PER_WORD = 24, 10
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     end, span = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder = WordEncoder(Tokenizer.from_str(definition))
         for batch in batches:
             for few, texts in text_chunks(batch["text"]):
                 pieces = []
@@ -148,10 +148,5 @@ class WordEncoder:
         return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(Tokenizer.from_str(definition))
-
-
 def _packed(ids: list[int] | np.ndarray) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
