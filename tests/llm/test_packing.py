@@ -120,12 +120,12 @@ def test_one_length_in_a_third_of_the_rows_packs_like_sequential_best_fit(spark)
     corpus.assert_extras_survive(table)
 
 
-def test_tiny_pieces_do_not_take_a_round_each(spark, monkeypatch):
-    rounds, sweep = [], packing._sweep
-    monkeypatch.setattr(packing, "_sweep", lambda *tables: rounds.append(1) or sweep(*tables))
+def test_tiny_pieces_do_not_take_a_superstep_each(spark, monkeypatch):
+    supersteps, sweep = [], packing._sweep
+    monkeypatch.setattr(packing, "_sweep", lambda *tables: supersteps.append(1) or sweep(*tables))
     rows = [(n, 1 + n % 2) for n in range(5000)] + [(-1, 4000)]
     assert_well_packed(records(packing.pack(documents(spark, rows, PIECES), 4096)), 4096)
-    assert len(rounds) <= 3
+    assert len(supersteps) <= 3
 
 
 def test_an_empty_table_stays_empty(spark):

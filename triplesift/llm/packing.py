@@ -1,6 +1,6 @@
-"""Pack pieces into few sequences by best fit, in bulk-synchronous rounds.
+"""Pack pieces into few sequences by best fit, in bulk-synchronous supersteps.
 
-A piece of more than half a sequence starts its own. The rest are placed in rounds:
+A piece of more than half a sequence starts its own. The rest are placed in supersteps:
 
 1. Open the sequences that counting proves to be missing.
 2. Range-sort the waiting pieces and the gaps together, from large to small.
@@ -9,7 +9,7 @@ A piece of more than half a sequence starts its own. The rest are placed in roun
 4. Shrink the gaps by what they took.
 
 A gap that could hold the largest waiting piece several times is offered as that many gaps, which
-keeps the rounds to about the logarithm of the capacity, however many pieces there are.
+keeps the supersteps to about the logarithm of the capacity, however many pieces there are.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     seeds = number_rows(sizes.where(large), "sequence").withColumn("offset", F.lit(0).cast("long"))
     waiting = sizes.where(size.between(1, capacity // 2))
     filled = seeds.select("sequence", size.alias("used"))
-    placed, opened, rounds = seeds.drop("size"), counts["large"], []
+    placed, opened, supersteps = seeds.drop("size"), counts["large"], []
     while True:
         filled = filled.where(F.col("used") < capacity)
         wanted, offered = _histograms(waiting, filled, capacity)
@@ -50,13 +50,13 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         empty = pieces.sparkSession.range(opened, opened := opened + missing)
         filled = filled.union(empty.select("id", F.lit(0)))
         gaps = _gaps(filled, capacity, *map(int, np.flatnonzero(wanted)[[0, -1]]))
-        rounds.append(state := materialize(_fill(filled, _sweep(waiting, gaps))))
+        supersteps.append(state := materialize(_fill(filled, _sweep(waiting, gaps))))
         placed = placed.union(state.select(*placed.columns).dropna())
         waiting = state.where(F.isnull("sequence")).select("id", "size")
         filled = state.where(F.isnull("id")).select("sequence", "used")
 
     placed = materialize(placed)
-    release(*rounds)
+    release(*supersteps)
     return restore(work.join(placed, "id", "left"), pieces, sequence_id="sequence", offset="offset")
 
 

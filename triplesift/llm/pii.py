@@ -69,7 +69,7 @@ def _exceptions(docs: DataFrame, secret: str) -> DataFrame:
     mentions = materialize(mentions.where(~_is_given(kind, value)).select("*", entity))
 
     pending = mentions.groupBy("entity", "kind").agg(F.min(value).alias("value"))
-    taken, rounds = mentions.select(F.col("entity").alias("claim")).distinct(), []
+    taken, tried = mentions.select(F.col("entity").alias("claim")).distinct(), []
     surrogate = _surrogate(kind, value, F.col("entity"), F.col("attempt"), secret)
     first = F.row_number().over(Window.partitionBy("claim").orderBy("entity")) == 1
     won = first & F.isnull("taken") & ~_is_given(kind, F.col("surrogate"))
@@ -79,7 +79,7 @@ def _exceptions(docs: DataFrame, secret: str) -> DataFrame:
         claims = claims.join(taken.withColumn("taken", F.lit(True)), "claim", "left")
         lost = F.count_if(~F.col("won"))
         claims, counts = measure(materialize, claims.withColumn("won", won), lost=lost)
-        rounds.append(claims)
+        tried.append(claims)
         if not counts["lost"]:
             break
         pending = claims.where(~F.col("won")).select("entity", "kind", "value")
@@ -87,13 +87,13 @@ def _exceptions(docs: DataFrame, secret: str) -> DataFrame:
     else:
         raise RuntimeError(f"{counts['lost']} entities found no free surrogate")
 
-    retried = reduce(DataFrame.union, rounds).where(F.col("won") & (F.col("attempt") > 0))
+    retried = reduce(DataFrame.union, tried).where(F.col("won") & (F.col("attempt") > 0))
     retried = materialize(retried.select("entity", "attempt"))
     uses = lookup(mentions.groupBy("text_hash", "entity").count(), retried, "entity")
     attempts = F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts")
     copies = F.max("count").alias("copies")
     exceptions = materialize(uses.groupBy("text_hash").agg(attempts, copies))
-    release(mentions, retried, *rounds)
+    release(mentions, retried, *tried)
     return exceptions
 
 
@@ -242,7 +242,7 @@ def _with_check_digit(number: Column) -> Column:
 
 
 def _next_given_name(secret: str) -> Column:
-    """A map that moves each group of given names round by one, in an order set by the key."""
+    """A map that rotates each group of given names by one, in an order set by the key."""
     pairs = []
     for group in patterns.GIVEN_NAMES.values():
         names = sorted(group.split(), key=lambda x: hashlib.sha256((secret + x).encode()).digest())

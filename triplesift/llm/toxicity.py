@@ -100,7 +100,7 @@ class ToxicityModel:
         return docs.where(self._verdict(docs, significance=0)["predicted"] == 0)
 
     def _verdict(self, docs: DataFrame, significance: float) -> Column:
-        def judge(words: Words) -> list[tuple]:
+        def assess(words: Words) -> list[tuple]:
             verdicts = []
             for segments, length in zip(self.lexicon.scan(words), words.counts.tolist()):
                 score = self.calibration.probability([segment[2] for segment in segments], length)
@@ -109,7 +109,7 @@ class ToxicityModel:
                 verdicts.append((score, int(score >= 0.5), passages))
             return verdicts
 
-        return words_udf(docs.sparkSession, _VERDICT, judge)("text")
+        return words_udf(docs.sparkSession, _VERDICT, assess)("text")
 
 
 class Lexicon:
