@@ -128,10 +128,7 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how!r} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    rows, table = _with_equal_key_types(rows, table, keys)
-    hot = hot or HotKeys.from_sample(rows, *keys)
-    table = never_broadcast(hot.replicate(table, *keys))
-    return hot.spread(rows, *keys).join(table, hot.join_keys(*keys), how).drop(SALT)
+    return _salted_lookup(rows, table, keys, how, hot)
 
 
 def lookup_each(
@@ -142,11 +139,15 @@ def lookup_each(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Look several columns up in one ``(key, value)`` table, adding ``<column>_<value>`` each."""
-    joined, value = rows, table.columns[1]
+    joined, value, is_small = rows, table.columns[1], fits_broadcast(table)
     for name in columns:
-        # Sampling the rows as they came in spares running the earlier joins again.
-        keys = hot or HotKeys.from_sample(rows, name)
-        joined = lookup(joined, table.toDF(name, f"{name}_{value}"), name, how=how, hot=keys)
+        renamed = table.toDF(name, f"{name}_{value}")
+        if is_small:
+            joined = joined.join(F.broadcast(renamed), name, how)
+        else:
+            # Sampling the rows as they came in spares running the earlier joins again.
+            keys = hot or HotKeys.from_sample(rows, name)
+            joined = _salted_lookup(joined, renamed, [name], how, keys)
     return joined
 
 
@@ -177,6 +178,15 @@ def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return left.join(right.hint("merge"), salted_keys).drop(SALT, right_salt)
 
 
+def _salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None
+) -> DataFrame:
+    rows, table = _with_equal_key_types(rows, table, keys)
+    hot = hot or HotKeys.from_sample(rows, *keys)
+    table = never_broadcast(hot.replicate(table, *keys))
+    return hot.spread(rows, *keys).join(table, hot.join_keys(*keys), how).drop(SALT)
+
+
 def _with_equal_key_types(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
