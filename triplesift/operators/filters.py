@@ -80,10 +80,13 @@ def triples_holding(triples: DataFrame, terms: DataFrame, positions: Sequence[st
     broadcast even where all the terms cannot.
     """
     ends = triples.select(F.explode(F.array(*positions)).alias("term"))
-    hubs, marked = HotKeys.from_sample(ends, "term"), triples
+    hubs, marked, are_few = HotKeys.from_sample(ends, "term"), triples, fits_broadcast(terms)
     for position in positions:
         wanted = terms.select(F.col("term").alias(position), F.lit(True).alias(f"_{position}"))
-        if position == "p" and not fits_broadcast(wanted):
+        if are_few:
+            marked = marked.join(F.broadcast(wanted), position, "left")
+            continue
+        if position == "p":
             wanted = materialize(wanted.join(triples.select("p").distinct(), "p", "semi"))
         marked = lookup(marked, wanted, position, how="left", hot=hubs)
     any_wanted = F.coalesce(*(f"_{position}" for position in positions))

@@ -45,7 +45,8 @@ def with_true_size(rows: DataFrame) -> DataFrame:
     The planner assumes that filters and aggregates shrink nothing. Storing the result shows
     whether it can be broadcast, before the other side of a join is shuffled for nothing.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    looks_small = estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    return rows if looks_small else materialize(rows)
 
 
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
