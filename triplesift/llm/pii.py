@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from triplesift.llm import pii_patterns as patterns
 from triplesift.llm.frames import aside, restore, set_aside
 from triplesift.plans.lineage import materialize, measure, release
-from triplesift.plans.skew import HotKeys, lookup
+from triplesift.plans.skew import lookup
 
 # After this many collisions in a row, a surrogate may outgrow the format of its entity.
 ATTEMPTS_PER_FORMAT = 4
@@ -46,10 +46,8 @@ def replace_pii(docs: DataFrame, key: str, *, report: bool = True) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a secret key")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    exceptions = _exceptions(docs, secret)
-    hot = HotKeys.from_counts(exceptions, "text_hash", "copies")
     work = set_aside(docs, text_hash=F.xxhash64("text"))
-    work = lookup(work, exceptions.drop("copies"), "text_hash", how="left", hot=hot)
+    work = lookup(work, _exceptions(docs, secret), "text_hash", how="left")
     work = work.withColumn("done", _rewrite(aside(docs, "text"), F.col("attempts"), secret))
     made = F.coalesce("done.surrogates", F.array())
     added = {"n_replaced": F.size(made), "surrogates": made} if report else {}
@@ -57,7 +55,7 @@ def replace_pii(docs: DataFrame, key: str, *, report: bool = True) -> DataFrame:
 
 
 def _exceptions(docs: DataFrame, secret: str) -> DataFrame:
-    """``(text_hash, attempts, copies)`` of the texts with an entity whose first attempt failed."""
+    """``(text_hash, attempts)`` of the texts with an entity whose first attempt failed."""
     text, kind, value = F.col("text"), F.col("kind"), F.col("value")
 
     def distinct_mentions(names: Column) -> Column:
@@ -89,10 +87,9 @@ def _exceptions(docs: DataFrame, secret: str) -> DataFrame:
 
     retried = reduce(DataFrame.union, tried).where(F.col("won") & (F.col("attempt") > 0))
     retried = materialize(retried.select("entity", "attempt"))
-    uses = lookup(mentions.groupBy("text_hash", "entity").count(), retried, "entity")
+    uses = lookup(mentions.select("text_hash", "entity").distinct(), retried, "entity")
     attempts = F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts")
-    copies = F.max("count").alias("copies")
-    exceptions = materialize(uses.groupBy("text_hash").agg(attempts, copies))
+    exceptions = materialize(uses.groupBy("text_hash").agg(attempts))
     release(mentions, retried, *tried)
     return exceptions
 
