@@ -130,14 +130,14 @@ def test_a_dump_adds_only_what_is_new_however_it_is_spelled(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "malformed")).count() == 1
 
 
-def test_the_bad_lines_of_a_later_file_are_quarantined_too(spark, tmp_path):
-    source, quarantine = tmp_path / "dump", str(tmp_path / "malformed")
+def test_the_bad_lines_of_each_file_are_quarantined_once(spark, tmp_path):
+    source, quarantine = tmp_path / "a dump", str(tmp_path / "malformed")
     source.mkdir()
     dictionary = DictionaryTable.of_triples(spark, str(tmp_path / "triples"))
     for name in ("first", "second"):
         (source / name).write_text(f"<urn:a> <urn:p> <urn:{name}> .\n{name} is broken\n")
         load_dump(dictionary, str(source), quarantine)
-    set_aside = spark.read.parquet(quarantine).select("line_text").distinct()
+    set_aside = spark.read.parquet(quarantine).select("line_text")
     assert_rows(set_aside, [("first is broken",), ("second is broken",)])
     assert dictionary.read().count() == 2
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from triplesift.functions.terms import SPO
 from triplesift.operators.triples import count_triples
 from triplesift.plans.concurrency import together
-from triplesift.plans.lineage import materialize
+from triplesift.plans.lineage import materialize, release
 from triplesift.plans.ordering import number_rows
+from triplesift.plans.skew import lookup
 from triplesift.sources import files
-from triplesift.sources.ntriples import listing_digest, parsed_dump
+from triplesift.sources.ntriples import file_versions, listing_digest, parsed_dump
 from triplesift.sources.versioned import UpsertTable
 
 
@@ -55,16 +56,30 @@ class DictionaryTable:
 def load_dump(dictionary: DictionaryTable, source: str, quarantine: str) -> DataFrame:
     """Add the triples of some N-Triples files to a triple dictionary.
 
-    Malformed lines go to the table ``quarantine``. It has one partition per listing of files, so
-    a source that has changed gets a new one. Returns the dump's ``(s, p, o, copies)``.
+    Malformed lines go to the table ``quarantine``, once for each version of their file, however
+    often the source is loaded or added to. Returns the dump's ``(s, p, o, copies)``.
     """
     spark = dictionary.spark
-    partition = f"{quarantine}/dump={listing_digest(spark, source)}"
     with parsed_dump(spark, source) as (triples, malformed):
         stated, _ = together(
             spark,
             lambda: materialize(count_triples(triples)),
-            lambda: files.write_once(spark, partition, malformed.write.parquet),
+            lambda: _quarantine(malformed, source, quarantine),
         )
     dictionary.upsert(stated)
     return stated
+
+
+def _quarantine(malformed: DataFrame, source: str, table: str) -> None:
+    """Add a partition for this listing of files, with the lines that no earlier one holds."""
+    spark = malformed.sparkSession
+
+    def write(partition: str) -> None:
+        earlier = (f"{table}/{name}" for name in files.children(spark, table))
+        finished = [folder for folder in earlier if files.is_finished(spark, folder)]
+        seen = spark.read.schema("file_version long").parquet(*finished).distinct()
+        unseen = materialize(file_versions(spark, source).join(seen, "file_version", "anti"))
+        lookup(malformed, unseen, "file_name").write.parquet(partition)
+        release(unseen)
+
+    files.write_once(spark, f"{table}/dump={listing_digest(spark, source)}", write)

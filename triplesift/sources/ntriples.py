@@ -126,11 +126,17 @@ def parsed_dump(
         release(parsed)
 
 
-def listing_digest(spark: SparkSession, path: str) -> str:
-    """A digest of the names, lengths and modification times of the files under ``path``."""
+def file_versions(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, file_version)``: a hash of each file's name, length and modification time."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listed.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+    version = F.xxhash64("path", "length", "modificationTime")
+    return listed.select("_metadata.file_path", version).toDF("file_name", "file_version")
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the :func:`file_versions` under ``path``."""
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor("file_version")))
+    return file_versions(spark, path).agg(digest).first()[0]
 
 
 def write_ntriples(triples: DataFrame, path: str, compression: str | None = None) -> None:
