@@ -1,8 +1,8 @@
 """Replace personal data and secrets by keyed surrogates. Only DataFrame functions are used.
 
 A surrogate looks like what it replaces. Digits stay digits, letters keep their script, case and
-sound class, and punctuation stays. Cards pass the Luhn check, addresses stay valid, given names
-keep their gender, and family names their gendered ending.
+sound class, and punctuation stays. Cards and accounts have right check digits, network addresses
+stay valid, given names keep their gender, and family names their gendered ending.
 
 It is computed from a secret key, the entity's identity and a number of attempts. So all spellings
 of one entity get matching surrogates, in every document. The corpus's distinct entities are then
@@ -34,8 +34,8 @@ _CHARACTER = r"[\p{L}\p{Nd}]"
 def replace_pii(docs: DataFrame, key: str, *, report: bool = True) -> DataFrame:
     """Rewrite ``text``. A ``report`` adds ``n_replaced``, and the ``surrogates`` with their kinds.
 
-    It finds what ``pii_patterns`` lists: mail and network addresses, phone, card, account and
-    social security numbers, passwords and keys. A name is found after a title or a known given
+    It finds what ``pii_patterns`` lists: mail, street and network addresses, phone, card, account
+    and social security numbers, passwords and keys. A name is found after a title or a known given
     name, and then wherever else that document has it. Different entities never get the same
     surrogate, nor one that the corpus has as a real entity, except that the known given names are
     permuted among themselves. Anyone with ``key``, or with the job's plans, can test guesses.
@@ -182,7 +182,12 @@ def _surrogate(kind: Column, value: Column, entity: Column, attempt: Column, sec
 
     def finished(fresh: Column) -> Column:
         same_issuer = F.overlay(fresh, F.left(value, F.lit(1)), 1)
-        return F.when(kind == "card", _with_check_digit(same_issuer)).otherwise(fresh)
+        country, account = F.left(value, F.lit(2)), F.substr(fresh, F.lit(5))
+        return (
+            F.when(kind == "card", _with_check_digit(same_issuer))
+            .when(kind == "iban", _iban(country, account))
+            .otherwise(fresh)
+        )
 
     def octet(old: Column, place: Column) -> Column:
         lowest = F.when((growth > 0) | (F.length(old) == 1), 1).when(F.length(old) == 2, 10)
@@ -194,6 +199,7 @@ def _surrogate(kind: Column, value: Column, entity: Column, attempt: Column, sec
     ending = (
         F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+\z", 0))
         .when(kind == "name", F.regexp_extract(value, gendered, 0))
+        .when(kind == "street", F.regexp_extract(value, r" \S+\z", 0))
         .otherwise("")
     )
     return F.coalesce(
@@ -221,7 +227,7 @@ def _scramble(value: Column, draw: Callable[[Column, Column], Column]) -> Column
 
         return F.transform(F.regexp_extract_all(value, F.lit(_CHARACTER), 0), replace)
 
-    is_hex = value.rlike(r"\A(?=.*[\d:])[\p{XDigit}:-]+\z")
+    is_hex = value.rlike(r"\A(?=.*[\d:])[\p{XDigit}: -]+\z")
     return _interleave(F.split(value, _CHARACTER), _let(is_hex, letters))
 
 
@@ -238,6 +244,17 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-total, 10).cast("string"))
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """The international number of an account, with its two check digits modulo 97."""
+
+    def append(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+    check = 98 - F.aggregate(symbols, F.lit(0), append)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _next_given_name(secret: str) -> Column:
     """A map that rotates each group of given names by one, in an order set by the key."""
     pairs = []

@@ -13,7 +13,16 @@ class Shape(NamedTuple):
     lead: str = ""
 
 
+def any_of(words: str) -> str:
+    """A pattern for any word of a list."""
+    return f"(?:{'|'.join(words.split())})"
+
+
+# Words that end the name of a street, and so are kept.
+STREETS = "Street St Road Rd Avenue Ave Lane Drive Boulevard Blvd Terrace"
+
 _CASED = r"\p{Lu}\p{Ll}"
+NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?\p{{Ll}}[{_CASED}]*+"
 _END = rf"(?![{_CASED}\d])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}{1,4}"
@@ -38,7 +47,7 @@ SHAPES = (
         lead="gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk_live_|sk-|AIza|eyJ|Bearer ",
     ),
     Shape("secret", r"[A-Za-z\d+/\s]{39,}[A-Za-z\d]", lead=r"PRIVATE KEY-----\s{1,2}"),
-    Shape("iban", rf"\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_END}", lead="[A-Z]{2}"),
+    Shape("iban", rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_END}"),
     Shape(
         "card",
         rf"(?<!\d[.,])(?:\d{{16}}|(?:[3-6]\d|2[2-7])\d\d(?:[ -]\d{{4}}){{3}}"
@@ -50,6 +59,8 @@ SHAPES = (
         "ipv6",
         rf"{_HEX}:{_HEX}(?:(?::{_HEX}){{6}}|(?::{_HEX}){{0,4}}:(?::{_HEX}){{1,5}}){_END}",
     ),
+    Shape("mac", rf"\p{{XDigit}}{{2}}(?::\p{{XDigit}}{{2}}){{5}}{_END}"),
+    Shape("street", rf"\d{{1,5}}+(?: {NAME}){{1,3}} {any_of(STREETS)}{_END}"),
     Shape(
         "phone",
         rf"(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[.-]\d{{4}}{_END}",
@@ -60,7 +71,7 @@ SHAPES = (
 
 # Kinds whose spellings are the same entity if their digits agree, or if they agree but for case.
 NUMBERS = ("card", "ssn", "phone")
-CASELESS = ("email", "ipv6", "name")
+CASELESS = ("email", "ipv6", "mac", "name")
 
 # Common given names, one group for each script and gender. A name's surrogate is from its group.
 GIVEN_NAMES = {
@@ -99,14 +110,7 @@ ALPHABETS = (
     (r"\p{L}", "bcdfghjklmnpqrstvwxz"),
 )
 
-
-def any_of(words: str) -> str:
-    """A pattern for any word of a list."""
-    return f"(?:{'|'.join(words.split())})"
-
-
 GIVEN_NAME = any_of(" ".join(GIVEN_NAMES.values()))
-NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?\p{{Ll}}[{_CASED}]*+"
 
 _START = rf"(?<![{_CASED}\d])"
 _ANY_SHAPE = "|".join(f"(?:{shape.lead})(?:{shape.value})" for shape in SHAPES)
