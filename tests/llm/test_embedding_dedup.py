@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, least_reachable, stored
 from tests.support import assert_rows
-from triplesift.llm import queries
+from triplesift.llm import embedding_dedup, queries
 from triplesift.llm.embedding_dedup import near_duplicate_vectors
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -34,6 +34,28 @@ def test_every_link_is_counted_once_even_in_crowds_far_wider_than_the_window(spa
     assert_rows(near_duplicate_vectors(table, window=6), all_pairs_answer(ids, vectors))
 
 
+def test_tight_crowds_are_counted_exactly_without_their_pairs(spark, monkeypatch):
+    tiled, tiles = [], embedding_dedup._Passes.tiles
+
+    def recording(passes, nodes):
+        tiled.append(tiles(passes, nodes))
+        return tiled[-1]
+
+    monkeypatch.setattr(embedding_dedup._Passes, "tiles", recording)
+    random = np.random.default_rng(1)
+    lone = random.normal(size=(200, 24))
+    neighbour = lone[0] + random.normal(size=24) * 0.3
+    groups = [(lone[0], 1800, 0.02), (lone[0], 20, 0.3), (neighbour, 60, 0.05), (lone[1], 90, 0.05)]
+    noisy = (centre + random.normal(size=(rows, 24)) * noise for centre, rows, noise in groups)
+    vectors = np.vstack([lone, *noisy, np.tile(lone[1], (30, 1))])
+    ids = random.permutation(len(vectors)).tolist()
+    table = documents(spark, zip(ids, vectors.tolist()), EMBEDDINGS)
+    assert_rows(near_duplicate_vectors(table, window=8), all_pairs_answer(ids, vectors))
+    # Comparing the largest group throughout would send each member to about 25 tiles in a pass.
+    sizes = [size for _, size in tiled[0].groupBy("pass").count().collect()]
+    assert np.mean(sizes) < 6 * len(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [*enumerate(odd), (None, [1.0, 0.0]), (20, [1e-200]), *[(21, [1e200, 0.0])] * 2]

@@ -10,8 +10,9 @@ no link from a crowded region, and the number of passes follows from the accepte
 
 Pairs do not leave their task. Each is counted in the first pass in which its ends share a prefix,
 and only counts and a spanning forest go on. The few pairs that meet in a window without ever
-sharing a prefix are listed instead, and counted once. Exact copies are compared as one vector;
-counting the links of ``n`` different near copies takes ``n * n`` products, spread over many tasks.
+sharing a prefix are listed instead, and counted once. Exact copies are compared as one vector, and
+the members of a large, tight group (see ``crowds``) only with the vectors outside it. Counting the
+links of any other ``n`` near copies takes ``n * n`` products, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplesift.llm.crowds import NO_CROWD, crowd_links, mark_crowds
 from triplesift.llm.tasks import ship_library
-from triplesift.llm.vectors import as_matrix, is_finite
+from triplesift.llm.vectors import is_finite, unit_rows
 from triplesift.operators.components import component_roots, join_leaders
 from triplesift.plans.lineage import materialize, measure
 from triplesift.plans.ordering import number_rows
@@ -66,8 +68,10 @@ def near_duplicate_vectors(
     nodes, shape = measure(materialize, nodes, rows=F.count("*"), width=F.max(F.size(vector)))
 
     passes = _Passes(threshold, window, miss, seed, max(1, shape["rows"]), shape["width"] or 1)
-    found = materialize(passes.compare(nodes.select("node", "copies", vector)))
+    nodes = mark_crowds(nodes, threshold, passes.width, min_share=window / passes.rows)
+    found = materialize(passes.compare(nodes.select("node", "copies", "crowd", vector)))
     found = found.where(~F.col("listed")).union(found.where("listed").distinct())
+    found = found.drop("listed").union(crowd_links(nodes))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = component_roots(found.select("node", "other")).toDF("node", "root")
 
@@ -106,44 +110,57 @@ class _Passes:
 
     def compare(self, nodes: DataFrame) -> DataFrame:
         """``(node, other, links, listed)``: ``node`` has more links, and a path to ``other``."""
-        span = self.window * WINDOWS_PER_TILE
-        own, lowest, highest = (F.floor(F.col(name) / span) for name in ("rank", "from", "to"))
-        rows = self._reaches(nodes).join(nodes, "node")
-        rows = rows.withColumn("met", F.explode(F.sequence(lowest, highest)))
-        rows = rows.withColumns({"left": F.least(own, "met"), "right": F.greatest(own, "met")})
-        tiles = rows.drop("met", "from").groupBy("pass", "left", "right")
+        tiles = self.tiles(nodes).groupBy("pass", "left", "right")
         schema = "node long, other long, links long, listed boolean"
         return tiles.applyInArrow(lambda tile: self._compare_tile(tile.sort_by("rank")), schema)
 
+    def tiles(self, nodes: DataFrame) -> DataFrame:
+        """Each vector once for every stretch of a pass that it meets, as ``left`` and ``right``."""
+
+        def stretch(place: str) -> Column:
+            return F.floor(F.col(place) / (self.window * WINDOWS_PER_TILE))
+
+        def between(start: str, end: str) -> Column:
+            return F.sequence(stretch(start), stretch(end))
+
+        around_crowd = F.array_union(between("from", "first"), between("last", "to"))
+        met = F.when(F.col("crowd") == NO_CROWD, between("from", "to")).otherwise(around_crowd)
+        rows = self._reaches(nodes).join(nodes, "node").withColumn("met", F.explode(met))
+        own = stretch("rank")
+        rows = rows.withColumns({"left": F.least(own, "met"), "right": F.greatest(own, "met")})
+        return rows.drop("met", "from", "first", "last")
+
     def _reaches(self, nodes: DataFrame) -> DataFrame:
-        """``(pass, node, rank, from, to)``: a vector's place in a pass, and the places it meets."""
+        """Each ``node``'s ``rank`` in each ``pass``, and the ranks ``from`` and ``to`` it meets.
+
+        Within a run of one prefix, a crowd stands together from rank ``first`` to ``last``.
+        """
 
         @F.arrow_udf("array<long>")
         def keys(vectors: pa.Array) -> pa.Array:
-            flat = self._keys(self._unit(vectors)).ravel()
+            flat = self._keys(unit_rows(vectors, self.width)).ravel()
             return pa.FixedSizeListArray.from_arrays(flat, self.count).cast(pa.list_(pa.int64()))
 
-        keyed = nodes.select("node", F.posexplode(keys("embedding")).alias("pass", "key"))
-        ordered = number_rows(keyed, "place", ["pass", "key", "node"]).select(
-            "pass",
-            "node",
-            F.shiftright("key", KEY_BITS - self.prefix_bits).alias("prefix"),
-            (F.col("place") % self.rows).alias("rank"),
-        )
-        rank = F.col("rank")
-        ends = F.min(rank).alias("from"), F.max(rank).alias("to")
-        runs = materialize(ordered.groupBy("pass", "prefix").agg(*ends))
+        keyed = nodes.select("node", "crowd", F.posexplode(keys("embedding")).alias("pass", "key"))
+        keyed = keyed.withColumn("prefix", F.shiftright("key", KEY_BITS - self.prefix_bits))
+        part, rank = ["pass", "prefix", "crowd"], F.col("rank")
+        ordered = number_rows(keyed, "place", [*part, "key", "node"])
+        ordered = ordered.select(*part, "node", (F.col("place") % self.rows).alias("rank"))
+        parts = ordered.groupBy(part).agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
+        run = Window.partitionBy("pass", "prefix")
+        ends = {"from": F.min("first").over(run), "to": F.max("last").over(run)}
+        parts = materialize(parts.withColumns(ends))
         reach = {
             "from": F.least("from", F.greatest(rank - self.window, F.lit(0))),
             "to": F.greatest("to", F.least(rank + self.window, F.lit(self.rows - 1))),
         }
-        return lookup(ordered, runs, "pass", "prefix").withColumns(reach).drop("prefix")
+        return lookup(ordered, parts, *part).withColumns(reach).drop("prefix", "crowd")
 
     def _compare_tile(self, tile: pa.Table) -> pa.Table:
         """Compare the vectors of one stretch of a pass with those of itself or a later stretch."""
         this_pass, left, right = (tile[name][0].as_py() for name in ("pass", "left", "right"))
         nodes, copies, ranks, reach = (tile[x].to_numpy() for x in ("node", "copies", "rank", "to"))
-        unit = self._unit(tile["embedding"])
+        unit, crowds = unit_rows(tile["embedding"], self.width), tile["crowd"].to_numpy()
         prefixes = (self._keys(unit) >> (KEY_BITS - self.prefix_bits)).T.copy()
         stretches = ranks // (self.window * WINDOWS_PER_TILE)
         lefts, first_right = np.sum(stretches == left), np.searchsorted(stretches, right)
@@ -154,6 +171,7 @@ class _Passes:
             met = slice(max(start, first_right), np.searchsorted(ranks, reach[rows].max(), "right"))
             close = unit[rows] @ unit[met].T >= self.threshold
             close &= (ranks[met] > ranks[rows, None]) & (ranks[met] <= reach[rows, None])
+            close &= (crowds[met] != crowds[rows, None]) | (crowds[met] == NO_CROWD)
             pairs = np.add(np.nonzero(close), [[rows.start], [met.start]])
             for number, prefix in enumerate(prefixes):
                 shared = prefix[pairs[0]] == prefix[pairs[1]]
@@ -170,11 +188,6 @@ class _Passes:
         gained = np.where(is_listed, copies[ends[1]], links[ends[0]])
         return pa.table([*nodes[ends], gained, is_listed], ["node", "other", "links", "listed"])
 
-    def _unit(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        matrix = as_matrix(vectors, self.width, np.float64)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
     def _keys(self, unit: np.ndarray) -> np.ndarray:
         """Each vector's key in each pass. Whole numbers make the signs agree on all machines."""
         random, whole = np.random.default_rng(self.seed), np.rint(unit * 2**20)

@@ -24,3 +24,10 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> n
     present = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
     matrix[present] = vectors.flatten().to_numpy()
     return matrix
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """:func:`as_matrix` of non-zero vectors, each scaled to length 1 without overflow."""
+    matrix = as_matrix(vectors, width, np.float64)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
