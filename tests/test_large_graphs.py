@@ -118,3 +118,12 @@ def test_a_hub_subject_is_spread_over_all_blocks(spark, grow):
     with block_walk.open_walk(Graph.of(triples).network()) as walker:
         sizes = walker.blocks.links.map(lambda block: block.ends.shape[1]).collect()
     assert sum(sizes) == 4000 and max(sizes) < 1.5 * 4000 / spark.sparkContext.defaultParallelism
+
+
+def test_related_entities_of_a_large_graph(spark, graph, grow):
+    grow()
+    vectors, listed = dense_embeddings(graph, 4, 1), frame(spark, [(iri(0),)], "term string")
+    probe = vectors.pop(iri(0))
+    cosine, nearest = max((float(probe @ row), term) for term, row in vectors.items())
+    found = embeddings.related_entities(embeddings.embed_entities(graph, 4, 1), listed, 1)
+    assert_rows(found, [(iri(0), 1, nearest, cosine)])
