@@ -127,3 +127,20 @@ def test_related_entities_of_a_large_graph(spark, graph, grow):
     cosine, nearest = max((float(probe @ row), term) for term, row in vectors.items())
     found = embeddings.related_entities(embeddings.embed_entities(graph, 4, 1), listed, 1)
     assert_rows(found, [(iri(0), 1, nearest, cosine)])
+
+
+def test_tasks_draw_the_same_numbers_as_columns(spark):
+    keys = spark.range(100).select(F.xxhash64("id").alias("key"))
+    keys, drawn = zip(*rows_of(keys.select("key", numeric.hash_uniform("key", seed=401))))
+    assert numeric.hash_uniform_array(np.array(keys), 401).tolist() == list(drawn)
+
+
+def test_communities_stay_the_same_when_hubs_are_split(spark, grow, monkeypatch):
+    cliques = [[f"{name}{n}" for n in range(5)] for name in "abc"]
+    pairs = [pair for clique in cliques for pair in combinations([*clique, "hub"], 2)]
+    pairs = frame(spark, pairs, "s string, o string")
+    expected = rows_of(communities.find_communities(pairs))
+    grow()
+    monkeypatch.setattr(communities, "MIN_EDGES_PER_BLOCK", 30)
+    assert_rows(communities.find_communities(pairs), expected)
+    assert {name for _, name in expected} == {"a0", "b0", "c0"}

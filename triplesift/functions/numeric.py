@@ -3,14 +3,28 @@
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A score must beat the mean by this share of it, so that rounding never decides a tie.
 TIE_MARGIN = 1e-9
 
 _MANTISSA_BITS = 53
+_XXHASH_SEED = 42
+_XXHASH_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
 
 def exceeds(value: Column, mean: Column) -> Column:
@@ -32,6 +46,23 @@ def hash_uniform(*keys: Column | str, seed: int) -> Column:
     return bits / float(2**_MANTISSA_BITS)
 
 
+def hash_uniform_array(keys: np.ndarray, seed: int) -> np.ndarray:
+    """The numbers that :func:`hash_uniform` gives a column of longs, for use inside a task."""
+    p1, p2, p3, p4, p5 = np.array(_XXHASH_PRIMES, np.uint64)[:, None]
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << by | bits >> 64 - by
+
+    def mixed(bits: np.ndarray) -> np.ndarray:
+        bits = (bits ^ bits >> 33) * p2
+        bits = (bits ^ bits >> 29) * p3
+        return bits ^ bits >> 32
+
+    seeded = mixed(rotated((p5 + _XXHASH_SEED + 4) ^ (p1 * seed), 23) * p2 + p3)
+    bits = (seeded + p5 + 8) ^ (rotated(keys.astype(np.uint64) * p2, 31) * p1)
+    return (mixed(rotated(bits, 27) * p1 + p4) >> 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+
+
 def random_row(key: str, width: int, seed: int) -> Column:
     """An array of ``width`` numbers from -1 to 1 that depends only on ``key`` and ``seed``."""
     elements = (f"xxhash64({seed}, {k}, `{key}`) / {2**63}D" for k in range(width))

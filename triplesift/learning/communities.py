@@ -3,24 +3,37 @@
 On each level, nodes move to the neighbouring community that raises modularity most, until a pass
 no longer raises it. The communities then become the nodes of the next, smaller level. Only a random
 part of the nodes moves in a pass, because neighbours that move at once would merely swap places.
+
+A level's edges are placed in blocks once. A pass sends only each neighbour's community and volume.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from types import SimpleNamespace
 
+import numpy as np
+from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplesift.functions.numeric import hash_uniform
+from triplesift.functions.numeric import hash_uniform_array
 from triplesift.operators.components import name_groups
 from triplesift.operators.term_index import TermIndex
-from triplesift.plans.lineage import checkpoint, materialize, measure, release
-from triplesift.plans.skew import HotKeys, lookup, lookup_each
+from triplesift.plans.blocks import HUB_SHARE, Blocks, Mail, deal, home_of, with_guests
+from triplesift.plans.lineage import checkpoint, counted, materialize, measure, release
+from triplesift.plans.sizing import partitions_for
+from triplesift.plans.skew import HotKeys, lookup
+
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOVING_SHARE = 0.75
 # A search that needs more passes on a level than this, or more levels, fails.
 SAFETY_LIMIT = 200
+MIN_EDGES_PER_BLOCK = 20_000
+MAX_EDGES_PER_BLOCK = 1_500_000
 
 
 def find_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -33,94 +46,191 @@ def find_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
     index = TermIndex.of(links, ["a", "b"])
     both_ways = F.stack(F.lit(2), "a_id", "b_id", "b_id", "a_id").alias("a", "b")
     edges = index.encode(links, ["a", "b"]).select(both_ways).distinct()
-    edges = materialize(edges.withColumn("weight", F.lit(1.0)))
+    edges, size = counted(materialize, edges.withColumn("weight", F.lit(1.0)))
     nodes, total, modularity = _singletons(edges)
 
-    members = index.terms.select("term", "id")
+    levels = []
     for level in range(SAFETY_LIMIT):
-        hubs, spent = HotKeys.from_counts(nodes, "id", "degree"), [edges, nodes]
-        settled = _settle(edges, nodes, hubs, total, tolerance, seed=level * SAFETY_LIMIT)
-        groups = settled.select("id", "community")
-        edges = materialize(_coarsen(edges, groups, hubs))
+        spent, (blocks, degrees) = [edges, nodes], _in_blocks(edges, nodes, size)
+        with blocks:
+            settled = _settle(blocks, degrees, total, tolerance, seed=level * SAFETY_LIMIT)
+            groups = materialize(_groups(blocks, settled))
+            edges, size = counted(materialize, _coarsen(blocks, settled))
         nodes, _, reached = _singletons(edges)
         gain, modularity = reached - modularity, reached
         if gain > 0:
-            members = checkpoint(lookup(members, groups, "id").select("term", "community"))
-            members = members.toDF("term", "id")
-        release(*spent, settled)
+            levels.append(groups)
+        release(*spent)
         if gain <= tolerance:
-            named = name_groups(members.toDF("term", "group"))
-            return named.select("term", F.col("name").alias("community"))
+            return _named(index, levels)
     raise RuntimeError(f"communities were still merging after {SAFETY_LIMIT} levels")
 
 
-def _settle(
-    edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, tolerance: float, seed: int
-) -> DataFrame:
+def _named(index: TermIndex, levels: list[DataFrame]) -> DataFrame:
+    """Hand the last level's communities down to the terms, through ever larger levels."""
+    *lower, members = levels or [index.terms.select("id", F.col("id").alias("community"))]
+    for groups in reversed(lower):
+        merged = lookup(groups, members.toDF("community", "merged"), "community")
+        members = materialize(merged.select("id", F.col("merged").alias("community")))
+    named = name_groups(index.decode(members).toDF("term", "group"))
+    return named.select("term", F.col("name").alias("community"))
+
+
+def _in_blocks(edges: DataFrame, nodes: DataFrame, size: int) -> tuple[Blocks, RDD | None]:
+    """Each edge at the home of its source, or of its target if the source is a hub.
+
+    If there are hubs, the degrees of each block's guests are returned as well.
+    """
+    count = partitions_for(edges.sparkSession, size, MIN_EDGES_PER_BLOCK, MAX_EDGES_PER_BLOCK)
+    hubs = HotKeys.from_counts(nodes, "id", "edges")
+    is_hub = hubs.heavier_than(HUB_SHARE * size / count, "a") if count > 1 else None
+    edges = edges.withColumn("hub", F.lit(False) if is_hub is None else is_hub)
+    blocks = Blocks(nodes.select("id", "degree"), edges, 2, F.expr("if(hub = 1, b, a)"), count)
+    return blocks, None if is_hub is None else blocks.lend(lambda homes: homes.weights)
+
+
+def _settle(blocks: Blocks, degrees: RDD | None, total: float, tolerance: float, seed: int) -> RDD:
     """The best division of one level's nodes that the passes reach."""
+    nodes = blocks.keep(blocks.apply(lambda own: SimpleNamespace(community=own.ids), blocks.homes))
     best, best_merit = nodes, -math.inf
-    figures = {"merit": F.zeroifnull(F.sum("merit")), "restless": F.count_if("restless")}
     for turn in range(SAFETY_LIMIT):
-        moved, seen = measure(materialize, _move(edges, nodes, hubs, total, seed + turn), **figures)
-        gain = seen["merit"] - best_merit
-        worse, best = (best, nodes) if gain > 0 else (nodes, best)
-        # The level's first table stays, as the hubs are read from it.
-        if turn > 1:
-            release(worse)
-        if gain <= tolerance or not seen["restless"]:
-            release(moved)
+        moved = blocks.keep(_move(blocks, nodes, degrees, total, seed + turn))
+        merit, restless = moved.map(lambda part: np.array([part.merit, part.restless])).sum()
+        gain = merit - best_merit
+        if gain > 0:
+            best = nodes
+        if gain <= tolerance or not restless:
             return best
-        nodes, best_merit = moved, seen["merit"]
+        nodes, best_merit = moved, merit
     raise RuntimeError(f"nodes were still moving after {SAFETY_LIMIT} passes")
 
 
 def _singletons(edges: DataFrame) -> tuple[DataFrame, float, float]:
     """Every node as its own community, the sum of all degrees, and that division's modularity."""
     nodes = edges.groupBy(F.col("a").alias("id")).agg(
+        F.count("*").alias("edges"),
         F.sum("weight").alias("degree"),
         F.sum(F.when(F.col("a") == F.col("b"), F.col("weight"))).alias("inside"),
     )
     total = F.sum("degree")
     modularity = F.zeroifnull(F.sum("inside")) / total - F.sum(F.col("degree") ** 2) / total**2
-    nodes = nodes.withColumn("community", F.col("id"))
     nodes, seen = measure(materialize, nodes, total=total, modularity=modularity)
     return nodes, seen["total"] or 1.0, seen["modularity"] or 0.0
 
 
-def _move(edges: DataFrame, nodes: DataFrame, hubs: HotKeys, total: float, seed: int) -> DataFrame:
-    """``(id, degree, community)`` after one pass, and two figures on the division before it.
+def _move(blocks: Blocks, nodes: RDD, degrees: RDD | None, total: float, seed: int) -> RDD:
+    """Each node's ``community`` after one pass, and two figures on the division before it.
 
-    These are a node's ``merit``, its part of the modularity but for a constant, and whether it was
-    ``restless``, with a better community to go to.
+    These are a block's ``merit``, its part of the modularity but for a constant, and how many of
+    its nodes were ``restless``, with a better community to go to.
     """
-    nodes = nodes.select("id", "degree", "community")
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    outward = edges.where(F.col("a") != F.col("b"))
-    ties = lookup(outward, nodes.select(F.col("id").alias("b"), "community"), "b", hot=hubs)
-    # Staying is always an option, even without a neighbour in the same community.
-    options = ties.select(F.col("a").alias("id"), "community", "weight").union(
-        nodes.select("id", "community", F.lit(0.0))
-    )
-    options = options.groupBy("id", "community").agg(F.sum("weight").alias("weight"))
-    giants = HotKeys.from_counts(volumes, "community", "volume")
-    options = lookup(options, volumes, "community", hot=giants)
-    options = lookup(options, nodes.withColumnRenamed("community", "home"), "id", hot=hubs)
-
-    degree, at_home = F.col("degree"), F.col("community") == F.col("home")
-    others = F.when(at_home, F.col("volume") - degree).otherwise(F.col("volume"))
+    count = blocks.count
+
+    def part_volumes(homes: SimpleNamespace, nodes: SimpleNamespace) -> Mail:
+        names, which = np.unique(nodes.community, return_inverse=True)
+        volumes = np.bincount(which, homes.weights).astype(np.int64)
+        return deal(np.array([names, volumes]), names, count)
+
+    def standing(homes: SimpleNamespace, nodes: SimpleNamespace, answers: Mail) -> np.ndarray:
+        names, which = np.unique(nodes.community, return_inverse=True)
+        volumes, asked = np.empty_like(names), np.argsort(home_of(names, count), kind="stable")
+        volumes[asked] = np.concatenate([names[:0], *answers.values()])
+        return np.array([nodes.community, volumes[which]])
+
+    def hub_options(homes, links, nodes, answers: Mail, lent: Mail, degrees: Mail) -> Mail:
+        standings = with_guests(standing(homes, nodes, answers), lent)
+        options = _options(links, standings, with_guests(homes.weights, degrees), of_hubs=True)
+        return deal(options, options[0] ^ options[1], count)
+
+    def shortlist(options: Mail) -> Mail:
+        if not options:
+            return {}
+        best, staying = _weigh(np.hstack([*options.values()]), total, seed)
+        listed = np.hstack([best[:, best[1] != best[-1]], staying])
+        return deal(listed, listed[0], count)
+
+    def choose(homes, links, nodes, answers: Mail, lent: Mail, listed: Mail | None = None):
+        home, volume = own = standing(homes, nodes, answers)
+        near = _options(links, with_guests(own, lent), homes.weights, of_hubs=False)
+        # Staying is always an option, even without a neighbour in the same community.
+        stay = [homes.ids, home, np.zeros_like(home), volume, homes.weights.astype(np.int64), home]
+        best, staying = _weigh(np.hstack([near, stay, *(listed or {}).values()]), total, seed)
+        moving = hash_uniform_array(homes.ids, seed) < MOVING_SHARE
+        return SimpleNamespace(
+            community=np.where(moving, best[1], home),
+            restless=np.count_nonzero(best[1] != home),
+            merit=((staying[2] - homes.weights * volume / total) / total).sum(),
+        )
+
+    answers = blocks.send(_whole_volumes, blocks.send(part_volumes, blocks.homes, nodes))
+    parts = [blocks.homes, blocks.links, nodes, answers, blocks.lend(standing, nodes, answers)]
+    if degrees is not None:
+        # A hub's options are weighed all over, and its home gets only the best of each block.
+        parts.append(blocks.send(shortlist, blocks.send(hub_options, *parts, degrees)))
+    return blocks.apply(choose, *parts)
+
+
+def _whole_volumes(parts: Mail) -> Mail:
+    """Answer each block's ``(community, part of its volume)`` with the whole volumes."""
+    if not parts:
+        return {}
+    names, volumes = np.hstack([*parts.values()])
+    _, which = np.unique(names, return_inverse=True)
+    ends = np.cumsum([part.shape[1] for part in parts.values()])
+    return dict(zip(parts, np.split(np.bincount(which, volumes).astype(np.int64)[which], ends)))
+
+
+def _options(
+    links: SimpleNamespace, standings: np.ndarray, degrees: np.ndarray, of_hubs: bool
+) -> np.ndarray:
+    """The table ``(id, community, weight, volume, degree, home)`` of where some edges lead."""
+    (community, volume), chosen = standings, links.weights[1] == of_hubs
+    a, b = links.ends[:, chosen]
+    weight = np.where(a == b, 0, links.weights[0, chosen]).astype(np.int64)
+    degree = degrees[a].astype(np.int64)
+    return np.array([links.ids[a], community[b], weight, volume[b], degree, community[a]])
+
+
+def _weigh(options: np.ndarray, total: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add up equal options. Returns each node's best one and its option to stay, by id."""
+    order = np.lexsort((options[1], options[0]))
+    starts = _run_starts(options[:2].take(order, axis=1))
+    weights = np.add.reduceat(options[2, order], starts)
+    options = options.take(order[starts], axis=1)
+    options[2] = weights
+    _, community, weight, volume, degree, home = options
+
+    at_home = community == home
+    others = np.where(at_home, volume - degree, volume).astype(float)
     # Equal gains are common. The tiny extra settles them by hash rather than by row order.
-    tie_break = F.when(at_home, 1.0).otherwise(hash_uniform("community", seed=seed)) / (2 * total)
-    gain = F.col("weight") - degree * others / total + tie_break
-    merit = F.when(at_home, (F.col("weight") - degree * F.col("volume") / total) / total)
-    wanted, moving = F.max_by("community", gain), hash_uniform("id", seed=seed) < MOVING_SHARE
-    return options.groupBy("id", "degree", "home").agg(
-        F.when(moving, wanted).otherwise(F.col("home")).alias("community"),
-        (wanted != F.col("home")).alias("restless"),
-        F.sum(merit).alias("merit"),
-    )
+    tie_break = np.where(at_home, 1.0, hash_uniform_array(community, seed)) / (2 * total)
+    gain = weight - degree * others / total + tie_break
+    starts = _run_starts(options[:1])
+    most = np.repeat(np.maximum.reduceat(gain, starts), np.diff(starts, append=len(gain)))
+    best = options[:, gain == most]
+    return best[:, _run_starts(best[:1])], options[:, at_home]
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where a sorted table's entry differs from the one before it."""
+    differs = np.ones(keys.shape[1], bool)
+    differs[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    return np.flatnonzero(differs)
 
 
-def _coarsen(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
+def _groups(blocks: Blocks, nodes: RDD) -> DataFrame:
+    """A division as ``(id, community)`` rows."""
+    kinds = {"id": "long", "community": "long"}
+    return blocks.rows(kinds, lambda homes, own: [homes.ids, own.community], blocks.homes, nodes)
+
+
+def _coarsen(blocks: Blocks, nodes: RDD) -> DataFrame:
     """The edges between communities. Those inside one become its edge to itself."""
-    edges = lookup_each(edges, groups, ["a", "b"], hot=hubs)
-    return edges.groupBy("a_community", "b_community").sum("weight").toDF("a", "b", "weight")
+
+    def renamed(links: SimpleNamespace, own: SimpleNamespace, lent: Mail) -> list[np.ndarray]:
+        return [*with_guests(own.community, lent)[links.ends], links.weights[0]]
+
+    lent = blocks.lend(lambda _, own: own.community, nodes)
+    kinds = {"a": "long", "b": "long", "weight": "double"}
+    edges = blocks.rows(kinds, renamed, blocks.links, nodes, lent)
+    return edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
