@@ -144,3 +144,9 @@ def test_communities_stay_the_same_when_hubs_are_split(spark, grow, monkeypatch)
     monkeypatch.setattr(communities, "MIN_EDGES_PER_BLOCK", 30)
     assert_rows(communities.find_communities(pairs), expected)
     assert {name for _, name in expected} == {"a0", "b0", "c0"}
+
+
+def test_refreshing_a_large_graph(spark, assert_same_when_large):
+    edits = frame(spark, [edit(n, n, "add", f"x{n}y") for n in range(5)], CHANGES)
+    triples = frame(spark, ROWS)
+    assert_same_when_large(lambda: changes.reduced_graph_difference(triples, edits, TWO_STEPS))
