@@ -150,3 +150,8 @@ def test_refreshing_a_large_graph(spark, assert_same_when_large):
     edits = frame(spark, [edit(n, n, "add", f"x{n}y") for n in range(5)], CHANGES)
     triples = frame(spark, ROWS)
     assert_same_when_large(lambda: changes.reduced_graph_difference(triples, edits, TWO_STEPS))
+
+
+def test_shrinking_a_large_graph(graph, assert_same_when_large):
+    share = Fraction(3, 4)
+    assert_same_when_large(lambda: rank_variants.shrink(graph, share, TWO_STEPS)[0].triples)
