@@ -155,3 +155,8 @@ def test_refreshing_a_large_graph(spark, assert_same_when_large):
 def test_shrinking_a_large_graph(graph, assert_same_when_large):
     share = Fraction(3, 4)
     assert_same_when_large(lambda: rank_variants.shrink(graph, share, TWO_STEPS)[0].triples)
+
+
+def test_accelerated_steps_over_a_large_graph(graph, assert_same_when_large):
+    settings = walk.WalkSettings(max_steps=4)
+    assert_same_when_large(lambda: rank_limit.rank_to_limit(graph, 0.001, settings).scores)

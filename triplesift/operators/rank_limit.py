@@ -17,14 +17,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from itertools import islice
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplesift.operators.block_walk import open_walk
 from triplesift.operators.graph import Graph
 from triplesift.operators.ranking import Ranking, even_share
-from triplesift.operators.walk import DEFAULT_SETTINGS, Lane, Walk, WalkSettings
-from triplesift.plans.lineage import checkpoint, measure
+from triplesift.operators.walk import DEFAULT_SETTINGS, Lane, Revision, WalkSettings
 
 
 def rank_to_limit(
@@ -69,22 +70,31 @@ def _approach_limit(
     start = damping * by_degree + (1 - damping) * lane.jump
     state = network.nodes.withColumn("score", start).withColumn("earlier", score)
 
-    with Walk(network, width=2) as walk:
+    with open_walk(network, width=2) as walk:
+        walk.start(state)
         for step, momentum in enumerate(islice(_chebyshev_weights(damping), settings.max_steps), 1):
-            stepped, seen = measure(
-                checkpoint,
-                walk.step(state, [lane]),
+            stepped, seen = walk.advance(
+                [lane],
                 change=F.zeroifnull(F.max(F.abs(change) / weight)),
                 lowest=F.zeroifnull(F.min(score / weight)),
             )
             converged = is_close(stepped, seen["change"] * damping / (1 - damping), seen["lowest"])
             if converged:
                 break
-            current = score - change
-            relaxed = current + change * (2 / (2 - damping))
-            blended = relaxed * momentum + F.col("earlier") * (1 - momentum)
-            state = stepped.select("id", weight, blended.alias("score"), current.alias("earlier"))
-    return Ranking(stepped.select("id", "score"), step, converged)
+            walk.revise(_acceleration(lane, momentum))
+        return Ranking(walk.lasting(stepped.select("id", "score")), step, converged)
+
+
+def _acceleration(lane: Lane, momentum: float) -> Revision:
+    """Blend a plain step with the scores from the step before it."""
+    change, damping = lane.change, lane.damping
+
+    def blend(state: Any) -> dict[str, Any]:
+        current = state["score"] - state[change]
+        relaxed = current + state[change] * (2 / (2 - damping))
+        return {"score": relaxed * momentum + state["earlier"] * (1 - momentum), "earlier": current}
+
+    return blend
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
