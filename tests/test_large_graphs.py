@@ -160,3 +160,20 @@ def test_shrinking_a_large_graph(graph, assert_same_when_large):
 def test_accelerated_steps_over_a_large_graph(graph, assert_same_when_large):
     settings = walk.WalkSettings(max_steps=4)
     assert_same_when_large(lambda: rank_limit.rank_to_limit(graph, 0.001, settings).scores)
+
+
+def test_updating_large_transition_tables(spark, assert_same_when_large, monkeypatch):
+    edits = frame(spark, [edit(1, 1, "delete", "xyz"), edit(2, 2, "add", "x1x")], CHANGES)
+    triples, plans = frame(spark, [*ROWS, tuple(map(iri, "xyz"))]), []
+
+    def updated():
+        tables = TransitionTables(spark, lineage.scratch_path(spark, "transitions"))
+        tables.start_with(triples)
+        tables.merge(edits)
+        decoded = transitions.decode_matrices(*tables.read().values())
+        plans.append([keys for keys, _ in shuffles(decoded)])
+        monkeypatch.setattr(versioned, "BUCKET_BYTES", 1000)
+        return decoded.drop("triple_id", "entity_id")
+
+    assert_same_when_large(updated)
+    assert not {"s, p, o", "triple_id, entity_id"} & set(plans[-1])

@@ -16,17 +16,17 @@ from triplesift.operators import transitions
 from triplesift.operators.changes import degree_shifts, last_changes, supersede
 from triplesift.operators.dictionaries import entity_dictionary, fill_ids, triple_dictionary
 from triplesift.plans.concurrency import together
-from triplesift.plans.lineage import checkpoint
+from triplesift.plans.sizing import save_compactly
 from triplesift.plans.skew import HotKeys, lookup
 from triplesift.sources.matrix_text import MATRIX_SCHEMA
 from triplesift.sources.run_folder import Stage
 from triplesift.sources.versioned import UpsertTable
 
 _LAYOUT = {
-    Stage.TRIPLES: (f"triple_id long, {EDITED_TRIPLES_SCHEMA}", SPO),
-    Stage.ENTITIES: (Stage.ENTITIES.schema, ["term"]),
-    Stage.W: (MATRIX_SCHEMA, ["i", "j"]),
-    Stage.F: (MATRIX_SCHEMA, ["i", "j"]),
+    Stage.TRIPLES: (f"triple_id long, {EDITED_TRIPLES_SCHEMA}", SPO, {"grouped": True}),
+    Stage.ENTITIES: (Stage.ENTITIES.schema, ["term"], {"grouped": True}),
+    Stage.W: (MATRIX_SCHEMA, ["i", "j"], {"bucketed": False}),
+    Stage.F: (MATRIX_SCHEMA, ["i", "j"], {"bucketed": False}),
 }
 
 
@@ -40,8 +40,8 @@ class TransitionTables:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._triples, self._entities, self._w, self._f = (
-            UpsertTable(spark, f"{root}/{stage.folder}", schema, keys)
-            for stage, (schema, keys) in _LAYOUT.items()
+            UpsertTable(spark, f"{root}/{stage.folder}", schema, keys, **filing)
+            for stage, (schema, keys, filing) in _LAYOUT.items()
         )
 
     def start_with(self, triples: DataFrame) -> None:
@@ -69,7 +69,7 @@ class TransitionTables:
     def read(self) -> dict[Stage, DataFrame]:
         """The tables after the last finished update, ready to be saved as a run or ranked."""
         before = self._finished_batches()
-        triples = self._triples.read(before).where(F.col("copies") > 0)
+        triples = self._triples.read(before, along="triple_id").where(F.col("copies") > 0)
         entities = self._entities.read(before).where(F.col("degree") > 0)
         degrees = entities.select(F.col("entity_id").alias("i"), "degree")
         hubs = HotKeys.from_counts(degrees, "i", "degree")
@@ -77,7 +77,7 @@ class TransitionTables:
         return {
             Stage.TRIPLES: triples.select("triple_id", *SPO, "copies"),
             Stage.ENTITIES: entities,
-            Stage.W: self._w.read(before).dropna(),
+            Stage.W: self._w.read(before, along="i").dropna(),
             Stage.F: f.select("i", "j", (F.col("val") / F.col("degree")).alias("val")),
         }
 
@@ -97,7 +97,7 @@ class TransitionTables:
         return fill_ids(shifted, "entity_id", self._entities.next_id("entity_id"))
 
     def _write_matrices(self, batch: int, triples: DataFrame) -> None:
-        cells = checkpoint(transitions.incidence(triples, self._entities.read_batch(batch)))
+        cells = save_compactly(transitions.incidence(triples, self._entities.read_batch(batch)))
         # A deleted triple's cells come out null, which removes them.
         cells = cells.withColumn("positions", F.when(F.col("copies") > 0, F.col("positions")))
         w = transitions.triple_to_entity(cells)

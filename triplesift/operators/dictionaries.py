@@ -9,6 +9,7 @@ from triplesift.functions.terms import SPO
 from triplesift.operators.triples import count_triples, term_degrees
 from triplesift.plans.lineage import checkpoint
 from triplesift.plans.ordering import number_rows
+from triplesift.plans.sizing import save_compactly
 from triplesift.plans.skew import HotKeys, lookup_each
 
 
@@ -17,13 +18,15 @@ def triple_dictionary(triples: DataFrame, *, sort: bool = True) -> DataFrame:
 
     Sorted ids are the same on every run. Unsorted ones save a shuffle of the whole graph.
     """
-    numbered = number_rows(count_triples(triples), "triple_id", SPO if sort else ())
+    order = SPO if sort else ()
+    numbered = number_rows(count_triples(triples), "triple_id", order, save=save_compactly)
     return numbered.select("triple_id", *SPO, "copies")
 
 
 def entity_dictionary(triples: DataFrame, *, sort: bool = True) -> DataFrame:
     """``(entity_id, term, degree)`` with ids from 0, in UTF-8 byte order if sorted."""
-    numbered = number_rows(term_degrees(triples), "entity_id", ["term"] if sort else ())
+    order = ["term"] if sort else ()
+    numbered = number_rows(term_degrees(triples), "entity_id", order, save=save_compactly)
     return numbered.select("entity_id", "term", "degree")
 
 

@@ -12,11 +12,12 @@ The rows of all three sum to 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplesift.functions.terms import SPO
 from triplesift.operators.triples import term_roles
+from triplesift.plans.sizing import fits_broadcast, tasks_for
 from triplesift.plans.skew import HotKeys, lookup
 
 # This share of an entity's score comes straight back through the position that it left by.
@@ -31,12 +32,14 @@ def incidence(triples: DataFrame, entities: DataFrame) -> DataFrame:
     """
     positions = sum(F.col(f"is_{position}").cast("int") for position in SPO).alias("positions")
     terms = term_roles(triples, keep=["triple_id", "copies"])
-    linked = lookup(
-        terms.select("triple_id", "copies", "term", positions),
-        entities.select("term", "entity_id", "degree"),
-        "term",
-        hot=HotKeys.from_counts(entities, "term", "degree"),
-    )
+    terms = terms.select("triple_id", "copies", "term", positions)
+    entities = entities.select("term", "entity_id", "degree")
+    if not fits_broadcast(entities):
+        # Hashes are far shorter than terms, and stand in for them unless two terms share one.
+        hashed = F.xxhash64("term")
+        if entities.groupBy(hashed).count().where("count > 1").isEmpty():
+            terms, entities = terms.withColumn("term", hashed), entities.withColumn("term", hashed)
+    linked = lookup(terms, entities, "term", hot=HotKeys.from_counts(entities, "term", "degree"))
     return linked.select("triple_id", "entity_id", "positions", "copies", "degree")
 
 
@@ -65,13 +68,32 @@ def entity_paths(f: DataFrame, w: DataFrame, stay: float = 0.0) -> DataFrame:
     return paths.select("i", "j", (F.col("into") * share).alias("val"))
 
 
+def weighted_triples(f: DataFrame, w: DataFrame) -> DataFrame:
+    """The paths that leave a position, as one row per triple: three entities and their ``val``.
+
+    The entity with the fewest occurrences comes first. One that fills several positions has its
+    whole ``val`` on one of them, so only such cells of ``W`` need to be shuffled.
+    """
+    further = F.array_repeat(F.lit(0.0), F.rint(F.col("val") * len(SPO)).cast("int") - 1)
+    positions = f.select("j", "i", F.col("val") / len(SPO)).toDF("triple_id", "id", "val")
+    positions = positions.union(w.select("i", "j", F.explode(further)))
+    in_triple = Window.partitionBy("triple_id").orderBy(F.desc("val"), "id")
+    fields = (
+        F.lead(name, place).over(in_triple).alias(f"{name}_{place}")
+        for name in ("id", "val")
+        for place in range(len(SPO))
+    )
+    return positions.select(*fields).dropna()
+
+
 def decode_matrices(
     triples: DataFrame, entities: DataFrame, w: DataFrame, f: DataFrame
 ) -> DataFrame:
     """Both matrices in words: ``(s, p, o, term, triple_id, entity_id, w, f)``."""
-    cells = w.toDF("triple_id", "entity_id", "w").join(
-        f.toDF("entity_id", "triple_id", "f"), ["triple_id", "entity_id"]
-    )
     hubs = HotKeys.from_counts(entities, "entity_id", "degree")
-    named = lookup(cells, entities.select("entity_id", "term"), "entity_id", hot=hubs)
-    return named.join(triples, "triple_id").select(*SPO, "term", "triple_id", "entity_id", "w", "f")
+    terms = entities.select("entity_id", "term")
+    named = lookup(f.toDF("entity_id", "triple_id", "f"), terms, "entity_id", hot=hubs)
+    # With the triple as their only key, both joins share one shuffle. It has at most three cells.
+    cells = triples.join(w.toDF("triple_id", "target", "w"), "triple_id").join(named, "triple_id")
+    matched = cells.where(F.col("target").between(F.col("entity_id"), F.col("entity_id")))
+    return matched.select(*SPO, "term", "triple_id", "entity_id", "w", "f")

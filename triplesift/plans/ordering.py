@@ -8,22 +8,26 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplesift.plans.lineage import checkpoint
+from triplesift.plans.lineage import Save, checkpoint
 
 # ``monotonically_increasing_id`` counts rows in its low 33 bits and partitions in the rest.
 _ROW_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 0
+    rows: DataFrame,
+    name: str,
+    order: Sequence[Column | str] = (),
+    start: int = 0,
+    save: Save = checkpoint,
 ) -> DataFrame:
     """Add a column of consecutive numbers from ``start``, following ``order`` if one is given.
 
     Each partition counts its own rows and adds the sizes of the partitions before it. The rows
-    are checkpointed first, so a number never changes once it has been given.
+    are saved first, so a number never changes once it has been given.
     """
     ordered = rows.orderBy(*order) if order else rows
-    tagged = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
+    tagged = save(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(tagged.groupBy(partition).count().collect())
     position = F.col(name).bitwiseAND(2**_ROW_BITS - 1)

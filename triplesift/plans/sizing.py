@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplesift.plans.lineage import materialize
+from triplesift.plans.lineage import COMPACT_CODEC, checkpoint, materialize
 
 # Text is broadcast unmeasured only if it would fit even at this compression ratio.
 UNMEASURED_MARGIN = 32
+# A task that sorts or hashes all of its rows is given about this many at most.
+ROWS_PER_TASK = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,6 +51,12 @@ def with_true_size(rows: DataFrame) -> DataFrame:
     return rows if looks_small else materialize(rows)
 
 
+def save_compactly(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once: into a checkpoint if they look small, else into a packed table."""
+    looks_small = estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    return checkpoint(rows) if looks_small else materialize(rows, codec=COMPACT_CODEC)
+
+
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of a far larger table that match one of ``keys``.
 
@@ -75,6 +83,11 @@ def partitions_for(spark: SparkSession, size: int, smallest: int, largest: int)
     return max(1, per_core, math.ceil(size / largest))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough partitions that a task's memory does not grow with the number of rows."""
+    return partitions_for(spark, n_rows, 1 + ROWS_PER_TASK // 20, ROWS_PER_TASK)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplesift.plans.sizing import estimated_bytes, key_filter, shuffle_partitions
+from triplesift.plans.lineage import COMPACT_CODEC
+from triplesift.plans.sizing import estimated_bytes, fits_broadcast, key_filter, shuffle_partitions
 from triplesift.sources import files
 
 BUCKET_BYTES = 2**25
@@ -63,7 +64,7 @@ class BatchTable:
         return self._load(*(self._folder(_BATCH, batch) for batch in self.batches()))
 
     def _store(self, folder: str, rows: DataFrame) -> bool:
-        return files.write_once(self.spark, folder, rows.write.parquet)
+        return files.write_once(self.spark, folder, _writer(rows).parquet)
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number}"
@@ -92,7 +93,8 @@ class UpsertTable(BatchTable):
     merges more batches than that. Folders older than the newest snapshot are no longer read.
 
     The bulk of the rows, in the first batch or a snapshot, is filed in buckets by a hash of the
-    keys. Looking a few keys up opens only their buckets.
+    keys. Looking a few keys up opens only their buckets. A table that is only ever read whole can
+    do without, and save that shuffle. So does a first batch that comes ``grouped`` by the keys.
     """
 
     def __init__(
@@ -102,10 +104,15 @@ class UpsertTable(BatchTable):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        *,
+        bucketed: bool = True,
+        grouped: bool = False,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.bucketed = bucketed
+        self.grouped = grouped
 
     def write(self, batch: int, rows: DataFrame) -> bool:
         """Upsert a batch with one row per key. Batches must come in ascending order."""
@@ -117,11 +124,16 @@ class UpsertTable(BatchTable):
             self._store(self._folder(_SNAPSHOT, batch - 1), self.read(before=batch))
         return super().write(batch, rows)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, along: str | None = None
+    ) -> DataFrame:
         """The newest row of each key, optionally as the table stood ``before`` a batch.
 
         ``matching`` keeps only the rows whose keys it holds too. The oldest part, which has the
         bulk of the rows, is filtered but never aggregated.
+
+        ``along`` names a column that no update changes. If the updates are too many to broadcast,
+        the rows are shuffled by it, so that a later join on it need not shuffle them again.
         """
         folders = self._current(before)
         if not folders:
@@ -136,6 +148,11 @@ class UpsertTable(BatchTable):
             return oldest
         tagged = [part.withColumn("_part", F.lit(index)) for index, part in enumerate(newer)]
         updates = reduce(DataFrame.union, tagged)
+        if along is not None and not fits_broadcast(updates.select(self.keys)):
+            versions = oldest.withColumn("_part", F.lit(-1)).union(updates).repartition(along)
+            by_age = Window.partitionBy(*dict.fromkeys([along, *self.keys])).orderBy("_part")
+            versions = versions.withColumn("_next", F.lead("_part").over(by_age))
+            return versions.where(F.col("_next").isNull()).select(oldest.columns)
         values = (name for name in oldest.columns if name not in self.keys)
         newest = updates.groupBy(self.keys).agg(*(F.max_by(v, "_part").alias(v) for v in values))
         return oldest.join(updates, self.keys, "anti").unionByName(newest).select(oldest.columns)
@@ -163,14 +180,21 @@ class UpsertTable(BatchTable):
         return folders + [self._folder(_BATCH, number) for number in batches]
 
     def _store(self, folder: str, rows: DataFrame) -> bool:
-        is_bulk = folder.startswith(f"{self.path}/{_SNAPSHOT}") or not self.batches()
+        is_first = not self.batches()
+        is_bulk = self.bucketed and (is_first or folder.startswith(f"{self.path}/{_SNAPSHOT}"))
         wanted = 1 + estimated_bytes(rows) // BUCKET_BYTES if is_bulk else 1
-        buckets = min(wanted, shuffle_partitions(self.spark))
+        partitions = shuffle_partitions(self.spark)
+        buckets = min(wanted, partitions)
         if buckets == 1:
             return super()._store(folder, rows)
+        if is_first and self.grouped:
+            # Each partition of the grouping then lies within one bucket.
+            buckets = next(n for n in range(buckets, partitions + 1) if partitions % n == 0)
+        else:
+            rows = rows.repartition(buckets, *self.keys)
         name = f"{_BUCKET}{buckets}"
-        filed = rows.repartition(buckets, *self.keys).withColumn(name, self._bucket(buckets))
-        return files.write_once(self.spark, folder, filed.write.partitionBy(name).parquet)
+        filed = rows.withColumn(name, self._bucket(buckets))
+        return files.write_once(self.spark, folder, _writer(filed).partitionBy(name).parquet)
 
     def _buckets(self, folder: str, keys: DataFrame) -> list[str]:
         """The parts of a folder that can hold any of the keys."""
@@ -185,3 +209,7 @@ class UpsertTable(BatchTable):
     def _bucket(self, buckets: int) -> Column:
         # This is the hash by which Spark partitions, so each task writes one bucket.
         return F.pmod(F.hash(*self.keys), buckets)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("compression", COMPACT_CODEC)
