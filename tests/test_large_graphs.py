@@ -177,3 +177,8 @@ def test_updating_large_transition_tables(spark, assert_same_when_large, monkeyp
 
     assert_same_when_large(updated)
     assert not {"s, p, o", "triple_id, entity_id"} & set(plans[-1])
+
+
+def test_topics_of_a_large_graph(spark, graph, assert_same_when_large):
+    topics = frame(spark, [("one", iri(0)), ("two", ROWS[1][0])], "topic string, term string")
+    assert_same_when_large(lambda: rank_variants.rank_by_topic(graph, topics, TWO_STEPS))
