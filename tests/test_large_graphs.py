@@ -182,3 +182,12 @@ def test_updating_large_transition_tables(spark, assert_same_when_large, monkeyp
 def test_topics_of_a_large_graph(spark, graph, assert_same_when_large):
     topics = frame(spark, [("one", iri(0)), ("two", ROWS[1][0])], "topic string, term string")
     assert_same_when_large(lambda: rank_variants.rank_by_topic(graph, topics, TWO_STEPS))
+
+
+def test_resuming_the_ranking_of_a_large_graph(spark, grow):
+    run = stored_run(spark)
+    grow()
+    assert not rank.rank_resumably(spark, run.root, TWO_STEPS, pause_after=1)
+    assert rank.rank_resumably(spark, run.root, TWO_STEPS)
+    found = decode_scores(run.read(Stage.ENTITY_SCORES), run.read(Stage.ENTITIES))
+    assert_rows(found.select("term", "score"), DenseGraph(ROWS).rank(max_steps=2)[0].items())
