@@ -191,3 +191,8 @@ def test_resuming_the_ranking_of_a_large_graph(spark, grow):
     assert rank.rank_resumably(spark, run.root, TWO_STEPS)
     found = decode_scores(run.read(Stage.ENTITY_SCORES), run.read(Stage.ENTITIES))
     assert_rows(found.select("term", "score"), DenseGraph(ROWS).rank(max_steps=2)[0].items())
+
+
+def test_several_dampings_over_a_large_graph(graph, assert_same_when_large):
+    settings = walk.WalkSettings(max_steps=3)
+    assert_same_when_large(lambda: rank_variants.rank_with_dampings(graph, [0.0, 0.9], settings))
