@@ -196,3 +196,9 @@ def test_resuming_the_ranking_of_a_large_graph(spark, grow):
 def test_several_dampings_over_a_large_graph(graph, assert_same_when_large):
     settings = walk.WalkSettings(max_steps=3)
     assert_same_when_large(lambda: rank_variants.rank_with_dampings(graph, [0.0, 0.9], settings))
+
+
+def test_groups_of_a_large_graph(spark, assert_same_when_large):
+    triples = frame(spark, ROWS).withColumn("source", F.expr("if(s = o, 'loops', NULL)"))
+    settings = walk.WalkSettings(tolerance=0.03, max_steps=3)
+    assert_same_when_large(lambda: rank_groups.rank_per_group(triples, "source", settings))

@@ -7,14 +7,16 @@ work is then partitioned by entity, so groups of very different sizes share the
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplesift.functions.terms import SPO
+from triplesift.operators.block_walk import open_walk
 from triplesift.operators.graph import Graph
-from triplesift.operators.walk import DEFAULT_SETTINGS, Lane, Walk, WalkSettings
+from triplesift.operators.walk import DEFAULT_SETTINGS, Lane, WalkSettings
 from triplesift.plans.lineage import checkpoint, counted, materialize
 from triplesift.plans.skew import lookup
 
@@ -33,18 +35,22 @@ def rank_per_group(
     tag = F.coalesce(F.hex(F.col(group).cast("string")), F.lit(_NULL_TAG))
     graph = Graph.of(triples.withColumns({name: F.concat_ws(" ", tag, name) for name in SPO}))
     lane = Lane("score", settings.damping, "jump")
-    (state, n_moving), finished = _start(graph), []
-    with Walk(graph.network(), width=3) as walk:
+    (state, n_moving), finished, mark = _start(graph), [], None
+    with open_walk(graph.network(), width=3) as walk:
+        walk.start(state)
         for step in range(1, settings.max_steps + 1):
-            stepped = checkpoint(walk.step(state, [lane]))
+            stepped, _ = walk.advance([lane])
+            # Finished islands stay in the walk, where they touch no other. Their rows are ignored.
+            if mark is not None:
+                stepped = mark(stepped).where("moving").drop("moving")
             tolerance = settings.tolerance if step < settings.max_steps else math.inf
-            marked, still_moving = _mark_moving(stepped, lane, tolerance)
+            mark, still_moving = _find_moving(stepped, lane, tolerance)
             if still_moving < n_moving or still_moving == 0:
-                stopped = marked.where("NOT moving")
-                finished.append(stopped.selectExpr("id", "score", f"{step} AS iterations"))
+                stopped = walk.lasting(mark(stepped).where("NOT moving").select("id", "score"))
+                finished.append(stopped.withColumn("iterations", F.lit(step)))
             if still_moving == 0:
                 break
-            state, n_moving = marked.where("moving").drop("moving", lane.change), still_moving
+            n_moving = still_moving
 
     parts = F.split("term", " ", 2)
     name = F.when(parts[0] != _NULL_TAG, F.unhex(parts[0]).cast("string"))
@@ -71,12 +77,14 @@ def _start(graph: Graph) -> tuple[DataFrame, int]:
     return checkpoint(graph.network().nodes.join(members, "id")), n_islands
 
 
-def _mark_moving(stepped: DataFrame, lane: Lane, tolerance: float) -> tuple[DataFrame, int]:
-    """Add whether each node's island is still ``moving``, and count those islands."""
+def _find_moving(
+    stepped: DataFrame, lane: Lane, tolerance: float
+) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function that adds whether a node's island is still ``moving``, and how many are."""
     distances = stepped.groupBy("island").agg((lane.distance() > tolerance).alias("moving"))
     moving = distances.where("moving")
     listed = [row.island for row in moving.take(MAX_LISTED_GROUPS + 1)]
     if len(listed) <= MAX_LISTED_GROUPS:
-        return stepped.withColumn("moving", F.col("island").isin(listed)), len(listed)
+        return lambda rows: rows.withColumn("moving", F.col("island").isin(listed)), len(listed)
     moving, n_moving = counted(materialize, moving)
-    return lookup(stepped, moving, "island", how="left").fillna(False, "moving"), n_moving
+    return lambda rows: lookup(rows, moving, "island", how="left").fillna(False, "moving"), n_moving
