@@ -202,3 +202,13 @@ def test_groups_of_a_large_graph(spark, assert_same_when_large):
     triples = frame(spark, ROWS).withColumn("source", F.expr("if(s = o, 'loops', NULL)"))
     settings = walk.WalkSettings(tolerance=0.03, max_steps=3)
     assert_same_when_large(lambda: rank_groups.rank_per_group(triples, "source", settings))
+
+
+def test_large_matrices_are_stored_compactly_and_score_the_triples(spark, assert_same_when_large):
+    def scores():
+        run = rank.rank(spark, stored_run(spark).root, TWO_STEPS)
+        assert all(".zstd." in name for name in run.read(Stage.F).inputFiles())
+        scored = decode_scores(run.read(Stage.TRIPLE_SCORES), run.read(Stage.TRIPLES))
+        return scored.drop("triple_id")
+
+    assert_same_when_large(scores)
