@@ -212,3 +212,12 @@ def test_large_matrices_are_stored_compactly_and_score_the_triples(spark, assert
         return scored.drop("triple_id")
 
     assert_same_when_large(scores)
+
+
+def test_reducing_a_large_dump(spark, graph, grow, tmp_path):
+    (tmp_path / "graph.nt").write_text("".join(f"{' '.join(row)} .\n" for row in ROWS))
+    high = graph.high_triples(ranking.rank_graph(graph, TWO_STEPS).scores)
+    expected = rows_of(graph.decode_triples(high).select("s", "p", "o"))
+    grow()
+    folders = reduce_files(spark, str(tmp_path), new_run(spark).root, ["TRIPLES"], TWO_STEPS)
+    assert_rows(read_export(spark, *folders.values()).select("s", "p", "o"), expected)
