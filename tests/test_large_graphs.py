@@ -221,3 +221,11 @@ def test_reducing_a_large_dump(spark, graph, grow, tmp_path):
     grow()
     folders = reduce_files(spark, str(tmp_path), new_run(spark).root, ["TRIPLES"], TWO_STEPS)
     assert_rows(read_export(spark, *folders.values()).select("s", "p", "o"), expected)
+
+
+def test_stored_matrices_give_one_row_per_triple(spark):
+    run = stored_run(spark)
+    network, n_triples = ranking.network_of_transitions(run.read(Stage.W), run.read(Stage.F))
+    rows = rows_of(network.triples)
+    assert len(rows) == n_triples == len(set(ROWS))
+    assert sum(sum(row[3:]) for row in rows) == pytest.approx(network.n_nodes / 3)
