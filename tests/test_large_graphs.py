@@ -229,3 +229,9 @@ def test_stored_matrices_give_one_row_per_triple(spark):
     rows = rows_of(network.triples)
     assert len(rows) == n_triples == len(set(ROWS))
     assert sum(sum(row[3:]) for row in rows) == pytest.approx(network.n_nodes / 3)
+
+
+def test_triples_with_an_unscored_term_get_no_score(graph, assert_same_when_large):
+    scores = graph.entities.where("degree > 2").selectExpr("id", "1 / degree AS score")
+    assert_same_when_large(lambda: graph.score_triples(scores))
+    assert not shuffles(graph.score_triples(scores))
