@@ -235,3 +235,9 @@ def test_triples_with_an_unscored_term_get_no_score(graph, assert_same_when_larg
     scores = graph.entities.where("degree > 2").selectExpr("id", "1 / degree AS score")
     assert_same_when_large(lambda: graph.score_triples(scores))
     assert not shuffles(graph.score_triples(scores))
+
+
+def test_a_warm_start_of_a_large_graph(spark, graph, assert_same_when_large):
+    old = [(iri(0), 0.3), (iri(1), 0.1), (iri(1), 0.2), (iri(2), None), (None, 0.5)]
+    previous = frame(spark, old, "term string, score double")
+    assert_same_when_large(lambda: rank_variants.rank_warm(graph, previous, TWO_STEPS))
