@@ -241,3 +241,10 @@ def test_a_warm_start_of_a_large_graph(spark, graph, assert_same_when_large):
     old = [(iri(0), 0.3), (iri(1), 0.1), (iri(1), 0.2), (iri(2), None), (None, 0.5)]
     previous = frame(spark, old, "term string, score double")
     assert_same_when_large(lambda: rank_variants.rank_warm(graph, previous, TWO_STEPS))
+
+
+def test_suggestions_do_not_depend_on_the_length_of_the_heads(spark, monkeypatch):
+    known = frame(spark, {(s, o) for s, _, o in ROWS if s != o}, "s string, o string")
+    expected = rows_of(links.suggest_links(known, 3))
+    monkeypatch.setattr(links, "_HEAD", 2)
+    assert_rows(links.suggest_links(known, 3), expected)

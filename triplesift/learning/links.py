@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from triplesift.operators.term_index import TermIndex
 from triplesift.plans.lineage import checkpoint, materialize, measure
 from triplesift.plans.ordering import number_rows, top_per_group
-from triplesift.plans.skew import join_many, lookup, lookup_each
+from triplesift.plans.skew import HotKeys, join_many, lookup, lookup_each
 
 # A long read is cut into pieces of this many candidates, so that no single row grows large.
 _PIECE = 10_000
+# This many of a route's first candidates come with it as a list, which serves most reads in full.
+_HEAD = 64
 
 
 def suggest_links(links: DataFrame, k: int) -> DataFrame:
@@ -39,10 +41,17 @@ def suggest_links(links: DataFrame, k: int) -> DataFrame:
     by_path = F.lit([rates.get(size, 0.0) for size in range(max(rates, default=0) + 1)])
     chance = F.coalesce(F.get(by_path, "size_class"), F.col("popularity") / totals["subjects"])
 
-    # A hub may reach another hub by very many paths, so they are merged before the next join.
-    candidates = routes.groupBy("s", "o", "popularity").agg(F.max(chance).alias("chance"))
+    # A hub may reach another hub by very many paths, so they are merged before the shuffle.
+    # The known links take part as routes without a chance, and rule their pairs out.
+    offers = routes.select("s", "o", "popularity", chance.alias("chance"))
+    pairs = offers.unionByName(known, allowMissingColumns=True).groupBy("s", "o")
+    candidates = pairs.agg(
+        F.max("popularity").alias("popularity"),
+        F.max("chance").alias("chance"),
+        F.every(F.col("chance").isNotNull()).alias("is_new"),
+    )
     order = [F.desc("chance"), F.desc("popularity"), "o"]
-    best = top_per_group(materialize(candidates.join(known, ["s", "o"], "anti")), "s", order, k)
+    best = top_per_group(candidates.where("is_new"), "s", order, k)
     best = best.select("s", "place", "o").toDF("s_id", "place", "o_id")
     return index.decode_columns(best, s_id="s", o_id="o").select("s", "place", "o")
 
@@ -95,19 +104,32 @@ def _read_routes(known: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     listed = listed.unionByName(objects, allowMissingColumns=True)
     listed = materialize(number_rows(listed, "slot", ["via", F.desc("popularity"), "o"]))
     stretches = listed.groupBy("via").agg(F.min("slot").alias("first"), F.count("*").alias("size"))
+    leading = top_per_group(listed, "via", ["slot"], _HEAD).groupBy("via")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "o", "popularity")))
+    heads = leading.agg(in_order["o"].alias("o"), in_order["popularity"].alias("popularity"))
 
     subjects = nodes.where(F.col("out") > 0).select(F.col("id").alias("s"), "out")
-    by_path = lookup(lookup(known.toDF("s", "via"), stretches, "via"), subjects, "s")
-    by_path = by_path.select("s", "out", "first", "size", _size_class("size"))
+    starts = lookup(known.toDF("s", "via"), subjects, "s")
+    hubs = HotKeys.from_counts(nodes, "id", "popularity")
+    by_path = lookup(starts, stretches.join(heads, "via"), "via", hot=hubs)
+    by_path = by_path.select("s", "out", "first", "size", _size_class("size"), "o", "popularity")
     # Nulls sort first, so the stretch of the popularity route starts the list.
     n_objects = objects.agg(F.count("*")).scalar()
-    reads = by_path.union(subjects.select("s", "out", F.lit(0), n_objects, F.lit(None)))
-
-    last = F.col("first") + F.least("size", F.col("out") + k + 1) - 1
-    pieces = reads.withColumn("start", F.explode(F.sequence("first", last, F.lit(_PIECE))))
+    popular = listed.where(F.col("via").isNull() & (F.col("slot") < _HEAD)).agg(in_order).scalar()
+    head = popular["o"], popular["popularity"]
+    reads = by_path.union(subjects.select("s", "out", F.lit(0), n_objects, F.lit(None), *head))
+
+    length = F.least("size", F.col("out") + k + 1)
+    wanted = F.slice(F.arrays_zip("o", "popularity"), 1, F.least(length, F.lit(_HEAD)).cast("int"))
+    early = reads.select("s", "size_class", F.inline(wanted))
+
+    last = F.col("first") + length - 1
+    beyond = F.sequence(F.col("first") + _HEAD, last, F.lit(_PIECE))
+    long_reads = reads.where((F.col("size") > _HEAD) & (F.col("out") + k + 1 > _HEAD))
+    pieces = materialize(long_reads.drop("o", "popularity").withColumn("start", F.explode(beyond)))
     slot = F.explode(F.sequence("start", F.least(F.col("start") + _PIECE - 1, last)))
     slots = pieces.repartition("s", "start").select("s", "size_class", slot.alias("slot"))
-    return lookup(slots, listed.drop("via"), "slot").drop("slot")
+    return early.unionByName(lookup(slots, listed.drop("via"), "slot").drop("slot"))
 
 
 def _size_class(size: str) -> Column:
