@@ -248,3 +248,9 @@ def test_suggestions_do_not_depend_on_the_length_of_the_heads(spark, monkeypatch
     expected = rows_of(links.suggest_links(known, 3))
     monkeypatch.setattr(links, "_HEAD", 2)
     assert_rows(links.suggest_links(known, 3), expected)
+
+
+def test_merged_aliases_of_a_large_graph(spark, assert_same_when_large):
+    triples = frame(spark, [*ROWS, (iri(1), iri("="), iri(2))])
+    merged, _ = rank_variants.merge_aliases(triples, iri("="))
+    assert_same_when_large(lambda: ranking.rank_graph(merged, TWO_STEPS).scores)
