@@ -254,3 +254,19 @@ def test_merged_aliases_of_a_large_graph(spark, assert_same_when_large):
     triples = frame(spark, [*ROWS, (iri(1), iri("="), iri(2))])
     merged, _ = rank_variants.merge_aliases(triples, iri("="))
     assert_same_when_large(lambda: ranking.rank_graph(merged, TWO_STEPS).scores)
+
+
+def test_a_large_set_is_ranked_even_if_its_blocks_get_lost(spark, grow, monkeypatch):
+    advance = block_walk.BlockWalk.advance
+
+    def lose_blocks_and_advance(*arguments, **metrics):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return advance(*arguments, **metrics)
+
+    grow()
+    monkeypatch.setattr(blocks, "PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(block_walk.BlockWalk, "advance", lose_blocks_and_advance)
+    found = ranking.rank_terms(frame(spark, ROWS), walk.WalkSettings(max_steps=4), distinct=True)
+    assert_rows(found, expected_rows(list(set(ROWS)), max_steps=4))
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
