@@ -270,3 +270,13 @@ def test_a_large_set_is_ranked_even_if_its_blocks_get_lost(spark, grow, monkeypa
     found = ranking.rank_terms(frame(spark, ROWS), walk.WalkSettings(max_steps=4), distinct=True)
     assert_rows(found, expected_rows(list(set(ROWS)), max_steps=4))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_votes_for_classes_are_never_shuffled_one_by_one(spark):
+    usage = frame(spark, [(f"s{n}", f"p{n % 2}") for n in range(200)], "s string, p string")
+    members = [(f"s{n}", f"c{min(n, 140 + n % 2)}") for n in range(200)]
+    model = classes.ClassModel.fit(usage, frame(spark, members, "s string, class_term string"))
+    with setting(spark, BROADCAST_LIMIT, -1):
+        predicted = model.predict(usage)
+        assert "profile, class_term" not in dict(shuffles(predicted))
+        assert_rows(predicted, [(f"s{n}", f"c{140 + n % 2}") for n in range(200)])

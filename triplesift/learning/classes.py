@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplesift.plans.lineage import materialize, measure
+from triplesift.plans.lineage import checkpoint, materialize, measure
+from triplesift.plans.sizing import tasks_for
 from triplesift.plans.skew import join_many, lookup
 
 # A predicate's class shares are pulled towards the overall ones by this many imagined subjects.
 SMOOTHING = 30
+# A predicate's evidence travels in lists of at most this many classes.
+VOTES_PER_BALLOT = 64
 
 
 def memberships(triples: DataFrame, type_predicate: str) -> DataFrame:
@@ -69,10 +72,27 @@ class ClassModel:
         subjects = materialize(usage.groupBy("s").agg(F.struct(*digests).alias("profile")))
         examples = materialize(subjects.groupBy("profile").agg(F.min("s").alias("s")))
         profiles = materialize(lookup(usage.dropna(), examples, "s").drop("s"))
-        votes = join_many(profiles, self.evidence, "p").groupBy("profile", "class_term")
+        votes = self._votes(profiles).groupBy("profile", "class_term")
         # Rounding keeps the order of summation from deciding between equally likely classes.
         doubts = votes.agg(F.round(-F.sum("weight") - F.max("log_prior"), 9).alias("doubt"))
         likeliest = F.min_by("class_term", F.struct("doubt", "class_term")).alias("predicted")
         answered = lookup(subjects, doubts.groupBy("profile").agg(likeliest), "profile", how="left")
         predicted = F.coalesce("predicted", F.lit(self.commonest))
         return answered.select("s", predicted.alias("predicted"))
+
+    def _votes(self, profiles: DataFrame) -> DataFrame:
+        """The evidence of each ``(profile, p)``, partitioned by profile.
+
+        Votes far outnumber both tables. They cross one shuffle, in lists that repeat and so
+        compress well, and become rows only in the task that adds them up.
+        """
+        place = F.row_number().over(Window.partitionBy("p").orderBy("class_term"))
+        numbered = self.evidence.withColumn("ballot", F.ceil(place / VOTES_PER_BALLOT))
+        votes = F.collect_list(F.struct("class_term", "weight", "log_prior")).alias("votes")
+        ballots = checkpoint(numbered.groupBy("p", "ballot").agg(votes))
+        voters = profiles.groupBy("p").agg(F.count("*").alias("voters"))
+        cast = self.evidence.groupBy("p").count().join(voters, "p")
+        (n_votes,) = cast.agg(F.zeroifnull(F.sum(F.col("voters") * F.col("count")))).first()
+        handed_in = join_many(profiles, ballots, "p").select("profile", "votes")
+        tasks = tasks_for(profiles.sparkSession, n_votes)
+        return handed_in.repartition(tasks, "profile").select("profile", F.inline("votes"))
