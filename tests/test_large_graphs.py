@@ -280,3 +280,9 @@ def test_votes_for_classes_are_never_shuffled_one_by_one(spark):
         predicted = model.predict(usage)
         assert "profile, class_term" not in dict(shuffles(predicted))
         assert_rows(predicted, [(f"s{n}", f"c{140 + n % 2}") for n in range(200)])
+
+
+def test_the_tasks_that_list_paths_grow_with_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    cells = spark.range(5000).selectExpr("id AS i", "id AS j", "1D AS val")
+    assert ("triple_id", 500) in shuffles(transitions.entity_paths(cells, cells))

@@ -83,7 +83,7 @@ def network_of_transitions(w: DataFrame, f: DataFrame) -> tuple[Network, int]:
     )
     network = Network(
         nodes=rows.select("id", F.lit(1.0).alias("out_weight")),
-        links=entity_paths(f, w, STAY),
+        links=entity_paths(f, w, STAY, sizes["cells"]),
         n_nodes=sizes["nodes"],
         n_links=sizes["cells"] * (len(SPO) - 1),
         hubs=HotKeys.from_counts(rows, "id", "cells"),

@@ -55,15 +55,23 @@ def entity_to_triple(incidences: DataFrame) -> DataFrame:
     return incidences.select("entity_id", "triple_id", share).toDF("i", "j", "val")
 
 
-def entity_paths(f: DataFrame, w: DataFrame, stay: float = 0.0) -> DataFrame:
+def entity_paths(
+    f: DataFrame, w: DataFrame, stay: float = 0.0, n_cells: int | None = None
+) -> DataFrame:
     """One ``(i, j, val)`` row per way from an entity through a triple to an entity.
 
     They add up to ``P``, less ``stay`` on its diagonal. A triple has at most three cells in each
     matrix, so this join can neither be skewed nor grow beyond nine rows per triple.
+
+    Cells compress so well that partitions sized in bytes would hold many millions of paths. They
+    are sized by ``n_cells`` instead, the number of cells in ``f``, which is counted if not given.
     """
     into = f.select("i", F.col("j").alias("triple_id"), F.col("val").alias("into"))
     onward = w.select(F.col("i").alias("triple_id"), "j", F.col("val").alias("onward"))
     share = F.col("onward") - F.when(F.col("i") == F.col("j"), stay).otherwise(0.0)
+    tasks = tasks_for(f.sparkSession, f.count() if n_cells is None else n_cells)
+    if tasks > f.sparkSession.sparkContext.defaultParallelism:
+        into, onward = into.repartition(tasks, "triple_id"), onward.repartition(tasks, "triple_id")
     paths = into.join(onward, "triple_id").where(share != 0)
     return paths.select("i", "j", (F.col("into") * share).alias("val"))
 
