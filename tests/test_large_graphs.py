@@ -286,3 +286,13 @@ def test_the_tasks_that_list_paths_grow_with_the_cells(spark, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
     cells = spark.range(5000).selectExpr("id AS i", "id AS j", "1D AS val")
     assert ("triple_id", 500) in shuffles(transitions.entity_paths(cells, cells))
+
+
+def test_the_tasks_that_count_items_grow_with_the_rows(spark, grow, monkeypatch):
+    grow()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    triples = spark.range(300).selectExpr("hex(id % 100) AS s", "'p' AS p", "s AS o", "id % 3 AS g")
+    counts = counts_by_group(triples, "g")
+    assert dict(shuffles(counts))["term"] >= 90
+    expected = [(True, None, 300, 100, 101), *((False, g, 100, 100, 101) for g in range(3))]
+    assert_rows(counts, expected)

@@ -8,10 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplesift.functions.terms import SPO, is_iri, term_kind
+from triplesift.plans.sizing import tasks_for
+from triplesift.plans.skew import HotKeys
 
 
 def project_terms(triples: DataFrame, position: str) -> DataFrame:
@@ -94,15 +96,17 @@ def counts_by_group(triples: DataFrame, group: str) -> DataFrame:
     """
     whole_graph = (F.grouping(group) == 1).alias("whole_graph")
 
-    def tally(rows: DataFrame, item: Sequence[str], name: str) -> DataFrame:
-        items = rows.groupingSets([[group, *item], item], group, *item)
-        per_item = items.agg(whole_graph, F.count("*").alias("n_rows"))
-        per_group = per_item.groupBy("whole_graph", group)
-        return per_group.agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias(name))
+    def tally(rows: DataFrame, size: int, item: Sequence[str], name: str) -> DataFrame:
+        is_first = F.row_number().over(Window.partitionBy(*item).orderBy(group)) == 1
+        per_item = _count_rows(rows, size, item, group).withColumn("is_first", is_first)
+        items = F.when(F.grouping(group) == 1, F.count_if("is_first")).otherwise(F.count("*"))
+        n_rows = F.sum("n_rows").alias("n_rows")
+        return per_item.rollup(group).agg(whole_graph, n_rows, items.alias(name))
 
+    size, terms = triples.count(), unpivot(triples, keep=[group])
     parts = [
-        tally(triples, SPO, "n_triples"),
-        tally(unpivot(triples, keep=[group]), ["term"], "n_entities").drop("n_rows"),
+        tally(triples, size, SPO, "n_triples"),
+        tally(terms, size * len(SPO), ["term"], "n_entities").drop("n_rows"),
         # An empty graph still gets its row of zeros.
         triples.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("whole_graph")),
     ]
@@ -115,6 +119,20 @@ def resource_links(triples: DataFrame, type_predicate: str) -> DataFrame:
     return triples.where(linked & (F.col("p") != type_predicate)).select("s", "o").distinct()
 
 
+def _count_rows(rows: DataFrame, size: int, item: Sequence[str], group: str) -> DataFrame:
+    """The ``n_rows`` of each item in each group, in tasks that each hold a bounded part of them.
+
+    Counting before the shuffle would hold all items of an input file at once, however well it was
+    compressed. So only the few items are counted there that would swamp a task afterwards.
+    """
+    keys, tasks = list(dict.fromkeys([*item, group])), tasks_for(rows.sparkSession, size)
+    counts, total = rows.select(*keys, F.lit(1).alias("n_rows")), F.sum("n_rows").alias("n_rows")
+    is_hot = HotKeys.from_sample(rows, *item).heavier_than(size / tasks / 10, *item)
+    if is_hot is not None:
+        counts = counts.where(is_hot).groupBy(keys).agg(total).union(counts.where(~is_hot))
+    return counts.repartition(tasks, *item).groupBy(keys).agg(total)
+
+
 def _side_by_side(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Merge tables of counts that share ``keys`` but not their other columns."""
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
