@@ -296,3 +296,28 @@ def test_the_tasks_that_count_items_grow_with_the_rows(spark, grow, monkeypatch)
     assert dict(shuffles(counts))["term"] >= 90
     expected = [(True, None, 300, 100, 101), *((False, g, 100, 100, 101) for g in range(3))]
     assert_rows(counts, expected)
+
+
+def test_vectors_of_terms_with_one_triple_never_leave_their_block(spark, grow, monkeypatch):
+    sent, send = spark.sparkContext.accumulator(0), blocks.Blocks.send
+
+    def count_and_send(self, function, *parts):
+        def letters(*items):
+            mail = function(*items)
+            sent.add(sum(letter.size for letter in mail.values()))
+            return mail
+
+        return send(self, letters, *parts)
+
+    grow()
+    monkeypatch.setattr(blocks.Blocks, "send", count_and_send)
+    triples = spark.range(400).selectExpr("concat('s', id % 80) AS s", "'p' AS p", "hex(id) AS o")
+    assert embeddings.embed_entities(Graph.of(triples), width=16, steps=2).count() == 481
+    assert sent.value < 400 * 16
+
+
+@pytest.mark.parametrize("seed", [0, -3, 2**40])
+def test_tasks_draw_the_same_rows_as_columns(spark, seed):
+    keys = spark.range(20).select(F.xxhash64("id").alias("key"))
+    keys, drawn = zip(*keys.select("key", numeric.random_row("key", 5, seed)).collect())
+    assert numeric.random_table(np.array(keys), range(5), seed).T.tolist() == list(drawn)
