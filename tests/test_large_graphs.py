@@ -69,6 +69,23 @@ def assert_same_when_large(grow):
     return compare
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """A function that watches another one, and gives the list of its calls' arguments."""
+
+    def watch(owner, name: str) -> list[tuple]:
+        calls, function = [], getattr(owner, name)
+
+        def note_and_call(*arguments, **options):
+            calls.append(arguments)
+            return function(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, note_and_call)
+        return calls
+
+    return watch
+
+
 @pytest.fixture(scope="module")
 def graph(spark):
     return Graph.of(frame(spark, ROWS))
@@ -321,3 +338,11 @@ def test_tasks_draw_the_same_rows_as_columns(spark, seed):
     keys = spark.range(20).select(F.xxhash64("id").alias("key"))
     keys, drawn = zip(*keys.select("key", numeric.random_row("key", 5, seed)).collect())
     assert numeric.random_table(np.array(keys), range(5), seed).T.tolist() == list(drawn)
+
+
+def test_each_cut_lays_its_graph_out_once(spark, graph, grow, calls_of):
+    grow()
+    layouts = calls_of(blocks.Blocks, "__init__")
+    _, cuts = rank_variants.shrink(graph, Fraction(3, 4), TWO_STEPS)
+    assert len(layouts) == cuts == 1
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
