@@ -23,6 +23,7 @@ from triplesift.learning import classes, communities, embeddings, links
 from triplesift.operators import (
     block_walk,
     changes,
+    filters,
     rank_groups,
     rank_limit,
     rank_variants,
@@ -36,7 +37,8 @@ from triplesift.operators.triples import counts_by_group
 from triplesift.plans import blocks, lineage, sizing, skew
 from triplesift.queries.common import new_run
 from triplesift.sources import versioned
-from triplesift.sources.ntriples import read_export
+from triplesift.sources.matrix_text import read_matrix_text
+from triplesift.sources.ntriples import read_export, write_dump
 from triplesift.sources.run_folder import Stage
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -346,3 +348,41 @@ def test_each_cut_lays_its_graph_out_once(spark, graph, grow, calls_of):
     _, cuts = rank_variants.shrink(graph, Fraction(3, 4), TWO_STEPS)
     assert len(layouts) == cuts == 1
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_high_triples_with_dense_ids_are_not_shuffled(spark, configure):
+    configure(BROADCAST_LIMIT, "32k")
+    ids = spark.range(-100, 20_000).toDF("triple_id")
+    triples = ids.selectExpr("triple_id", "hex(triple_id) AS s", "'p' AS p", "'o' AS o")
+    kept = filters.high_triples(triples, ids.withColumn("score", F.expr("pmod(triple_id, 3)")))
+    assert "triple_id" not in dict(shuffles(kept))
+    assert_rows(kept.select("triple_id"), [(n,) for n in range(-100, 20_000) if n % 3 == 2])
+
+
+@pytest.mark.parametrize("n_rare", [5, 1500])
+def test_rows_of_a_common_predicate_skip_the_joins(spark, configure, calls_of, n_rare):
+    configure(BROADCAST_LIMIT, "16k")
+    rows = [(iri(n), iri("common"), iri(-n)) for n in range(5000)]
+    rest = [(iri(n), iri(f"rare{n % n_rare}"), iri(n + 1)) for n in range(1500)]
+    rest += [(iri(2), None, iri(1))] * 2
+    terms = {iri("common"), *map(iri, range(2, 15_000, 3))}
+    terms |= {iri(f"rare{n}") for n in range(3, n_rare)}
+    listed = lineage.materialize(frame(spark, [(term,) for term in terms], "term string"))
+    joins = calls_of(filters, "lookup")
+    kept = filters.triples_holding(frame(spark, rows + rest), listed, ("s", "p", "o"))
+    assert_rows(kept, [row for row in rows + rest if terms & set(row)])
+    assert joins[0][0].count() <= len(rest)
+
+
+def test_a_compressed_dump_is_reduced_with_compressed_matrix_copies(spark, graph, tmp_path):
+    lines = [("graph.nt", n, f"{' '.join(row)} .") for n, row in enumerate(ROWS, 1)]
+    lines = frame(spark, lines, "file_name string, line_no long, line_text string")
+    run, source = new_run(spark), str(tmp_path / "dump")
+    write_dump(lines, source, compression="gzip")
+    folders = reduce_files(spark, source, run.root, ["TRIPLES"], TWO_STEPS, readable_codec="gzip")
+    high = graph.decode_triples(graph.high_triples(ranking.rank_graph(graph, TWO_STEPS).scores))
+    assert_rows(read_export(spark, *folders.values()), rows_of(high.select("s", "p", "o")))
+    for matrix in (Stage.W, Stage.F):
+        copy = read_matrix_text(spark, run.path(f"{matrix.folder}_readable"))
+        assert all(name.endswith(".gz") for name in copy.inputFiles())
+        assert_rows(copy, rows_of(run.read(matrix)))

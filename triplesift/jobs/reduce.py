@@ -21,14 +21,16 @@ def reduce_files(
     root: str,
     modes: Iterable[FilterMode | str] = FilterMode,
     settings: WalkSettings = DEFAULT_SETTINGS,
+    readable_codec: str | None = None,
 ) -> dict[FilterMode, str]:
     """Generate, rank and filter, and return the output folder of each mode.
 
     Each job reads only what the jobs before it stored. Called again on the same root after a
-    stop, it reuses the finished stages and redoes the half-written ones.
+    stop, it reuses the finished stages and redoes the half-written ones. ``readable_codec``
+    compresses the text copies of the matrices, which are otherwise larger than the source.
     """
     modes = list(dict.fromkeys(map(FilterMode.parse, modes)))
-    generate(spark, source, root)
+    generate(spark, source, root, readable_codec=readable_codec)
     rank(spark, root, settings)
     folders = together(spark, *(partial(filter_run, spark, root, mode) for mode in modes))
     return dict(zip(modes, folders))

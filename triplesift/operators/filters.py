@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import Enum
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,15 @@ def above_mean(scores: DataFrame) -> DataFrame:
 
 def high_triples(triples: DataFrame, triple_scores: DataFrame) -> DataFrame:
     """The triples that score above the mean. Scores of unknown ids count towards that mean."""
-    return triples.join(above_mean(triple_scores), "triple_id", "semi")
+    high = above_mean(triple_scores)
+    if not fits_broadcast(triple_scores):
+        # Dense ids take a bit each, so a broadcast can spare far more triples their shuffle.
+        word, bit = F.shiftright("triple_id", 6), F.expr("shiftleft(1L, int(triple_id & 63))")
+        words = materialize(high.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        if fits_broadcast(words):
+            is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+            return triples.join(F.broadcast(words), is_set, "semi")
+    return triples.join(high, "triple_id", "semi")
 
 
 def high_entities(entities: DataFrame, entity_scores: DataFrame) -> DataFrame:
@@ -77,20 +86,25 @@ def triples_holding(triples: DataFrame, terms: DataFrame, positions: Sequence[st
     """The rows that hold one of the distinct ``terms`` in one of the positions, each row once.
 
     The rows pass once through one join per position. Few terms are predicates, so those can be
-    broadcast even where all the terms cannot.
+    broadcast even where all the terms cannot, and the rows that they keep skip the other joins.
     """
     ends = triples.select(F.explode(F.array(*positions)).alias("term"))
     hubs, marked, are_few = HotKeys.from_sample(ends, "term"), triples, fits_broadcast(terms)
-    for position in positions:
+    kept_early = []
+    for position in sorted(positions, key=lambda name: name != "p"):
         wanted = terms.select(F.col("term").alias(position), F.lit(True).alias(f"_{position}"))
         if are_few:
             marked = marked.join(F.broadcast(wanted), position, "left")
             continue
         if position == "p":
             wanted = materialize(wanted.join(triples.select("p").distinct(), "p", "semi"))
+            must_shuffle = len(positions) > 1 or not fits_broadcast(wanted)
+            if must_shuffle and (common := _broadcast_predicates(wanted, hubs)) is not None:
+                kept_early.append(triples.join(common, "p", "semi").select(triples.columns))
+                marked = triples.join(common, "p", "anti")
         marked = lookup(marked, wanted, position, how="left", hot=hubs)
     any_wanted = F.coalesce(*(f"_{position}" for position in positions))
-    return marked.where(any_wanted).select(triples.columns)
+    return reduce(DataFrame.union, kept_early, marked.where(any_wanted).select(triples.columns))
 
 
 def mark_terms(triples: DataFrame, terms: DataFrame) -> DataFrame:
@@ -154,3 +168,13 @@ def with_blank_node_facts(triples: DataFrame, kept: DataFrame) -> DataFrame:
     described = reached.select(F.col("node").alias("s"), (F.col("hops") + 1).alias("hops"))
     added = lookup(facts.join(kept, "triple_id", "anti"), described, "s")
     return kept.select(*SPO, F.lit(0).alias("hops")).union(added.select(*SPO, "hops"))
+
+
+def _broadcast_predicates(predicates: DataFrame, hubs: HotKeys) -> DataFrame | None:
+    """All the ``p`` if they fit a broadcast, or else the hubs among them if those do."""
+    if fits_broadcast(predicates):
+        return F.broadcast(predicates)
+    if (is_hub := hubs.heavier_than(0, "p")) is None:
+        return None
+    common = materialize(predicates.where(is_hub))
+    return F.broadcast(common) if fits_broadcast(common) else None
