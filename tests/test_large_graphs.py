@@ -28,6 +28,7 @@ from triplesift.operators import (
     rank_limit,
     rank_variants,
     ranking,
+    sparse,
     transitions,
     walk,
 )
@@ -386,3 +387,16 @@ def test_a_compressed_dump_is_reduced_with_compressed_matrix_copies(spark, graph
         copy = read_matrix_text(spark, run.path(f"{matrix.folder}_readable"))
         assert all(name.endswith(".gz") for name in copy.inputFiles())
         assert_rows(copy, rows_of(run.read(matrix)))
+
+
+def test_stored_triples_are_scored_in_the_blocks_that_ranked_them(spark, grow, calls_of):
+    dense, run, far = stored_run(spark), new_run(spark), 2**62 + 1
+    w = dense.read(Stage.W).withColumn("i", far + 3 * F.col("i"))
+    f = dense.read(Stage.F).withColumn("j", far + 3 * F.col("j"))
+    run.save({Stage.W: w, Stage.F: f})
+    scores = ranking.rank_transitions(w, f, TWO_STEPS).scores.toDF("entity_id", "score")
+    expected = rows_of(ranking.triple_scores(f, scores))
+    grow()
+    products = calls_of(sparse, "multiply_vector")
+    assert_rows(rank.rank(spark, run.root, TWO_STEPS).read(Stage.TRIPLE_SCORES), expected)
+    assert not products
