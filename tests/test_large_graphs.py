@@ -36,6 +36,7 @@ from triplesift.operators.dictionaries import decode_scores
 from triplesift.operators.graph import Graph
 from triplesift.operators.triples import counts_by_group
 from triplesift.plans import blocks, lineage, sizing, skew
+from triplesift.queries import rankings
 from triplesift.queries.common import new_run
 from triplesift.sources import versioned
 from triplesift.sources.matrix_text import read_matrix_text
@@ -400,3 +401,10 @@ def test_stored_triples_are_scored_in_the_blocks_that_ranked_them(spark, grow, c
     products = calls_of(sparse, "multiply_vector")
     assert_rows(rank.rank(spark, run.root, TWO_STEPS).read(Stage.TRIPLE_SCORES), expected)
     assert not products
+
+
+def test_important_triples_are_laid_out_once(spark, assert_same_when_large, calls_of, tmp_path):
+    frame(spark, ROWS).write.parquet(str(tmp_path / "triples.parquet"))
+    layouts = calls_of(blocks.Blocks, "__init__")
+    assert_same_when_large(lambda: rankings.important_triples(spark, str(tmp_path)))
+    assert len(layouts) == 1
