@@ -408,3 +408,12 @@ def test_important_triples_are_laid_out_once(spark, assert_same_when_large, call
     layouts = calls_of(blocks.Blocks, "__init__")
     assert_same_when_large(lambda: rankings.important_triples(spark, str(tmp_path)))
     assert len(layouts) == 1
+
+
+def test_a_warm_start_saves_no_second_copy_of_the_terms(spark, graph, calls_of):
+    previous = frame(spark, [(iri(0), 0.3), (iri("gone"), 0.1)], "term string, score double")
+    tables, checkpoints = calls_of(lineage, "store"), calls_of(type(previous), "checkpoint")
+    scores = rank_variants.rank_warm(graph, previous, TWO_STEPS)
+    assert all("term" not in rows.columns for rows, *_ in tables + checkpoints)
+    expected = {term: None for row in ROWS for term in row} | {iri(0): 0.3}
+    assert_rows(scores.select("term", "old_score"), expected.items())
