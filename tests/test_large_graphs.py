@@ -417,3 +417,13 @@ def test_a_warm_start_saves_no_second_copy_of_the_terms(spark, graph, calls_of):
     assert all("term" not in rows.columns for rows, *_ in tables + checkpoints)
     expected = {term: None for row in ROWS for term in row} | {iri(0): 0.3}
     assert_rows(scores.select("term", "old_score"), expected.items())
+
+
+@pytest.mark.parametrize("limit", ["10m", -1])
+def test_aliases_are_merged_without_saving_the_triples_twice(spark, configure, calls_of, limit):
+    configure(BROADCAST_LIMIT, limit)
+    triples = frame(spark, map(tuple, ["a=b", "q=p", "bqb", "apa", "apa", "cqb"]))
+    checkpoints = calls_of(type(triples), "checkpoint")
+    merged, _ = rank_variants.merge_aliases(triples, "=")
+    assert sum("copies" in rows.columns for rows, *_ in checkpoints) == 1
+    assert_rows(merged.decode_triples(merged.triples), [("a", "p", "a", 3), ("c", "p", "a", 1)])
