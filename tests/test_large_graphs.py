@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from pathlib import Path
@@ -32,6 +33,7 @@ from triplesift.operators import (
     transitions,
     walk,
 )
+from triplesift.operators import graph as graphs
 from triplesift.operators.dictionaries import decode_scores
 from triplesift.operators.graph import Graph
 from triplesift.operators.triples import counts_by_group
@@ -427,3 +429,11 @@ def test_aliases_are_merged_without_saving_the_triples_twice(spark, configure, c
     merged, _ = rank_variants.merge_aliases(triples, "=")
     assert sum("copies" in rows.columns for rows, *_ in checkpoints) == 1
     assert_rows(merged.decode_triples(merged.triples), [("a", "p", "a", 3), ("c", "p", "a", 1)])
+
+
+def test_only_repeated_triples_are_counted_again_for_a_set(spark, calls_of):
+    rows, counts = [*set(ROWS), ROWS[0], ROWS[0]], calls_of(graphs, "term_degrees")
+    found = Graph.of(frame(spark, rows), distinct=True)
+    assert sum(triples.count() for triples, _ in counts) == 1
+    expected = Counter(term for row in set(ROWS) for term in row)
+    assert_rows(found.index.decode(found.entities), expected.items())

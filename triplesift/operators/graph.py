@@ -44,11 +44,14 @@ class Graph:
     def of(cls, triples: DataFrame, *, distinct: bool = False) -> Graph:
         """Encode ``(s, p, o)`` rows. A repeated triple gains weight unless ``distinct`` is set."""
         index = TermIndex.of(triples, SPO)
-        encoded = count_encoded(index.encode(triples, SPO))
-        if distinct:
-            return cls.of_encoded(index, encoded.withColumn("copies", F.lit(1)))
+        encoded, n_triples = counted(checkpoint, count_encoded(index.encode(triples, SPO)))
         entities = index.terms.select("id", "degree")
-        encoded, n_triples = counted(checkpoint, encoded)
+        if distinct:
+            # The index has counted all rows already, so only the repeats need to be taken off.
+            repeats = encoded.withColumn("copies", 1 - F.zeroifnull("copies")).where("copies != 0")
+            degrees = entities.union(term_degrees(repeats, IDS)).groupBy("id")
+            entities = checkpoint(degrees.agg(F.sum("degree").alias("degree")))
+            encoded = encoded.withColumn("copies", F.lit(1))
         hubs = HotKeys.from_counts(entities, "id", "degree")
         return cls(index, encoded, entities, n_triples, index.size, hubs)
 
