@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows, prose, records
@@ -87,6 +87,16 @@ def test_words_that_share_a_slot_keep_their_own_ids(tokenizer, monkeypatch):
         assert encoder.encode([text]) == [packed_ids(tokenizer, text)]
 
 
+@pytest.mark.parametrize("largest", [254, 255, 65_534, 65_535, 200_000])
+def test_remembered_ids_are_whole_in_a_vocabulary_of_any_size(largest):
+    other = Tokenizer(models.WordLevel({"?": 0, "low": 1, "high": largest}, unk_token="?"))
+    other.normalizer, other.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Whitespace()
+    encoder, text = tokens.WordEncoder(other), "low High other " + "high." * 20
+    assert encoder.by_word
+    for _ in range(2):
+        assert encoder.encode([text]) == [packed_ids(other, text)]
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     other = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     assert tokens.WordEncoder(other).encode(["two  Words"]) == [packed_ids(other, "two  Words")]

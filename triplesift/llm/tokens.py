@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triplesift.llm.tasks import ship_library
+from triplesift.llm.tasks import limit_batches, ship_library
 from triplesift.llm.words import BASES, mix, ranges, text_chunks
 from triplesift.sources import files
 
 ID_BYTES = 4
-# A task remembers the ids of at most this many words, in 64 bytes each.
+# A task remembers the ids of at most this many words, in 40 bytes each if ids fit 16 bits.
 REMEMBERED_WORDS = 1 << 20
 
-_KEY_BYTES, _IDS_PER_WORD = 24, 10
+_KEY_BYTES, _IDS_PER_WORD = 24, 8
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
 _SPACE, _OTHER, _LETTER, _MARK = range(4)
 # Latin and Cyrillic letters, none of which combines with its neighbour.
@@ -43,11 +43,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     """
     spark = docs.sparkSession
     ship_library(spark)
+    limit_batches(spark)
     definition = files.read_note(spark, files.as_uri(tokenizer_file))
     end, span = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(definition))
+        encoder = WordEncoder(_load_tokenizer(definition))
         for batch in batches:
             for few, texts in text_chunks(batch["text"]):
                 pieces = []
@@ -89,8 +90,11 @@ class WordEncoder:
         self._kinds[list(string.ascii_letters.encode())] = _LETTER
         self._kinds[[ord(mark) for mark in string.punctuation if mark not in special]] = _MARK
         self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
-        # A row has a word's bytes in its first three numbers, and then its ids, padded with -1.
-        self._table = np.zeros((REMEMBERED_WORDS, 8), np.uint64)
+        # A row has a word's bytes in its first three numbers, and then its ids, padded with blanks.
+        self._blank = max(tokenizer.get_vocab().values(), default=0) + 1
+        self._id_type = np.min_scalar_type(self._blank)
+        row_bytes = _KEY_BYTES + _IDS_PER_WORD * self._id_type.itemsize
+        self._table = np.zeros((REMEMBERED_WORDS, row_bytes // 8), np.uint64)
         self.by_word = self.encode([_PROBE]) == [_packed(self._whole(_PROBE))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -111,13 +115,13 @@ class WordEncoder:
         new_ids = np.fromiter(chain.from_iterable(found), np.int32)
         fits = (counts <= _IDS_PER_WORD) & (ends[new] - starts[new] < _KEY_BYTES)
         owners, stored = np.repeat(new, counts), np.repeat(fits, counts)
-        padded = rows[:, 3:].view(np.int32)
-        rows[new, :3], padded[new] = keys[new], -1
+        padded = rows[:, 3:].view(self._id_type)
+        rows[new, :3], padded[new] = keys[new], self._blank
         padded[owners[stored], ranges(np.zeros_like(counts), counts)[stored]] = new_ids[stored]
         self._table[slots[new[fits]]] = rows[new[fits]]
 
         # Words too long for the table put their ids in between.
-        cells, long = np.flatnonzero(padded >= 0), owners[~stored] * _IDS_PER_WORD
+        cells, long = np.flatnonzero(padded != self._blank), owners[~stored] * _IDS_PER_WORD
         ids = np.insert(padded.ravel()[cells], np.searchsorted(cells, long), new_ids[~stored])
         next_word = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in raw]))
         edges = sum(np.searchsorted(part, next_word * _IDS_PER_WORD) for part in (cells, long))
@@ -148,5 +152,11 @@ class WordEncoder:
         return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
 
+@lru_cache(maxsize=1)
+def _load_tokenizer(definition: str) -> Tokenizer:
+    """One for all tasks of a worker: a dropped tokenizer does not give all its memory back."""
+    return Tokenizer.from_str(definition)
+
+
 def _packed(ids: list[int] | np.ndarray) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
